@@ -39,14 +39,15 @@ def current_readings(
 def monthly_normals(current: DataFrame) -> DataFrame:
     """Per node and calendar ``month``, the number of ``days`` and each variable's mean."""
     means = (F.expr(f"avg({name}) AS {name}") for name in VARIABLES)
-    return current.groupBy("node_id", F.expr("month(date) AS month")).agg(
-        F.expr("count(*) AS days"), *means
-    )
+    # A month that cannot be null keeps joins from adding a filter to this branch of a shared scan.
+    month = F.expr("coalesce(month(date), 0) AS month")
+    return current.groupBy("node_id", month).agg(F.expr("count(*) AS days"), *means)
 
 
-def require_window(window: int) -> None:
+def require_window(window: int) -> int:
     if window < 1:
         raise ValueError(f"a window must span at least one day, not {window}")
+    return window
 
 
 def with_trailing_means(current: DataFrame, window: int = TRAILING_DAYS) -> DataFrame:
@@ -140,6 +141,10 @@ class Cube:
         stored = self.readings.select("date").distinct().toArrow()
         return Calendar(tuple(sorted(stored["date"].drop_null().to_pylist())))
 
+    @property
+    def has_stored_normals(self) -> bool:
+        return self._normals is not None
+
     def normals(self, months: Iterable[int] = range(1, 13)) -> DataFrame:
         """``(node_id, month, NAME_normal...)`` for at least the given calendar months."""
         months, normals = set(months), self._normals

@@ -9,7 +9,7 @@ from gridrisk.domain import ATTRIBUTES, TIME_AND_PLACE, TRAILING_DAYS, VARIABLES
 from gridrisk.functions.weather import fire_weather_index
 from gridrisk.operators.cube import Cube, require_window
 from gridrisk.operators.grid import Grid
-from gridrisk.operators.joins import SALT, lookup, salted
+from gridrisk.operators.joins import SALT, fits_broadcast, lookup, salted
 from gridrisk.operators.polygons import Boundaries
 
 
@@ -45,39 +45,38 @@ def with_weather(
     The cube stays where its de-duplication put it: only the distinct requests travel to it. They
     carry a salt, so the answers for a busy node and day return to its points through many tasks.
     """
-    placed = F.expr("date IS NOT NULL AND node_id IS NOT NULL")
-    asking = salted(grid.with_nearest_node(points, key), key).withColumns(
-        {
-            "node_id": F.when(placed, F.col("node_id")),
-            "matched_date": F.when(placed, cube.calendar.nearest_column("date")),
-        }
+    asking = salted(grid.with_nearest_node(points, key), key)
+    request = ["node_id", "date", SALT]
+    matched_date = cube.calendar.nearest_column("date")
+    span = 1 if window is None else require_window(window)
+    days = (
+        asking.select(*request)
+        .distinct()
+        .withColumn("last", matched_date)
+        .selectExpr(*request, "last", f"explode(sequence(0, {span - 1})) AS lag")
+        .selectExpr(*request, "lag", "date_sub(last, lag) AS day")
     )
-    request = ["node_id", "date", "matched_date", SALT]
-    requests = asking.select(*request).distinct()
     readings = cube.current.selectExpr(
         "node_id", "date AS day", *(f"double({name}) AS {name}" for name in VARIABLES)
     )
+    if fits_broadcast(points):
+        if not anomalies or cube.has_stored_normals:
+            # Few points need few readings, and nothing else needs the rest: drop those at the scan.
+            wanted = F.broadcast(days.select("node_id", "day"))
+            readings = readings.join(wanted, ["node_id", "day"], "semi")
+        days = days.hint("shuffle_hash")
+
+    figures = [f"max(IF(lag = 0, {name}, NULL)) AS {name}" for name in VARIABLES]
     indices = [fire_weather_index()]
-    if window is None:
-        days = requests.selectExpr("*", "matched_date AS day")
-        answers = days.join(readings, ["node_id", "day"]).drop("day")
-    else:
-        answers = _day_and_trailing_means(requests, readings, window)
+    if window is not None:
+        figures += [f"avg({name}) AS {name}_{window}d" for name in VARIABLES]
         indices.append(fire_weather_index(f"_{window}d"))
+    answers = days.join(readings, ["node_id", "day"]).groupBy(*request).agg(*map(F.expr, figures))
     if anomalies:
         answers = with_anomalies(answers, cube.normals())
-    return asking.join(answers, request, "left").select("*", *indices).drop(SALT)
-
-
-def _day_and_trailing_means(requests: DataFrame, readings: DataFrame, window: int) -> DataFrame:
-    require_window(window)
-    days = requests.selectExpr("*", f"explode(sequence(0, {window - 1})) AS lag").selectExpr(
-        "*", "date_sub(matched_date, lag) AS day"
-    )
-    same_day = (f"max(IF(lag = 0, {name}, NULL)) AS {name}" for name in VARIABLES)
-    means = (f"avg({name}) AS {name}_{window}d" for name in VARIABLES)
-    found = days.join(readings, ["node_id", "day"])
-    return found.groupBy(*requests.columns).agg(*map(F.expr, (*same_day, *means)))
+    placed = F.expr("date IS NOT NULL AND node_id IS NOT NULL")
+    where = {"node_id": F.when(placed, F.col("node_id")), "matched_date": F.when(placed, matched_date)}
+    return asking.join(answers, request, "left").withColumns(where).select("*", *indices).drop(SALT)
 
 
 def municipalities_of(

@@ -53,18 +53,19 @@ class Grid:
         return self.with_indices(self.nodes, ["node_id"])
 
     def with_indices(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the positions of the nearest lat and lon, however far; ties go to the larger."""
+        """Add the positions of the nearest lat and lon, however far; ties go to the larger.
+
+        A missing coordinate gets position -1, which no node has.
+        """
         if self.axes is None:
             indices = {axis: self._merged_indices(points, axis) for axis in AXES}
             for axis in AXES:
                 points = lookup(points, indices[axis], [axis], key)
-            return points
-        return points.withColumns(
-            {
-                f"{axis}_idx": interval_of(axis, [(a + b) / 2 for a, b in pairwise(values)])
-                for axis, values in self.axes.items()
-            }
-        )
+            return points.fillna(-1, [f"{axis}_idx" for axis in AXES])
+        for axis, values in self.axes.items():
+            position = interval_of(axis, [(a + b) / 2 for a, b in pairwise(values)])
+            points = points.withColumn(f"{axis}_idx", F.coalesce(position, F.lit(-1)))
+        return points
 
     def with_nearest_node(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the ``node_id`` nearest to each point; null where a coordinate is missing."""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridrisk.functions.numeric import array_literal, magnitude_bucket
+from gridrisk.operators.joins import fits_broadcast
 from gridrisk.session import shuffle_partitions
 from gridrisk.workspace import checkpointed
 
@@ -98,6 +99,9 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact ``median`` of each numeric column that has a value, named in ``item``."""
     numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
     values = numbers.unpivot([], list(columns), "item", "value")
+    if fits_broadcast(values):
+        # The built-in median holds all distinct values in one task, which suits a small table only.
+        return values.dropna().groupBy("item").agg(F.median("value").alias("median"))
     return medians(values.groupBy("item", "value").agg(F.count("*").alias("n")), ["item"])
 
 

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.domain import DEFAULT_SEED, FIRE_FIELDS, SUMMER, TIME_AND_PLACE
-from gridrisk.functions.dates import days_between
+from gridrisk.functions.dates import EPOCH, days_between
 from gridrisk.functions.draws import uniform
+from gridrisk.functions.numeric import array_literal
 from gridrisk.operators.enrich import located
 from gridrisk.operators.joins import lookup
 from gridrisk.operators.ordering import running_totals
@@ -20,6 +21,8 @@ from gridrisk.session import shuffle_partitions, small_frame
 SUMMER_SHARE = Fraction(7, 10)
 COORDINATE_DECIMALS = 4
 
+DRAWS_PER_TASK = 1_000_000
+
 
 def as_positives(fires: DataFrame) -> DataFrame:
     """Fires with a date and a place as labelled samples."""
@@ -67,28 +70,24 @@ def draw_background_points(fires: DataFrame, seed: int = DEFAULT_SEED) -> Draws:
         return Draws(small_frame(spark, [], "sample_id LONG, date DATE, lat DOUBLE, lon DOUBLE"), 0)
     in_summer = int(n * SUMMER_SHARE)
     seasons = season_calendar(first, last)
-    calendar = small_frame(
-        spark,
-        [(summer, *slot) for summer, days in seasons.items() for slot in enumerate(days)],
-        "summer BOOLEAN, slot BIGINT, date DATE",
-    )
 
-    def coordinate(name: str, low: float, high: float):
+    def day(days: Sequence[dt.date]) -> Column:
+        numbers = array_literal([(day - EPOCH).days for day in days] or [0], "INT")
+        return F.get(F.expr(numbers), (uniform("id", seed, "date") * len(days)).cast("int"))
+
+    def coordinate(name: str, low: float, high: float) -> Column:
         value = low + uniform("id", seed, name) * (high - low)
         return F.bround(value, COORDINATE_DECIMALS).alias(name)
 
     start, stop = 0 if seasons[True] else in_summer, n if seasons[False] else in_summer
-    summer = F.col("id") < in_summer
-    choices = F.when(summer, len(seasons[True])).otherwise(len(seasons[False]))
-    points = spark.range(start, stop, numPartitions=shuffle_partitions(spark)).select(
+    number = F.when(F.col("id") < in_summer, day(seasons[True])).otherwise(day(seasons[False]))
+    points = spark.range(start, stop, numPartitions=1 + n // DRAWS_PER_TASK).select(
         F.col("id").alias("sample_id"),
-        summer.alias("summer"),
-        F.floor(uniform("id", seed, "date") * choices).alias("slot"),
+        F.date_from_unix_date(number).alias("date"),
         coordinate("lat", south, north),
         coordinate("lon", west, east),
     )
-    dated = points.join(F.broadcast(calendar), ["summer", "slot"])
-    return Draws(dated.select("sample_id", *TIME_AND_PLACE), stop - start)
+    return Draws(points, stop - start)
 
 
 def draw_weighted(

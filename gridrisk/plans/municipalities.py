@@ -36,7 +36,8 @@ def _with_years(rows: DataFrame, territory: Territory) -> DataFrame:
 
 
 def _node_counts(territory: Territory) -> DataFrame:
-    return value_counts(territory.stored_static_nodes, ID).withColumnRenamed("n", "nodes")
+    inside = territory.boundaries.containing(territory.grid.nodes, ["node_id"])
+    return value_counts(inside, ID).withColumnRenamed("n", "nodes")
 
 
 def _municipal_scores(territory: Territory, dates: Sequence[dt.date]) -> DataFrame:
@@ -107,7 +108,7 @@ def scenario_municipality_uplift(
     humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS,
 ) -> DataFrame:
     """How much each climate scenario raises each municipality's mean risk over all fire seasons."""
-    territory = Territory(spark, data_dir).prepare("calendar", "static_nodes", "risk_model")
+    territory = Territory(spark, data_dir)
     dates = [day for day in territory.cube.calendar.days if day.month in FIRE_SEASON]
     scenarios = sorted({(0, 0), *risk.scenario_grid(temp_offsets, humidity_offsets)})
     baseline = "max(IF(temp_offset = 0 AND humidity_offset = 0, avg_risk, NULL))"

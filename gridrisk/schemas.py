@@ -44,6 +44,9 @@ SOCIOECONOMIC = struct(
     gdp_per_capita=LONG,
     infrastructure_density=DOUBLE,
 )
+RASTER_HEADER = struct(
+    west=DOUBLE, north=DOUBLE, res_x=DOUBLE, res_y=DOUBLE, epsg=INT, dtype=STRING, classes=STRING
+)
 LINEAR_MODEL = struct(term=STRING, center=DOUBLE, spread=DOUBLE, weight=DOUBLE)
 TREE_MODEL = struct(
     tree_id=LONG,
@@ -59,16 +62,7 @@ SOURCE_TABLES = {
     "fire_events": FIRE_EVENTS,
     "no_fire_points": struct(point_id=LONG, date=DATE, lat=DOUBLE, lon=DOUBLE),
     "land_use_pixels": struct(row_idx=LONG, col_idx=LONG, code=INT),
-    "raster_headers": struct(
-        raster=STRING,
-        west=DOUBLE,
-        north=DOUBLE,
-        res_x=DOUBLE,
-        res_y=DOUBLE,
-        epsg=INT,
-        dtype=STRING,
-        classes=STRING,
-    ),
+    "raster_headers": T.StructType([*struct(raster=STRING), *RASTER_HEADER]),
     "land_survey_sites": struct(site_id=LONG, row_idx=LONG, col_idx=LONG, code=INT),
     "municipalities": struct(feature_id=LONG, municipality_id=STRING, geometry=STRING),
     "socioeconomic": SOCIOECONOMIC,

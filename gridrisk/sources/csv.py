@@ -45,14 +45,16 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     Empty lines and headers are dropped. A line is well formed if it has exactly the declared
     fields and each non-empty one fits its type; otherwise all its values are null.
     """
-    as_text = ", ".join(f"{name} STRING" for name in (*schema.names, "_rejected"))
-    options = {"escape": '"', "columnNameOfCorruptRecord": "_rejected"}
+    as_text = ", ".join(f"{name} STRING" for name in schema.names)
     records = lines.where(~F.col("line").isin("", ",".join(schema.names)))
+    # Fields are counted first, because a line with thousands of them would stop the CSV parser.
+    separators = F.length(F.regexp_replace("line", '"[^"]*"|[^,"]+', ""))
+    fields = F.when(separators == len(schema) - 1, F.from_csv("line", as_text, {"escape": '"'}))
     # As a generator's output each line is split once, however many expressions use its fields.
-    split = records.withColumn("_fields", F.explode(F.array(F.from_csv("line", as_text, options))))
+    split = records.withColumn("_fields", F.explode(F.array(fields)))
     texts = {field.name: F.col(f"_fields.{field.name}") for field in schema}
     values = {field.name: _typed(texts[field.name], field.dataType) for field in schema}
-    well_formed = F.expr("_fields IS NOT NULL AND _fields._rejected IS NULL")
+    well_formed = F.isnotnull("_fields")
     for name in schema.names:
         well_formed &= texts[name].isNull() | F.col(name).isNotNull()
     return (

@@ -2,7 +2,6 @@
 
 import uuid
 
-import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -23,9 +22,9 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
-    return system.exists(location)
+    system.mkdirs(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -61,13 +60,3 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
-
-
-def write_from_task(folder_uri: str, name: str, content: bytes) -> None:
-    """Write a binary file from a task; a retried or duplicated task leaves one whole file."""
-    system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
-    system.create_dir(folder)
-    draft = join(folder, f".{uuid.uuid4().hex}.draft")
-    with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    system.move(draft, join(folder, name))

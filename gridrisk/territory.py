@@ -18,7 +18,6 @@ from gridrisk.operators.risk import risk_maps, static_features
 from gridrisk.session import concurrently
 from gridrisk.sources.catalog import Catalog
 from gridrisk.sources.outputs import Table
-from gridrisk.workspace import materialized
 
 
 class Territory:
@@ -69,10 +68,6 @@ class Territory:
         self.prepare("axes", "raster", "boundaries")
         return static_features(self.grid, self.raster, self.boundaries, self.statistics)
 
-    @cached_property
-    def stored_static_nodes(self) -> DataFrame:
-        return materialized(self.static_nodes)
-
     def prepare(self, *parts: str) -> "Territory":
         """Fetch small facts that plans are built from side by side, instead of one by one."""
         concurrently(self.spark, *(partial(_FACTS[part], self) for part in parts))
@@ -82,15 +77,15 @@ class Territory:
         """Take the static node features and the normals from ``out_dir`` if they are stored there."""
         if out_dir is not None:
             if (static := Table(self.spark, out_dir, "static_nodes")).exists:
-                self.stored_static_nodes = static.read()
+                self.static_nodes = static.read()
             if (normals := Table(self.spark, out_dir, "monthly_normals")).exists:
                 self.cube = Cube(self.cube.readings, normals=normals.read())
         return self
 
     def risk_maps(self, dates: Sequence[dt.date], nodes: DataFrame | None = None) -> DataFrame:
         """Scores of ``risk_model`` on these dates; see ``operators.risk.risk_maps``."""
-        self.prepare("calendar", "static_nodes", "risk_model")
-        return risk_maps(self.cube, self.stored_static_nodes, self.risk_model, dates, nodes)
+        self.prepare("calendar", "axes", "raster", "boundaries", "risk_model")
+        return risk_maps(self.cube, self.static_nodes, self.risk_model, dates, nodes)
 
     def places(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """The land use and municipal features of points, by their unique ``key``."""
@@ -117,7 +112,6 @@ _FACTS = {
     "axes": lambda territory: territory.grid.axes,
     "raster": lambda territory: territory.raster.shape,
     "boundaries": lambda territory: territory.boundaries,
-    "static_nodes": lambda territory: territory.stored_static_nodes,
     "risk_model": lambda territory: territory.risk_model,
     "area_model": lambda territory: territory.area_model,
 }
