@@ -146,14 +146,10 @@ class Cube:
         return self._normals is not None
 
     def normals(self, months: Iterable[int] = range(1, 13)) -> DataFrame:
-        """``(node_id, month, NAME_normal...)`` for at least the given calendar months."""
+        """``(node_id, month, NAME_normal...)``, valid for the given calendar months."""
         months, normals = set(months), self._normals
-        if normals is None and len(months) == 12:
-            normals = monthly_normals(self.current)
-        elif normals is None:
-            days = (day for day in self.calendar.days if day.month in months)
-            wanted = covering("date", days) & F.month("date").isin(*months)
-            normals = monthly_normals(self.current.where(wanted))
+        if normals is None:
+            normals = monthly_normals(self._on(d for d in self.calendar.days if d.month in months))
         return normals.selectExpr("node_id", "month", *(f"{v} AS {v}_normal" for v in VARIABLES))
 
     def leading_up_to(self, dates: Iterable[dt.date], window: int) -> "Cube":
@@ -174,10 +170,19 @@ class Cube:
         With ``nodes``, each of these rows appears on every date, with nulls if it has no reading.
         """
         needed = {self.calendar.nearest(day) for day in dates} - {None}
-        readings = self.current.where(covering("date", needed))
-        readings = readings.withColumnRenamed("date", "matched_date")
+        readings = self._on(needed).withColumnRenamed("date", "matched_date")
         requests = F.broadcast(self.matched_days(dates))
         if nodes is None:
             return readings.join(requests, "matched_date")
         wanted = on_every_day(nodes, dates).join(requests, "date")
         return wanted.join(readings, ["node_id", "matched_date"], "left")
+
+    def _on(self, days: Iterable[dt.date]) -> DataFrame:
+        """The current readings of at least these stored days.
+
+        If they are most of the cube it is left whole, so that several uses share one shuffle.
+        """
+        days = set(days)
+        if 2 * len(days) > len(self.calendar.days):
+            return self.current
+        return self.current.where(covering("date", days))

@@ -5,13 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.domain import ATTRIBUTES, TIME_AND_PLACE, TRAILING_DAYS, VARIABLES
+from gridrisk.domain import ANOMALIES, ATTRIBUTES, TIME_AND_PLACE, TRAILING_DAYS, VARIABLES
 from gridrisk.functions.weather import fire_weather_index
 from gridrisk.operators.cube import Cube, require_window
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.joins import SALT, fits_broadcast, lookup, salted
 from gridrisk.operators.polygons import Boundaries
 
+_REQUEST = ["node_id", "date", SALT]
+
+
+def located(points: DataFrame) -> DataFrame:
+    """The points that have a date and both coordinates."""
+    return points.dropna(subset=list(TIME_AND_PLACE))
+
 
 def first_statistics(statistics: DataFrame) -> DataFrame:
     """One row of attributes per municipality id: the first in the file, taken whole."""
@@ -19,13 +26,22 @@ def first_statistics(statistics: DataFrame) -> DataFrame:
     return statistics.where("municipality_id IS NOT NULL").groupBy("municipality_id").agg(*first)
 
 
+def municipalities_of(
+    points: DataFrame, key: Sequence[str], boundaries: Boundaries, statistics: DataFrame
+) -> DataFrame:
+    """``feature_id``, ``municipality_id`` and attributes, by ``key``, of the points inside one."""
+    inside = boundaries.containing(points, key)
+    described = lookup(inside, first_statistics(statistics), ["municipality_id"], key)
+    return described.select(*inside.columns, *ATTRIBUTES)
+
+
 def with_anomalies(weather: DataFrame, normals: DataFrame) -> DataFrame:
-    """Add ``NAME_anom``: each variable less its node's normal for the month of ``date``."""
-    beside = weather.selectExpr("*", "month(date) AS month").join(
-        normals, ["node_id", "month"], "left"
+    """Add the node's ``normals`` for the month of ``date``, and the departures ``NAME_anom``."""
+    return (
+        weather.selectExpr("*", "month(date) AS month")
+        .join(normals, ["node_id", "month"], "left")
+        .selectExpr("*", *(f"{name} - {name}_normal AS {name}_anom" for name in VARIABLES))
     )
-    departures = (f"{name} - {name}_normal AS {name}_anom" for name in VARIABLES)
-    return beside.selectExpr("*", *departures).drop("month", *(f"{v}_normal" for v in VARIABLES))
 
 
 def with_weather(
@@ -35,6 +51,7 @@ def with_weather(
     grid: Grid,
     window: int | None = TRAILING_DAYS,
     anomalies: bool = True,
+    onto: DataFrame | None = None,
 ) -> DataFrame:
     """Add the weather of the nearest node (``node_id``) on the nearest stored day.
 
@@ -42,52 +59,51 @@ def with_weather(
     over that many calendar days ending on it and their index follow. With ``anomalies``, so do the
     departures from the normal for the month of the point's own ``date``.
 
-    The cube stays where its de-duplication put it: only the distinct requests travel to it. They
-    carry a salt, so the answers for a busy node and day return to its points through many tasks.
+    Only the distinct requests travel to the cube. They carry a salt, so the answer for a busy node
+    and day returns to its points through many tasks. ``onto`` may hold the same points with
+    further columns, which then take no part in the search.
     """
     asking = salted(grid.with_nearest_node(points, key), key)
-    request = ["node_id", "date", SALT]
-    matched_date = cube.calendar.nearest_column("date")
-    span = 1 if window is None else require_window(window)
-    days = (
-        asking.select(*request)
-        .distinct()
-        .withColumn("last", matched_date)
-        .selectExpr(*request, "last", f"explode(sequence(0, {span - 1})) AS lag")
-        .selectExpr(*request, "lag", "date_sub(last, lag) AS day")
-    )
-    readings = cube.current.selectExpr(
-        "node_id", "date AS day", *(f"double({name}) AS {name}" for name in VARIABLES)
-    )
-    if fits_broadcast(points):
-        if not anomalies or cube.has_stored_normals:
-            # Few points need few readings, and nothing else needs the rest: drop those at the scan.
-            wanted = F.broadcast(days.select("node_id", "day"))
-            readings = readings.join(wanted, ["node_id", "day"], "semi")
-        days = days.hint("shuffle_hash")
-
-    figures = [f"max(IF(lag = 0, {name}, NULL)) AS {name}" for name in VARIABLES]
-    indices = [fire_weather_index()]
-    if window is not None:
-        figures += [f"avg({name}) AS {name}_{window}d" for name in VARIABLES]
-        indices.append(fire_weather_index(f"_{window}d"))
-    answers = days.join(readings, ["node_id", "day"]).groupBy(*request).agg(*map(F.expr, figures))
+    # Normals that have yet to be derived need the whole cube, and share its shuffle with this use.
+    prune = not anomalies or cube.has_stored_normals
+    answers = _answers(asking.select(*_REQUEST).distinct(), cube, window, fits_broadcast(points), prune)
     if anomalies:
-        answers = with_anomalies(answers, cube.normals())
+        answers = with_anomalies(answers, cube.normals()).select(*answers.columns, *ANOMALIES)
+    if onto is not None:
+        asking = salted(grid.with_nearest_node(onto, key), key)
     placed = F.expr("date IS NOT NULL AND node_id IS NOT NULL")
-    where = {"node_id": F.when(placed, F.col("node_id")), "matched_date": F.when(placed, matched_date)}
-    return asking.join(answers, request, "left").withColumns(where).select("*", *indices).drop(SALT)
+    added = {
+        "node_id": F.when(placed, F.col("node_id")),
+        "matched_date": F.when(placed, cube.calendar.nearest_column("date")),
+        "fwi": fire_weather_index(),
+    }
+    if window is not None:
+        added[f"fwi_{window}d"] = fire_weather_index(f"_{window}d")
+    return asking.join(answers, _REQUEST, "left").withColumns(added).drop(SALT)
 
 
-def municipalities_of(
-    points: DataFrame, key: Sequence[str], boundaries: Boundaries, statistics: DataFrame
+def _answers(
+    requests: DataFrame, cube: Cube, window: int | None, few: bool, prune: bool
 ) -> DataFrame:
-    """``feature_id``, ``municipality_id`` and attributes, by ``key``, of the points inside one."""
-    inside = boundaries.containing(points, key)
-    described = lookup(inside, first_statistics(statistics), ["municipality_id"], key)
-    return described.select(*inside.columns, *ATTRIBUTES)
+    """Each request that meets a reading, with the day's values and the window's means.
 
-
-def located(points: DataFrame) -> DataFrame:
-    """The points that have a date and both coordinates."""
-    return points.dropna(subset=list(TIME_AND_PLACE))
+    The cube stays where its de-duplication put it. If the requests are ``few``, it is not even
+    sorted, and with ``prune`` the readings that nobody asks for are dropped right at the scan.
+    """
+    span = 1 if window is None else require_window(window)
+    days = (
+        requests.withColumn("last", cube.calendar.nearest_column("date"))
+        .selectExpr("*", f"explode(sequence(0, {span - 1})) AS lag")
+        .selectExpr(*_REQUEST, "lag", "date_sub(last, lag) AS day")
+    )
+    readings = cube.current.selectExpr("node_id", "date AS day", *VARIABLES)
+    on = ["node_id", "day"]
+    if few and prune:
+        readings = readings.join(F.broadcast(days.select(*on)), on, "semi")
+    found = (days.hint("shuffle_hash") if few else days).join(readings, on)
+    if window is None:
+        return found.selectExpr(*_REQUEST, *(f"double({name}) AS {name}" for name in VARIABLES))
+    same_day = (f"double(max(IF(lag = 0, {name}, NULL))) AS {name}" for name in VARIABLES)
+    means = (f"avg({name}) AS {name}_{window}d" for name in VARIABLES)
+    # A request's days lie in different partitions, so summing before the shuffle would only widen it.
+    return found.repartition(*_REQUEST).groupBy(*_REQUEST).agg(*map(F.expr, (*same_day, *means)))

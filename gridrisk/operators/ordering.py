@@ -24,7 +24,7 @@ def value_bucket(rows: DataFrame, value: str) -> Column:
     return magnitude_bucket(value, per_doubling)
 
 
-def up_to_here(by: Sequence[str], order: str) -> WindowSpec:
+def up_to_here(by: Sequence[str], order: str | list[str]) -> WindowSpec:
     """The rows of a group from its first one to the current one."""
     ordered = Window.partitionBy(*by).orderBy(order)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -52,7 +52,7 @@ def _bucket_offsets(
 
 def running_totals(
     rows: DataFrame,
-    order: str,
+    order: str | list[str],
     amounts: Sequence[str],
     by: Sequence[str] = (),
     bucket: Column | None = None,

@@ -81,7 +81,7 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
             f"struct('{check.name}' AS check_name, coalesce({passed}, false) AS passed,"
             f" {violations} AS violations)"
         )
-    return rows.selectExpr(f"array({', '.join(results)}) AS results").select(F.inline("results"))
+    return rows.agg(F.expr(f"array({', '.join(results)}) AS results")).select(F.inline("results"))
 
 
 def check_climate(readings: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def _contract(links: DataFrame) -> DataFrame | None:
 
 
 def _follow(rows: DataFrame, vertex: str, leaders: DataFrame, key: str) -> DataFrame:
-    """Replace the column ``vertex`` by its leader."""
+    """Replace the column ``vertex`` by its leader, if it still has links and so has one."""
     leaders = leaders.withColumnRenamed("region", vertex)
-    followed = lookup(rows, leaders, ["date", vertex], [key], "inner")
-    return followed.drop(vertex).withColumnRenamed("leader", vertex)
+    followed = lookup(rows, leaders, ["date", vertex], [key])
+    return followed.withColumn(vertex, F.coalesce("leader", vertex)).drop("leader")

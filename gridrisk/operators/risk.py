@@ -7,11 +7,11 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.domain import ATTRIBUTES, HUMIDITY_OFFSETS, TEMP_OFFSETS, VARIABLES
+from gridrisk.domain import ATTRIBUTES, HUMIDITY_OFFSETS, TEMP_OFFSETS
 from gridrisk.functions.numeric import double_literal, sigmoid
 from gridrisk.models.linear import LinearModel
 from gridrisk.operators.cube import Cube
-from gridrisk.operators.enrich import municipalities_of
+from gridrisk.operators.enrich import municipalities_of, with_anomalies
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.joins import with_summary
 from gridrisk.operators.ordering import column_medians
@@ -63,12 +63,7 @@ def scored(readings: DataFrame, conditions: DataFrame, model: LinearModel) -> Da
 
     Anomalies are taken against the month of ``date``.
     """
-    known = set(readings.columns) - {"node_id"}
-    inputs = (
-        readings.selectExpr("*", "month(date) AS month")
-        .join(conditions.drop(*known), ["node_id", "month"], "left")
-        .selectExpr("*", *(f"{name} - {name}_normal AS {name}_anom" for name in VARIABLES))
-    )
+    inputs = with_anomalies(readings, conditions.drop(*set(readings.columns) - {"node_id"}))
     return inputs.withColumn("logit", model.value()).withColumn("prob", sigmoid("logit"))
 
 
@@ -103,21 +98,51 @@ def in_every_scenario(rows: DataFrame, scenarios: Sequence[tuple[int, int]]) ->
     return rows.selectExpr("*", f"inline(array({', '.join(structs)}))")
 
 
-def under_scenarios(
-    logits: DataFrame, model: LinearModel, scenarios: Sequence[tuple[int, int]]
-) -> DataFrame:
-    """Repeat each row that has a ``logit`` per scenario, with that scenario's ``prob``.
+def _logit_shift(model: LinearModel, temp_offset: int | str, humidity_offset: int | str) -> str:
+    """SQL for how far a scenario moves every logit.
 
-    The model is linear, so a scenario moves every logit by one constant and nothing is looked up
-    again. Warming raises the temperature anomaly too, and humidity is not clipped.
+    The model is linear, so nothing has to be looked up again. Warming raises the temperature
+    anomaly too, and humidity is not clipped.
     """
     warming = double_literal(model.slope("temperature") + model.slope("temperature_anom"))
     drying = double_literal(model.slope("humidity"))
-    shifted = f"logit + (temp_offset * {warming} + humidity_offset * {drying})"
-    return in_every_scenario(logits, scenarios).withColumn("prob", sigmoid(shifted))
+    return f"({temp_offset} * {warming} + {humidity_offset} * {drying})"
+
+
+def under_scenarios(
+    logits: DataFrame, model: LinearModel, scenarios: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Repeat each row that has a ``logit`` per scenario, with that scenario's ``prob``."""
+    prob = sigmoid(f"logit + {_logit_shift(model, *SCENARIO)}")
+    return in_every_scenario(logits, scenarios).withColumn("prob", prob)
 
 
-def summarised(probabilities: DataFrame, *by: str) -> DataFrame:
-    """Per group, how many probabilities are ``scored``, and their lowest, mean and highest."""
-    figures = (F.expr(f"{sql} AS {name}") for name, sql in PROBABILITY_SUMMARY.items())
-    return probabilities.groupBy(*by).agg(*figures)
+def scenario_summaries(
+    logits: DataFrame, model: LinearModel, scenarios: Sequence[tuple[int, int]], *by: str
+) -> DataFrame:
+    """Per group and scenario: ``scored``, ``min_prob``, ``mean_prob`` and ``max_prob``.
+
+    Rows are not repeated per scenario. A scenario multiplies a row's odds by a constant, so each
+    adds one division to a single aggregation, and the extremes follow from those of the logit.
+    """
+    means = (
+        f"""struct({t} AS temp_offset, {h} AS humidity_offset,
+                   sum(1 / (1 + odds_against * exp(-{_logit_shift(model, t, h)}))) AS total)"""
+        for t, h in scenarios
+    )
+    figures = ("count(logit) scored", "min(logit) low", "max(logit) high")
+    shift = _logit_shift(model, *SCENARIO)
+    return (
+        logits.selectExpr(*by, "logit", "exp(-logit) AS odds_against")
+        .groupBy(*by)
+        .agg(*map(F.expr, (*figures, f"array({', '.join(means)}) AS scenarios")))
+        .selectExpr("*", "inline(scenarios)")
+        .select(
+            *by,
+            *SCENARIO,
+            "scored",
+            sigmoid(f"low + {shift}").alias("min_prob"),
+            F.expr("try_divide(total, scored) AS mean_prob"),
+            sigmoid(f"high + {shift}").alias("max_prob"),
+        )
+    )

@@ -22,6 +22,7 @@ SUMMER_SHARE = Fraction(7, 10)
 COORDINATE_DECIMALS = 4
 
 DRAWS_PER_TASK = 1_000_000
+CANDIDATES_PER_SLOT = 8
 
 
 def as_positives(fires: DataFrame) -> DataFrame:
@@ -102,9 +103,9 @@ def draw_weighted(
     """Give each draw one candidate of its group, with replacement, in proportion to ``weight``.
 
     The candidates of a group are laid end to end on a line, as long as their weights in whole
-    multiples of ``resolution``, so the sums are exact in any order. The line is cut into as many
-    slots as there are candidates. A draw picks a position and meets only the candidates in its
-    slot, two on average. Draws without a candidate of positive weight get nulls.
+    multiples of ``resolution``, so the sums are exact in any order. The line is cut into slots
+    that hold a few candidates on average. A draw picks a position and meets only the candidates
+    in its slot. Draws without a candidate of positive weight get nulls.
     """
     group = [*by, "_pool"]
     lanes = shuffle_partitions(draws.sparkSession)
@@ -113,12 +114,12 @@ def draw_weighted(
         "0 AS _pool",
         "1 AS _count",
         f"ceil(weight / {resolution:.17e}) AS _length",
-        f"struct(xxhash64({candidate_id}) AS hash, {candidate_id} AS id) AS _order",
+        f"xxhash64({candidate_id}) AS _hash",
     )
     # Lanes are ranges of the hash, so the order on the line does not depend on their number.
-    lane = F.expr(f"floor(_order.hash / pow(2, 64) * {lanes})")
-    line = running_totals(sized, "_order", ["_length", "_count"], group, lane)
-    slot_length = "(_length_total DIV _count_total)"
+    lane = F.expr(f"floor(_hash / pow(2, 64) * {lanes})")
+    line = running_totals(sized, ["_hash", candidate_id], ["_length", "_count"], group, lane)
+    slot_length = f"(_length_total DIV _count_total * {CANDIDATES_PER_SLOT})"
     slots = line.selectExpr(
         *candidates.columns,
         "_pool",

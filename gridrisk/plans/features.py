@@ -158,10 +158,12 @@ def refresh_fire_features(territory: Territory, table: Table) -> Table:
     else:
         stored = table.read()
         arrived = materialized(fires.join(stored, key, "anti"))
-        places = stored.selectExpr(
-            *key, *PLACE_FEATURES, f"struct({', '.join(VARIABLES)}) AS before"
-        ).unionByName(territory.places(arrived, key), allowMissingColumns=True)
-        merged = with_weather(fires, key, territory.cube, territory.grid).join(places, key)
+        before = f"struct({', '.join(VARIABLES)}) AS before"
+        placed = stored.selectExpr(*fires.columns, *PLACE_FEATURES, before).unionByName(
+            territory.with_places(arrived, key), allowMissingColumns=True
+        )
+        points = stored.select(*fires.columns).union(arrived)
+        merged = with_weather(points, key, territory.cube, territory.grid, onto=placed)
         same = " AND ".join(f"{name} <=> before.{name}" for name in VARIABLES)
         action = f"IF(before IS NULL, 'inserted', IF({same}, 'kept', 'corrected'))"
     counts = {name: f"count_if(action = '{name}')" for name in ("inserted", "corrected", "kept")}

@@ -93,11 +93,8 @@ def _scenario_means(
 ) -> DataFrame:
     """Per municipality and scenario, the scored ``node_days`` and their ``avg_risk``."""
     logits = _municipal_scores(territory, dates).select(ID, "logit")
-    return (
-        risk.under_scenarios(logits, territory.risk_model, scenarios)
-        .groupBy(ID, *SCENARIO)
-        .agg(F.count("prob").alias("node_days"), F.avg("prob").alias("avg_risk"))
-    )
+    summaries = risk.scenario_summaries(logits, territory.risk_model, scenarios, ID)
+    return summaries.selectExpr(ID, *SCENARIO, "scored AS node_days", "mean_prob AS avg_risk")
 
 
 def scenario_municipality_uplift(

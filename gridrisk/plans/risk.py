@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.domain import FIRST_DAY, HUMIDITY_OFFSETS, LAST_DAY, TEMP_OFFSETS, WGS84
 from gridrisk.functions.dates import ONE_DAY, days_between
+from gridrisk.functions.numeric import clip
 from gridrisk.models.metrics import binned_auc, classification_metrics
 from gridrisk.operators import risk
 from gridrisk.operators.cube import monthly_normals
@@ -155,7 +156,7 @@ def scenario_risk_map(
     scenarios = risk.scenario_grid(temp_offsets, humidity_offsets)
     logits = materialized(scores.select("node_id", "logit"))
     maps = risk.under_scenarios(logits, territory.risk_model, scenarios)
-    for summary in sorted(risk.summarised(maps, *SCENARIO).collect()):
+    for summary in sorted(risk.scenario_summaries(logits, territory.risk_model, scenarios).collect()):
         log.info("%+d °C, %+d %% humidity: %d nodes, lowest %s, mean %s, highest %s", *summary)
     return maps.select(*SCENARIO, "node_id", "prob")
 
@@ -169,16 +170,12 @@ def scenario_risk_summary(
     temp_offsets: Sequence[int] = TEMP_OFFSETS,
     humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS,
 ) -> DataFrame:
-    """Territory-wide lowest, mean and highest risk for every date and climate scenario.
-
-    Scenarios are expanded and summed up within each task, so they add nothing to the shuffles.
-    """
+    """Territory-wide lowest, mean and highest risk for every date and climate scenario."""
     territory, dates = Territory(spark, data_dir), days_between(first, last)
     scenarios = risk.scenario_grid(temp_offsets, humidity_offsets)
     logits = territory.risk_maps(dates).select("date", "logit")
     unscored = territory.cube.matched_days(dates).selectExpr("date", "double(NULL) AS logit")
-    maps = risk.under_scenarios(logits.union(unscored), territory.risk_model, scenarios)
-    return risk.summarised(maps, "date", *SCENARIO)
+    return risk.scenario_summaries(logits.union(unscored), territory.risk_model, scenarios, "date")
 
 
 def risk_archive_backfill(
@@ -227,38 +224,45 @@ def risk_archive_backfill(
     )
 
 
-def node_days_with_fires(territory: Territory, first: dt.date, last: dt.date) -> DataFrame:
-    """The ``prob``, ``logit`` and number of ``fires`` of every scored node and date."""
-    scores = territory.risk_maps(days_between(first, last)).where("prob IS NOT NULL")
-    return scores.select("node_id", "date", "logit", "prob").join(
-        _fires_per_node_day(territory, first, last), ["node_id", "date"], "left"
-    )
-
-
 def _fires_per_node_day(territory: Territory, first: dt.date, last: dt.date) -> DataFrame:
     fires = located(territory.fires).where(F.col("date").between(first, last))
     at_nodes = territory.grid.with_nearest_node(fires, ["event_id"])
     return at_nodes.groupBy("node_id", "date").agg(F.count("*").alias("fires"))
 
 
+def _scored_node_days(territory: Territory, first: dt.date, last: dt.date) -> DataFrame:
+    """The ``prob``, ``logit`` and, if it had any, the ``fires`` of every scored node and date."""
+    scores = territory.risk_maps(days_between(first, last)).select("node_id", "date", "logit", "prob")
+    return scores.join(_fires_per_node_day(territory, first, last), ["node_id", "date"], "left")
+
+
 def risk_backtest(
     spark: SparkSession, data_dir: str, *, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY
 ) -> DataFrame:
-    """How often nodes burned in each tenth of the risk scale; band -1 holds unscored node days."""
+    """How often nodes burned in each tenth of the risk scale.
+
+    Band -1 holds the node days without a score. They are not built but counted as the remainder.
+    """
     territory = Territory(spark, data_dir)
-    scores = territory.risk_maps(days_between(first, last), territory.grid.nodes.select("node_id"))
-    band = f"IF(prob IS NULL, -1, least(int(floor({RISK_BANDS} * prob)), {RISK_BANDS - 1}))"
-    return (
-        scores.select("node_id", "date", "prob")
-        .join(_fires_per_node_day(territory, first, last), ["node_id", "date"], "left")
-        .groupBy(F.expr(f"{band} AS band"))
-        .agg(
-            F.expr("count(*) AS node_days"),
-            F.expr("count(fires) AS fire_days"),
-            F.expr("coalesce(sum(fires), 0) AS fires"),
-            F.expr("count(fires) / count(*) AS fire_rate"),
-            F.expr("avg(prob) AS mean_prob"),
-        )
+    burning = ("count(fires) AS fire_days", "coalesce(sum(fires), 0) AS fires")
+    band = clip(f"floor({RISK_BANDS} * prob)", high=RISK_BANDS - 1)
+    by_band = (
+        _scored_node_days(territory, first, last)
+        .groupBy(band.alias("band"))
+        .agg(*map(F.expr, ("count(*) AS node_days", *burning, "avg(prob) AS mean_prob")))
+    )
+    found, nodes, fire_totals = concurrently(
+        spark,
+        by_band.collect,
+        territory.grid.nodes.count,
+        _fires_per_node_day(territory, first, last).selectExpr(*burning).first,
+    )
+    bands = [row for row in found if row.band is not None]
+    totals = {"node_days": nodes * len(days_between(first, last)), **fire_totals.asDict()}
+    rest = [total - sum(row[name] for row in bands) for name, total in totals.items()]
+    schema = "band INT, node_days BIGINT, fire_days BIGINT, fires BIGINT, mean_prob DOUBLE"
+    return small_frame(spark, [(-1, *rest, None), *bands], schema).where("node_days > 0").selectExpr(
+        "band", "node_days", "fire_days", "fires", "fire_days / node_days AS fire_rate", "mean_prob"
     )
 
 
@@ -275,9 +279,9 @@ def approx_grid_auc(
     The AUC is read from a histogram of the logits, which also bounds its own error. Should that
     bound exceed ``tolerance``, the exact AUC is computed instead.
     """
-    node_days = node_days_with_fires(Territory(spark, data_dir), first, last).selectExpr(
-        "year(date) AS year", "logit", "prob", "int(fires IS NOT NULL) AS target"
-    )
+    node_days = _scored_node_days(Territory(spark, data_dir), first, last).selectExpr(
+        "year(date) AS year", "logit", "explode(array(prob)) AS prob", "int(fires IS NOT NULL) AS target"
+    ).where("prob IS NOT NULL")
     # Beyond a logit of 30 neighbouring probabilities become equal, so those share the end bins.
     years = binned_auc(node_days, "floor(least(greatest(logit, -30), 30) * 512)", ["year"]).collect()
     if any(year.error > tolerance for year in years):

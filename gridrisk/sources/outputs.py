@@ -17,8 +17,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridrisk.session import small_frame
@@ -136,8 +135,8 @@ class Table(Output):
     ) -> "Table":
         """Replace all rows.
 
-        ``summary`` names SQL aggregates. They are measured during the write, at no extra pass,
-        and are logged and kept as the property ``summary``.
+        ``summary`` names SQL aggregates. They are taken from the written files, logged and kept as
+        the property ``summary``.
         """
         folder, measured = self._write_files(rows, summary)
         return self._commit_rows(rows, [folder], {**properties, **measured})
@@ -145,7 +144,7 @@ class Table(Output):
     def append(self, rows: DataFrame, **properties) -> "Table":
         """Add rows to the current ones."""
         folder, _ = self._write_files(rows)
-        folders = [*self._state["folders"], folder]
+        folders = [*self._state["folders"], *self._leaves([folder])]
         return self._commit_rows(rows, folders, {**self.properties, **properties})
 
     def replace_partitions(
@@ -160,6 +159,12 @@ class Table(Output):
             folders += [leaf for leaf in earlier if _partition(leaf) not in replaced]
         return self._commit_rows(rows, folders, {**self.properties, **properties, **measured})
 
+    def compact(self) -> "Table":
+        """Rewrite a table that many appends have left in small files, keeping its properties."""
+        folder, _ = self._write_files(self.read())
+        self._commit(folders=[folder])
+        return self
+
     def _leaves(self, folders: Iterable[str]) -> list[str]:
         """Spell whole versions out as their single partitions."""
         pattern = "/".join(f"{level}=*" for level in self.layout)
@@ -182,16 +187,13 @@ class Table(Output):
             rows = rows.selectExpr("*", *levels).hint("rebalance", *self.layout)
         if self.layout or self.sort_by:
             rows = rows.sortWithinPartitions(*self.layout, *self.sort_by)
-        if summary:
-            observed = Observation()
-            rows = rows.observe(observed, *(F.expr(sql).alias(key) for key, sql in summary.items()))
         folder = self._new_folder()
-        rows.write.parquet(
-            files.join(self.path, folder), partitionBy=list(self.layout), compression="zstd"
-        )
+        path = files.join(self.path, folder)
+        rows.write.parquet(path, partitionBy=list(self.layout), compression="zstd")
         if not summary:
             return folder, {}
-        measured = observed.get
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        measured = dict(zip(summary, written.selectExpr(*summary.values()).first()))
         log.info("%s: %s", self.name, ", ".join(f"{k} {v}" for k, v in measured.items()))
         return folder, {"summary": measured}
 

@@ -43,34 +43,32 @@ def awaits(table: Table, batch_id: int) -> bool:
 
 def count_with_repeats(
     arrivals: DataFrame,
+    identity: Sequence[str],
     batch_id: int,
-    seen: Table,
+    ledger: Table,
     totals: Table,
     by: Sequence[str],
     figures: Mapping[str, tuple[str, str]],
 ) -> None:
     """Add a batch to ``totals``, in which some figures count a repeated item only once.
 
-    ``arrivals`` has one row per distinct item of the batch, identified by the columns of ``seen``,
-    of which the first is a date. Only the seen items of the batch's own dates are read.
-
-    Each figure is an aggregate function that merges, such as sum or max, and the SQL that it
-    aggregates. That SQL may use ``is_new``: whether no earlier batch held the item.
+    ``arrivals`` has one row per distinct item of the batch. Its ``identity`` columns start with a
+    date, so that only the ``ledger`` entries of the batch's own dates have to be read. The items
+    are entered in the ledger with ``is_new``, true if no earlier batch held them, and are summed
+    up from there. Each figure is an aggregate function that merges, such as sum or max, and the
+    SQL that it aggregates.
     """
-    if not awaits(seen, batch_id):
-        return
-    identity = seen.schema.names
-    arrivals = materialized(arrivals)
-    earlier = seen.read([])
-    if seen.exists:
-        days = [day for (day,) in arrivals.select(identity[0]).distinct().collect()]
-        earlier = seen.read(seen.partitions_of(arrivals)).where(covering(identity[0], days))
-    marked = arrivals.join(earlier.withColumn("is_new", F.lit(False)), identity, "left").fillna(
-        True, ["is_new"]
-    )
-    # The totals go first: once its items are among the seen ones, a batch would look repeated.
+    if awaits(ledger, batch_id):
+        marked = arrivals.withColumn("is_new", F.lit(True))
+        if ledger.exists:
+            arrivals = materialized(arrivals)
+            days = [day for (day,) in arrivals.select(identity[0]).distinct().collect()]
+            nearby = ledger.read(ledger.partitions_of(arrivals)).where(covering(identity[0], days))
+            earlier = nearby.where("is_new").selectExpr(*identity, "false AS is_new")
+            marked = arrivals.join(earlier, list(identity), "left").fillna(True, ["is_new"])
+        ledger.append(marked.selectExpr("*", f"{batch_id}L AS batch"), batch=batch_id)
     if awaits(totals, batch_id):
-        added = marked.selectExpr(*by, *(f"{sql} AS {name}" for name, (_, sql) in figures.items()))
+        entries = ledger.read().where(f"batch = {batch_id}")
+        added = entries.selectExpr(*by, *(f"{sql} AS {name}" for name, (_, sql) in figures.items()))
         merge = (F.expr(f"{function}({name}) AS {name}") for name, (function, _) in figures.items())
         totals.write(totals.read().unionByName(added).groupBy(*by).agg(*merge), batch=batch_id)
-    seen.append(marked.where("is_new").select(*identity), batch=batch_id)

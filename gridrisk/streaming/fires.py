@@ -7,15 +7,14 @@ from gridrisk.domain import TIME_AND_PLACE, TRAILING_DAYS
 from gridrisk.operators.cube import Cube, monthly_normals
 from gridrisk.operators.enrich import located
 from gridrisk.operators.quality import any_missing
-from gridrisk.schemas import DATE, DOUBLE, FIRE_EVENTS, FIRE_FEATURES, INT, LONG, STRING, struct
+from gridrisk.schemas import DATE, FIRE_EVENTS, FIRE_FEATURES, INT, LONG, STRING, struct
 from gridrisk.session import concurrently
-from gridrisk.sources.outputs import BY_YEAR, Table
+from gridrisk.sources.outputs import Table
 from gridrisk.streaming.batches import awaits, count_with_repeats, follow
 from gridrisk.territory import Territory
 from gridrisk.workspace import materialized, output_folder
 
 FIRE_HISTORY = struct(municipality_id=STRING, year=INT, reports=LONG, fires=LONG, last_fire=DATE)
-SEEN_FIRES = struct(date=DATE, lat=DOUBLE, lon=DOUBLE)
 
 
 def stream_fire_features(
@@ -67,7 +66,7 @@ def stream_fire_history(
     """Keep live counts per municipality and year; a fire that is reported twice counts once."""
     territory, out_dir = Territory(spark, data_dir), output_folder(spark, out_dir)
     history = Table(spark, out_dir, "live_fire_history", FIRE_HISTORY)
-    seen = Table(spark, out_dir, "seen_fires", SEEN_FIRES, BY_YEAR)
+    seen = Table(spark, out_dir, "seen_fires", layout={"burned": "year"}, sort_by=["date"])
     boundaries = territory.boundaries.stored()
     figures = {
         "reports": ("sum", "reports"),
@@ -78,7 +77,8 @@ def stream_fire_history(
     def apply_batch(reports: DataFrame, batch_id: int) -> None:
         fires = located(reports).groupBy(*TIME_AND_PLACE).agg(F.count("*").alias("reports"))
         assigned = boundaries.containing(fires, fires.columns).withColumn("year", F.year("date"))
-        count_with_repeats(assigned, batch_id, seen, history, ["municipality_id", "year"], figures)
+        by = ["municipality_id", "year"]
+        count_with_repeats(assigned, TIME_AND_PLACE, batch_id, seen, history, by, figures)
 
     stream = territory.tables.stream("fire_events", files_per_batch)
     follow(stream, apply_batch, out_dir, history.name, every)

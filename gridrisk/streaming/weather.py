@@ -20,7 +20,6 @@ from gridrisk.workspace import materialized, output_folder
 ON_TIME_DAYS = 1
 
 LIVE_SCORES = struct(node_id=LONG, date=DATE, reading_id=LONG, prob=DOUBLE)
-SEEN_READINGS = struct(received_day=DATE, reading_id=LONG)
 FEED_QUALITY = struct(
     received_day=DATE, n_rows=LONG, readings=LONG, late=LONG, incomplete=LONG, out_of_range=LONG
 )
@@ -134,8 +133,8 @@ def stream_climate_quality(
     out_dir = output_folder(spark, out_dir)
     counts = Table(spark, out_dir, "live_feed_quality", FEED_QUALITY)
     # Copies of a reading share their arrival time, so a batch needs only its own days' ids.
-    layout = {"year": "year(received_day)"}
-    seen = Table(spark, out_dir, "seen_readings", SEEN_READINGS, layout, ["received_day"])
+    identity, layout = ["received_day", "reading_id"], {"year": "year(received_day)"}
+    seen = Table(spark, out_dir, "seen_readings", layout=layout)
     flaws = {
         "late": f"datediff(received_day, date) > {ON_TIME_DAYS}",
         "incomplete": any_missing(VARIABLES),
@@ -150,10 +149,10 @@ def stream_climate_quality(
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
         readings = (
             rows.selectExpr("*", "date(received_at) AS received_day")
-            .groupBy(*SEEN_READINGS.names, *(F.expr(sql).alias(name) for name, sql in flaws.items()))
+            .groupBy(*identity, *(F.expr(sql).alias(name) for name, sql in flaws.items()))
             .agg(F.count("*").alias("copies"))
         )
-        count_with_repeats(readings, batch_id, seen, counts, ["received_day"], figures)
+        count_with_repeats(readings, identity, batch_id, seen, counts, ["received_day"], figures)
 
     stream = Catalog(spark, data_dir).stream("climate_readings", files_per_batch)
     follow(stream, apply_batch, out_dir, counts.name, every)

@@ -87,9 +87,11 @@ class Territory:
         self.prepare("calendar", "axes", "raster", "boundaries", "risk_model")
         return risk_maps(self.cube, self.static_nodes, self.risk_model, dates, nodes)
 
-    def places(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The land use and municipal features of points, by their unique ``key``."""
-        return self._with_places(points, points, key).select(*key, *PLACE_FEATURES)
+    def with_places(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add land use and municipal features to points with ``lat`` and ``lon``."""
+        municipal = municipalities_of(points, key, self.boundaries, self.statistics)
+        placed = self.raster.with_land_use(points, key).join(municipal, list(key), "left")
+        return placed.select(*points.columns, *PLACE_FEATURES)
 
     def with_features(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add weather, land use and municipal features to points with ``date``, ``lat``, ``lon``.
@@ -97,15 +99,10 @@ class Territory:
         ``key`` is unique. Each point comes back exactly once, with nulls where a lookup fails.
         """
         self.prepare("calendar", "axes", "raster", "boundaries")
-        weathered = with_weather(points, key, self.cube, self.grid)
-        enriched = self._with_places(weathered, points, key)
+        placed = self.with_places(points, key)
+        enriched = with_weather(points, key, self.cube, self.grid, onto=placed)
         return enriched.select(*points.columns, *WEATHER_FEATURES, *PLACE_FEATURES)
 
-    def _with_places(self, rows: DataFrame, points: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``rows`` are ``points`` with more columns; the polygon search runs on the bare ones."""
-        municipal = municipalities_of(points, key, self.boundaries, self.statistics)
-        return self.raster.with_land_use(rows, key).join(municipal, list(key), "left")
-
 
 _FACTS = {
     "calendar": lambda territory: territory.cube.calendar,
