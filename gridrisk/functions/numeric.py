@@ -1,24 +1,16 @@
 """Arithmetic on columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridrisk.functions.sql import array_literal, double_literal
+
 # Added to a value range so that a constant series scales to 0.
 RANGE_PADDING = 1e-9
 
 
-def double_literal(value: float | None) -> str:
-    """SQL for exactly this double; a bare ``2.5`` would be read as a decimal."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
-def array_literal(values: Iterable, element_type: str) -> str:
-    """SQL for a non-empty array constant, as one token that Catalyst folds before execution."""
-    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<{element_type}>)"
-
-
 def clip(value: str, low: float | None = None, high: float | None = None) -> Column:
     """Bound a value. Null stays null, which ``greatest`` and ``least`` alone would not give."""
     bounded = value

@@ -14,12 +14,6 @@ ID_PREFIX = "MUN_"
 ID_DIGITS = 3
 
 
-def text_literal(text: str) -> str:
-    """SQL for exactly this text."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 def land_use_label(code: str) -> Column:
     """The class behind a raster code; ``unknown`` for any other code and for null."""
     cases = " ".join(f"WHEN {known} THEN '{label}'" for known, label in LAND_USE_LABELS.items())

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridrisk.domain import MODEL_INPUTS, NUMERIC_PREDICTORS, VALIDATION_YEAR
 from gridrisk.functions.dates import temporal_split
-from gridrisk.functions.numeric import double_literal
-from gridrisk.functions.text import text_literal
+from gridrisk.functions.sql import double_literal, text_literal
 from gridrisk.session import small_frame
 
 INTERCEPT = "intercept"

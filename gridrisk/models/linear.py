@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.domain import MODEL_INPUTS
-from gridrisk.functions.numeric import double_literal
-from gridrisk.functions.text import text_literal
+from gridrisk.functions.sql import double_literal, text_literal
 from gridrisk.models.encoding import INTERCEPT, Encoder, Input, term_value
 from gridrisk.models.training_rows import training_vectors
 from gridrisk.operators.joins import with_summary

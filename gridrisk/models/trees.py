@@ -8,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.functions.numeric import double_literal
-from gridrisk.functions.text import text_literal
+from gridrisk.functions.sql import double_literal, text_literal
 from gridrisk.models.encoding import term_value
 from gridrisk.schemas import TREE_MODEL
 from gridrisk.session import small_frame

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from gridrisk.domain import TRAILING_DAYS, VARIABLES
 from gridrisk.functions.dates import EPOCH, ONE_DAY, consecutive_runs, covering
-from gridrisk.functions.numeric import array_literal, interval_of, scaled
+from gridrisk.functions.numeric import interval_of, scaled
+from gridrisk.functions.sql import array_literal
 from gridrisk.operators.joins import spread
 from gridrisk.session import small_frame
 

@@ -65,8 +65,11 @@ def with_weather(
     """
     asking = salted(grid.with_nearest_node(points, key), key)
     # Normals that have yet to be derived need the whole cube, and share its shuffle with this use.
-    prune = not anomalies or cube.has_stored_normals
-    answers = _answers(asking.select(*_REQUEST).distinct(), cube, window, fits_broadcast(points), prune)
+    whole_cube = anomalies and not cube.has_stored_normals
+    span = 1 if window is None else require_window(window)
+    prune = not whole_cube and fits_broadcast(points.select(*TIME_AND_PLACE), copies=span)
+    days = _days_asked(asking, cube, span)
+    answers = _answers(days, cube, window, few=fits_broadcast(points), prune=prune)
     if anomalies:
         answers = with_anomalies(answers, cube.normals()).select(*answers.columns, *ANOMALIES)
     if onto is not None:
@@ -82,23 +85,26 @@ def with_weather(
     return asking.join(answers, _REQUEST, "left").withColumns(added).drop(SALT)
 
 
-def _answers(
-    requests: DataFrame, cube: Cube, window: int | None, few: bool, prune: bool
-) -> DataFrame:
-    """Each request that meets a reading, with the day's values and the window's means.
-
-    The cube stays where its de-duplication put it. If the requests are ``few``, it is not even
-    sorted, and with ``prune`` the readings that nobody asks for are dropped right at the scan.
-    """
-    span = 1 if window is None else require_window(window)
-    days = (
-        requests.withColumn("last", cube.calendar.nearest_column("date"))
+def _days_asked(asking: DataFrame, cube: Cube, span: int) -> DataFrame:
+    """Each distinct request with every ``day`` of its window, ``lag`` days before the last."""
+    return (
+        asking.select(*_REQUEST)
+        .distinct()
+        .withColumn("last", cube.calendar.nearest_column("date"))
         .selectExpr("*", f"explode(sequence(0, {span - 1})) AS lag")
         .selectExpr(*_REQUEST, "lag", "date_sub(last, lag) AS day")
     )
+
+
+def _answers(days: DataFrame, cube: Cube, window: int | None, few: bool, prune: bool) -> DataFrame:
+    """Each request that meets a reading, with the day's values and the window's means.
+
+    The cube stays where its de-duplication put it. If the days are ``few``, it is not even sorted,
+    and with ``prune`` the readings that nobody asks for are dropped right at the scan.
+    """
     readings = cube.current.selectExpr("node_id", "date AS day", *VARIABLES)
     on = ["node_id", "day"]
-    if few and prune:
+    if prune:
         readings = readings.join(F.broadcast(days.select(*on)), on, "semi")
     found = (days.hint("shuffle_hash") if few else days).join(readings, on)
     if window is None:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.functions.numeric import interval_of
@@ -19,6 +20,17 @@ AXES = ("lat", "lon")
 MAX_INLINE_COORDINATES = 200_000
 
 
+class Extent(NamedTuple):
+    """The outermost coordinates of a grid, and how many values each axis has."""
+
+    south: float
+    north: float
+    height: int
+    west: float
+    east: float
+    width: int
+
+
 class Grid:
     """Nodes ``(node_id, lat, lon)`` on every crossing of two axes, whose steps may be uneven."""
 
@@ -36,16 +48,12 @@ class Grid:
         return {axis: sorted(value for name, value in found if name == axis) for axis in AXES}
 
     @cached_property
-    def extent(self) -> Row:
-        """``south``, ``north``, ``west`` and ``east``, and ``height`` and ``width`` in nodes."""
-        return self.nodes.selectExpr(
-            "min(lat) AS south",
-            "max(lat) AS north",
-            "min(lon) AS west",
-            "max(lon) AS east",
-            "count(DISTINCT lat) AS height",
-            "count(DISTINCT lon) AS width",
-        ).first()
+    def extent(self) -> Extent:
+        if self.axes is None:
+            figures = ("min({})", "max({})", "count(DISTINCT {})")
+            return Extent(*self.nodes.selectExpr(*(f.format(a) for a in AXES for f in figures)).first())
+        ends = ((min(v, default=None), max(v, default=None), len(v)) for v in self.axes.values())
+        return Extent(*chain(*ends))
 
     @cached_property
     def indexed_nodes(self) -> DataFrame:
@@ -71,7 +79,8 @@ class Grid:
         """Add the ``node_id`` nearest to each point; null where a coordinate is missing."""
         indices = ["lat_idx", "lon_idx"]
         nodes = self.indexed_nodes.select("node_id", *indices)
-        return lookup(self.with_indices(points, key), nodes, indices, key).drop(*indices)
+        size = self.extent.height * self.extent.width
+        return lookup(self.with_indices(points, key), nodes, indices, key, size=size).drop(*indices)
 
     def _merged_indices(self, points: DataFrame, axis: str) -> DataFrame:
         """Index each distinct coordinate by counting the midpoints of the axis at or below it."""

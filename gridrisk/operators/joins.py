@@ -9,11 +9,20 @@ from gridrisk.session import shuffle_partitions
 
 SALT = "_salt"
 
+# A table whose rows have been counted is broadcast up to this many, which is about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
+
+def fits_broadcast(table: DataFrame, size: int | None = None, copies: int = 1) -> bool:
+    """Whether some ``copies`` of a table are small enough to send to every executor.
+
+    Its counted ``size`` in rows decides where it is known, because Spark estimates from compressed
+    bytes and knows nothing of exploded rows. A session that forbids broadcasts is always obeyed.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    if size is not None:
+        return limit > 0 and copies * size <= MAX_BROADCAST_ROWS
+    return copies * table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def salted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -23,17 +32,25 @@ def salted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], key: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    key: Sequence[str],
+    how: str = "left",
+    size: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (left, inner or anti), however many rows share one join value.
 
     A table that fits is broadcast. Otherwise the rows are salted by their own ``key`` and each
     table row is copied to just the salts that ask for it. A hot value, null included, is thus
-    spread over all tasks, while the rest of the table is not multiplied.
+    spread over all tasks, while the rest of the table is not multiplied. ``size`` bounds the
+    table's rows, if that is known.
     """
     on = list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table, size):
         return rows.join(F.broadcast(table), on, how)
+    if size is not None:
+        table = table.hint("merge")
     rows = salted(rows, key)
     copies = rows.select(*on, SALT).distinct().join(table, on)
     return rows.join(copies, [*on, SALT], how).drop(SALT)

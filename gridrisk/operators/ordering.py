@@ -10,7 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridrisk.functions.numeric import array_literal, magnitude_bucket
+from gridrisk.functions.numeric import magnitude_bucket
+from gridrisk.functions.sql import array_literal
 from gridrisk.operators.joins import fits_broadcast
 from gridrisk.session import shuffle_partitions
 from gridrisk.workspace import checkpointed

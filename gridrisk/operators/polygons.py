@@ -11,18 +11,26 @@ Containment takes two equi-joins and never compares a point with a whole polygon
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.functions.geometry import area_and_centroid, bounding_box, parse_shape, polygon_edges
+from gridrisk.functions.sql import once
 from gridrisk.operators.joins import lookup
 from gridrisk.workspace import materialized
 
 # Tile sides are powers of this number, so few sizes cover boundaries of very uneven extent.
 TILE_SIZE_RATIO = 4
 
+# Boundaries are de-duplicated if there are this many times more polygons than bounding boxes.
+COPIES_TOLERATED = 1.05
+
+_FIRST_FEATURE = (
+    "min(feature_id) AS feature_id",
+    "min_by(municipality_id, feature_id) AS municipality_id",
+)
 _STRIP = "floor(({} - south) / strip_height)".format
 
 
@@ -51,8 +59,7 @@ def measures(features: DataFrame) -> DataFrame:
 
 def with_shape(features: DataFrame) -> DataFrame:
     """Add ``shape``, the parsed ``geometry``; null where that is not a readable (multi)polygon."""
-    # As a generator's output the text is parsed once, even if later filters refer to the shape.
-    return features.withColumn("shape", F.explode(F.array(parse_shape("geometry"))))
+    return features.withColumn("shape", once(parse_shape("geometry")))
 
 
 @dataclass(frozen=True)
@@ -62,11 +69,23 @@ class Boundaries:
     tiles: DataFrame
     edges: DataFrame
     tile_sizes: tuple[float, ...]
+    max_tile_rows: int
+    max_edge_rows: int
 
     @classmethod
     def of(cls, features: DataFrame) -> "Boundaries":
         """Prepare ``(feature_id, municipality_id, geometry)``; unreadable ones contain nothing."""
         polygons = _polygons(features)
+        found = polygons.selectExpr(
+            "sort_array(collect_set(tile_size)) AS sizes",
+            "count(*) AS polygons",
+            "hll_sketch_estimate(hll_sketch_agg(xxhash64(west, south, east, north))) AS boxes",
+            "coalesce(sum(size(flatten(rings))), 0) AS positions",
+        ).first()
+        if found.polygons > COPIES_TOLERATED * found.boxes:
+            # Of equal boundaries only the first can win, so no point has to meet the others.
+            polygons = _polygons(features.groupBy("geometry").agg(*map(F.expr, _FIRST_FEATURE)))
+        polygons = _with_edges(polygons)
         tiles = (
             polygons.drop("edges")
             .withColumn("tile_x", F.expr(_tiles_between("west", "east")))
@@ -78,12 +97,12 @@ class Boundaries:
             .selectExpr("*", f"explode({strips}) AS strip")
             .drop("south", "strip_height")
         )
-        sizes = polygons.select("tile_size").distinct().collect()
-        return cls(tiles, edges, tuple(sorted(row.tile_size for row in sizes)))
+        most_tiles = (TILE_SIZE_RATIO + 1) ** 2
+        return cls(tiles, edges, tuple(found.sizes), most_tiles * found.polygons, 3 * found.positions)
 
     def stored(self) -> "Boundaries":
         """The same boundaries computed once, for a caller that looks points up many times."""
-        return Boundaries(materialized(self.tiles), materialized(self.edges), self.tile_sizes)
+        return replace(self, tiles=materialized(self.tiles), edges=materialized(self.edges))
 
     def containing(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """``(*key, feature_id, municipality_id)`` for each point strictly inside some feature.
@@ -97,14 +116,15 @@ class Boundaries:
             .where("lat IS NOT NULL AND lon IS NOT NULL")
             .selectExpr("*", "floor(lon / tile_size) AS tile_x", "floor(lat / tile_size) AS tile_y")
         )
+        tile, strip = ["tile_size", "tile_x", "tile_y"], ["feature_id", "part", "strip"]
         candidates = (
-            lookup(probes, self.tiles, ["tile_size", "tile_x", "tile_y"], key, "inner")
+            lookup(probes, self.tiles, tile, key, "inner", self.max_tile_rows)
             .where("lon > west AND lon < east AND lat > south AND lat < north")
             .selectExpr(*point, "feature_id", "municipality_id", "part", f"{_STRIP('lat')} strip")
         )
         side = "((x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1))"
         met = (
-            lookup(candidates, self.edges, ["feature_id", "part", "strip"], key, "inner")
+            lookup(candidates, self.edges, strip, key, "inner", self.max_edge_rows)
             .selectExpr(
                 *key,
                 "feature_id",
@@ -122,10 +142,7 @@ class Boundaries:
             .agg(F.expr("count(*) % 2 = 1 AND NOT bool_or(touches) AS inside"))
             .where("inside")
             .groupBy(*key)
-            .agg(
-                F.expr("min(feature_id) AS feature_id"),
-                F.expr("min_by(municipality_id, feature_id) AS municipality_id"),
-            )
+            .agg(*map(F.expr, _FIRST_FEATURE))
         )
 
 
@@ -134,23 +151,25 @@ def _tiles_between(low: str, high: str) -> str:
 
 
 def _polygons(features: DataFrame) -> DataFrame:
-    """One row per polygon with its bounding box, edges, tile size and strip height."""
+    """One row per polygon, with its ``rings``, their bounding box and a ``tile_size`` to suit it."""
     parts = features.select(
         "feature_id",
         "municipality_id",
         F.posexplode(parse_shape("geometry")).alias("part", "rings"),
     )
-    boxed = parts.select("*", F.inline(F.array(bounding_box("get(rings, 0)"))))
-    longer_side = "greatest(east - west, north - south)"
-    # Strips as high as the mean edge file an edge under about two strips, whatever the outline.
-    mean_rise = "aggregate(edges, 0D, (sum, e) -> sum + abs(e.y2 - e.y1)) / size(edges)"
+    level = f"floor(log({TILE_SIZE_RATIO}, greatest(east - west, north - south)))"
     return (
-        boxed.where("west < east AND south < north")
-        .withColumn("edges", polygon_edges("rings"))
-        .drop("rings")
-        .selectExpr(
-            "*",
-            f"pow({TILE_SIZE_RATIO}, floor(log({TILE_SIZE_RATIO}, {longer_side}))) AS tile_size",
-            f"explode(array({mean_rise})) AS strip_height",
-        )
+        parts.select("*", F.inline(F.array(bounding_box("get(rings, 0)"))))
+        .where("west < east AND south < north")
+        .selectExpr("*", f"pow({TILE_SIZE_RATIO}, {level}) AS tile_size")
     )
+
+
+def _with_edges(polygons: DataFrame) -> DataFrame:
+    """Replace ``rings`` by ``edges``, and add a ``strip_height`` equal to their mean rise.
+
+    With that height an edge lies in about two strips on average, whatever the outline.
+    """
+    mean_rise = "aggregate(edges, 0D, (sum, e) -> sum + abs(e.y2 - e.y1)) / size(edges)"
+    with_edges = polygons.withColumn("edges", once(polygon_edges("rings"))).drop("rings")
+    return with_edges.withColumn("strip_height", once(F.expr(mean_rise)))

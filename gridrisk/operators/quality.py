@@ -17,7 +17,7 @@ from gridrisk.domain import (
     VARIABLES,
     WGS84,
 )
-from gridrisk.functions.numeric import double_literal
+from gridrisk.functions.sql import double_literal
 from gridrisk.operators.cube import current_readings
 from gridrisk.operators.raster import RasterHeader
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridrisk.functions.numeric import clip, double_literal
+from gridrisk.functions.numeric import clip
+from gridrisk.functions.sql import double_literal
 from gridrisk.functions.text import land_use_label
 from gridrisk.operators.joins import lookup
 
@@ -41,10 +42,14 @@ class Raster:
         self.header = header
 
     @cached_property
+    def _measured(self) -> Row:
+        sizes = (f"coalesce(max({index}) + 1, 0)" for index in ("row_idx", "col_idx"))
+        return self.pixels.selectExpr(*sizes, "count(*) AS pixels").first()
+
+    @property
     def shape(self) -> tuple[int, int]:
         """Height and width in pixels."""
-        sizes = (f"coalesce(max({index}) + 1, 0)" for index in ("row_idx", "col_idx"))
-        return tuple(self.pixels.selectExpr(*sizes).first())
+        return self._measured[:2]
 
     @property
     def bounds(self) -> tuple[float, float, float, float]:
@@ -73,7 +78,7 @@ class Raster:
         indexed = points.withColumns(
             {"row_idx": F.when(located, row), "col_idx": F.when(located, column)}
         )
-        coded = lookup(indexed, self.pixels, ["row_idx", "col_idx"], key)
+        coded = lookup(indexed, self.pixels, ["row_idx", "col_idx"], key, size=self._measured.pixels)
         return coded.withColumn("land_use", F.when(located, land_use_label("code")))
 
     def _placement(self) -> tuple[str, ...]:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.domain import ATTRIBUTES, HUMIDITY_OFFSETS, TEMP_OFFSETS
-from gridrisk.functions.numeric import double_literal, sigmoid
+from gridrisk.functions.numeric import sigmoid
+from gridrisk.functions.sql import double_literal
 from gridrisk.models.linear import LinearModel
 from gridrisk.operators.cube import Cube
 from gridrisk.operators.enrich import municipalities_of, with_anomalies

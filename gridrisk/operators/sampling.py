@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridrisk.domain import DEFAULT_SEED, FIRE_FIELDS, SUMMER, TIME_AND_PLACE
 from gridrisk.functions.dates import EPOCH, days_between
 from gridrisk.functions.draws import uniform
-from gridrisk.functions.numeric import array_literal
+from gridrisk.functions.sql import array_literal
 from gridrisk.operators.enrich import located
 from gridrisk.operators.joins import lookup
 from gridrisk.operators.ordering import running_totals

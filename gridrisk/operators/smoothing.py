@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gridrisk.domain import VARIABLES
 from gridrisk.functions.dates import EPOCH
-from gridrisk.functions.numeric import array_literal
+from gridrisk.functions.sql import array_literal
 from gridrisk.operators.cube import Cube
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.joins import spread

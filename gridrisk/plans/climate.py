@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from gridrisk.domain import FIRE_SEASON, TRAILING_DAYS, VARIABLES
 from gridrisk.functions.dates import covering, days_between, in_months
-from gridrisk.functions.numeric import array_literal, scaled
+from gridrisk.functions.numeric import scaled
+from gridrisk.functions.sql import array_literal
 from gridrisk.functions.weather import fire_weather_index, seasonal_wave, severity
 from gridrisk.operators import cube as cubes
 from gridrisk.operators.correlation import line_fits

@@ -1,19 +1,24 @@
-"""Exchanging data with other tools in their own formats: NetCDF cubes and GeoTIFF rasters."""
+"""Exchanging data with other tools in their own formats: NetCDF, GeoTIFF, GeoJSON and CSV."""
 
 import datetime as dt
-from dataclasses import replace
+from dataclasses import astuple, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.domain import VARIABLES
+from gridrisk.operators.ordering import with_positions
 from gridrisk.operators.raster import Raster
 from gridrisk.plans.risk import MAP_DATE, day_map, map_header, map_pixels
-from gridrisk.sources import geotiff, netcdf
+from gridrisk.schemas import FIRE_RECORD, SOURCE_TABLES, STATISTICS_RECORD
+from gridrisk.session import concurrently, small_frame
+from gridrisk.sources import geojson, geotiff, netcdf
+from gridrisk.sources.catalog import Catalog
+from gridrisk.sources.csv import read_delivered_csv
 from gridrisk.sources.outputs import Output
 from gridrisk.territory import Territory
-from gridrisk.workspace import output_folder
+from gridrisk.workspace import materialized, output_folder
 
 
 def netcdf_cube_exchange(
@@ -43,6 +48,55 @@ def import_land_use(spark: SparkSession, path: str) -> Raster:
     return Raster(pixels.selectExpr("row_idx", "col_idx", "int(value) AS code"), header)
 
 
+def import_source_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    climate: str | None = None,
+    fires: str | None = None,
+    land_use: str | None = None,
+    boundaries: str | None = None,
+    statistics: str | None = None,
+) -> DataFrame:
+    """Create source tables in ``data_dir`` from files in exchange formats; counts their rows.
+
+    ``climate`` is NetCDF, ``land_use`` GeoTIFF, ``fires`` and ``statistics`` are CSV, and
+    ``boundaries`` is a ``.geojson`` collection or GeoJSON lines. Rows are numbered in file order
+    and count as having arrived now. A table that exists already is an error.
+    """
+    tables = {}
+    now = F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    if climate is not None:
+        readings, tables["grid_nodes"] = _numbered_cube(netcdf.read_cube(spark, climate))
+        tables["climate_readings"] = readings.withColumn("received_at", now)
+    if fires is not None:
+        reports = with_positions(read_delivered_csv(spark, fires, FIRE_RECORD), "file_order")
+        tables["fire_events"] = reports.withColumns({"event_id": F.col("position"), "reported_at": now})
+    if land_use is not None:
+        raster = import_land_use(spark, land_use)
+        header = [("land_use", *astuple(raster.header))]
+        tables["land_use_pixels"] = raster.pixels
+        tables["raster_headers"] = small_frame(spark, header, SOURCE_TABLES["raster_headers"])
+    if boundaries is not None:
+        whole = boundaries.endswith(".geojson")
+        read = geojson.read_feature_collection if whole else geojson.read_features
+        tables["municipalities"] = read(spark, boundaries)
+    if statistics is not None:
+        rows = with_positions(read_delivered_csv(spark, statistics, STATISTICS_RECORD), "file_order")
+        tables["socioeconomic"] = rows.withColumnRenamed("position", "row_id")
+    catalog = Catalog(spark, data_dir)
+    sizes = concurrently(spark, *(partial(catalog.create, *table) for table in tables.items()))
+    return small_frame(spark, zip(tables, sizes), "table STRING, n_rows BIGINT")
+
+
+def _numbered_cube(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readings with ids for themselves and their nodes, and these nodes."""
+    places = with_positions(readings.select("lat", "lon").distinct(), "lat", "lon")
+    nodes = materialized(places.withColumnRenamed("position", "node_id"))
+    reading_id = F.expr(f"bigint(unix_date(date)) * {nodes.count()} + node_id")
+    return readings.join(nodes, ["lat", "lon"]).withColumn("reading_id", reading_id), nodes
+
+
 def geotiff_risk_map(
     spark: SparkSession,
     data_dir: str,

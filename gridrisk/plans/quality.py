@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.domain import ATTRIBUTES, FIRE_FIELDS, VARIABLES
 from gridrisk.functions.dates import EPOCH, ONE_DAY
-from gridrisk.functions.numeric import array_literal
+from gridrisk.functions.sql import array_literal
 from gridrisk.operators import quality
 from gridrisk.operators.joins import with_summary
 from gridrisk.operators.ordering import column_medians, medians
@@ -129,7 +129,9 @@ def _report_lines(sections: Mapping[str, Sequence[Row]], raster: Raster) -> Iter
             yield "shape: {} rows x {} columns".format(*raster.shape)
             yield f"coordinate reference system: {f'EPSG:{epsg}' if epsg else 'not stated'}"
             yield "bounds: west {:g}, south {:g}, east {:g}, north {:g}".format(*raster.bounds)
-        yield from (f"{item.item}: {_describe(item)}" for item in items)
+        for item in items:
+            name, is_category, value = item.item.partition("=")
+            yield f"{name}{f' {value!r}' if is_category else ''}: {_describe(item)}"
 
 
 def data_quality_report(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridrisk.domain import FIRST_DAY, HUMIDITY_OFFSETS, LAST_DAY, TEMP_OFFSETS, WGS84
 from gridrisk.functions.dates import ONE_DAY, days_between
 from gridrisk.functions.numeric import clip
+from gridrisk.functions.sql import once
 from gridrisk.models.metrics import binned_auc, classification_metrics
 from gridrisk.operators import risk
 from gridrisk.operators.cube import monthly_normals
@@ -157,7 +158,7 @@ def scenario_risk_map(
     logits = materialized(scores.select("node_id", "logit"))
     maps = risk.under_scenarios(logits, territory.risk_model, scenarios)
     for summary in sorted(risk.scenario_summaries(logits, territory.risk_model, scenarios).collect()):
-        log.info("%+d °C, %+d %% humidity: %d nodes, lowest %s, mean %s, highest %s", *summary)
+        log.info("%+g °C, %+g %% humidity: %d nodes, lowest %s, mean %s, highest %s", *summary)
     return maps.select(*SCENARIO, "node_id", "prob")
 
 
@@ -251,12 +252,9 @@ def risk_backtest(
         .groupBy(band.alias("band"))
         .agg(*map(F.expr, ("count(*) AS node_days", *burning, "avg(prob) AS mean_prob")))
     )
-    found, nodes, fire_totals = concurrently(
-        spark,
-        by_band.collect,
-        territory.grid.nodes.count,
-        _fires_per_node_day(territory, first, last).selectExpr(*burning).first,
-    )
+    all_fires = _fires_per_node_day(territory, first, last).selectExpr(*burning)
+    found, fire_totals = concurrently(spark, by_band.collect, all_fires.first)
+    nodes = territory.grid.extent.height * territory.grid.extent.width
     bands = [row for row in found if row.band is not None]
     totals = {"node_days": nodes * len(days_between(first, last)), **fire_totals.asDict()}
     rest = [total - sum(row[name] for row in bands) for name, total in totals.items()]
@@ -279,9 +277,12 @@ def approx_grid_auc(
     The AUC is read from a histogram of the logits, which also bounds its own error. Should that
     bound exceed ``tolerance``, the exact AUC is computed instead.
     """
-    node_days = _scored_node_days(Territory(spark, data_dir), first, last).selectExpr(
-        "year(date) AS year", "logit", "explode(array(prob)) AS prob", "int(fires IS NOT NULL) AS target"
-    ).where("prob IS NOT NULL")
+    node_days = (
+        _scored_node_days(Territory(spark, data_dir), first, last)
+        .withColumn("prob", once(F.col("prob")))
+        .where("prob IS NOT NULL")
+        .selectExpr("year(date) AS year", "logit", "prob", "int(fires IS NOT NULL) AS target")
+    )
     # Beyond a logit of 30 neighbouring probabilities become equal, so those share the end bins.
     years = binned_auc(node_days, "floor(least(greatest(logit, -30), 30) * 512)", ["year"]).collect()
     if any(year.error > tolerance for year in years):

@@ -49,6 +49,7 @@ def weighted_node_sample(
         *(F.expr(f"{end}({name}) AS {name}_{end}") for name in names for end in ("min", "max"))
     )
     heat, dampness = (scaled(name, f"{name}_min", f"{name}_max") for name in names)
+    # One row per calendar day is a size that no amount of data changes.
     candidates = readings.join(F.broadcast(per_day), "matched_date").select(
         "matched_date", "node_id", (heat + (1 - dampness)).alias("weight")
     )

@@ -27,7 +27,7 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Catalog:
-    """Reads source tables by name. Each may be a single file or a folder of files."""
+    """The source tables by name. Each may be a single file or a folder of files."""
 
     spark: SparkSession
     data_dir: str
@@ -58,6 +58,11 @@ class Catalog:
             path = files.join(self.data_dir, f"{{{name}}}.parquet")
         return nan_as_null(reader.parquet(path))
 
+    def create(self, name: str, rows: DataFrame) -> int:
+        """Write a source table that does not exist yet, and return its number of rows."""
+        rows.to(SOURCE_TABLES[name]).write.parquet(self.path(name))
+        return self.read_verbatim(name).count()
+
     def require_schema(self, name: str) -> None:
         """Raise ``SchemaMismatch`` unless the files hold every declared column with its type."""
         found = dict(self.spark.read.parquet(self.path(name)).dtypes)

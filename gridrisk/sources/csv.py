@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridrisk.functions.sql import once
+
 # Standard quoting, ISO dates and no trimming, so that every value survives a round trip.
 _DIALECT = {
     "header": True,
@@ -39,6 +41,16 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
     return spark.read.schema(schema).options(**_DIALECT, **strict, multiLine=True).csv(path)
 
 
+def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files from elsewhere: one record per line, any line ending, split over tasks.
+
+    ``file_order`` sorts the rows as they stand in the files.
+    """
+    reader = spark.read.schema(schema).options(header=True, escape='"', enforceSchema=False)
+    order = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    return reader.csv(path, mode="FAILFAST").selectExpr("*", f"{order} AS file_order")
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Add ``well_formed`` and the columns of ``schema`` to rows with a raw CSV ``line``.
 
@@ -50,8 +62,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     # Fields are counted first, because a line with thousands of them would stop the CSV parser.
     separators = F.length(F.regexp_replace("line", '"[^"]*"|[^,"]+', ""))
     fields = F.when(separators == len(schema) - 1, F.from_csv("line", as_text, {"escape": '"'}))
-    # As a generator's output each line is split once, however many expressions use its fields.
-    split = records.withColumn("_fields", F.explode(F.array(fields)))
+    split = records.withColumn("_fields", once(fields))
     texts = {field.name: F.col(f"_fields.{field.name}") for field in schema}
     values = {field.name: _typed(texts[field.name], field.dataType) for field in schema}
     well_formed = F.isnotnull("_fields")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridrisk.functions.dates import covering
 from gridrisk.sources import files
 from gridrisk.sources.outputs import Table
-from gridrisk.workspace import materialized
+from gridrisk.workspace import briefly_materialized
 
 
 def follow(
@@ -58,15 +58,16 @@ def count_with_repeats(
     up from there. Each figure is an aggregate function that merges, such as sum or max, and the
     SQL that it aggregates.
     """
-    if awaits(ledger, batch_id):
-        marked = arrivals.withColumn("is_new", F.lit(True))
-        if ledger.exists:
-            arrivals = materialized(arrivals)
-            days = [day for (day,) in arrivals.select(identity[0]).distinct().collect()]
-            nearby = ledger.read(ledger.partitions_of(arrivals)).where(covering(identity[0], days))
+    arrivals = arrivals.selectExpr("*", f"{batch_id}L AS batch")
+    if not ledger.exists:
+        ledger.append(arrivals.withColumn("is_new", F.lit(True)), batch=batch_id)
+    elif awaits(ledger, batch_id):
+        with briefly_materialized(arrivals) as items:
+            days = [day for (day,) in items.select(identity[0]).distinct().collect()]
+            nearby = ledger.read(ledger.partitions_of(items)).where(covering(identity[0], days))
             earlier = nearby.where("is_new").selectExpr(*identity, "false AS is_new")
-            marked = arrivals.join(earlier, list(identity), "left").fillna(True, ["is_new"])
-        ledger.append(marked.selectExpr("*", f"{batch_id}L AS batch"), batch=batch_id)
+            marked = items.join(earlier, list(identity), "left").fillna(True, ["is_new"])
+            ledger.append(marked, batch=batch_id)
     if awaits(totals, batch_id):
         entries = ledger.read().where(f"batch = {batch_id}")
         added = entries.selectExpr(*by, *(f"{sql} AS {name}" for name, (_, sql) in figures.items()))

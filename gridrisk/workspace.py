@@ -6,6 +6,8 @@ stands in only when the session is local and names none.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,9 +44,23 @@ def materialized(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy can be read by column and has a known size, so later joins are
     planned on facts.
     """
+    copy, system, made_here = _scratch_copy(rows)
+    system.deleteOnExit(made_here)
+    return copy
+
+
+@contextmanager
+def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialized``, but the copy is removed when the block ends, as suits a stream."""
+    copy, system, made_here = _scratch_copy(rows)
+    try:
+        yield copy
+    finally:
+        system.delete(made_here, True)
+
+
+def _scratch_copy(rows: DataFrame) -> tuple:
     spark = rows.sparkSession
     folder = files.join(shared_folder(spark), f"scratch-{uuid.uuid4().hex}")
     rows.write.parquet(folder)
-    system, made_here = files.locate(spark, folder)
-    system.deleteOnExit(made_here)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), *files.locate(spark, folder)

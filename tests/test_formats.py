@@ -16,6 +16,7 @@ from gridrisk.domain import VARIABLE_METADATA
 from gridrisk.operators.polygons import with_shape
 from gridrisk.operators.raster import RasterHeader
 from gridrisk.plans import exchange
+from gridrisk.plans.features import fire_features
 from gridrisk.session import small_frame
 from gridrisk.sources import csv, geojson, geotiff, netcdf
 from gridrisk.territory import Territory
@@ -151,3 +152,20 @@ def test_packed_netcdf_values_and_other_time_units_are_understood(spark, tmp_pat
 def test_files_of_another_format_are_refused(decode):
     with pytest.raises(ValueError, match="not a"):
         decode(b"\x89HDF\r\n\x1a\n")
+
+
+def test_tables_imported_from_files_give_the_same_features(spark, small_dir, tmp_path):
+    source = Territory(spark, small_dir)
+    paths = {name: str(tmp_path / name) for name in ("climate", "fires", "boundaries", "statistics")}
+    features = with_shape(source.tables.read("municipalities")).where("shape IS NOT NULL")
+    netcdf.write_cube(source.cube.current.join(source.grid.indexed_nodes, "node_id"), paths["climate"])
+    geojson.write_features(features, paths["boundaries"])
+    csv.write_csv(source.fires.orderBy("event_id").drop("event_id"), paths["fires"])
+    csv.write_csv(source.statistics.orderBy("row_id").drop("row_id"), paths["statistics"])
+    paths["land_use"] = exchange.export_land_use(source.raster, str(tmp_path))
+    exchange.import_source_files(spark, str(tmp_path / "tables"), **paths)
+
+    imported = fire_features(Territory(spark, str(tmp_path / "tables"))).toArrow().sort_by("sample_id")
+    expected = stated("fire_features", small_dir).sort_by("event_id")
+    renumbered = imported.drop_columns("target").set_column(0, "event_id", expected["event_id"])
+    assert_same_table(renumbered, expected)

@@ -40,7 +40,7 @@ def test_a_stopped_upsert_resumes_and_a_repeated_delivery_changes_nothing(spark,
     with stopping_at_commit("live_cube", 2), pytest.raises(Stopped):
         ingest.climate_cube_upsert(spark, data_dir, out_dir=out_dir)
     halfway = ingest.live_cube(spark, out_dir)
-    assert halfway.properties["deliveries"] == ["2022"]
+    assert [name[:4] for name in halfway.properties["deliveries"]] == ["2022"]
     assert halfway.read().count() == len({row[1:3] for row in readings if row[-1].year == 2022})
 
     expected = stated("climate_cube_upsert", data_dir)

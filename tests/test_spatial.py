@@ -125,3 +125,12 @@ def test_smoothing_does_not_depend_on_the_tiles(spark, awkward_dir):
     cube, grid = territory.cube, territory.grid
     assert_same_table(smoothed(cube, grid, tile=4), stated("smoothed_climate_grid", awkward_dir))
     assert_same_table(smoothed(cube, grid, sigma=0.3, tile=3), smoothed(cube, grid, sigma=0.3))
+
+
+def test_copies_of_a_boundary_are_searched_once(spark):
+    square = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]})
+    copies = [(i, f"copy {i}", square) for i in range(500, 0, -1)]
+    boundaries = Boundaries.of(small_frame(spark, copies, SOURCE_TABLES["municipalities"]))
+    point = spark.range(1).selectExpr("id", "1D AS lat", "1D AS lon")
+    assert rows_of(boundaries.containing(point, ["id"])) == [(0, 1, "copy 1")]
+    assert boundaries.tiles.select("feature_id").distinct().count() == 1
