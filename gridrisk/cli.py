@@ -74,7 +74,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, master, shared, target = map(options.pop, ("job", "master", "shared_dir", "result"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridrisk").setLevel(logging.INFO)
-    result = job(build_session(master, {SHARED_FOLDER_SETTING: shared} if shared else {}), **options)
+    result = job(
+        build_session(master, {SHARED_FOLDER_SETTING: shared} if shared else {}), **options
+    )
     if target:
         result.write.parquet(target)
     else:

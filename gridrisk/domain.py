@@ -11,6 +11,7 @@ VARIABLE_METADATA = {
     "ndvi": {"units": "1", "long_name": "Normalized Difference Vegetation Index"},
 }
 VARIABLES = tuple(VARIABLE_METADATA)
+FIRE_WEATHER = ("temperature", "humidity", "wind_speed", "precipitation")
 
 # The period that the cube is meant to cover.
 FIRST_DAY = dt.date(2014, 1, 1)

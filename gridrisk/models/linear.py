@@ -59,7 +59,8 @@ class LinearModel:
         means = (f"avg({term_value(term)}) AS mean_{i}" for i, term in enumerate(terms))
         shares = (
             f"""struct({text_literal(term)} AS term, {term_value(term)} AS value,
-                {double_literal(self.slope(term))} * ({term_value(term)} - mean_{i}) contribution)"""
+                       {double_literal(self.slope(term))} * ({term_value(term)} - mean_{i})
+                           AS contribution)"""
             for i, term in enumerate(terms)
         )
         return with_summary(rows, *means).selectExpr(*key, f"inline(array({', '.join(shares)}))")

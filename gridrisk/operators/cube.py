@@ -97,7 +97,7 @@ def on_every_day(rows: DataFrame, days: Iterable[dt.date], key: str = "node_id")
 
 @dataclass(frozen=True)
 class Calendar:
-    """The days for which a cube holds readings, ascending. Their number is bound by the calendar."""
+    """The days for which a cube holds readings, ascending. The calendar bounds their number."""
 
     days: tuple[dt.date, ...]
 
@@ -124,14 +124,19 @@ class Calendar:
 class Cube:
     """Weather readings as delivered, with the views of them that lookups need.
 
-    Views that are already stored can be passed in instead of being derived again.
+    Views that are already stored can be passed in instead of being derived again, and readings
+    that are known to be ``deduplicated`` are used without any shuffle.
     """
 
     def __init__(
-        self, readings: DataFrame, normals: DataFrame | None = None, calendar: Calendar | None = None
+        self,
+        readings: DataFrame,
+        normals: DataFrame | None = None,
+        calendar: Calendar | None = None,
+        deduplicated: bool = False,
     ):
         self.readings = readings
-        self.current = current_readings(readings)
+        self.current = readings if deduplicated else current_readings(readings)
         self._normals = normals
         self._calendar = calendar
 
@@ -153,12 +158,20 @@ class Cube:
             normals = monthly_normals(self._on(d for d in self.calendar.days if d.month in months))
         return normals.selectExpr("node_id", "month", *(f"{v} AS {v}_normal" for v in VARIABLES))
 
+    def having_any(self, variables: Sequence[str]) -> "Cube":
+        """The cube for a use that needs only these variables, without readings that lack them all.
+
+        Every view of it needs just these columns, so the views can share one shuffle.
+        """
+        useful = self.current.dropna(how="all", subset=list(variables))
+        return Cube(useful, self._normals, self.calendar, deduplicated=True)
+
     def leading_up_to(self, dates: Iterable[dt.date], window: int) -> "Cube":
         """The same cube, but reading only the days that trailing means for these dates need."""
         matched = {self.calendar.nearest(day) for day in dates} - {None}
         needed = {day - lag * ONE_DAY for day in matched for lag in range(window)}
         normals = monthly_normals(self.current) if self._normals is None else self._normals
-        return Cube(self.readings.where(covering("date", needed)), normals, self.calendar)
+        return Cube(self._on(needed), normals, self.calendar, deduplicated=True)
 
     def matched_days(self, dates: Iterable[dt.date]) -> DataFrame:
         """One row ``(date, matched_date)`` per requested date."""

@@ -111,5 +111,5 @@ def _answers(days: DataFrame, cube: Cube, window: int | None, few: bool, prune:
         return found.selectExpr(*_REQUEST, *(f"double({name}) AS {name}" for name in VARIABLES))
     same_day = (f"double(max(IF(lag = 0, {name}, NULL))) AS {name}" for name in VARIABLES)
     means = (f"avg({name}) AS {name}_{window}d" for name in VARIABLES)
-    # A request's days lie in different partitions, so summing before the shuffle would only widen it.
+    # A request's days lie in different partitions, so partial sums would only widen the shuffle.
     return found.repartition(*_REQUEST).groupBy(*_REQUEST).agg(*map(F.expr, (*same_day, *means)))

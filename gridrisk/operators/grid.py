@@ -51,7 +51,9 @@ class Grid:
     def extent(self) -> Extent:
         if self.axes is None:
             figures = ("min({})", "max({})", "count(DISTINCT {})")
-            return Extent(*self.nodes.selectExpr(*(f.format(a) for a in AXES for f in figures)).first())
+            return Extent(
+                *self.nodes.selectExpr(*(f.format(a) for a in AXES for f in figures)).first()
+            )
         ends = ((min(v, default=None), max(v, default=None), len(v)) for v in self.axes.values())
         return Extent(*chain(*ends))
 

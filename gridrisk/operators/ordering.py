@@ -38,7 +38,9 @@ def _bucket_offsets(
     ordered = f"{'PARTITION BY ' if by else ''}{', '.join(by)} ORDER BY _bucket"
     earlier = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     whole = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    ends = [(end, f"{c}_{name}", c) for c in ranged for end, name in (("min", "low"), ("max", "high"))]
+    ends = [
+        (end, f"{c}_{name}", c) for c in ranged for end, name in (("min", "low"), ("max", "high"))
+    ]
     buckets = rows.groupBy(*by, "_bucket").agg(
         *(F.expr(f"sum({a}) AS _{a}_inside") for a in amounts),
         *(F.expr(f"{end}({column}) AS _{name}") for end, name, column in ends),

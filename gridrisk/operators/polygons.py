@@ -98,7 +98,9 @@ class Boundaries:
             .drop("south", "strip_height")
         )
         most_tiles = (TILE_SIZE_RATIO + 1) ** 2
-        return cls(tiles, edges, tuple(found.sizes), most_tiles * found.polygons, 3 * found.positions)
+        return cls(
+            tiles, edges, tuple(found.sizes), most_tiles * found.polygons, 3 * found.positions
+        )
 
     def stored(self) -> "Boundaries":
         """The same boundaries computed once, for a caller that looks points up many times."""
@@ -151,7 +153,7 @@ def _tiles_between(low: str, high: str) -> str:
 
 
 def _polygons(features: DataFrame) -> DataFrame:
-    """One row per polygon, with its ``rings``, their bounding box and a ``tile_size`` to suit it."""
+    """One row per polygon, with its ``rings``, their bounding box and a suitable ``tile_size``."""
     parts = features.select(
         "feature_id",
         "municipality_id",

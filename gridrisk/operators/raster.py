@@ -78,7 +78,9 @@ class Raster:
         indexed = points.withColumns(
             {"row_idx": F.when(located, row), "col_idx": F.when(located, column)}
         )
-        coded = lookup(indexed, self.pixels, ["row_idx", "col_idx"], key, size=self._measured.pixels)
+        coded = lookup(
+            indexed, self.pixels, ["row_idx", "col_idx"], key, size=self._measured.pixels
+        )
         return coded.withColumn("land_use", F.when(located, land_use_label("code")))
 
     def _placement(self) -> tuple[str, ...]:

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.domain import ATTRIBUTES, HUMIDITY_OFFSETS, TEMP_OFFSETS
+from gridrisk.domain import ATTRIBUTES, FIRE_WEATHER, HUMIDITY_OFFSETS, TEMP_OFFSETS
 from gridrisk.functions.numeric import sigmoid
 from gridrisk.functions.sql import double_literal
 from gridrisk.models.linear import LinearModel
@@ -80,6 +80,7 @@ def risk_maps(
     Only nodes with a reading appear, which is all that an aggregate needs. Pass ``nodes`` to get
     each of them on every date, with a null ``prob`` where there is no reading.
     """
+    cube = cube.having_any(FIRE_WEATHER)
     conditions = node_conditions(static, cube.normals(day.month for day in dates))
     return scored(cube.snapshots(dates, nodes), conditions, model)
 

@@ -73,9 +73,13 @@ def smoothed(
             field = np.full((len(days), len(rows), len(columns)), np.nan)
             field[given] = readings[name].to_numpy()
             present = ~np.isnan(field)
-            sums, weights = (down @ np.stack([np.where(present, field, 0), present]) @ across.T)[asked]
+            sums, weights = (
+                down @ np.stack([np.where(present, field, 0), present]) @ across.T
+            )[asked]
             empty = weights == 0
-            result[name] = pa.array((sums / np.where(empty, 1, weights)).ravel(), mask=empty.ravel())
+            result[name] = pa.array(
+                (sums / np.where(empty, 1, weights)).ravel(), mask=empty.ravel()
+            )
         return pa.table(result)
 
     def tiles_within_reach(index: str, size: int) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridrisk.domain import FIRE_SEASON, TRAILING_DAYS, VARIABLES
+from gridrisk.domain import FIRE_SEASON, FIRE_WEATHER, TRAILING_DAYS, VARIABLES
 from gridrisk.functions.dates import covering, days_between, in_months
 from gridrisk.functions.numeric import scaled
 from gridrisk.functions.sql import array_literal
@@ -17,7 +17,7 @@ from gridrisk.operators.joins import with_ranges
 from gridrisk.operators.smoothing import smoothed
 from gridrisk.session import small_frame
 from gridrisk.sources.outputs import Table
-from gridrisk.territory import Territory
+from gridrisk.territory import STORED_NORMALS, Territory
 from gridrisk.workspace import output_folder
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -32,7 +32,7 @@ def monthly_climatology(
 ) -> DataFrame:
     """The long-term mean of each variable per node and calendar month, stored for reuse."""
     normals = cubes.monthly_normals(Territory(spark, data_dir).cube.current)
-    return Table(spark, output_folder(spark, out_dir), "monthly_normals").write(normals).read()
+    return Table(spark, output_folder(spark, out_dir), STORED_NORMALS).write(normals).read()
 
 
 def rolling_climate_grid(
@@ -151,7 +151,7 @@ def seasonal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_weights(current: DataFrame) -> DataFrame:
     """Per stored day, the spatial means, their fire ``risk`` and its share ``weight``."""
-    names = ("temperature", "humidity", "wind_speed", "precipitation")
+    names = FIRE_WEATHER
     daily = current.groupBy("date").agg(*(F.avg(name).alias(name) for name in names))
     # From here on there is one row per calendar day, so the windows below stay small.
     ranged = daily.selectExpr(

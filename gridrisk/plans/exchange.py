@@ -71,7 +71,9 @@ def import_source_files(
         tables["climate_readings"] = readings.withColumn("received_at", now)
     if fires is not None:
         reports = with_positions(read_delivered_csv(spark, fires, FIRE_RECORD), "file_order")
-        tables["fire_events"] = reports.withColumns({"event_id": F.col("position"), "reported_at": now})
+        tables["fire_events"] = reports.withColumns(
+            {"event_id": F.col("position"), "reported_at": now}
+        )
     if land_use is not None:
         raster = import_land_use(spark, land_use)
         header = [("land_use", *astuple(raster.header))]
@@ -82,7 +84,9 @@ def import_source_files(
         read = geojson.read_feature_collection if whole else geojson.read_features
         tables["municipalities"] = read(spark, boundaries)
     if statistics is not None:
-        rows = with_positions(read_delivered_csv(spark, statistics, STATISTICS_RECORD), "file_order")
+        rows = with_positions(
+            read_delivered_csv(spark, statistics, STATISTICS_RECORD), "file_order"
+        )
         tables["socioeconomic"] = rows.withColumnRenamed("position", "row_id")
     catalog = Catalog(spark, data_dir)
     sizes = concurrently(spark, *(partial(catalog.create, *table) for table in tables.items()))

@@ -101,6 +101,7 @@ def feature_table_build(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    prepared_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     csv: bool = False,
 ) -> DataFrame:
@@ -109,17 +110,23 @@ def feature_table_build(
     With ``csv``, the table is also exported as CSV.
     """
     out_dir = output_folder(spark, out_dir)
-    table = store_sampled_features(Territory(spark, data_dir), out_dir, seed)
+    table = store_sampled_features(Territory(spark, data_dir, prepared_dir), out_dir, seed)
     if csv:
         export_csv(table, out_dir)
     return table.read()
 
 
 def labelled_features(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Build and store the training table from fires and logged no-fire points, without draws."""
-    return store_labelled_features(Territory(spark, data_dir), output_folder(spark, out_dir)).read()
+    return store_labelled_features(
+        Territory(spark, data_dir, prepared_dir), output_folder(spark, out_dir)
+    ).read()
 
 
 def feature_csv_export(

@@ -16,7 +16,7 @@ from gridrisk.operators.joins import with_summary
 from gridrisk.operators.quality import value_counts
 from gridrisk.operators.risk import SCENARIO
 from gridrisk.plans.risk import SCENARIO_DATE
-from gridrisk.sources.outputs import BY_DAY, Table
+from gridrisk.sources.outputs import Table
 from gridrisk.territory import Territory
 from gridrisk.workspace import materialized, output_folder
 
@@ -32,7 +32,9 @@ def yearly_fires(territory: Territory) -> DataFrame:
 
 def _with_years(rows: DataFrame, territory: Territory) -> DataFrame:
     """Add ``years``, from that of the first to that of the last fire anywhere."""
-    return with_summary(rows, "sequence(year(min(date)), year(max(date))) years", of=territory.fires)
+    return with_summary(
+        rows, "sequence(year(min(date)), year(max(date))) years", of=territory.fires
+    )
 
 
 def _node_counts(territory: Territory) -> DataFrame:
@@ -59,10 +61,14 @@ def municipality_fire_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def municipality_profile(
-    spark: SparkSession, data_dir: str, *, date: dt.date = SCENARIO_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prepared_dir: str | None = None,
+    date: dt.date = SCENARIO_DATE,
 ) -> DataFrame:
     """Every municipality's statistics, number of past fires and mean risk on one date."""
-    territory = Territory(spark, data_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     risks = _municipal_scores(territory, [date]).groupBy(ID).agg(F.avg("prob").alias("avg_risk"))
     fires = yearly_fires(territory).groupBy(ID).agg(F.sum("fires").alias("fires"))
     return (
@@ -75,10 +81,15 @@ def municipality_profile(
 
 
 def municipality_daily_risk(
-    spark: SparkSession, data_dir: str, *, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prepared_dir: str | None = None,
+    first: dt.date = FIRST_DAY,
+    last: dt.date = LAST_DAY,
 ) -> DataFrame:
     """The mean and peak risk of every municipality that holds a node, for each date."""
-    territory, dates = Territory(spark, data_dir), days_between(first, last)
+    territory, dates = Territory(spark, data_dir, prepared_dir), days_between(first, last)
     figures = ("count(prob) AS scored", "avg(prob) AS avg_risk", "max(prob) AS max_risk")
     daily = _municipal_scores(territory, dates).groupBy(ID, "date").agg(*map(F.expr, figures))
     return (
@@ -101,11 +112,12 @@ def scenario_municipality_uplift(
     spark: SparkSession,
     data_dir: str,
     *,
+    prepared_dir: str | None = None,
     temp_offsets: Sequence[int] = TEMP_OFFSETS,
     humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS,
 ) -> DataFrame:
     """How much each climate scenario raises each municipality's mean risk over all fire seasons."""
-    territory = Territory(spark, data_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     dates = [day for day in territory.cube.calendar.days if day.month in FIRE_SEASON]
     scenarios = sorted({(0, 0), *risk.scenario_grid(temp_offsets, humidity_offsets)})
     baseline = "max(IF(temp_offset = 0 AND humidity_offset = 0, avg_risk, NULL))"
@@ -117,15 +129,20 @@ def scenario_municipality_uplift(
     )
 
 
-def _reports(spark: SparkSession, out_dir: str) -> Table:
-    return Table(spark, out_dir, "municipality_reports", layout=BY_DAY, sort_by=[ID, *SCENARIO])
+def _reports(spark: SparkSession, out_dir: str, date: dt.date) -> Table:
+    return Table(spark, out_dir, f"municipality_reports/{date}", sort_by=[ID, *SCENARIO])
 
 
 def municipality_report(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, date: dt.date = SCENARIO_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    prepared_dir: str | None = None,
+    date: dt.date = SCENARIO_DATE,
 ) -> DataFrame:
     """Write the text of the one-page risk report for every municipality and climate scenario."""
-    territory, scenarios = Territory(spark, data_dir).reusing(out_dir), risk.scenario_grid()
+    territory, scenarios = Territory(spark, data_dir, prepared_dir), risk.scenario_grid()
     risks = _scenario_means(territory, [date], scenarios)
     fires = (
         yearly_fires(territory)
@@ -156,9 +173,11 @@ def municipality_report(
             "history",
         )
     )
-    return _reports(spark, output_folder(spark, out_dir)).replace_partitions(reports).read([(date,)])
+    return _reports(spark, output_folder(spark, out_dir), date).write(reports).read()
 
 
-def fetch_report(spark: SparkSession, out_dir: str, municipality_id: str, date: dt.date) -> DataFrame:
+def fetch_report(
+    spark: SparkSession, out_dir: str, municipality_id: str, date: dt.date
+) -> DataFrame:
     """One municipality's stored reports for a date, one row per scenario."""
-    return _reports(spark, out_dir).read([(date,)]).where(F.col(ID) == municipality_id)
+    return _reports(spark, out_dir, date).read().where(F.col(ID) == municipality_id)

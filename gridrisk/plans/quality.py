@@ -91,7 +91,9 @@ def dataset_profiles(territory: Territory) -> DataFrame:
         ],
         "fire_events": [
             with_medians(fires, FIRE_FIELDS, ["burned_area_ha", "duration_days"]),
-            value_counts(fires, "ignition_cause").selectExpr("'cause=' || ignition_cause item", "n"),
+            value_counts(fires, "ignition_cause").selectExpr(
+                "'cause=' || ignition_cause item", "n"
+            ),
         ],
         "land_use": [classes.selectExpr("'class=' || code AS item", "n", "n / pixels AS share")],
         "socioeconomic": [
@@ -144,7 +146,9 @@ def data_quality_report(
         spark, lambda: table.write(dataset_profiles(territory)), lambda: territory.raster.shape
     )
     place = "row_number() OVER (PARTITION BY dataset, missing IS NULL ORDER BY n DESC, item)"
-    listed = table.read().selectExpr("*", f"{place} AS place").where(f"place <= {REPORTED_CATEGORIES}")
+    listed = table.read().selectExpr("*", f"{place} AS place").where(
+        f"place <= {REPORTED_CATEGORIES}"
+    )
     sections = {name: [] for name in ("climate", "fire_events", "land_use", "socioeconomic")}
     for item in sorted(listed.collect(), key=lambda item: (item.missing is None, item.place)):
         sections[item.dataset].append(item)
@@ -173,7 +177,9 @@ def node_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     series = ["node_id", "position"]
     counts = (
-        readings.selectExpr("node_id", f"posexplode(array({', '.join(VARIABLES)})) (position, value)")
+        readings.selectExpr(
+            "node_id", f"posexplode(array({', '.join(VARIABLES)})) (position, value)"
+        )
         .where("node_id IS NOT NULL AND value IS NOT NULL")
         .groupBy(*series, "value")
         .agg(F.count("*").alias("n"))

@@ -14,7 +14,7 @@ from gridrisk.functions.numeric import clip
 from gridrisk.functions.sql import once
 from gridrisk.models.metrics import binned_auc, classification_metrics
 from gridrisk.operators import risk
-from gridrisk.operators.cube import monthly_normals
+from gridrisk.operators.cube import Cube, monthly_normals
 from gridrisk.operators.enrich import located
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.raster import RasterHeader
@@ -22,7 +22,7 @@ from gridrisk.operators.regions import with_regions
 from gridrisk.operators.risk import PROBABILITY_SUMMARY, SCENARIO
 from gridrisk.session import concurrently, small_frame
 from gridrisk.sources.outputs import BY_DAY, BY_MONTH, Table
-from gridrisk.territory import Territory
+from gridrisk.territory import STORED_NORMALS, STORED_STATIC_NODES, Territory
 from gridrisk.workspace import materialized, output_folder
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def static_node_features(
 ) -> DataFrame:
     """Store every node's land use, municipality and filled statistics, which all maps reuse."""
     nodes = Territory(spark, data_dir).static_nodes
-    return Table(spark, output_folder(spark, out_dir), "static_nodes").write(nodes).read()
+    return Table(spark, output_folder(spark, out_dir), STORED_STATIC_NODES).write(nodes).read()
 
 
 def day_map(territory: Territory, date: dt.date) -> DataFrame:
@@ -48,17 +48,27 @@ def day_map(territory: Territory, date: dt.date) -> DataFrame:
     return scores.select("node_id", "lat", "lon", "date", "matched_date", "prob")
 
 
+def day_map_table(spark: SparkSession, out_dir: str, date: dt.date) -> Table:
+    """The stored map of one date."""
+    return Table(spark, out_dir, f"risk_map_day/{date}")
+
+
 def store_day_map(territory: Territory, out_dir: str, date: dt.date) -> DataFrame:
     """Write one date's map beside those of other dates, and return it as stored."""
-    table = Table(territory.spark, out_dir, "risk_map_day", layout=BY_DAY)
-    return table.replace_partitions(day_map(territory, date), PROBABILITY_SUMMARY).read([(date,)])
+    table = day_map_table(territory.spark, out_dir, date)
+    return table.write(day_map(territory, date), PROBABILITY_SUMMARY).read()
 
 
 def risk_map_day(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, date: dt.date = MAP_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    prepared_dir: str | None = None,
+    date: dt.date = MAP_DATE,
 ) -> DataFrame:
     """Score and store the fire probability of every node on one date."""
-    territory = Territory(spark, data_dir).reusing(out_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     return store_day_map(territory, output_folder(spark, out_dir), date)
 
 
@@ -80,11 +90,12 @@ def risk_map_window(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    prepared_dir: str | None = None,
     start: dt.date = WINDOW_START,
     days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """Score and store every node on consecutive dates: the frames of a moving risk map."""
-    territory = Territory(spark, data_dir).reusing(out_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     return store_window_maps(territory, output_folder(spark, out_dir), start, days)
 
 
@@ -116,7 +127,9 @@ def store_raster_rows(
 ) -> DataFrame:
     """Write a one-day map as raster rows under its date, and return them as stored."""
     header = map_header(grid, node_centred)
-    placement = {name: getattr(header, name) for name in ("west", "north", "res_x", "res_y", "epsg")}
+    placement = {
+        name: getattr(header, name) for name in ("west", "north", "res_x", "res_y", "epsg")
+    }
     west_to_east = "transform(sort_array(collect_list(struct(col_idx, value))), p -> p.value)"
     rows = (
         map_pixels(scores, grid)
@@ -134,30 +147,36 @@ def risk_raster_export(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    prepared_dir: str | None = None,
     date: dt.date = MAP_DATE,
     node_centred: bool = False,
 ) -> DataFrame:
     """Export one date's map as north-up raster rows with their georeference."""
-    territory = Territory(spark, data_dir).reusing(out_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     scores = day_map(territory, date)
-    return store_raster_rows(scores, territory.grid, output_folder(spark, out_dir), date, node_centred)
+    return store_raster_rows(
+        scores, territory.grid, output_folder(spark, out_dir), date, node_centred
+    )
 
 
 def scenario_risk_map(
     spark: SparkSession,
     data_dir: str,
     *,
+    prepared_dir: str | None = None,
     date: dt.date = SCENARIO_DATE,
     temp_offsets: Sequence[int] = TEMP_OFFSETS,
     humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS,
 ) -> DataFrame:
     """One date's map under every warming and drying scenario; logs each one's range and mean."""
-    territory = Territory(spark, data_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     scores = territory.risk_maps([date], territory.grid.nodes.select("node_id"))
     scenarios = risk.scenario_grid(temp_offsets, humidity_offsets)
     logits = materialized(scores.select("node_id", "logit"))
     maps = risk.under_scenarios(logits, territory.risk_model, scenarios)
-    for summary in sorted(risk.scenario_summaries(logits, territory.risk_model, scenarios).collect()):
+    for summary in sorted(
+        risk.scenario_summaries(logits, territory.risk_model, scenarios).collect()
+    ):
         log.info("%+g °C, %+g %% humidity: %d nodes, lowest %s, mean %s, highest %s", *summary)
     return maps.select(*SCENARIO, "node_id", "prob")
 
@@ -166,13 +185,14 @@ def scenario_risk_summary(
     spark: SparkSession,
     data_dir: str,
     *,
+    prepared_dir: str | None = None,
     first: dt.date = FIRST_DAY,
     last: dt.date = LAST_DAY,
     temp_offsets: Sequence[int] = TEMP_OFFSETS,
     humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS,
 ) -> DataFrame:
     """Territory-wide lowest, mean and highest risk for every date and climate scenario."""
-    territory, dates = Territory(spark, data_dir), days_between(first, last)
+    territory, dates = Territory(spark, data_dir, prepared_dir), days_between(first, last)
     scenarios = risk.scenario_grid(temp_offsets, humidity_offsets)
     logits = territory.risk_maps(dates).select("date", "logit")
     unscored = territory.cube.matched_days(dates).selectExpr("date", "double(NULL) AS logit")
@@ -194,14 +214,17 @@ def risk_archive_backfill(
     the rest, with the static features and normals that the first run stored.
     """
     out_dir = output_folder(spark, out_dir)
-    territory = Territory(spark, data_dir)
-    static, normals = Table(spark, out_dir, "static_nodes"), Table(spark, out_dir, "monthly_normals")
+    source = Territory(spark, data_dir)
+    static = Table(spark, out_dir, STORED_STATIC_NODES)
+    normals = Table(spark, out_dir, STORED_NORMALS)
     concurrently(
         spark,
-        lambda: static.exists or static.write(territory.static_nodes),
-        lambda: normals.exists or normals.write(monthly_normals(territory.cube.current)),
+        lambda: static.exists or static.write(source.static_nodes),
+        lambda: normals.exists or normals.write(monthly_normals(source.cube.current)),
     )
-    territory.reusing(out_dir)
+    territory = Territory(spark, data_dir)
+    territory.static_nodes = static.read()
+    territory.cube = Cube(source.cube.readings, normals.read())
 
     archive = Table(spark, out_dir, "risk_archive", layout=BY_MONTH)
     around = days_between(first.replace(day=1), last + 31 * ONE_DAY)
@@ -233,18 +256,25 @@ def _fires_per_node_day(territory: Territory, first: dt.date, last: dt.date) ->
 
 def _scored_node_days(territory: Territory, first: dt.date, last: dt.date) -> DataFrame:
     """The ``prob``, ``logit`` and, if it had any, the ``fires`` of every scored node and date."""
-    scores = territory.risk_maps(days_between(first, last)).select("node_id", "date", "logit", "prob")
+    scores = territory.risk_maps(days_between(first, last)).select(
+        "node_id", "date", "logit", "prob"
+    )
     return scores.join(_fires_per_node_day(territory, first, last), ["node_id", "date"], "left")
 
 
 def risk_backtest(
-    spark: SparkSession, data_dir: str, *, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prepared_dir: str | None = None,
+    first: dt.date = FIRST_DAY,
+    last: dt.date = LAST_DAY,
 ) -> DataFrame:
     """How often nodes burned in each tenth of the risk scale.
 
     Band -1 holds the node days without a score. They are not built but counted as the remainder.
     """
-    territory = Territory(spark, data_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     burning = ("count(fires) AS fire_days", "coalesce(sum(fires), 0) AS fires")
     band = clip(f"floor({RISK_BANDS} * prob)", high=RISK_BANDS - 1)
     by_band = (
@@ -259,7 +289,9 @@ def risk_backtest(
     totals = {"node_days": nodes * len(days_between(first, last)), **fire_totals.asDict()}
     rest = [total - sum(row[name] for row in bands) for name, total in totals.items()]
     schema = "band INT, node_days BIGINT, fire_days BIGINT, fires BIGINT, mean_prob DOUBLE"
-    return small_frame(spark, [(-1, *rest, None), *bands], schema).where("node_days > 0").selectExpr(
+    return small_frame(
+        spark, [(-1, *rest, None), *bands], schema
+    ).where("node_days > 0").selectExpr(
         "band", "node_days", "fire_days", "fires", "fire_days / node_days AS fire_rate", "mean_prob"
     )
 
@@ -268,6 +300,7 @@ def approx_grid_auc(
     spark: SparkSession,
     data_dir: str,
     *,
+    prepared_dir: str | None = None,
     first: dt.date = FIRST_DAY,
     last: dt.date = LAST_DAY,
     tolerance: float = 0.002,
@@ -278,13 +311,16 @@ def approx_grid_auc(
     bound exceed ``tolerance``, the exact AUC is computed instead.
     """
     node_days = (
-        _scored_node_days(Territory(spark, data_dir), first, last)
+        _scored_node_days(Territory(spark, data_dir, prepared_dir), first, last)
+        # Pushed into the scan, this filter would end its sharing with the normals.
         .withColumn("prob", once(F.col("prob")))
         .where("prob IS NOT NULL")
         .selectExpr("year(date) AS year", "logit", "prob", "int(fires IS NOT NULL) AS target")
     )
     # Beyond a logit of 30 neighbouring probabilities become equal, so those share the end bins.
-    years = binned_auc(node_days, "floor(least(greatest(logit, -30), 30) * 512)", ["year"]).collect()
+    years = binned_auc(
+        node_days, "floor(least(greatest(logit, -30), 30) * 512)", ["year"]
+    ).collect()
     if any(year.error > tolerance for year in years):
         years = classification_metrics(node_days, ["year"]).collect()
     rows = [(year.year, year.n, year.positives, year.auc) for year in years]
@@ -295,12 +331,13 @@ def high_risk_regions(
     spark: SparkSession,
     data_dir: str,
     *,
+    prepared_dir: str | None = None,
     start: dt.date = WINDOW_START,
     days: int = WINDOW_DAYS,
     threshold: float = 0.5,
 ) -> DataFrame:
     """Warning regions: each date's connected areas of nodes at or above a probability."""
-    scores = Territory(spark, data_dir).risk_maps(_window(start, days))
+    scores = Territory(spark, data_dir, prepared_dir).risk_maps(_window(start, days))
     high = scores.where(F.col("prob") >= threshold).select(
         "date", "node_id", "lat_idx", "lon_idx", "lat", "lon", "prob"
     )

@@ -55,5 +55,7 @@ def read_files(
                 yield from decode(content.as_py())
 
     # Compressed files unfold into many times their size, so they are dealt out over all tasks.
-    found = spark.read.format("binaryFile").load(path).repartition(shuffle_partitions(spark), "path")
+    found = spark.read.format("binaryFile").load(path).repartition(
+        shuffle_partitions(spark), "path"
+    )
     return found.select("content").mapInArrow(decode_all, schema)

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,6 @@ from gridrisk.functions.sql import once
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -31,14 +30,18 @@ _FIELD_PATTERNS = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write one file with a header per partition. Null is an empty field, empty text is ``""``."""
-    rows.write.options(**_DIALECT).csv(folder)
+    rows.write.options(**_DIALECT, lineSep="\n").csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header; one that contradicts the schema fails the job."""
+def _strict_reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
     # By default Spark reads "" as null too. A null marker that occurs nowhere keeps them apart.
     strict = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**_DIALECT, **strict, multiLine=True).csv(path)
+    return spark.read.schema(schema).options(**_DIALECT, **strict)
+
+
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote; a file that contradicts the schema fails the job."""
+    return _strict_reader(spark, schema).options(multiLine=True, lineSep="\n").csv(path)
 
 
 def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -46,9 +49,8 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) ->
 
     ``file_order`` sorts the rows as they stand in the files.
     """
-    reader = spark.read.schema(schema).options(header=True, escape='"', enforceSchema=False)
     order = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    return reader.csv(path, mode="FAILFAST").selectExpr("*", f"{order} AS file_order")
+    return _strict_reader(spark, schema).csv(path).selectExpr("*", f"{order} AS file_order")
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:

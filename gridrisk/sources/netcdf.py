@@ -60,7 +60,9 @@ def read_cube(spark: SparkSession, path: str, variables: Sequence[str] = VARIABL
         }
         yield pa.record_batch({"name": list(variables), **facts})
 
-    described = binary.read_files(spark, path, describe, "name STRING, units STRING, long_name STRING")
+    described = binary.read_files(
+        spark, path, describe, "name STRING, units STRING, long_name STRING"
+    )
     facts = map(F.expr, ("min(units)", "max(units)", "min(long_name)"))
     metadata = {}
     for name, units, other_units, long_name in described.groupBy("name").agg(*facts).collect():
@@ -189,5 +191,7 @@ def decode(content: bytes) -> dict[str, Variable]:
         strides = [dtype.itemsize * math.prod(shape[i + 1 :]) for i in range(len(shape))]
         if len(growing) > 1 and axes and not sizes[axes[0]]:
             strides[0] = sum(growing)
-        variables[name] = Variable(axes, np.ndarray(shape, dtype, content, start, strides), attributes)
+        variables[name] = Variable(
+            axes, np.ndarray(shape, dtype, content, start, strides), attributes
+        )
     return variables

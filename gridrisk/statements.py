@@ -20,7 +20,9 @@ def _with_dependencies(name: str) -> list[str]:
     """The statements that ``name`` builds on, each after its own, and then ``name`` itself."""
     words = re.findall(r"\w+", re.sub(r"--.*|'[^'\n]*'", "", _bodies()[name]))
     used = (word for word in dict.fromkeys(words) if word in _bodies() and word != name)
-    return list(dict.fromkeys([*(part for word in used for part in _with_dependencies(word)), name]))
+    return list(
+        dict.fromkeys([*(part for word in used for part in _with_dependencies(word)), name])
+    )
 
 
 def has_statement(name: str) -> bool:

@@ -1,5 +1,6 @@
 """Jobs that follow the growing source folders with Structured Streaming.
 
-Reports and corrections count however late they come, so no job sets a watermark. Their memory
-lives in stored tables, partitioned so that a batch reads and rewrites only what it touches.
+Reports and corrections count however late they come, so no job sets a watermark. Memory of a fixed
+size per node is kept as Spark's own state. Memory that grows with history is kept in stored tables,
+partitioned so that a batch reads and rewrites only what it touches.
 """

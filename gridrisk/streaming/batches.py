@@ -24,7 +24,7 @@ def follow(
     in ``every``, it keeps waiting for new ones instead.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
     query = writer.start(checkpointLocation=files.join(out_dir, "offsets", name))
     try:
         query.awaitTermination()

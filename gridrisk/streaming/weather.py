@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from gridrisk.domain import TRAILING_DAYS, TRAILING_MEANS, VARIABLES
 from gridrisk.functions.weather import fire_weather_index
 from gridrisk.operators.cube import current_readings
 from gridrisk.operators.quality import OUT_OF_RANGE, any_missing
 from gridrisk.operators.risk import node_conditions, scored
-from gridrisk.schemas import DATE, DOUBLE, FLOAT, INT, LONG, struct
+from gridrisk.schemas import DATE, DOUBLE, INT, LONG, struct
 from gridrisk.sources.catalog import Catalog
 from gridrisk.sources.outputs import BY_MONTH, Table
 from gridrisk.streaming.batches import awaits, count_with_repeats, follow
 from gridrisk.territory import Territory
-from gridrisk.workspace import output_folder
+from gridrisk.workspace import briefly_materialized, output_folder
 
 # A reading is late if it arrives more than this many days after the day that it describes.
 ON_TIME_DAYS = 1
@@ -28,7 +27,6 @@ LATEST_WEATHER = struct(
     date=DATE,
     days=INT,
     **dict.fromkeys((*TRAILING_MEANS, "fwi", f"fwi_{TRAILING_DAYS}d"), DOUBLE),
-    readings=ArrayType(struct(date=DATE, reading_id=LONG, **dict.fromkeys(VARIABLES, FLOAT))),
 )
 NODE_BUCKETS = 8
 
@@ -68,26 +66,25 @@ def stream_risk_scores(
 
 
 def latest_windows(readings: DataFrame) -> DataFrame:
-    """Per node, the current ``readings`` of its last seven days, with their means and indices."""
-    # Spark applies the rank limit before the shuffle, so a task sends at most a week per node.
-    newest_first = "OVER (PARTITION BY node_id ORDER BY date DESC)"
-    recent = (
-        current_readings(readings)
-        .selectExpr("*", f"row_number() {newest_first} AS recency")
-        .where(f"recency <= {TRAILING_DAYS}")
-        .selectExpr("*", f"datediff(first(date) {newest_first}, date) AS age")
-        .where(f"age < {TRAILING_DAYS}")
-    )
-    figures = (
-        "max(date) AS date",
-        "int(count(*)) AS days",
-        *(f"avg({name}) AS {mean}" for name, mean in zip(VARIABLES, TRAILING_MEANS)),
-        *(f"max(IF(age = 0, {name}, NULL)) AS {name}" for name in VARIABLES),
-        f"collect_list(struct(date, reading_id, {', '.join(VARIABLES)})) AS readings",
+    """Per node, the means and indices of the seven days that end on its last ``date``.
+
+    Each of these days falls on another weekday, so a node only has to remember its newest reading
+    per weekday. That is a plain aggregation of fixed size, which works on a stream as well.
+    """
+    reading = f"struct(date, reading_id, {', '.join(VARIABLES)})"
+    newest = (f"max({reading}) FILTER (WHERE slot = {slot})" for slot in range(TRAILING_DAYS))
+    means = (
+        f"try_divide(aggregate(array_compact(week.{name}), 0D, (sum, value) -> sum + value),"
+        f" size(array_compact(week.{name}))) AS {mean}"
+        for name, mean in zip(VARIABLES, TRAILING_MEANS)
     )
     return (
-        recent.groupBy("node_id")
-        .agg(*map(F.expr, figures))
+        readings.selectExpr("*", f"pmod(unix_date(date), {TRAILING_DAYS}) AS slot")
+        .groupBy("node_id")
+        .agg(F.expr(f"array_compact(array({', '.join(newest)})) AS slots"))
+        .selectExpr("*", "array_max(slots) AS last")
+        .selectExpr("*", f"filter(slots, s -> datediff(last.date, s.date) < {TRAILING_DAYS}) week")
+        .selectExpr("node_id", "last.*", "size(week) AS days", *means)
         .select("*", fire_weather_index(), fire_weather_index(f"_{TRAILING_DAYS}d"))
         .select(*LATEST_WEATHER.names)
     )
@@ -101,24 +98,22 @@ def stream_rolling_fwi(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each node's latest seven-day weather and fire weather index current.
-
-    A node's last day never moves back, so the readings of its window are all it has to remember.
-    """
+    """Keep each node's latest seven-day weather and fire weather index current."""
     out_dir = output_folder(spark, out_dir)
     layout = {"bucket": f"pmod(xxhash64(node_id), {NODE_BUCKETS})"}
     latest = Table(spark, out_dir, "live_fire_weather", LATEST_WEATHER, layout)
 
-    def apply_batch(readings: DataFrame, batch_id: int) -> None:
-        if awaits(latest, batch_id):
-            stored = latest.read(latest.partitions_of(readings) if latest.exists else [])
-            remembered = stored.selectExpr("node_id", "inline(readings)")
-            windows = latest_windows(remembered.unionByName(readings.drop("received_at")))
-            latest.replace_partitions(windows, batch=batch_id)
+    def publish(updates: DataFrame, batch_id: int) -> None:
+        # The updates are computed even for a repeated batch, because that advances Spark's state.
+        with briefly_materialized(updates) as changed:
+            if awaits(latest, batch_id):
+                stored = latest.read(latest.partitions_of(changed) if latest.exists else [])
+                unchanged = stored.join(changed, "node_id", "anti")
+                latest.replace_partitions(unchanged.union(changed), batch=batch_id)
 
     stream = Catalog(spark, data_dir).stream("climate_readings", files_per_batch)
-    follow(stream, apply_batch, out_dir, latest.name, every)
-    return latest.read().drop("readings")
+    follow(latest_windows(stream), publish, out_dir, latest.name, every)
+    return latest.read()
 
 
 def stream_climate_quality(

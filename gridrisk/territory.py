@@ -19,17 +19,28 @@ from gridrisk.session import concurrently
 from gridrisk.sources.catalog import Catalog
 from gridrisk.sources.outputs import Table
 
+# The stored tables that later jobs can start from.
+STORED_CUBE, STORED_NORMALS, STORED_STATIC_NODES = "climate_cube", "monthly_normals", "static_nodes"
+
 
 class Territory:
-    """Lazy access to a folder of source tables. Assign to a part to take it from elsewhere."""
+    """Lazy access to a folder of source tables. Assign to a part to take it from elsewhere.
+
+    ``prepared_dir`` is the output folder of earlier jobs. The cube, the monthly normals and the
+    static node features are taken from there if they are stored, instead of being derived again.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, prepared_dir: str | None = None):
         self.spark = spark
         self.tables = Catalog(spark, data_dir)
+        self._prepared_dir = prepared_dir
 
     @cached_property
     def cube(self) -> Cube:
-        return Cube(self.tables.read("climate_readings"))
+        stored, normals = self._prepared(STORED_CUBE), self._prepared(STORED_NORMALS)
+        if stored is None:
+            return Cube(self.tables.read("climate_readings"), normals)
+        return Cube(stored.drop("lat", "lon"), normals, deduplicated=True)
 
     @cached_property
     def grid(self) -> Grid:
@@ -65,6 +76,8 @@ class Territory:
 
     @cached_property
     def static_nodes(self) -> DataFrame:
+        if (stored := self._prepared(STORED_STATIC_NODES)) is not None:
+            return stored
         self.prepare("axes", "raster", "boundaries")
         return static_features(self.grid, self.raster, self.boundaries, self.statistics)
 
@@ -73,18 +86,9 @@ class Territory:
         concurrently(self.spark, *(partial(_FACTS[part], self) for part in parts))
         return self
 
-    def reusing(self, out_dir: str | None) -> "Territory":
-        """Take the static node features and the normals from ``out_dir`` if they are stored there."""
-        if out_dir is not None:
-            if (static := Table(self.spark, out_dir, "static_nodes")).exists:
-                self.static_nodes = static.read()
-            if (normals := Table(self.spark, out_dir, "monthly_normals")).exists:
-                self.cube = Cube(self.cube.readings, normals=normals.read())
-        return self
-
     def risk_maps(self, dates: Sequence[dt.date], nodes: DataFrame | None = None) -> DataFrame:
         """Scores of ``risk_model`` on these dates; see ``operators.risk.risk_maps``."""
-        self.prepare("calendar", "axes", "raster", "boundaries", "risk_model")
+        self.prepare("calendar", "static_nodes", "risk_model")
         return risk_maps(self.cube, self.static_nodes, self.risk_model, dates, nodes)
 
     def with_places(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -103,12 +107,18 @@ class Territory:
         enriched = with_weather(points, key, self.cube, self.grid, onto=placed)
         return enriched.select(*points.columns, *WEATHER_FEATURES, *PLACE_FEATURES)
 
+    def _prepared(self, name: str) -> DataFrame | None:
+        if self._prepared_dir is None:
+            return None
+        table = Table(self.spark, self._prepared_dir, name)
+        return table.read() if table.exists else None
+
 
 _FACTS = {
     "calendar": lambda territory: territory.cube.calendar,
     "axes": lambda territory: territory.grid.axes,
     "raster": lambda territory: territory.raster.shape,
     "boundaries": lambda territory: territory.boundaries,
+    "static_nodes": lambda territory: territory.static_nodes,
     "risk_model": lambda territory: territory.risk_model,
-    "area_model": lambda territory: territory.area_model,
 }

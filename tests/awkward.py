@@ -106,7 +106,9 @@ def _points(draw: random.Random, size: int, summer: float) -> list[tuple]:
     midway_and_on_borders = [(37.25, 8), (44, 16), (36, 6), (41, 11), (39, 9), (37, 8), (43, 9.5)]
     elsewhere = [(43, 15), (44, 10), (44, 13), (-1, -2), (89, -170), (38, 9), (46, 18), (1e12, 9)]
     missing = [(None, 9), (40, None), (NAN, 9), (40, NAN)]
-    days = [None, dt.date(2011, 5, 5), dt.date(2024, 2, 1), dt.date(2014, 1, 5), dt.date(2020, 7, 16)]
+    days = [
+        None, dt.date(2011, 5, 5), dt.date(2024, 2, 1), dt.date(2014, 1, 5), dt.date(2020, 7, 16)
+    ]
     return (
         [point() for _ in range(size)]
         + [(point()[0], *place) for place in midway_and_on_borders + elsewhere + missing]
@@ -184,7 +186,10 @@ def _csv_lines() -> list[tuple]:
 
 def _models(draw: random.Random) -> dict[str, list[tuple]]:
     scales = dict(
-        zip(MODEL_INPUTS, [(22, 7), (50, 15), (0, 3), (0, 2), (0, 2), (9e3, 8e5), (2e4, 9e3), (5, 4)])
+        zip(
+            MODEL_INPUTS,
+            [(22, 7), (50, 15), (0, 3), (0, 2), (0, 2), (9e3, 8e5), (2e4, 9e3), (5, 4)],
+        )
     )
     labels = [f"land_use_{label}" for label in LAND_USE_LABELS.values()]
     terms = [(term, *scale, draw.uniform(-0.3, 0.6)) for term, scale in scales.items()]
@@ -193,7 +198,9 @@ def _models(draw: random.Random) -> dict[str, list[tuple]]:
     trees = []
     for tree_id in range(5):
         features = draw.choices(["temperature", "humidity", "population", *labels[:2]], k=7)
-        thresholds = [cuts[name] - (draw.randrange(6) if name in scales else 0) for name in features]
+        thresholds = [
+            cuts[name] - (draw.randrange(6) if name in scales else 0) for name in features
+        ]
         leaves = [draw.uniform(-1, 2) for _ in range(8)]
         trees.append((tree_id, features, thresholds, leaves, draw.sample(range(1, 99), 8)))
     return {"risk_model": terms, "area_model": trees}
@@ -205,7 +212,9 @@ def tables() -> dict[str, list[tuple]]:
     draw = random.Random(7)
     fires = _fires(draw)
     quiet = _points(draw, 420, 0.3) + [fire[1:4] for fire in fires[::40]]
-    sites = [(draw.randrange(5), draw.randrange(6)) for _ in range(40)] + [(70, 3), (-9, 300), (30, 9)]
+    sites = [
+        (draw.randrange(5), draw.randrange(6)) for _ in range(40)
+    ] + [(70, 3), (-9, 300), (30, 9)]
     return {
         "climate_readings": _readings(draw),
         "grid_nodes": NODES,
@@ -219,7 +228,16 @@ def tables() -> dict[str, list[tuple]]:
         ],
         "raster_headers": [
             ("height", 0.0, 0.0, 1.0, 1.0, 4326, "int16", None),
-            ("land_use", 5.875, 46.125, 0.25, 0.25, None, "uint8", " 1=town\t2=a 2=b=c x=y 3= 9=ice"),
+            (
+                "land_use",
+                5.875,
+                46.125,
+                0.25,
+                0.25,
+                None,
+                "uint8",
+                " 1=town\t2=a 2=b=c x=y 3= 9=ice",
+            ),
         ],
         "land_survey_sites": [
             (90 - i, *site, draw.choice([None, 1, 2, 3])) for i, site in enumerate(sites)
@@ -249,7 +267,9 @@ def write_rows(path: Path, name: str, rows: list[tuple]) -> None:
     """Write rows of the source table ``name`` as one Parquet file."""
     schema = to_arrow_schema(SOURCE_TABLES[name])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write(folder: Path, **replaced: list[tuple] | None) -> str:

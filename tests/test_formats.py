@@ -28,7 +28,9 @@ HEADER = RasterHeader(6.0, 46.0, 0.24, 0.2, 4326, "uint8", "1=urban 2=<forêt>")
 def test_csv_keeps_every_value(spark, out_dir):
     texts = [None, "", " ", '"', '""', ",", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "é", "null"]
     numbers = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, float("nan"), None]
-    rows = small_frame(spark, [(t, x, t) for t in texts for x in numbers], "a STRING, x DOUBLE, b STRING")
+    rows = small_frame(
+        spark, [(t, x, t) for t in texts for x in numbers], "a STRING, x DOUBLE, b STRING"
+    )
     csv.write_csv(rows, out_dir)
     assert repr(rows_of(csv.read_csv(spark, out_dir, rows.schema))) == repr(rows_of(rows))
 
@@ -48,7 +50,9 @@ def test_geojson_keeps_ids_types_and_coordinates(spark, awkward_dir, out_dir, tm
         return sorted((row[0], row[1], json.loads(row[2])) for row in frame.collect())
 
     assert parsed(geojson.read_features(spark, out_dir)) == parsed(readable)
-    lines = [line for path in Path(out_dir).glob("part-*") for line in path.read_text().splitlines()]
+    lines = [
+        line for path in Path(out_dir).glob("part-*") for line in path.read_text().splitlines()
+    ]
     written = sorted(map(json.loads, lines), key=lambda feature: feature["id"])
     collection = tmp_path / "all.geojson"
     collection.write_text(json.dumps({"type": "FeatureCollection", "features": written}, indent=1))
@@ -94,12 +98,16 @@ def test_a_map_from_geotiff_land_use_equals_the_raster_rows(spark, awkward_dir,
     assert [pixel.prob for pixel in sorted(pixels.collect())] == pytest.approx(expected)
     (written,) = Path(out_dir).glob("risk_geotiff/2020-07-15/*/*.tif")
     header = vars(geotiff.decode_header(written.read_bytes()))
-    assert all(header[name] == rows[0][name] for name in ("west", "north", "res_x", "res_y", "epsg"))
+    assert all(
+        header[name] == rows[0][name] for name in ("west", "north", "res_x", "res_y", "epsg")
+    )
 
 
 def test_netcdf_tiles_keep_all_readings_and_their_units(spark, awkward_dir, out_dir):
     territory = Territory(spark, awkward_dir)
-    netcdf.write_cube(territory.cube.current.join(territory.grid.indexed_nodes, "node_id"), out_dir, 4)
+    netcdf.write_cube(
+        territory.cube.current.join(territory.grid.indexed_nodes, "node_id"), out_dir, 4
+    )
     found = netcdf.read_cube(spark, out_dir, ["humidity", "ndvi"])
     assert found.schema["humidity"].metadata == VARIABLE_METADATA["humidity"]
     keyed = found.join(territory.tables.read("grid_nodes"), ["lat", "lon"])
@@ -130,13 +138,17 @@ def test_netcdf_record_variables_are_interleaved():
     header += struct.pack(">I4s2I8x3I", 1, b"a", 1, 0, 3, 4, start)
     header += struct.pack(">I4s2I8x3I", 1, b"b", 1, 0, 6, 8, start + 4)
     variables = netcdf.decode(header + struct.pack(">h2xdh2xd", 1, 0.5, 2, 1.5))
-    assert {name: v.values.tolist() for name, v in variables.items()} == {"a": [1, 2], "b": [0.5, 1.5]}
+    assert {
+        name: v.values.tolist() for name, v in variables.items()
+    } == {"a": [1, 2], "b": [0.5, 1.5]}
 
 
 def test_packed_netcdf_values_and_other_time_units_are_understood(spark, tmp_path):
     packing = {"scale_factor": 0.5, "add_offset": 10.0, "_FillValue": np.int16(-1), "units": "K"}
     variables = {
-        "time": netcdf.Variable(("time",), np.array([12.0, 36.0]), {"units": "hours since 2020-2-28"}),
+        "time": netcdf.Variable(
+            ("time",), np.array([12.0, 36.0]), {"units": "hours since 2020-2-28"}
+        ),
         "lat": netcdf.Variable(("lat",), np.array([40.0]), {}),
         "lon": netcdf.Variable(("lon",), np.array([7.0]), {}),
         "temperature": netcdf.Variable(netcdf.DIMENSIONS, np.int16([[[3]], [[-1]]]), packing),
@@ -156,16 +168,22 @@ def test_files_of_another_format_are_refused(decode):
 
 def test_tables_imported_from_files_give_the_same_features(spark, small_dir, tmp_path):
     source = Territory(spark, small_dir)
-    paths = {name: str(tmp_path / name) for name in ("climate", "fires", "boundaries", "statistics")}
+    paths = {
+        name: str(tmp_path / name) for name in ("climate", "fires", "boundaries", "statistics")
+    }
     features = with_shape(source.tables.read("municipalities")).where("shape IS NOT NULL")
-    netcdf.write_cube(source.cube.current.join(source.grid.indexed_nodes, "node_id"), paths["climate"])
+    netcdf.write_cube(
+        source.cube.current.join(source.grid.indexed_nodes, "node_id"), paths["climate"]
+    )
     geojson.write_features(features, paths["boundaries"])
     csv.write_csv(source.fires.orderBy("event_id").drop("event_id"), paths["fires"])
     csv.write_csv(source.statistics.orderBy("row_id").drop("row_id"), paths["statistics"])
     paths["land_use"] = exchange.export_land_use(source.raster, str(tmp_path))
     exchange.import_source_files(spark, str(tmp_path / "tables"), **paths)
 
-    imported = fire_features(Territory(spark, str(tmp_path / "tables"))).toArrow().sort_by("sample_id")
+    imported = fire_features(
+        Territory(spark, str(tmp_path / "tables"))
+    ).toArrow().sort_by("sample_id")
     expected = stated("fire_features", small_dir).sort_by("event_id")
     renumbered = imported.drop_columns("target").set_column(0, "event_id", expected["event_id"])
     assert_same_table(renumbered, expected)

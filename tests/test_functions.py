@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridrisk.functions import dates, numeric, text, weather
+from gridrisk.functions import dates, numeric, sql, text, weather
 from gridrisk.functions.draws import categorical, uniform
 from gridrisk.functions.geometry import area_and_centroid, parse_shape
 from gridrisk.operators.cube import Calendar
@@ -92,7 +92,7 @@ def test_report_formats(evaluate):
 
 
 def test_text_literals_survive_quotes_and_backslashes(evaluate):
-    assert evaluate(F.expr(text.text_literal("it's \\n")), "x INT", 1) == ["it's \\n"]
+    assert evaluate(F.expr(sql.text_literal("it's \\n")), "x INT", 1) == ["it's \\n"]
 
 
 def test_a_tiny_polygon_far_from_the_origin_keeps_its_precision(evaluate):

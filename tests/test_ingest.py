@@ -57,7 +57,9 @@ def test_a_stopped_upsert_resumes_and_a_repeated_delivery_changes_nothing(spark,
         (ingest.socioeconomic_csv_upsert, "statistics_quarantine", 8),
     ],
 )
-def test_loading_the_same_lines_twice_adds_nothing(spark, awkward_dir, out_dir, job, quarantine, rejected):
+def test_loading_the_same_lines_twice_adds_nothing(
+    spark, awkward_dir, out_dir, job, quarantine, rejected
+):
     first = rows_of(job(spark, awkward_dir, out_dir=out_dir))
     assert rows_of(job(spark, awkward_dir, out_dir=out_dir)) == first
     raw = {line_id: (name, line) for line_id, _, name, line in awkward.tables()["csv_lines"]}
@@ -66,7 +68,9 @@ def test_loading_the_same_lines_twice_adds_nothing(spark, awkward_dir, out_dir,
     assert all(raw[row.line_id] == (row.file_name, row.line) for row in kept)
 
 
-def test_the_archive_is_ordered_across_files_and_found_by_position(shuffling_spark, small_dir, out_dir):
+def test_the_archive_is_ordered_across_files_and_found_by_position(
+    shuffling_spark, small_dir, out_dir
+):
     reports = ingest.fire_archive_sorted(shuffling_spark, small_dir, out_dir=out_dir)
     paths = sorted(Path(Output(shuffling_spark, out_dir, "fire_archive").folder).glob("part-*"))
     lines = [line for path in paths for line in path.read_text().splitlines()[1:]]

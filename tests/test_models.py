@@ -58,7 +58,9 @@ def test_boosting_reaches_the_noise_and_reports_the_errors_of_its_saved_model(sp
     assert gaps.abs().max() < 1e-9
 
 
-def test_a_boosted_model_depends_on_neither_partitions_nor_its_companions(spark, steps, monkeypatch):
+def test_a_boosted_model_depends_on_neither_partitions_nor_its_companions(
+    spark, steps, monkeypatch
+):
     settings = Settings(4, 0.1, row_share=0.7, feature_share=0.7)
     (alone,) = _boost(steps, [settings], 8)
     monkeypatch.setattr("gridrisk.models.boosting.MIN_ROWS_PER_TASK", 500)
@@ -108,7 +110,9 @@ def test_auc_counts_ties_half_and_needs_both_classes(spark):
         "one class": [(0.2, 1), (0.4, 1)],
     }
     scored = [(name, *row) for name, some in rows.items() for row in some]
-    found = classification_metrics(small_frame(spark, scored, "g STRING, prob DOUBLE, target INT"), "g")
+    found = classification_metrics(
+        small_frame(spark, scored, "g STRING, prob DOUBLE, target INT"), "g"
+    )
     assert {row.g: row.auc for row in found.collect()} == {
         "tied": 0.5,
         "perfect": 1.0,
@@ -122,7 +126,9 @@ def test_correlation_is_pairwise_and_survives_large_offsets(spark):
     table = pd.DataFrame({"a": 1e9 + draw.normal(size=200), "empty": np.nan})
     table["b"] = (table.a - 1e9 + draw.normal(size=200)).where(table.index % 3 > 0)
     table["flat_beside_b"] = np.where(table.b.isna(), draw.normal(size=200), 0.1)
-    found = correlations(spark.createDataFrame(pa.table(table)).repartition(3), list(table)).collect()
+    found = correlations(
+        spark.createDataFrame(pa.table(table)).repartition(3), list(table)
+    ).collect()
     for a, b, n, r in found:
         both = table[table[a].notna() & table[b].notna()]
         varies = both[a].nunique() > 1 and both[b].nunique() > 1
@@ -179,11 +185,15 @@ def test_tree_contributions_are_exact_shapley_values_and_rank_the_features(spark
     np.testing.assert_allclose(found.base, _worth({}))
     for _, fire in found.groupby("event_id"):
         values = dict(zip(fire.feature, fire.value))
-        np.testing.assert_allclose(fire.contribution, [_shapley(values, f) for f in values], 0, 1e-12)
+        np.testing.assert_allclose(
+            fire.contribution, [_shapley(values, f) for f in values], 0, 1e-12
+        )
 
     linear = stated("classifier_contributions", awkward_dir).to_pandas()
     ranking = evaluation.feature_importance(spark, awkward_dir).toArrow().to_pandas()
-    for model, rows in {"regressor": found, "classifier": linear.assign(feature=linear.term)}.items():
+    for model, rows in {
+        "regressor": found, "classifier": linear.assign(feature=linear.term)
+    }.items():
         expected = rows.contribution.abs().groupby(rows.feature).mean().sort_values(ascending=False)
         ranked = ranking[ranking.model == model].sort_values("rank")
         assert list(ranked.feature) == list(expected.index)

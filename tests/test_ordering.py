@@ -45,7 +45,9 @@ def test_positions_have_no_gaps_when_one_value_holds_most_rows(shuffling_spark):
 @pytest.mark.parametrize("how", ["left", "inner", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(shuffling_spark, how):
     rows = shuffling_spark.range(500).selectExpr("IF(id % 7 = 0, NULL, id % 4) AS k", "id")
-    table = small_frame(shuffling_spark, [(1, 1), (1, 2), (2, 3), (None, 4), (9, 5)], "k LONG, v INT")
+    table = small_frame(
+        shuffling_spark, [(1, 1), (1, 2), (2, 3), (None, 4), (9, 5)], "k LONG, v INT"
+    )
     assert rows_of(lookup(rows, table, ["k"], ["id"], how)) == rows_of(rows.join(table, "k", how))
 
 

@@ -63,7 +63,9 @@ def test_draws_depend_on_the_seed_and_not_on_order_or_partitions(
 
 
 def test_weighted_draws_cope_with_extreme_weights(spark):
-    weights = [(0, 1e-9), (1, 0.0), (2, 2.0), (3, 0.5), (4, None), *((i, 1e-3) for i in range(5, 505))]
+    weights = [
+        (0, 1e-9), (1, 0.0), (2, 2.0), (3, 0.5), (4, None), *((i, 1e-3) for i in range(5, 505))
+    ]
     candidates = small_frame(spark, weights, "item INT, weight DOUBLE")
     drawn = draw_weighted(spark.range(30_000), "id", candidates, "item").toArrow()["item"]
     counts = Counter(min(item, 5) for item in drawn.to_pylist())
@@ -103,12 +105,18 @@ def test_only_null_causes_are_drawn(spark):
     assert shares == pytest.approx(CAUSE_SHARES, abs=0.012)
 
 
-def test_drawn_negatives_get_the_same_features_as_logged_ones(spark, awkward_dir, tmp_path, out_dir):
+def test_drawn_negatives_get_the_same_features_as_logged_ones(
+    spark, awkward_dir, tmp_path, out_dir
+):
     table = features.feature_table_build(spark, awkward_dir, out_dir=out_dir, seed=5, csv=True)
-    drawn = sampling.negative_samples(spark, awkward_dir, seed=5).select("sample_id", *TIME_AND_PLACE)
+    drawn = sampling.negative_samples(spark, awkward_dir, seed=5).select(
+        "sample_id", *TIME_AND_PLACE
+    )
     as_if_logged = awkward.write(tmp_path / "data", no_fire_points=rows_of(drawn))
     assert_same_table(table, stated("labelled_features", as_if_logged))
-    assert features.feature_table(spark, out_dir).properties["summary"]["negatives"] == drawn.count()
+    assert features.feature_table(
+        spark, out_dir
+    ).properties["summary"]["negatives"] == drawn.count()
     assert list((tmp_path / "out" / "features_csv").rglob("*.csv"))
 
 
@@ -135,7 +143,9 @@ def test_the_estimated_fire_profile_is_close(spark, awkward_dir):
         exact = len(rows[list(TIME_AND_PLACE)].dropna().drop_duplicates())
         assert (n, distinct) == (len(rows), pytest.approx(exact, rel=0.05, abs=2))
         for median, values in zip(medians, (rows.burned_area_ha, rows.duration_days)):
-            assert max((values < median).sum(), (values > median).sum()) <= 0.51 * values.count() + 1
+            assert max(
+                (values < median).sum(), (values > median).sum()
+            ) <= 0.51 * values.count() + 1
 
 
 @pytest.mark.parametrize("tolerance", [0.002, 1e-12])

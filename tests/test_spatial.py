@@ -59,7 +59,9 @@ def test_containment_matches_exact_arithmetic(spark):
     ]
     points = [(i, y, x) for i, (y, x) in enumerate(product(map(float, range(-20, 21)), repeat=2))]
     boundaries = Boundaries.of(small_frame(spark, features, SOURCE_TABLES["municipalities"]))
-    found = boundaries.containing(small_frame(spark, points, "id INT, lat DOUBLE, lon DOUBLE"), ["id"])
+    found = boundaries.containing(
+        small_frame(spark, points, "id INT, lat DOUBLE, lon DOUBLE"), ["id"]
+    )
     expected = {
         point: feature
         for feature, rings in reversed(list(enumerate(shapes)))
@@ -73,9 +75,13 @@ def test_containment_matches_exact_arithmetic(spark):
 def test_nearest_sites_match_brute_force(spark, sites):
     draw = random.Random(sites)
     cluster = [(draw.randrange(8), draw.randrange(8)) for _ in range(sites)]
-    scattered = [(draw.randrange(-50, 90, 2), draw.randrange(-50, 90, 2)) for _ in range(sites // 4)]
+    scattered = [
+        (draw.randrange(-50, 90, 2), draw.randrange(-50, 90, 2)) for _ in range(sites // 4)
+    ]
     places = draw.sample(cluster + scattered, len(cluster + scattered))
-    site_rows = [(i, row, column, None if i % 9 == 8 else 1) for i, (row, column) in enumerate(places)]
+    site_rows = [
+        (i, row, column, None if i % 9 == 8 else 1) for i, (row, column) in enumerate(places)
+    ]
     pixels = [(row, column, 1) for row, column in product(range(45), range(37))] + [(3, 200, 1)]
     found = nearest_sites(
         small_frame(spark, pixels, SOURCE_TABLES["land_use_pixels"]),
@@ -97,7 +103,9 @@ def _flood_fill(cells: set[tuple[int, int]]) -> set[frozenset]:
     while left:
         region = [left.pop()]
         for row, column in region:
-            reached = left & {(row + 1, column), (row - 1, column), (row, column + 1), (row, column - 1)}
+            reached = left & {
+                (row + 1, column), (row - 1, column), (row, column + 1), (row, column - 1)
+            }
             left -= reached
             region += reached
         regions.add(frozenset(region))
@@ -128,7 +136,9 @@ def test_smoothing_does_not_depend_on_the_tiles(spark, awkward_dir):
 
 
 def test_copies_of_a_boundary_are_searched_once(spark):
-    square = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]})
+    square = json.dumps(
+        {"type": "Polygon", "coordinates": [[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]}
+    )
     copies = [(i, f"copy {i}", square) for i in range(500, 0, -1)]
     boundaries = Boundaries.of(small_frame(spark, copies, SOURCE_TABLES["municipalities"]))
     point = spark.range(1).selectExpr("id", "1D AS lat", "1D AS lon")

@@ -32,14 +32,18 @@ def test_shuffled_batches_and_a_crash_give_the_same_table(
         path = tmp_path / "data" / f"{source}.parquet" / f"{part}.parquet"
         awkward.write_rows(path, source, rows[part::3])
 
-    with stopping_at_commit(interrupted, 2), pytest.raises(StreamingQueryException, match="stopped"):
+    with stopping_at_commit(interrupted, 2), pytest.raises(
+        StreamingQueryException, match="stopped"
+    ):
         job(spark, data_dir, out_dir=out_dir, files_per_batch=1)
     assert Table(spark, out_dir, interrupted).properties["batch"] == 0
     resumed = job(spark, data_dir, out_dir=out_dir, files_per_batch=1)
     assert Table(spark, out_dir, interrupted).properties["batch"] == 2
     assert_same_table(resumed, stated(job.__name__, awkward_dir))
     if job is fires.stream_fire_features:
-        assert Table(spark, out_dir, "unlocated_fires").read().count() == len(rows) - resumed.count()
+        assert Table(
+            spark, out_dir, "unlocated_fires"
+        ).read().count() == len(rows) - resumed.count()
 
 
 def test_a_later_run_takes_in_only_the_new_files(spark, awkward_dir, tmp_path, out_dir):

@@ -9,7 +9,7 @@ import pytest
 
 from gridrisk import cli
 from gridrisk.models.boosting import Settings
-from gridrisk.plans import classifier, municipalities, regressor, risk, workflows
+from gridrisk.plans import classifier, climate, ingest, municipalities, regressor, risk, workflows
 from gridrisk.plans.workflows import Progress, StageFailed
 from gridrisk.sources.outputs import Table
 from tests import awkward
@@ -23,7 +23,11 @@ def short_searches(monkeypatch):
         (classifier, "search_c", {"candidates": [0.1, 1.0]}),
         (classifier, "compare_classifiers", {"trees": 3}),
         (regressor, "compare_regressors", {"trees": 3}),
-        (regressor, "tune_regressor", {"candidates": [Settings()], "search_trees": 2, "max_trees": 3}),
+        (
+            regressor,
+            "tune_regressor",
+            {"candidates": [Settings()], "search_trees": 2, "max_trees": 3},
+        ),
     ):
         monkeypatch.setattr(module, name, partial(getattr(module, name), **options))
 
@@ -41,11 +45,11 @@ def test_other_settings_start_a_workflow_afresh(spark, out_dir):
 def test_publishing_resumes_at_the_failed_product(spark, small_dir, out_dir):
     with stopping_at_commit("risk_map_window"), pytest.raises(StageFailed, match="risk_map_window"):
         workflows.publish_map_products(spark, small_dir, out_dir=out_dir)
-    finished = _files(spark, out_dir, "risk_map_day", "risk_raster/2020-07-15")
+    finished = _files(spark, out_dir, "risk_map_day/2020-07-15", "risk_raster/2020-07-15")
     assert not Table(spark, out_dir, "fire_accumulation").exists
     manifest = workflows.publish_map_products(spark, small_dir, out_dir=out_dir)
     assert_same_table(manifest, stated("publish_map_products", small_dir))
-    assert _files(spark, out_dir, "risk_map_day", "risk_raster/2020-07-15") == finished
+    assert _files(spark, out_dir, "risk_map_day/2020-07-15", "risk_raster/2020-07-15") == finished
     frame = Table(spark, out_dir, "risk_map_window").read([(dt.date(2020, 7, 3),)])
     assert {row.frame for row in frame.collect()} == {2}
 
@@ -66,7 +70,9 @@ def test_fitting_all_models_resumes_at_the_failed_job(spark, small_dir, out_dir,
 def test_the_whole_chain_maps_with_the_model_that_it_saved(
     spark, awkward_dir, tmp_path, out_dir, short_searches
 ):
-    with stopping_at_commit("risk_map_day"), pytest.raises(StageFailed, match="risk_map"):
+    with stopping_at_commit("risk_map_day/2020-07-15"), pytest.raises(
+        StageFailed, match="risk_map"
+    ):
         workflows.raw_to_risk_map(spark, awkward_dir, out_dir=out_dir)
     finished = _files(spark, out_dir, "validation", "features", "risk_model")
     found = workflows.raw_to_risk_map(spark, awkward_dir, out_dir=out_dir)
@@ -89,8 +95,14 @@ def test_a_stopped_backfill_keeps_its_finished_months(spark, awkward_dir, out_di
     expected = stated("risk_archive_backfill", awkward_dir)
     in_period = [first <= day <= last for day in expected["date"].to_pylist()]
     assert_same_table(found, expected.filter(np.array(in_period)))
-    reusing = risk.risk_map_day(spark, awkward_dir, out_dir=out_dir)
-    assert_same_table(reusing, stated("risk_map_day", awkward_dir))
+
+
+def test_a_map_can_start_from_prepared_tables_alone(spark, awkward_dir, tmp_path, out_dir):
+    for job in (ingest.climate_cube_build, climate.monthly_climatology, risk.static_node_features):
+        job(spark, awkward_dir, out_dir=out_dir)
+    unused = dict.fromkeys(("climate_readings", "land_use_pixels", "municipalities"))
+    found = risk.risk_map_day(spark, awkward.write(tmp_path, **unused), prepared_dir=out_dir)
+    assert_same_table(found, stated("risk_map_day", awkward_dir))
 
 
 def test_reports_are_fetched_by_municipality_and_date(spark, awkward_dir, out_dir):
