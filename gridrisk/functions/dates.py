@@ -1,7 +1,9 @@
 """Calendar ranges and date predicates."""
 
+import calendar
 import datetime as dt
 from collections.abc import Iterable
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,13 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + offset * ONE_DAY for offset in range((last - first).days + 1)]
 
 
+def whole_months(first: dt.date, last: dt.date) -> dict[str, list[dt.date]]:
+    """All days of each month that a period touches, under names like ``2020-07``."""
+    end = last.replace(day=calendar.monthrange(last.year, last.month)[1])
+    months = groupby(days_between(first.replace(day=1), end), lambda day: f"{day:%Y-%m}")
+    return {month: list(days) for month, days in months}
+
+
 def consecutive_runs(days: Iterable[dt.date]) -> list[tuple[dt.date, dt.date]]:
     """The first and last day of each unbroken run of days, in order."""
     runs = []
@@ -38,7 +47,7 @@ def covering(date: str, days: Iterable[dt.date]) -> Column:
     if len(runs) > MAX_PREDICATE_RANGES:
         widest_gaps = sorted(range(1, len(runs)), key=lambda i: runs[i - 1][1] - runs[i][0])
         cuts = [0, *sorted(widest_gaps[: MAX_PREDICATE_RANGES - 1]), len(runs)]
-        runs = [(runs[start][0], runs[end - 1][1]) for start, end in zip(cuts, cuts[1:])]
+        runs = [(runs[start][0], runs[end - 1][1]) for start, end in pairwise(cuts)]
     ranges = (f"({date} >= DATE '{first}' AND {date} <= DATE '{last}')" for first, last in runs)
     return F.expr(" OR ".join(ranges) or "false")
 

@@ -40,6 +40,13 @@ def polygon_edges(polygon: str) -> Column:
     return F.expr(f"flatten(transform({polygon}, ring -> {_ring_edges('ring')}))")
 
 
+def mean_edge_rise(polygon: str) -> Column:
+    """The mean difference in latitude between the two ends of a polygon's edges."""
+    rises = "transform(slice(ring, 2, size(ring)), (head, i) -> abs(head[1] - ring[i][1]))"
+    total = f"aggregate(flatten(transform({polygon}, ring -> {rises})), 0D, (sum, r) -> sum + r)"
+    return F.expr(f"{total} / (size(flatten({polygon})) - size({polygon}))")
+
+
 def bounding_box(positions: str) -> Column:
     """The struct ``(west, south, east, north)`` around an array of positions."""
     lons, lats = (f"transform({positions}, p -> p[{axis}])" for axis in (0, 1))

@@ -57,6 +57,10 @@ class Grid:
         ends = ((min(v, default=None), max(v, default=None), len(v)) for v in self.axes.values())
         return Extent(*chain(*ends))
 
+    @property
+    def size(self) -> int:
+        return self.extent.height * self.extent.width
+
     @cached_property
     def indexed_nodes(self) -> DataFrame:
         """The nodes with ``lat_idx`` and ``lon_idx``, their positions on the ascending axes."""
@@ -81,8 +85,8 @@ class Grid:
         """Add the ``node_id`` nearest to each point; null where a coordinate is missing."""
         indices = ["lat_idx", "lon_idx"]
         nodes = self.indexed_nodes.select("node_id", *indices)
-        size = self.extent.height * self.extent.width
-        return lookup(self.with_indices(points, key), nodes, indices, key, size=size).drop(*indices)
+        snapped = self.with_indices(points, key)
+        return lookup(snapped, nodes, indices, key, size=self.size).drop(*indices)
 
     def _merged_indices(self, points: DataFrame, axis: str) -> DataFrame:
         """Index each distinct coordinate by counting the midpoints of the axis at or below it."""

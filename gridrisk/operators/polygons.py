@@ -16,7 +16,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.functions.geometry import area_and_centroid, bounding_box, parse_shape, polygon_edges
+from gridrisk.functions.geometry import (
+    area_and_centroid,
+    bounding_box,
+    mean_edge_rise,
+    parse_shape,
+    polygon_edges,
+)
 from gridrisk.functions.sql import once
 from gridrisk.operators.joins import lookup
 from gridrisk.workspace import materialized
@@ -64,7 +70,7 @@ def with_shape(features: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Boundaries:
-    """Boundary features, prepared for point lookups."""
+    """Boundary features prepared for point lookups, with upper bounds on the tables' sizes."""
 
     tiles: DataFrame
     edges: DataFrame
@@ -85,21 +91,12 @@ class Boundaries:
         if found.polygons > COPIES_TOLERATED * found.boxes:
             # Of equal boundaries only the first can win, so no point has to meet the others.
             polygons = _polygons(features.groupBy("geometry").agg(*map(F.expr, _FIRST_FEATURE)))
-        polygons = _with_edges(polygons)
-        tiles = (
-            polygons.drop("edges")
-            .withColumn("tile_x", F.expr(_tiles_between("west", "east")))
-            .withColumn("tile_y", F.expr(_tiles_between("south", "north")))
-        )
-        strips = f"sequence({_STRIP('least(y1, y2)')}, {_STRIP('greatest(y1, y2)')})"
-        edges = (
-            polygons.selectExpr("feature_id", "part", "south", "strip_height", "inline(edges)")
-            .selectExpr("*", f"explode({strips}) AS strip")
-            .drop("south", "strip_height")
-        )
-        most_tiles = (TILE_SIZE_RATIO + 1) ** 2
         return cls(
-            tiles, edges, tuple(found.sizes), most_tiles * found.polygons, 3 * found.positions
+            tiles=_by_tile(polygons),
+            edges=_edges_by_strip(polygons),
+            tile_sizes=tuple(found.sizes),
+            max_tile_rows=(TILE_SIZE_RATIO + 1) ** 2 * found.polygons,
+            max_edge_rows=3 * found.positions,
         )
 
     def stored(self) -> "Boundaries":
@@ -148,10 +145,6 @@ class Boundaries:
         )
 
 
-def _tiles_between(low: str, high: str) -> str:
-    return f"explode(sequence(floor({low} / tile_size), floor({high} / tile_size)))"
-
-
 def _polygons(features: DataFrame) -> DataFrame:
     """One row per polygon, with its ``rings``, their bounding box and a suitable ``tile_size``."""
     parts = features.select(
@@ -167,11 +160,26 @@ def _polygons(features: DataFrame) -> DataFrame:
     )
 
 
-def _with_edges(polygons: DataFrame) -> DataFrame:
-    """Replace ``rings`` by ``edges``, and add a ``strip_height`` equal to their mean rise.
+def _by_tile(polygons: DataFrame) -> DataFrame:
+    """Each polygon's bounding box and strip height, once per tile that the box reaches."""
+    tiles = "explode(sequence(floor({} / tile_size), floor({} / tile_size)))".format
+    return (
+        _with_strip_height(polygons)
+        .drop("rings")
+        .withColumn("tile_x", F.expr(tiles("west", "east")))
+        .withColumn("tile_y", F.expr(tiles("south", "north")))
+    )
+
+
+def _edges_by_strip(polygons: DataFrame) -> DataFrame:
+    """Each edge, once per strip of its polygon that it reaches."""
+    edges = _with_strip_height(polygons).select(
+        "feature_id", "part", "south", "strip_height", F.inline(polygon_edges("rings"))
+    )
+    strips = f"sequence({_STRIP('least(y1, y2)')}, {_STRIP('greatest(y1, y2)')})"
+    return edges.selectExpr("*", f"explode({strips}) AS strip").drop("south", "strip_height")
+
 
-    With that height an edge lies in about two strips on average, whatever the outline.
-    """
-    mean_rise = "aggregate(edges, 0D, (sum, e) -> sum + abs(e.y2 - e.y1)) / size(edges)"
-    with_edges = polygons.withColumn("edges", once(polygon_edges("rings"))).drop("rings")
-    return with_edges.withColumn("strip_height", once(F.expr(mean_rise)))
+def _with_strip_height(polygons: DataFrame) -> DataFrame:
+    """Strips as high as the mean edge put an edge into at most three of them on average."""
+    return polygons.withColumn("strip_height", once(mean_edge_rise("rings")))

@@ -4,6 +4,9 @@ The cube is cut into blocks of days and square tiles. Each tile also receives th
 around it, so its task can smooth it alone. A block has a fixed greatest size, whatever the grid's.
 """
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,88 +22,103 @@ from gridrisk.session import small_frame
 # The kernel is cut off at this many standard deviations.
 KERNEL_REACH = 4
 
+# A block holds about this many cells, and at most this many days.
+BLOCK_CELLS = 250_000
+MAX_BLOCK_DAYS = 64
+
+_SCHEMA = f"node_id BIGINT, date DATE, {', '.join(f'{name} DOUBLE' for name in VARIABLES)}"
+
+
+@dataclass(frozen=True)
+class _TiledAxis:
+    """An axis of ``size`` positions, cut into tiles and mirrored at both ends."""
+
+    size: int
+    tile: int
+    sigma: float
+
+    @property
+    def radius(self) -> int:
+        return int(KERNEL_REACH * self.sigma + 0.5)
 
-def kernel_matrix(
-    targets: np.ndarray, sources: np.ndarray, size: int, sigma: float, radius: int
-) -> np.ndarray:
-    """Weights from consecutive ``sources`` to ``targets`` on an axis that mirrors at both ends."""
-    offsets = np.arange(-radius, radius + 1)
-    folded = (targets[:, None] + offsets) % (2 * size)
-    mirrored = np.minimum(folded, 2 * size - 1 - folded)
-    weights = np.zeros((len(targets), len(sources)))
-    cells = (np.arange(len(targets))[:, None], mirrored - sources[0])
-    np.add.at(weights, cells, np.exp(-(offsets**2) / (2 * sigma**2)))
-    return weights
+    @property
+    def tiles(self) -> int:
+        return math.ceil(self.size / self.tile)
 
+    def tiles_within_reach(self, index: str) -> str:
+        """SQL that repeats a row for each tile whose kernel reaches the position ``index``."""
+        first = f"greatest({index} - {self.radius}, 0) DIV {self.tile}"
+        last = f"least({index} + {self.radius}, {self.size - 1}) DIV {self.tile}"
+        return f"explode(sequence({first}, {last}))"
 
-def smoothed(
-    cube: Cube, grid: Grid, sigma: float = 2.0, tile: int = 128, block_cells: int = 250_000
-) -> DataFrame:
+    def kernel(self, tile_number: int) -> tuple[int, np.ndarray]:
+        """The first position a tile reads, and ``weights[position in tile, position read]``."""
+        targets = np.arange(tile_number * self.tile, min((tile_number + 1) * self.tile, self.size))
+        offsets = np.arange(-self.radius, self.radius + 1)
+        folded = (targets[:, None] + offsets) % (2 * self.size)
+        sources = np.minimum(folded, 2 * self.size - 1 - folded)
+        weights = np.zeros((len(targets), np.ptp(sources) + 1))
+        cells = np.arange(len(targets))[:, None], sources - sources.min()
+        np.add.at(weights, cells, np.exp(-(offsets**2) / (2 * self.sigma**2)))
+        return sources.min(), weights
+
+
+def smoothed(cube: Cube, grid: Grid, sigma: float = 2.0, tile: int = 128) -> DataFrame:
     """Per stored day and node, the Gaussian-weighted mean of the present values around it.
 
     ``sigma`` is measured in grid cells. Positions beyond an edge mirror back into the grid.
     """
-    spark = cube.current.sparkSession
-    schema = f"node_id BIGINT, date DATE, {', '.join(f'{name} DOUBLE' for name in VARIABLES)}"
-    radius = int(KERNEL_REACH * sigma + 0.5)
-    height, width = grid.extent.height, grid.extent.width
+    if sigma <= 0:
+        raise ValueError(f"sigma must be positive, not {sigma}")
+    lats, lons = (_TiledAxis(size, tile, sigma) for size in (grid.extent.height, grid.extent.width))
     stored_days = np.array([(day - EPOCH).days for day in cube.calendar.days], np.int32)
-    if not len(stored_days) or not height:
-        return small_frame(spark, [], schema)
-    block_days = int(np.clip(block_cells // (min(tile, height) * min(tile, width)), 1, 64))
+    if not len(stored_days) or not lats.size:
+        return small_frame(cube.current.sparkSession, [], _SCHEMA)
+    tile_cells = min(tile, lats.size) * min(tile, lons.size)
+    block_days = min(math.ceil(BLOCK_CELLS / tile_cells), MAX_BLOCK_DAYS)
 
     def smooth_block(key: tuple, nodes: pa.Table, readings: pa.Table) -> pa.Table:
-        block, tile_row, tile_column = (part.as_py() for part in key)
-        days = stored_days[stored_days // block_days == block]
-        top, left = tile_row * tile, tile_column * tile
-        rows = np.arange(max(top - radius, 0), min(top + tile + radius, height))
-        columns = np.arange(max(left - radius, 0), min(left + tile + radius, width))
-        down = kernel_matrix(np.arange(top, min(top + tile, height)), rows, height, sigma, radius)
-        across = kernel_matrix(
-            np.arange(left, min(left + tile, width)), columns, width, sigma, radius
-        )
-        given = (
-            np.searchsorted(days, readings["day"].to_numpy()),
-            readings["lat_idx"].to_numpy() - rows[0],
-            readings["lon_idx"].to_numpy() - columns[0],
-        )
-        asked = (..., nodes["row_in_tile"].to_numpy(), nodes["column_in_tile"].to_numpy())
+        rest, tile_column = divmod(key[0].as_py(), lons.tiles)
+        period, tile_row = divmod(rest, lats.tiles)
+        days = stored_days[stored_days // block_days == period]
+        (top, down), (left, across) = lats.kernel(tile_row), lons.kernel(tile_column)
+        day, row, column = (readings[name].to_numpy() for name in ("day", "lat_idx", "lon_idx"))
+        given = np.searchsorted(days, day), row - top, column - left
+        asked = ..., nodes["row_in_tile"].to_numpy(), nodes["column_in_tile"].to_numpy()
         result = {
             "node_id": np.tile(nodes["node_id"].to_numpy(), len(days)),
             "date": pa.array(np.repeat(days, len(nodes)), pa.date32()),
         }
         for name in VARIABLES:
-            field = np.full((len(days), len(rows), len(columns)), np.nan)
-            field[given] = readings[name].to_numpy()
-            present = ~np.isnan(field)
-            sums, weights = (
-                down @ np.stack([np.where(present, field, 0), present]) @ across.T
-            )[asked]
+            values = readings[name].to_numpy()
+            fields = np.zeros((2, len(days), down.shape[1], across.shape[1]))
+            fields[0][given], fields[1][given] = np.nan_to_num(values), ~np.isnan(values)
+            sums, weights = (down @ fields @ across.T)[asked].reshape(2, -1)
             empty = weights == 0
-            result[name] = pa.array(
-                (sums / np.where(empty, 1, weights)).ravel(), mask=empty.ravel()
-            )
+            result[name] = pa.array(sums / np.where(empty, 1, weights), mask=empty)
         return pa.table(result)
 
-    def tiles_within_reach(index: str, size: int) -> str:
-        first, last = f"greatest({index} - {radius}, 0)", f"least({index} + {radius}, {size - 1})"
-        return f"explode(sequence({first} DIV {tile}, {last} DIV {tile}))"
-
+    # Spark sorts by a single number several times faster than by three columns.
+    block = f"(period * {lats.tiles} + tile_row) * {lons.tiles} + tile_column AS block"
     indexed = grid.indexed_nodes.select("node_id", "lat_idx", "lon_idx")
-    nodes = spread(indexed, "node_id").selectExpr(
-        "node_id",
-        f"lat_idx % {tile} AS row_in_tile",
-        f"lon_idx % {tile} AS column_in_tile",
-        f"explode({array_literal(np.unique(stored_days // block_days), 'BIGINT')}) AS block",
-        f"lat_idx DIV {tile} AS tile_row",
-        f"lon_idx DIV {tile} AS tile_column",
+    nodes = (
+        spread(indexed, "node_id")
+        .selectExpr(
+            "node_id",
+            f"explode({array_literal(np.unique(stored_days // block_days), 'BIGINT')}) AS period",
+            f"lat_idx DIV {tile} AS tile_row",
+            f"lon_idx DIV {tile} AS tile_column",
+            f"lat_idx % {tile} AS row_in_tile",
+            f"lon_idx % {tile} AS column_in_tile",
+        )
+        .selectExpr(block, "node_id", "row_in_tile", "column_in_tile")
     )
     readings = (
         cube.current.join(indexed, "node_id")
-        .selectExpr("lat_idx", "lon_idx", "unix_date(date) AS day", *VARIABLES)
-        .selectExpr("*", f"{tiles_within_reach('lat_idx', height)} AS tile_row")
-        .selectExpr("*", f"{tiles_within_reach('lon_idx', width)} AS tile_column")
-        .selectExpr("*", f"floor(day / {block_days}) AS block")
+        .selectExpr("*", f"floor(unix_date(date) / {block_days}) AS period")
+        .selectExpr("*", f"{lats.tiles_within_reach('lat_idx')} AS tile_row")
+        .selectExpr("*", f"{lons.tiles_within_reach('lon_idx')} AS tile_column")
+        .selectExpr(block, "unix_date(date) AS day", "lat_idx", "lon_idx", *VARIABLES)
     )
-    by = ["block", "tile_row", "tile_column"]
-    return nodes.groupBy(*by).cogroup(readings.groupBy(*by)).applyInArrow(smooth_block, schema)
+    blocks = nodes.groupBy("block").cogroup(readings.groupBy("block"))
+    return blocks.applyInArrow(smooth_block, _SCHEMA)

@@ -64,10 +64,11 @@ def densify_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     territory = Territory(spark, data_dir)
     first, last = territory.cube.readings.selectExpr("min(date)", "max(date)").first()
     days = days_between(first, last) if first else []
-    return (
-        cubes.on_every_day(territory.grid.nodes.select("node_id"), days)
-        .join(territory.cube.current, ["node_id", "date"], "left")
-        .selectExpr("node_id", "date", "reading_id IS NOT NULL AS delivered", *VARIABLES)
+    # An empty row per node and day joins the readings' own de-duplication, where any reading wins.
+    blanks = cubes.on_every_day(territory.grid.nodes.select("node_id"), days)
+    padded = territory.cube.readings.unionByName(blanks, allowMissingColumns=True)
+    return cubes.current_readings(padded).selectExpr(
+        "node_id", "date", "reading_id IS NOT NULL AS delivered", *VARIABLES
     )
 
 

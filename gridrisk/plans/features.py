@@ -44,20 +44,17 @@ _SUMMARY = {
 }
 
 
-def logged_points(territory: Territory) -> DataFrame:
-    """The days and places that were logged as free of fire."""
-    points = territory.tables.read("no_fire_points")
-    return located(points).withColumnRenamed("point_id", "sample_id")
-
-
 def samples(territory: Territory, no_fire_points: DataFrame) -> DataFrame:
     """The fires (``target`` 1) and those no-fire points that equal no fire (``target`` 0)."""
     return as_positives(territory.fires).union(as_negatives(no_fire_points, territory.fires))
 
 
-def labelled(territory: Territory) -> DataFrame:
-    """The feature rows of all fires and logged no-fire points."""
-    return territory.with_features(samples(territory, logged_points(territory)), SAMPLE_KEY)
+def labelled(territory: Territory, no_fire_points: DataFrame | None = None) -> DataFrame:
+    """The feature rows of all fires and of some no-fire points, by default the logged ones."""
+    if no_fire_points is None:
+        no_fire_points = territory.no_fire_points
+    # Joins sort by the key, which is much faster if its first column tells most rows apart.
+    return territory.with_features(samples(territory, no_fire_points), ["sample_id", "target"])
 
 
 def fire_features(territory: Territory) -> DataFrame:
@@ -72,7 +69,7 @@ def feature_table(spark: SparkSession, out_dir: str) -> Table:
 
 def store_labelled_features(territory: Territory, out_dir: str) -> Table:
     """Write the feature table of the fires and the logged no-fire points."""
-    points = logged_points(territory)
+    points = territory.no_fire_points
     return _store(territory, out_dir, points, points.count())
 
 
@@ -83,7 +80,7 @@ def store_sampled_features(territory: Territory, out_dir: str, seed: int = DEFAU
 
 
 def _store(territory: Territory, out_dir: str, no_fire_points: DataFrame, offered: int) -> Table:
-    rows = territory.with_features(samples(territory, no_fire_points), SAMPLE_KEY)
+    rows = labelled(territory, no_fire_points)
     table = feature_table(territory.spark, out_dir).write(rows, _SUMMARY, no_fire_points=offered)
     removed = offered - table.properties["summary"]["negatives"]
     log.info("%d of %d no-fire points equalled a fire and were removed", removed, offered)
@@ -124,9 +121,8 @@ def labelled_features(
     prepared_dir: str | None = None,
 ) -> DataFrame:
     """Build and store the training table from fires and logged no-fire points, without draws."""
-    return store_labelled_features(
-        Territory(spark, data_dir, prepared_dir), output_folder(spark, out_dir)
-    ).read()
+    territory = Territory(spark, data_dir, prepared_dir)
+    return store_labelled_features(territory, output_folder(spark, out_dir)).read()
 
 
 def feature_csv_export(
@@ -144,7 +140,7 @@ def sample_attribute_map(spark: SparkSession, data_dir: str) -> DataFrame:
     Laid over the shaded municipalities, they show at a glance whether the spatial join is right.
     """
     territory = Territory(spark, data_dir)
-    points = samples(territory, logged_points(territory)).select(*SAMPLE_KEY, "lat", "lon")
+    points = samples(territory, territory.no_fire_points).select(*SAMPLE_KEY, "lat", "lon")
     inside = municipalities_of(points, SAMPLE_KEY, territory.boundaries, territory.statistics)
     assigned = materialized(points.join(inside.drop("feature_id"), list(SAMPLE_KEY), "left"))
     shades = (scaled(a, f"{a}_low", f"{a}_high", 0).alias(f"{a}_scaled") for a in ATTRIBUTES)

@@ -15,7 +15,7 @@ from gridrisk.operators.enrich import first_statistics
 from gridrisk.operators.joins import with_summary
 from gridrisk.operators.quality import value_counts
 from gridrisk.operators.risk import SCENARIO
-from gridrisk.plans.risk import SCENARIO_DATE
+from gridrisk.plans.scenarios import SCENARIO_DATE
 from gridrisk.sources.outputs import Table
 from gridrisk.territory import Territory
 from gridrisk.workspace import materialized, output_folder

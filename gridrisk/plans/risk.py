@@ -1,37 +1,23 @@
-"""Risk maps from the saved classifier: for a day, a window, ten years and climate scenarios."""
+"""Risk maps from the saved classifier: for one day or many, as rows, rasters and regions."""
 
 import datetime as dt
-import logging
-from collections.abc import Sequence
-from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.domain import FIRST_DAY, HUMIDITY_OFFSETS, LAST_DAY, TEMP_OFFSETS, WGS84
+from gridrisk.domain import WGS84
 from gridrisk.functions.dates import ONE_DAY, days_between
-from gridrisk.functions.numeric import clip
-from gridrisk.functions.sql import once
-from gridrisk.models.metrics import binned_auc, classification_metrics
-from gridrisk.operators import risk
-from gridrisk.operators.cube import Cube, monthly_normals
-from gridrisk.operators.enrich import located
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.raster import RasterHeader
 from gridrisk.operators.regions import with_regions
-from gridrisk.operators.risk import PROBABILITY_SUMMARY, SCENARIO
-from gridrisk.session import concurrently, small_frame
-from gridrisk.sources.outputs import BY_DAY, BY_MONTH, Table
-from gridrisk.territory import STORED_NORMALS, STORED_STATIC_NODES, Territory
-from gridrisk.workspace import materialized, output_folder
-
-log = logging.getLogger(__name__)
+from gridrisk.operators.risk import PROBABILITY_SUMMARY
+from gridrisk.sources.outputs import BY_DAY, Table
+from gridrisk.territory import STORED_STATIC_NODES, Territory
+from gridrisk.workspace import output_folder
 
 MAP_DATE = dt.date(2020, 7, 15)
 WINDOW_START = dt.date(2020, 7, 1)
 WINDOW_DAYS = 30
-SCENARIO_DATE = dt.date(2023, 7, 15)
-RISK_BANDS = 10
 
 
 def static_node_features(
@@ -159,174 +145,6 @@ def risk_raster_export(
     )
 
 
-def scenario_risk_map(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    prepared_dir: str | None = None,
-    date: dt.date = SCENARIO_DATE,
-    temp_offsets: Sequence[int] = TEMP_OFFSETS,
-    humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS,
-) -> DataFrame:
-    """One date's map under every warming and drying scenario; logs each one's range and mean."""
-    territory = Territory(spark, data_dir, prepared_dir)
-    scores = territory.risk_maps([date], territory.grid.nodes.select("node_id"))
-    scenarios = risk.scenario_grid(temp_offsets, humidity_offsets)
-    logits = materialized(scores.select("node_id", "logit"))
-    maps = risk.under_scenarios(logits, territory.risk_model, scenarios)
-    for summary in sorted(
-        risk.scenario_summaries(logits, territory.risk_model, scenarios).collect()
-    ):
-        log.info("%+g °C, %+g %% humidity: %d nodes, lowest %s, mean %s, highest %s", *summary)
-    return maps.select(*SCENARIO, "node_id", "prob")
-
-
-def scenario_risk_summary(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    prepared_dir: str | None = None,
-    first: dt.date = FIRST_DAY,
-    last: dt.date = LAST_DAY,
-    temp_offsets: Sequence[int] = TEMP_OFFSETS,
-    humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS,
-) -> DataFrame:
-    """Territory-wide lowest, mean and highest risk for every date and climate scenario."""
-    territory, dates = Territory(spark, data_dir, prepared_dir), days_between(first, last)
-    scenarios = risk.scenario_grid(temp_offsets, humidity_offsets)
-    logits = territory.risk_maps(dates).select("date", "logit")
-    unscored = territory.cube.matched_days(dates).selectExpr("date", "double(NULL) AS logit")
-    return risk.scenario_summaries(logits.union(unscored), territory.risk_model, scenarios, "date")
-
-
-def risk_archive_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    first: dt.date = FIRST_DAY,
-    last: dt.date = LAST_DAY,
-    months_per_commit: int = 40,
-) -> DataFrame:
-    """Score every node on every date into an archive kept by month, and summarise each date.
-
-    Whole months are committed a batch at a time. A restart skips the committed ones and redoes
-    the rest, with the static features and normals that the first run stored.
-    """
-    out_dir = output_folder(spark, out_dir)
-    source = Territory(spark, data_dir)
-    static = Table(spark, out_dir, STORED_STATIC_NODES)
-    normals = Table(spark, out_dir, STORED_NORMALS)
-    concurrently(
-        spark,
-        lambda: static.exists or static.write(source.static_nodes),
-        lambda: normals.exists or normals.write(monthly_normals(source.cube.current)),
-    )
-    territory = Territory(spark, data_dir)
-    territory.static_nodes = static.read()
-    territory.cube = Cube(source.cube.readings, normals.read())
-
-    archive = Table(spark, out_dir, "risk_archive", layout=BY_MONTH)
-    around = days_between(first.replace(day=1), last + 31 * ONE_DAY)
-    days = {month: list(group) for month, group in groupby(around, lambda day: f"{day:%Y-%m}")}
-    finished = archive.properties.get("months", [])
-    pending = [month for month in days if month <= f"{last:%Y-%m}" and month not in finished]
-    for months in batched(pending, months_per_commit):
-        dates = [day for month in months for day in days[month]]
-        scores = territory.risk_maps(dates, territory.grid.nodes.select("node_id"))
-        finished = [*finished, *months]
-        archive.replace_partitions(
-            scores.select("node_id", "date", "matched_date", "prob"), months=finished
-        )
-        log.info("archived %s to %s", months[0], months[-1])
-    figures = (F.expr(f"{sql} AS {name}") for name, sql in PROBABILITY_SUMMARY.items())
-    return (
-        archive.read()
-        .where(F.col("date").between(first, last))
-        .groupBy("date", "matched_date")
-        .agg(F.count("*").alias("nodes"), *figures)
-    )
-
-
-def _fires_per_node_day(territory: Territory, first: dt.date, last: dt.date) -> DataFrame:
-    fires = located(territory.fires).where(F.col("date").between(first, last))
-    at_nodes = territory.grid.with_nearest_node(fires, ["event_id"])
-    return at_nodes.groupBy("node_id", "date").agg(F.count("*").alias("fires"))
-
-
-def _scored_node_days(territory: Territory, first: dt.date, last: dt.date) -> DataFrame:
-    """The ``prob``, ``logit`` and, if it had any, the ``fires`` of every scored node and date."""
-    scores = territory.risk_maps(days_between(first, last)).select(
-        "node_id", "date", "logit", "prob"
-    )
-    return scores.join(_fires_per_node_day(territory, first, last), ["node_id", "date"], "left")
-
-
-def risk_backtest(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    prepared_dir: str | None = None,
-    first: dt.date = FIRST_DAY,
-    last: dt.date = LAST_DAY,
-) -> DataFrame:
-    """How often nodes burned in each tenth of the risk scale.
-
-    Band -1 holds the node days without a score. They are not built but counted as the remainder.
-    """
-    territory = Territory(spark, data_dir, prepared_dir)
-    burning = ("count(fires) AS fire_days", "coalesce(sum(fires), 0) AS fires")
-    band = clip(f"floor({RISK_BANDS} * prob)", high=RISK_BANDS - 1)
-    by_band = (
-        _scored_node_days(territory, first, last)
-        .groupBy(band.alias("band"))
-        .agg(*map(F.expr, ("count(*) AS node_days", *burning, "avg(prob) AS mean_prob")))
-    )
-    all_fires = _fires_per_node_day(territory, first, last).selectExpr(*burning)
-    found, fire_totals = concurrently(spark, by_band.collect, all_fires.first)
-    nodes = territory.grid.extent.height * territory.grid.extent.width
-    bands = [row for row in found if row.band is not None]
-    totals = {"node_days": nodes * len(days_between(first, last)), **fire_totals.asDict()}
-    rest = [total - sum(row[name] for row in bands) for name, total in totals.items()]
-    schema = "band INT, node_days BIGINT, fire_days BIGINT, fires BIGINT, mean_prob DOUBLE"
-    return small_frame(
-        spark, [(-1, *rest, None), *bands], schema
-    ).where("node_days > 0").selectExpr(
-        "band", "node_days", "fire_days", "fires", "fire_days / node_days AS fire_rate", "mean_prob"
-    )
-
-
-def approx_grid_auc(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    prepared_dir: str | None = None,
-    first: dt.date = FIRST_DAY,
-    last: dt.date = LAST_DAY,
-    tolerance: float = 0.002,
-) -> DataFrame:
-    """Per year, how well the full maps rank burning node days above all others.
-
-    The AUC is read from a histogram of the logits, which also bounds its own error. Should that
-    bound exceed ``tolerance``, the exact AUC is computed instead.
-    """
-    node_days = (
-        _scored_node_days(Territory(spark, data_dir, prepared_dir), first, last)
-        # Pushed into the scan, this filter would end its sharing with the normals.
-        .withColumn("prob", once(F.col("prob")))
-        .where("prob IS NOT NULL")
-        .selectExpr("year(date) AS year", "logit", "prob", "int(fires IS NOT NULL) AS target")
-    )
-    # Beyond a logit of 30 neighbouring probabilities become equal, so those share the end bins.
-    years = binned_auc(
-        node_days, "floor(least(greatest(logit, -30), 30) * 512)", ["year"]
-    ).collect()
-    if any(year.error > tolerance for year in years):
-        years = classification_metrics(node_days, ["year"]).collect()
-    rows = [(year.year, year.n, year.positives, year.auc) for year in years]
-    return small_frame(spark, rows, "year INT, node_days BIGINT, fire_days BIGINT, auc DOUBLE")
-
-
 def high_risk_regions(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,7 @@ from gridrisk.domain import FIRE_FIELDS, PLACE_FEATURES, WEATHER_FEATURES
 from gridrisk.models.linear import LinearModel
 from gridrisk.models.trees import TreeEnsemble
 from gridrisk.operators.cube import Cube
-from gridrisk.operators.enrich import municipalities_of, with_weather
+from gridrisk.operators.enrich import located, municipalities_of, with_weather
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.polygons import Boundaries
 from gridrisk.operators.raster import Raster, RasterHeader
@@ -26,8 +26,8 @@ STORED_CUBE, STORED_NORMALS, STORED_STATIC_NODES = "climate_cube", "monthly_norm
 class Territory:
     """Lazy access to a folder of source tables. Assign to a part to take it from elsewhere.
 
-    ``prepared_dir`` is the output folder of earlier jobs. The cube, the monthly normals and the
-    static node features are taken from there if they are stored, instead of being derived again.
+    ``prepared_dir`` is the output folder of earlier jobs. Whichever of the cube, the monthly
+    normals, the static node features and the two trained models are stored there are used as such.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, prepared_dir: str | None = None):
@@ -50,6 +50,12 @@ class Territory:
     def fires(self) -> DataFrame:
         return self.tables.read("fire_events").select("event_id", *FIRE_FIELDS)
 
+    @cached_property
+    def no_fire_points(self) -> DataFrame:
+        """The days and places that were logged as free of fire, as far as they are complete."""
+        points = self.tables.read("no_fire_points")
+        return located(points).withColumnRenamed("point_id", "sample_id")
+
     @cached_property
     def statistics(self) -> DataFrame:
         return self.tables.read("socioeconomic")
@@ -68,11 +74,11 @@ class Territory:
 
     @cached_property
     def risk_model(self) -> LinearModel:
-        return LinearModel.from_frame(self.tables.read_verbatim("risk_model"))
+        return LinearModel.from_frame(self._saved_model("risk_model"))
 
     @cached_property
     def area_model(self) -> TreeEnsemble:
-        return TreeEnsemble.from_frame(self.tables.read_verbatim("area_model"))
+        return TreeEnsemble.from_frame(self._saved_model("area_model"))
 
     @cached_property
     def static_nodes(self) -> DataFrame:
@@ -107,6 +113,10 @@ class Territory:
         enriched = with_weather(points, key, self.cube, self.grid, onto=placed)
         return enriched.select(*points.columns, *WEATHER_FEATURES, *PLACE_FEATURES)
 
+    def _saved_model(self, name: str) -> DataFrame:
+        trained = self._prepared(name)
+        return self.tables.read_verbatim(name) if trained is None else trained
+
     def _prepared(self, name: str) -> DataFrame | None:
         if self._prepared_dir is None:
             return None

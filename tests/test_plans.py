@@ -6,7 +6,7 @@ import re
 import pytest
 
 from gridrisk.operators.joins import lookup
-from gridrisk.plans import climate, features, fires, land, risk, sampling
+from gridrisk.plans import climate, features, fires, land, risk, sampling, scenarios
 from gridrisk.territory import Territory
 
 CUBE_SCAN = re.compile(r"FileScan parquet \[reading_id.*")
@@ -40,7 +40,7 @@ def test_features_read_the_cube_once_and_need_no_broadcast(shuffling_spark, smal
 
 
 def test_ten_years_of_scenarios_read_the_cube_once_and_without_ndvi(spark, small_dir):
-    (scan,) = CUBE_SCAN.findall(_executed_plan(risk.scenario_risk_summary(spark, small_dir)))
+    (scan,) = CUBE_SCAN.findall(_executed_plan(scenarios.scenario_risk_summary(spark, small_dir)))
     assert "ndvi" not in scan
 
 

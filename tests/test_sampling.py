@@ -10,7 +10,7 @@ import pytest
 
 from gridrisk.domain import CAUSE_SHARES, SUMMER, TIME_AND_PLACE
 from gridrisk.operators.sampling import as_negatives, draw_background_points, draw_weighted
-from gridrisk.plans import climate, features, fires, risk, sampling
+from gridrisk.plans import climate, features, fires, hindcast, sampling
 from gridrisk.session import small_frame
 from tests import awkward
 from tests.support import assert_same_table, rows_of, stated
@@ -150,6 +150,6 @@ def test_the_estimated_fire_profile_is_close(spark, awkward_dir):
 
 @pytest.mark.parametrize("tolerance", [0.002, 1e-12])
 def test_the_grid_auc_keeps_its_tolerance(spark, small_dir, tolerance):
-    found = sorted(risk.approx_grid_auc(spark, small_dir, tolerance=tolerance).collect())
+    found = sorted(hindcast.approx_grid_auc(spark, small_dir, tolerance=tolerance).collect())
     exact = stated("exact_grid_auc", small_dir).sort_by("year").to_pylist()
     assert [row.asDict() for row in found] == [pytest.approx(row, abs=tolerance) for row in exact]

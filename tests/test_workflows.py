@@ -9,7 +9,16 @@ import pytest
 
 from gridrisk import cli
 from gridrisk.models.boosting import Settings
-from gridrisk.plans import classifier, climate, ingest, municipalities, regressor, risk, workflows
+from gridrisk.plans import (
+    classifier,
+    climate,
+    hindcast,
+    ingest,
+    municipalities,
+    regressor,
+    risk,
+    workflows,
+)
 from gridrisk.plans.workflows import Progress, StageFailed
 from gridrisk.sources.outputs import Table
 from tests import awkward
@@ -85,7 +94,7 @@ def test_the_whole_chain_maps_with_the_model_that_it_saved(
 def test_a_stopped_backfill_keeps_its_finished_months(spark, awkward_dir, out_dir):
     first, last = dt.date(2020, 5, 20), dt.date(2020, 8, 31)
     backfill = partial(
-        risk.risk_archive_backfill, out_dir=out_dir, first=first, last=last, months_per_commit=2
+        hindcast.risk_archive_backfill, out_dir=out_dir, first=first, last=last, months_per_commit=2
     )
     with stopping_at_commit("risk_archive", 2), pytest.raises(Stopped):
         backfill(spark, awkward_dir)
