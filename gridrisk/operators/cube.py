@@ -88,11 +88,13 @@ def scaled_within_year(current: DataFrame) -> DataFrame:
     )
 
 
-def on_every_day(rows: DataFrame, days: Iterable[dt.date], key: str = "node_id") -> DataFrame:
-    """Repeat each row once per day, in a new column ``date``."""
+def on_every_day(
+    rows: DataFrame, days: Sequence[dt.date], key: str = "node_id", like: DataFrame | None = None
+) -> DataFrame:
+    """Repeat each row once per day, in a new column ``date``; for the rest see ``spread``."""
     runs = [f"sequence(DATE '{first}', DATE '{last}')" for first, last in consecutive_runs(days)]
     dates = f"concat({', '.join(runs)})" if runs else "CAST(array() AS ARRAY<DATE>)"
-    return spread(rows, key).selectExpr("*", f"explode({dates}) AS date")
+    return spread(rows, key, len(days), like).selectExpr("*", f"explode({dates}) AS date")
 
 
 @dataclass(frozen=True)

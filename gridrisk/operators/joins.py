@@ -12,6 +12,14 @@ SALT = "_salt"
 # A table whose rows have been counted is broadcast up to this many, which is about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# This many compressed bytes hold up to about a million rows.
+BYTES_PER_SPREAD_TASK = 2**20
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size, which starts from the size of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def fits_broadcast(table: DataFrame, size: int | None = None, copies: int = 1) -> bool:
     """Whether some ``copies`` of a table are small enough to send to every executor.
@@ -22,7 +30,7 @@ def fits_broadcast(table: DataFrame, size: int | None = None, copies: int = 1) -
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if size is not None:
         return limit > 0 and copies * size <= MAX_BROADCAST_ROWS
-    return copies * table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return copies * estimated_bytes(table) <= limit
 
 
 def salted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -49,6 +57,8 @@ def lookup(
     on = list(on)
     if fits_broadcast(table, size):
         return rows.join(F.broadcast(table), on, how)
+    if how == "anti":
+        table = table.select(*on).distinct()
     if size is not None:
         table = table.hint("merge")
     rows = salted(rows, key)
@@ -56,9 +66,14 @@ def lookup(
     return rows.join(copies, [*on, SALT], how).drop(SALT)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out over all tasks before a step that multiplies them."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+def spread(rows: DataFrame, key: str, growth: int, like: DataFrame | None = None) -> DataFrame:
+    """Deal rows out over enough tasks for a step that multiplies them by ``growth``.
+
+    ``like`` is a table that is at least as large and whose size Spark can estimate better.
+    """
+    grown = growth * estimated_bytes(rows if like is None else like)
+    tasks = min(grown // BYTES_PER_SPREAD_TASK, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(tasks, key) if tasks > 1 else rows
 
 
 def with_summary(

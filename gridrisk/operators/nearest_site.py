@@ -59,12 +59,17 @@ def nearest_sites(pixels: DataFrame, sites: DataFrame, tile: int = 32) -> DataFr
 
 def _zoom_in(candidates: DataFrame, cells: DataFrame, side: int) -> DataFrame:
     """Hand candidates down to the ``cells``, ``side`` pixels wide, in which they can still win."""
-    children = cells.selectExpr(
-        f"cell_row * {side} AS top",
-        f"cell_column * {side} AS left",
-        *(f"{name} DIV {ZOOM} AS {name}" for name in CELL),
+    children = (
+        spread(candidates, "site_id", ZOOM**2)
+        .selectExpr("*", f"explode(sequence(0, {ZOOM**2 - 1})) AS child")
+        .selectExpr(
+            *SITE,
+            f"(cell_row * {ZOOM} + child DIV {ZOOM}) * {side} AS top",
+            f"(cell_column * {ZOOM} + child % {ZOOM}) * {side} AS left",
+        )
     )
-    offered = lookup(spread(candidates, "site_id"), children, CELL, ["site_id"], "inner")
+    occupied = cells.selectExpr(f"cell_row * {side} AS top", f"cell_column * {side} AS left")
+    offered = lookup(children, occupied, ["top", "left"], ["site_id"], "inner")
     half = (side - 1) / 2
     from_centre = f"hypot(site_row - top - {half}D, site_column - left - {half}D)"
     anchors = offered.groupBy("top", "left").agg(

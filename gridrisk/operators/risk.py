@@ -86,21 +86,29 @@ def risk_maps(
 
 
 def scenario_grid(
-    temp_offsets: Sequence[int] = TEMP_OFFSETS, humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS
-) -> list[tuple[int, int]]:
+    temp_offsets: Sequence[
+        float
+    ] = TEMP_OFFSETS, humidity_offsets: Sequence[float] = HUMIDITY_OFFSETS
+) -> list[tuple[float, float]]:
     """Every combination of a temperature offset and a humidity offset."""
     if not temp_offsets or not humidity_offsets:
         raise ValueError("scenarios need at least one offset of each kind")
     return sorted(set(product(temp_offsets, humidity_offsets)))
 
 
-def in_every_scenario(rows: DataFrame, scenarios: Sequence[tuple[int, int]]) -> DataFrame:
+def _scenario_fields(*offsets: float) -> str:
+    """SQL for a scenario's two offsets; whole numbers stay integers."""
+    literals = (offset if isinstance(offset, int) else double_literal(offset) for offset in offsets)
+    return ", ".join(f"{literal} AS {name}" for literal, name in zip(literals, SCENARIO))
+
+
+def in_every_scenario(rows: DataFrame, scenarios: Sequence[tuple[float, float]]) -> DataFrame:
     """Repeat each row per scenario, in ``temp_offset`` and ``humidity_offset``."""
-    structs = (f"struct({t} AS temp_offset, {h} AS humidity_offset)" for t, h in scenarios)
+    structs = (f"struct({_scenario_fields(t, h)})" for t, h in scenarios)
     return rows.selectExpr("*", f"inline(array({', '.join(structs)}))")
 
 
-def _logit_shift(model: LinearModel, temp_offset: int | str, humidity_offset: int | str) -> str:
+def _logit_shift(model: LinearModel, temp_offset: float | str, humidity_offset: float | str) -> str:
     """SQL for how far a scenario moves every logit.
 
     The model is linear, so nothing has to be looked up again. Warming raises the temperature
@@ -112,7 +120,7 @@ def _logit_shift(model: LinearModel, temp_offset: int | str, humidity_offset: in
 
 
 def under_scenarios(
-    logits: DataFrame, model: LinearModel, scenarios: Sequence[tuple[int, int]]
+    logits: DataFrame, model: LinearModel, scenarios: Sequence[tuple[float, float]]
 ) -> DataFrame:
     """Repeat each row that has a ``logit`` per scenario, with that scenario's ``prob``."""
     prob = sigmoid(f"logit + {_logit_shift(model, *SCENARIO)}")
@@ -120,7 +128,7 @@ def under_scenarios(
 
 
 def scenario_summaries(
-    logits: DataFrame, model: LinearModel, scenarios: Sequence[tuple[int, int]], *by: str
+    logits: DataFrame, model: LinearModel, scenarios: Sequence[tuple[float, float]], *by: str
 ) -> DataFrame:
     """Per group and scenario: ``scored``, ``min_prob``, ``mean_prob`` and ``max_prob``.
 
@@ -128,7 +136,7 @@ def scenario_summaries(
     adds one division to a single aggregation, and the extremes follow from those of the logit.
     """
     means = (
-        f"""struct({t} AS temp_offset, {h} AS humidity_offset,
+        f"""struct({_scenario_fields(t, h)},
                    sum(1 / (1 + odds_against * exp(-{_logit_shift(model, t, h)}))) AS total)"""
         for t, h in scenarios
     )

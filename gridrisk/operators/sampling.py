@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from gridrisk.domain import DEFAULT_SEED, FIRE_FIELDS, SUMMER, TIME_AND_PLACE
 from gridrisk.functions.dates import EPOCH, days_between
 from gridrisk.functions.draws import uniform
-from gridrisk.functions.sql import array_literal
+from gridrisk.functions.sql import array_literal, double_literal
 from gridrisk.operators.enrich import located
-from gridrisk.operators.joins import lookup
+from gridrisk.operators.joins import lookup, with_summary
 from gridrisk.operators.ordering import running_totals
 from gridrisk.session import shuffle_partitions, small_frame
 
@@ -32,7 +32,7 @@ def as_positives(fires: DataFrame) -> DataFrame:
 
 def as_negatives(points: DataFrame, fires: DataFrame) -> DataFrame:
     """Points ``(sample_id, date, lat, lon)`` as labelled samples, unless a fire was just there."""
-    burned = located(fires).select(*TIME_AND_PLACE).distinct()
+    burned = located(fires).select(*TIME_AND_PLACE)
     return lookup(located(points), burned, TIME_AND_PLACE, ["sample_id"], "anti").selectExpr(
         "sample_id",
         *TIME_AND_PLACE,
@@ -107,38 +107,34 @@ def draw_weighted(
     that hold a few candidates on average. A draw picks a position and meets only the candidates
     in its slot. Draws without a candidate of positive weight get nulls.
     """
-    group = [*by, "_pool"]
-    lanes = shuffle_partitions(draws.sparkSession)
     sized = candidates.where("weight > 0").selectExpr(
         "*",
-        "0 AS _pool",
         "1 AS _count",
-        f"ceil(weight / {resolution:.17e}) AS _length",
+        f"ceil(weight / {double_literal(resolution)}) AS _length",
         f"xxhash64({candidate_id}) AS _hash",
     )
     # Lanes are ranges of the hash, so the order on the line does not depend on their number.
-    lane = F.expr(f"floor(_hash / pow(2, 64) * {lanes})")
-    line = running_totals(sized, ["_hash", candidate_id], ["_length", "_count"], group, lane)
-    slot_length = f"(_length_total DIV _count_total * {CANDIDATES_PER_SLOT})"
-    slots = line.selectExpr(
-        *candidates.columns,
-        "_pool",
-        "_length_so_far - _length AS _start",
-        "_length_so_far AS _end",
-        f"""explode(sequence((_length_so_far - _length) DIV {slot_length},
-                             (_length_so_far - 1) DIV {slot_length})) AS _slot""",
-    )
-    totals = sized.groupBy(*group).agg(
-        F.sum("_length").alias("_length_total"), F.count("*").alias("_count_total")
+    lane = F.expr(f"floor(_hash / pow(2, 64) * {shuffle_partitions(draws.sparkSession)})")
+    slot = f"{{}} DIV (_length_total DIV _count_total * {CANDIDATES_PER_SLOT})".format
+    slots = (
+        running_totals(sized, ["_hash", candidate_id], ["_length", "_count"], by, lane)
+        .selectExpr("*", "_length_so_far - _length AS _first", "_length_so_far - 1 AS _last")
+        .selectExpr("*", f"explode(sequence({slot('_first')}, {slot('_last')})) AS _slot")
+        .select(*candidates.columns, "_first", "_last", "_slot")
     )
+
+    asking = draws.select(draw_id, *by)
+    totals = F.expr("sum(_length) AS _length_total"), F.expr("sum(_count) AS _count_total")
+    if by:
+        asking = lookup(asking, sized.groupBy(*by).agg(*totals), by, [draw_id], "inner")
+    else:
+        asking = with_summary(asking, *totals, of=sized)
     position = F.floor(uniform(draw_id, seed, candidate_id) * F.col("_length_total"))
-    aimed = (
-        lookup(draws.selectExpr(draw_id, *by, "0 AS _pool"), totals, group, [draw_id], "inner")
-        .withColumn("_position", F.least(position, F.expr("_length_total - 1")))
-        .selectExpr(draw_id, *group, "_position", f"_position DIV {slot_length} AS _slot")
-    )
-    hits = lookup(aimed, slots, [*group, "_slot"], [draw_id], "inner").where(
-        "_start <= _position AND _position < _end"
+    aimed = asking.withColumn("_position", F.least(position, F.expr("_length_total - 1")))
+    aimed = aimed.selectExpr(draw_id, *by, "_position", f"{slot('_position')} AS _slot")
+    hits = (
+        lookup(aimed, slots, [*by, "_slot"], [draw_id], "inner")
+        .where("_first <= _position AND _position <= _last")
+        .select(draw_id, *(name for name in candidates.columns if name not in by))
     )
-    picked = [name for name in candidates.columns if name not in by]
-    return draws.join(hits.select(draw_id, *picked), draw_id, "left")
+    return draws.join(hits, draw_id, "left")

@@ -101,11 +101,12 @@ def smoothed(cube: Cube, grid: Grid, sigma: float = 2.0, tile: int = 128) -> Dat
     # Spark sorts by a single number several times faster than by three columns.
     block = f"(period * {lats.tiles} + tile_row) * {lons.tiles} + tile_column AS block"
     indexed = grid.indexed_nodes.select("node_id", "lat_idx", "lon_idx")
+    periods = np.unique(stored_days // block_days)
     nodes = (
-        spread(indexed, "node_id")
+        spread(indexed, "node_id", len(periods))
         .selectExpr(
             "node_id",
-            f"explode({array_literal(np.unique(stored_days // block_days), 'BIGINT')}) AS period",
+            f"explode({array_literal(periods, 'BIGINT')}) AS period",
             f"lat_idx DIV {tile} AS tile_row",
             f"lon_idx DIV {tile} AS tile_column",
             f"lat_idx % {tile} AS row_in_tile",

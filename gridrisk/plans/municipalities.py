@@ -93,14 +93,14 @@ def municipality_daily_risk(
     figures = ("count(prob) AS scored", "avg(prob) AS avg_risk", "max(prob) AS max_risk")
     daily = _municipal_scores(territory, dates).groupBy(ID, "date").agg(*map(F.expr, figures))
     return (
-        on_every_day(_node_counts(territory), dates, ID)
+        on_every_day(_node_counts(territory), dates, ID, like=territory.grid.nodes)
         .join(daily, [ID, "date"], "left")
         .fillna(0, ["scored"])
     )
 
 
 def _scenario_means(
-    territory: Territory, dates: Sequence[dt.date], scenarios: Sequence[tuple[int, int]]
+    territory: Territory, dates: Sequence[dt.date], scenarios: Sequence[tuple[float, float]]
 ) -> DataFrame:
     """Per municipality and scenario, the scored ``node_days`` and their ``avg_risk``."""
     logits = _municipal_scores(territory, dates).select(ID, "logit")
@@ -113,8 +113,8 @@ def scenario_municipality_uplift(
     data_dir: str,
     *,
     prepared_dir: str | None = None,
-    temp_offsets: Sequence[int] = TEMP_OFFSETS,
-    humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS,
+    temp_offsets: Sequence[float] = TEMP_OFFSETS,
+    humidity_offsets: Sequence[float] = HUMIDITY_OFFSETS,
 ) -> DataFrame:
     """How much each climate scenario raises each municipality's mean risk over all fire seasons."""
     territory = Territory(spark, data_dir, prepared_dir)

@@ -89,7 +89,7 @@ def map_header(grid: Grid, node_centred: bool = False) -> RasterHeader:
     """The georeference of a map with one pixel per node.
 
     By default the raster's edges are the outermost nodes. With ``node_centred`` it is half a step
-    wider all round, which puts the nodes of an even grid at the pixels' centres.
+    wider on each side, which puts the nodes of an even grid at the pixels' centres.
     """
     at = grid.extent
     res_x = (at.east - at.west) / max(at.width - node_centred, 1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridrisk.domain import FIRST_DAY, HUMIDITY_OFFSETS, LAST_DAY, TEMP_OFFSETS
 from gridrisk.functions.dates import days_between
+from gridrisk.operators.joins import spread
 from gridrisk.operators.risk import SCENARIO, scenario_grid, scenario_summaries, under_scenarios
 from gridrisk.territory import Territory
 from gridrisk.workspace import materialized
@@ -23,15 +24,17 @@ def scenario_risk_map(
     *,
     prepared_dir: str | None = None,
     date: dt.date = SCENARIO_DATE,
-    temp_offsets: Sequence[int] = TEMP_OFFSETS,
-    humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS,
+    temp_offsets: Sequence[float] = TEMP_OFFSETS,
+    humidity_offsets: Sequence[float] = HUMIDITY_OFFSETS,
 ) -> DataFrame:
     """One date's map under every warming and drying scenario; logs each one's range and mean."""
     territory = Territory(spark, data_dir, prepared_dir)
     scores = territory.risk_maps([date], territory.grid.nodes.select("node_id"))
     scenarios = scenario_grid(temp_offsets, humidity_offsets)
     logits = materialized(scores.select("node_id", "logit"))
-    maps = under_scenarios(logits, territory.risk_model, scenarios)
+    maps = under_scenarios(
+        spread(logits, "node_id", len(scenarios)), territory.risk_model, scenarios
+    )
     for summary in sorted(scenario_summaries(logits, territory.risk_model, scenarios).collect()):
         log.info("%+g °C, %+g %% humidity: %d nodes, lowest %s, mean %s, highest %s", *summary)
     return maps.select(*SCENARIO, "node_id", "prob")
@@ -44,8 +47,8 @@ def scenario_risk_summary(
     prepared_dir: str | None = None,
     first: dt.date = FIRST_DAY,
     last: dt.date = LAST_DAY,
-    temp_offsets: Sequence[int] = TEMP_OFFSETS,
-    humidity_offsets: Sequence[int] = HUMIDITY_OFFSETS,
+    temp_offsets: Sequence[float] = TEMP_OFFSETS,
+    humidity_offsets: Sequence[float] = HUMIDITY_OFFSETS,
 ) -> DataFrame:
     """Territory-wide lowest, mean and highest risk for every date and climate scenario."""
     territory, dates = Territory(spark, data_dir, prepared_dir), days_between(first, last)

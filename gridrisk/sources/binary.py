@@ -8,9 +8,12 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridrisk.session import shuffle_partitions
+from gridrisk.operators.joins import spread
 from gridrisk.sources import files
 
+# Compressed arrays hold several times as many rows per byte as a Parquet table does.
+DECODING_GROWTH = 4
+
 
 def write_files(
     rows: DataFrame,
@@ -54,8 +57,5 @@ def read_files(
             for content in batch["content"]:
                 yield from decode(content.as_py())
 
-    # Compressed files unfold into many times their size, so they are dealt out over all tasks.
-    found = spark.read.format("binaryFile").load(path).repartition(
-        shuffle_partitions(spark), "path"
-    )
+    found = spread(spark.read.format("binaryFile").load(path), "path", DECODING_GROWTH)
     return found.select("content").mapInArrow(decode_all, schema)

@@ -1,4 +1,4 @@
-"""CSV files, and single CSV lines that have to be judged one by one."""
+"""CSV files, and single CSV lines that have to be checked one by one."""
 
 import uuid
 

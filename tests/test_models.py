@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from gridrisk.models import boosting
 from gridrisk.models.boosting import Settings, best_round, fit_boosted, stopping_round
 from gridrisk.models.encoding import Encoder, encoded
 from gridrisk.models.metrics import classification_metrics, regression_metrics
@@ -63,13 +64,28 @@ def test_a_boosted_model_depends_on_neither_partitions_nor_its_companions(
 ):
     settings = Settings(4, 0.1, row_share=0.7, feature_share=0.7)
     (alone,) = _boost(steps, [settings], 8)
-    monkeypatch.setattr("gridrisk.models.boosting.MIN_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 500)
     full, together = _boost(steps.orderBy("b"), [Settings(4, 0.1), settings], 8)
     assert rows_of(together.model.as_frame(spark)) == rows_of(alone.model.as_frame(spark))
     assert all(tree.covers.sum() == 2400 for tree in full.model.trees)
     assert all(1550 < tree.covers.sum() < 1800 for tree in alone.model.trees)
 
 
+def test_boosting_survives_the_loss_of_its_cached_rows(spark, steps, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    (undisturbed,) = _boost(steps, [Settings()], 6)
+    add_up = boosting._State.sum
+
+    def add_up_after_a_loss(state, measure):
+        for blocks in state._versions:
+            blocks.unpersist(blocking=True)
+        return add_up(state, measure)
+
+    monkeypatch.setattr(boosting._State, "sum", add_up_after_a_loss)
+    (disturbed,) = _boost(steps, [Settings()], 6)
+    assert rows_of(disturbed.model.as_frame(spark)) == rows_of(undisturbed.model.as_frame(spark))
+
+
 def test_the_first_stump_is_the_best_split(steps):
     (fit,) = _boost(steps, [Settings(1, 1.0)], 1)
     (stump,), train = fit.model.trees, steps.where("id < 2400").toArrow().to_pandas()

@@ -53,6 +53,13 @@ def test_replaced_versions_are_listed_but_not_deleted(table, frame):
     assert list(Path(first).rglob("*.parquet"))
 
 
+def test_compacting_keeps_rows_and_properties_in_fewer_files(table, frame):
+    before = table.append(frame((JANUARY, 4)), batch=7).read()
+    after = table.compact().read()
+    assert rows_of(after) == rows_of(before) and table.properties["batch"] == 7
+    assert len(after.inputFiles()) < len(before.inputFiles())
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, out_dir, table, frame):
     Table(spark, out_dir, "counts").append(frame((JANUARY, 4)))
     with pytest.raises(FileExistsError):

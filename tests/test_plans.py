@@ -33,6 +33,11 @@ def test_no_job_pairs_all_rows_or_gathers_them_in_one_task(shuffling_spark, smal
     assert not re.search("NestedLoop|Cartesian|SinglePartition|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("job", [sampling.weighted_day_sample, fires.fire_accumulation])
+def test_whole_table_totals_need_no_join_of_all_pairs(spark, small_dir, job):
+    assert not re.search("NestedLoop|Cartesian", _executed_plan(job(spark, small_dir)))
+
+
 def test_features_read_the_cube_once_and_need_no_broadcast(shuffling_spark, small_dir):
     plan = _executed_plan(features.labelled(Territory(shuffling_spark, small_dir)))
     assert len(CUBE_SCAN.findall(plan)) == 1
