@@ -168,6 +168,12 @@ class Cube:
         useful = self.current.dropna(how="all", subset=list(variables))
         return Cube(useful, self._normals, self.calendar, deduplicated=True)
 
+    def in_months_of(self, few_node_months: DataFrame) -> "Cube":
+        """The cube at some ``(node_id, month)`` only, which must be few enough to broadcast."""
+        dated = self.current.selectExpr("*", "month(date) AS month")
+        kept = dated.join(F.broadcast(few_node_months), ["node_id", "month"], "semi")
+        return Cube(kept.drop("month"), self._normals, self.calendar, deduplicated=True)
+
     def leading_up_to(self, dates: Iterable[dt.date], window: int) -> "Cube":
         """The same cube, but reading only the days that trailing means for these dates need."""
         matched = {self.calendar.nearest(day) for day in dates} - {None}

@@ -9,11 +9,14 @@ from gridrisk.domain import ANOMALIES, ATTRIBUTES, TIME_AND_PLACE, TRAILING_DAYS
 from gridrisk.functions.weather import fire_weather_index
 from gridrisk.operators.cube import Cube, require_window
 from gridrisk.operators.grid import Grid
-from gridrisk.operators.joins import SALT, fits_broadcast, lookup, salted
+from gridrisk.operators.joins import SALT, estimated_bytes, fits_broadcast, lookup, salted
 from gridrisk.operators.polygons import Boundaries
 
 _REQUEST = ["node_id", "date", SALT]
 
+# About this many readings make up one monthly normal.
+READINGS_PER_NORMAL = 300
+
 
 def located(points: DataFrame) -> DataFrame:
     """The points that have a date and both coordinates."""
@@ -64,11 +67,16 @@ def with_weather(
     further columns, which then take no part in the search.
     """
     asking = salted(grid.with_nearest_node(points, key), key)
-    # Normals that have yet to be derived need the whole cube, and share its shuffle with this use.
-    whole_cube = anomalies and not cube.has_stored_normals
     span = 1 if window is None else require_window(window)
-    prune = not whole_cube and fits_broadcast(points.select(*TIME_AND_PLACE), copies=span)
     days = _days_asked(asking, cube, span)
+    places = points.select(*TIME_AND_PLACE)
+    prune = fits_broadcast(places, copies=span)
+    if anomalies and not cube.has_stored_normals:
+        # Deriving normals takes a node's month in all years, and shares its shuffle with the days.
+        if prune and READINGS_PER_NORMAL * estimated_bytes(places) < estimated_bytes(cube.readings):
+            months = "explode(array(month(date), month(day))) AS month"
+            cube = cube.in_months_of(days.selectExpr("node_id", months).distinct())
+        prune = False
     answers = _answers(days, cube, window, few=fits_broadcast(points), prune=prune)
     if anomalies:
         answers = with_anomalies(answers, cube.normals()).select(*answers.columns, *ANOMALIES)

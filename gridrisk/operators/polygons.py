@@ -30,8 +30,8 @@ from gridrisk.workspace import materialized
 # Tile sides are powers of this number, so few sizes cover boundaries of very uneven extent.
 TILE_SIZE_RATIO = 4
 
-# Boundaries are de-duplicated if there are this many times more polygons than bounding boxes.
-COPIES_TOLERATED = 1.05
+# Boundaries are de-duplicated first unless at most about this many of them can be copies.
+COPIES_TOLERATED = 50
 
 _FIRST_FEATURE = (
     "min(feature_id) AS feature_id",
@@ -82,13 +82,14 @@ class Boundaries:
     def of(cls, features: DataFrame) -> "Boundaries":
         """Prepare ``(feature_id, municipality_id, geometry)``; unreadable ones contain nothing."""
         polygons = _polygons(features)
+        boxes = "hll_sketch_estimate(hll_sketch_agg(xxhash64(west, south, east, north)))"
         found = polygons.selectExpr(
             "sort_array(collect_set(tile_size)) AS sizes",
             "count(*) AS polygons",
-            "hll_sketch_estimate(hll_sketch_agg(xxhash64(west, south, east, north))) AS boxes",
+            f"0.95 * {boxes} AS distinct_at_least",
             "coalesce(sum(size(flatten(rings))), 0) AS positions",
         ).first()
-        if found.polygons > COPIES_TOLERATED * found.boxes:
+        if found.polygons - found.distinct_at_least > COPIES_TOLERATED:
             # Of equal boundaries only the first can win, so no point has to meet the others.
             polygons = _polygons(features.groupBy("geometry").agg(*map(F.expr, _FIRST_FEATURE)))
         return cls(

@@ -8,6 +8,7 @@ import pytest
 from gridrisk.operators.joins import lookup
 from gridrisk.plans import climate, features, fires, land, risk, sampling, scenarios
 from gridrisk.territory import Territory
+from tests.support import assert_same_table, stated
 
 CUBE_SCAN = re.compile(r"FileScan parquet \[reading_id.*")
 
@@ -44,6 +45,15 @@ def test_features_read_the_cube_once_and_need_no_broadcast(shuffling_spark, smal
     assert "Broadcast" not in plan
 
 
+def test_sparse_points_drop_unneeded_months_before_the_shuffle(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("gridrisk.operators.enrich.READINGS_PER_NORMAL", 0)
+    rows = features.labelled(Territory(spark, awkward_dir))
+    plan = _executed_plan(rows)
+    assert len(CUBE_SCAN.findall(plan)) == 1
+    assert re.search(r"partial_max_by.*\n(.*Project.*\n)*.*BroadcastHashJoin.*LeftSemi", plan)
+    assert_same_table(rows, stated("labelled_features", awkward_dir))
+
+
 def test_ten_years_of_scenarios_read_the_cube_once_and_without_ndvi(spark, small_dir):
     (scan,) = CUBE_SCAN.findall(_executed_plan(scenarios.scenario_risk_summary(spark, small_dir)))
     assert "ndvi" not in scan
