@@ -1,5 +1,6 @@
 """Model inputs: which rows are usable, and how their values are scaled and encoded."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
@@ -12,6 +13,7 @@ from gridrisk.session import small_frame
 
 INTERCEPT = "intercept"
 LAND_USE_PREFIX = "land_use_"
+SCALE_DIGITS = 12
 
 
 def with_split(features: DataFrame, validation_year: int = VALIDATION_YEAR) -> DataFrame:
@@ -67,7 +69,7 @@ class Encoder:
         )
         n, labels, *found = rows.selectExpr("count(*)", "collect_set(land_use)", *scales).first()
         return cls(
-            tuple(Input(name, *scale) for name, scale in zip(numeric, found)),
+            tuple(Input(name, *_settled(*scale)) for name, scale in zip(numeric, found)),
             tuple(Input(LAND_USE_PREFIX + label) for label in sorted(labels)),
             n,
         )
@@ -86,6 +88,15 @@ class Encoder:
         return small_frame(spark, rows, "position INT, term STRING, center DOUBLE, spread DOUBLE")
 
 
+def _settled(center: float, spread: float) -> tuple[float, float]:
+    """Both figures without the last digits, which depend on the order in which rows were summed.
+
+    An iterative solver would magnify that noise, and reruns would then differ.
+    """
+    decimals = SCALE_DIGITS - 1 - math.floor(math.log10(spread))
+    return round(center, decimals), round(spread, decimals)
+
+
 def encoded(inputs: Sequence[Input]) -> str:
     """SQL for a row's inputs as an array; a land use that has no input gives only zeros."""
     return f"array({', '.join(item.sql for item in inputs)})"

@@ -168,10 +168,10 @@ class Cube:
         useful = self.current.dropna(how="all", subset=list(variables))
         return Cube(useful, self._normals, self.calendar, deduplicated=True)
 
-    def in_months_of(self, few_node_months: DataFrame) -> "Cube":
-        """The cube at some ``(node_id, month)`` only, which must be few enough to broadcast."""
+    def matching(self, few_keys: DataFrame) -> "Cube":
+        """The cube at some ``node_id`` and ``date`` or ``month``, which must fit a broadcast."""
         dated = self.current.selectExpr("*", "month(date) AS month")
-        kept = dated.join(F.broadcast(few_node_months), ["node_id", "month"], "semi")
+        kept = dated.join(F.broadcast(few_keys), few_keys.columns, "semi")
         return Cube(kept.drop("month"), self._normals, self.calendar, deduplicated=True)
 
     def leading_up_to(self, dates: Iterable[dt.date], window: int) -> "Cube":

@@ -1,5 +1,6 @@
 """Attach weather and municipal statistics to points, which a unique ``key`` identifies."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -69,15 +70,12 @@ def with_weather(
     asking = salted(grid.with_nearest_node(points, key), key)
     span = 1 if window is None else require_window(window)
     days = _days_asked(asking, cube, span)
-    places = points.select(*TIME_AND_PLACE)
-    prune = fits_broadcast(places, copies=span)
-    if anomalies and not cube.has_stored_normals:
-        # Deriving normals takes a node's month in all years, and shares its shuffle with the days.
-        if prune and READINGS_PER_NORMAL * estimated_bytes(places) < estimated_bytes(cube.readings):
-            months = "explode(array(month(date), month(day))) AS month"
-            cube = cube.in_months_of(days.selectExpr("node_id", months).distinct())
-        prune = False
-    answers = _answers(days, cube, window, few=fits_broadcast(points), prune=prune)
+    if fits_broadcast(points.select(*TIME_AND_PLACE), copies=span):
+        cube = _narrowed(cube, points, days, anomalies)
+    if fits_broadcast(points, copies=math.ceil(span / TRAILING_DAYS)):
+        # Each task can hold its share of the days in memory, so the cube need not be sorted.
+        days = days.hint("shuffle_hash")
+    answers = _answers(days, cube, window)
     if anomalies:
         answers = with_anomalies(answers, cube.normals()).select(*answers.columns, *ANOMALIES)
     if onto is not None:
@@ -104,17 +102,25 @@ def _days_asked(asking: DataFrame, cube: Cube, span: int) -> DataFrame:
     )
 
 
-def _answers(days: DataFrame, cube: Cube, window: int | None, few: bool, prune: bool) -> DataFrame:
+def _narrowed(cube: Cube, points: DataFrame, days: DataFrame, anomalies: bool) -> Cube:
+    """The cube without the readings that a few points cannot need, dropped right at the scan."""
+    if not anomalies or cube.has_stored_normals:
+        return cube.matching(days.selectExpr("node_id", "day AS date"))
+    # A normal takes its node's month in all years, so only sparse points leave anything to drop.
+    needed = READINGS_PER_NORMAL * estimated_bytes(points.select(*TIME_AND_PLACE))
+    if needed < estimated_bytes(cube.readings):
+        months = "explode(array(month(date), month(day))) AS month"
+        return cube.matching(days.selectExpr("node_id", months).distinct())
+    return cube
+
+
+def _answers(days: DataFrame, cube: Cube, window: int | None) -> DataFrame:
     """Each request that meets a reading, with the day's values and the window's means.
 
-    The cube stays where its de-duplication put it. If the days are ``few``, it is not even sorted,
-    and with ``prune`` the readings that nobody asks for are dropped right at the scan.
+    The join is on the key of the cube's de-duplication, so the cube is not shuffled again.
     """
     readings = cube.current.selectExpr("node_id", "date AS day", *VARIABLES)
-    on = ["node_id", "day"]
-    if prune:
-        readings = readings.join(F.broadcast(days.select(*on)), on, "semi")
-    found = (days.hint("shuffle_hash") if few else days).join(readings, on)
+    found = days.join(readings, ["node_id", "day"])
     if window is None:
         return found.selectExpr(*_REQUEST, *(f"double({name}) AS {name}" for name in VARIABLES))
     same_day = (f"double(max(IF(lag = 0, {name}, NULL))) AS {name}" for name in VARIABLES)

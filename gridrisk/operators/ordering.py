@@ -38,19 +38,20 @@ def _bucket_offsets(
     ordered = f"{'PARTITION BY ' if by else ''}{', '.join(by)} ORDER BY _bucket"
     earlier = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     whole = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    ends = [
-        (end, f"{c}_{name}", c) for c in ranged for end, name in (("min", "low"), ("max", "high"))
-    ]
     buckets = rows.groupBy(*by, "_bucket").agg(
         *(F.expr(f"sum({a}) AS _{a}_inside") for a in amounts),
-        *(F.expr(f"{end}({column}) AS _{name}") for end, name, column in ends),
+        *(F.expr(f"min({name}) AS _{name}_low") for name in ranged),
+        *(F.expr(f"max({name}) AS _{name}_high") for name in ranged),
     )
-    return buckets.selectExpr(
+    offsets = buckets.selectExpr(
         "*",
         *(f"coalesce(sum(_{a}_inside) {earlier}, 0) AS _{a}_before" for a in amounts),
         *(f"sum(_{a}_inside) {whole} AS {a}_total" for a in amounts),
-        *(f"{end}(_{name}) {whole} AS {name}" for end, name, _ in ends),
+        *(f"min(_{name}_low) {whole} AS {name}_low" for name in ranged),
+        *(f"max(_{name}_high) {whole} AS {name}_high" for name in ranged),
     )
+    # Spark cannot tell that buckets are far fewer than rows, and might broadcast the rows instead.
+    return offsets.hint("shuffle_hash")
 
 
 def running_totals(

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridrisk.domain import VARIABLES
 from gridrisk.operators.ordering import with_positions
@@ -70,10 +71,8 @@ def import_source_files(
         readings, tables["grid_nodes"] = _numbered_cube(netcdf.read_cube(spark, climate))
         tables["climate_readings"] = readings.withColumn("received_at", now)
     if fires is not None:
-        reports = with_positions(read_delivered_csv(spark, fires, FIRE_RECORD), "file_order")
-        tables["fire_events"] = reports.withColumns(
-            {"event_id": F.col("position"), "reported_at": now}
-        )
+        reports = _numbered_csv(spark, fires, FIRE_RECORD, "event_id")
+        tables["fire_events"] = reports.withColumn("reported_at", now)
     if land_use is not None:
         raster = import_land_use(spark, land_use)
         header = [("land_use", *astuple(raster.header))]
@@ -84,15 +83,17 @@ def import_source_files(
         read = geojson.read_feature_collection if whole else geojson.read_features
         tables["municipalities"] = read(spark, boundaries)
     if statistics is not None:
-        rows = with_positions(
-            read_delivered_csv(spark, statistics, STATISTICS_RECORD), "file_order"
-        )
-        tables["socioeconomic"] = rows.withColumnRenamed("position", "row_id")
+        tables["socioeconomic"] = _numbered_csv(spark, statistics, STATISTICS_RECORD, "row_id")
     catalog = Catalog(spark, data_dir)
     sizes = concurrently(spark, *(partial(catalog.create, *table) for table in tables.items()))
     return small_frame(spark, zip(tables, sizes), "table STRING, n_rows BIGINT")
 
 
+def _numbered_csv(spark: SparkSession, path: str, schema: StructType, number: str) -> DataFrame:
+    rows = with_positions(read_delivered_csv(spark, path, schema), "file_order")
+    return rows.withColumnRenamed("position", number)
+
+
 def _numbered_cube(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Readings with ids for themselves and their nodes, and these nodes."""
     places = with_positions(readings.select("lat", "lon").distinct(), "lat", "lon")
