@@ -1,12 +1,15 @@
 """Batch boundaries, arrival order and restarts change nothing in a stream's result."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridrisk.sources.outputs import Table
 from gridrisk.streaming import fires, weather
+from gridrisk.streaming.batches import awaits
 from tests import awkward
 from tests.support import assert_same_table, stated, stopping_at_commit
 
@@ -53,3 +56,25 @@ def test_a_later_run_takes_in_only_the_new_files(spark, awkward_dir, tmp_path, o
         awkward.write_rows(path, "climate_readings", some)
         counts = weather.stream_climate_quality(spark, str(tmp_path / "data"), out_dir=out_dir)
     assert_same_table(counts, stated("stream_climate_quality", awkward_dir))
+
+
+def test_a_running_stream_takes_in_files_as_they_appear(spark, awkward_dir, tmp_path, out_dir):
+    rows, folder = awkward.tables()["climate_readings"], tmp_path / "climate_readings.parquet"
+    folder.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            weather.stream_rolling_fwi, spark, str(tmp_path), out_dir=out_dir, every="1 second"
+        )
+        try:
+            for batch, some in enumerate((rows[5000:], rows[:5000])):
+                awkward.write_rows(tmp_path / "draft", "climate_readings", some)
+                (tmp_path / "draft").rename(folder / f"{batch}.parquet")
+                deadline = time.monotonic() + 120
+                while awaits(Table(spark, out_dir, "live_fire_weather"), batch):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_table(running.result(), stated("stream_rolling_fwi", awkward_dir))
