@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridrisk.functions.sql import array_literal
 from gridrisk.session import shuffle_partitions
 
 SALT = "_salt"
@@ -12,6 +13,9 @@ SALT = "_salt"
 # A table whose rows have been counted is broadcast up to this many, which is about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Fewer rows than this are never worth splitting.
+MIN_HOT_ROWS = 64
+
 # This many compressed bytes hold up to about a million rows.
 BYTES_PER_SPREAD_TASK = 2**20
 
@@ -39,6 +43,18 @@ def salted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"pmod(xxhash64({', '.join(key)}), {salts}) AS {SALT}")
 
 
+def hot_values(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the values that would overload a task, each with the salts that it needs.
+
+    A value is hot above half a task's even share of the rows, so there are at most twice as many
+    hot values as shuffle partitions, and at most twice as many salts again.
+    """
+    counts = rows.groupBy(F.xxhash64(*on).alias("value")).agg(F.count("*").alias("n"))
+    share = f"greatest(sum(n) / {2 * shuffle_partitions(rows.sparkSession)}, {MIN_HOT_ROWS})"
+    hot = with_summary(counts, f"{share} AS share").where("n > share")
+    return dict(hot.selectExpr("value", "int(ceil(n / share))").collect())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -49,20 +65,26 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (left, inner or anti), however many rows share one join value.
 
-    A table that fits is broadcast. Otherwise the rows are salted by their own ``key`` and each
-    table row is copied to just the salts that ask for it. A hot value, null included, is thus
-    spread over all tasks, while the rest of the table is not multiplied. ``size`` bounds the
-    table's rows, if that is known.
+    A table that fits is broadcast; ``size`` bounds its rows, if that is known. Otherwise the join
+    values are counted first. Rows with a hot value, null included, are salted by their own ``key``,
+    and only the table rows of those values are copied to each salt. Either way, the plan that is
+    returned reads each side once, so lookups can be chained.
     """
     on = list(on)
     if fits_broadcast(table, size):
         return rows.join(F.broadcast(table), on, how)
-    if how == "anti":
-        table = table.select(*on).distinct()
     if size is not None:
         table = table.hint("merge")
-    rows = salted(rows, key)
-    copies = rows.select(*on, SALT).distinct().join(table, on)
+    hot = hot_values(rows, on)
+    if not hot:
+        return rows.join(table, on, how)
+    value = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    needed = F.map_from_arrays(
+        F.expr(array_literal(hot, "BIGINT")), F.expr(array_literal(hot.values(), "INT"))
+    )
+    salts = F.when(value.isin(list(hot)), needed[value]).otherwise(1)
+    rows = rows.withColumn(SALT, F.pmod(F.xxhash64(*map(F.expr, key)), salts).cast("int"))
+    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.join(copies, [*on, SALT], how).drop(SALT)
 
 

@@ -15,6 +15,25 @@ from gridrisk.sources import files
 DECODING_GROWTH = 4
 
 
+def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes], None]:
+    """A function with which a task saves some content under a name in ``folder``.
+
+    A file appears under its name only when it is complete, so a retried or duplicated task does
+    no harm.
+    """
+    files.make_folder(spark, folder)
+    uri = files.to_uri(spark, folder).replace("s3a://", "s3://", 1)
+
+    def save(name: str, content: bytes) -> None:
+        system, place = pyarrow.fs.FileSystem.from_uri(uri)
+        draft = files.join(place, f".{uuid.uuid4().hex}.draft")
+        with system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        system.move(draft, files.join(place, name))
+
+    return save
+
+
 def write_files(
     rows: DataFrame,
     by: Sequence[str],
@@ -23,20 +42,13 @@ def write_files(
 ) -> None:
     """Write one file per group; ``encode`` turns its key and rows into a name and the content.
 
-    ``by`` are SQL expressions that must bound a group's size. A file appears under its name only
-    when it is complete, so a retried or duplicated task does no harm.
+    ``by`` are SQL expressions that must bound a group's size.
     """
-    spark = rows.sparkSession
-    files.make_folder(spark, folder)
-    uri = files.to_uri(spark, folder).replace("s3a://", "s3://", 1)
+    save = file_writer(rows.sparkSession, folder)
 
     def write(key: tuple, group: pa.Table) -> pa.Table:
         name, content = encode(tuple(part.as_py() for part in key), group)
-        system, place = pyarrow.fs.FileSystem.from_uri(uri)
-        draft = files.join(place, f".{uuid.uuid4().hex}.draft")
-        with system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        system.move(draft, files.join(place, name))
+        save(name, content)
         return pa.table({"name": [name]})
 
     keys = {f"_key{position}": sql for position, sql in enumerate(by)}
