@@ -37,7 +37,12 @@ def interval_of(value: str, starts: Sequence[float], then: str = "i") -> Column:
     ``then`` is SQL that turns this count, called ``i``, into the result. Null gives null.
     """
     steps = [2**power for power in reversed(range(len(starts).bit_length()))] or [1]
-    bounds = array_literal(map(float, starts), "DOUBLE") if len(starts) else "array(double(NULL))"
+    if not len(starts):
+        bounds = "array(double(NULL))"
+    elif all(isinstance(start, int) for start in starts):
+        bounds = array_literal(starts, "BIGINT")
+    else:
+        bounds = array_literal(map(float, starts), "DOUBLE")
     return F.expr(
         f"""CASE WHEN ({value}) IS NOT NULL THEN aggregate(
                 {array_literal(steps, "INT")},
