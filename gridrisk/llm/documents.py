@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridrisk.operators.joins import lookup
 from gridrisk.sources import files
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -45,3 +46,14 @@ def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     once = rows.groupBy("document").agg(F.any_value("row").alias("row"))
     return once.join(verdicts.where("kept"), "document", "semi").select("row.*")
+
+
+def with_keeper(members: DataFrame, group: list[str], *preference: Column) -> DataFrame:
+    """Add ``keep_id``, ``group_size`` and ``kept``: the first by preference, then by id, stays."""
+    rank = F.struct(*preference, F.col("document.doc_id").isNull(), "document")
+    groups = members.groupBy(*group).agg(
+        F.min(rank)["document"].alias("keeper"), F.count("*").alias("group_size")
+    )
+    return lookup(members, groups, group, ["document"], "inner").selectExpr(
+        *members.columns, "keeper.doc_id AS keep_id", "group_size", "keeper = document AS kept"
+    )

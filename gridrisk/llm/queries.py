@@ -1,10 +1,20 @@
 """Each operator applied with its production settings to the corpus in a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import best_fit, mixture, sentence_pieces, sharding, token_counts
-from gridrisk.llm.documents import read_documents, tokenizer_file, whole_text
+from gridrisk.llm import (
+    best_fit,
+    mixture,
+    personal_data,
+    sentence_pieces,
+    sharding,
+    token_counts,
+    toxicity,
+)
+from gridrisk.llm.documents import read_documents, read_labels, tokenizer_file, whole_text
+from gridrisk.llm.exact_duplicates import exact_duplicates
+from gridrisk.llm.near_duplicates import near_duplicates
 from gridrisk.workspace import output_folder
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
@@ -21,6 +31,51 @@ def word_piece_counts(
     return token_counts.count_tokens(read_documents(spark, data_dir), pieces)
 
 
+def held_out() -> Column:
+    """The quarter of the documents whose labels are kept for measuring a model."""
+    return F.expr("crc32(string(doc_id)) % 4 <=> 2")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of ``docs``, learned from the folder's labels that are not held out."""
+    return toxicity.train_toxicity(docs, read_labels(spark, data_dir).where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, after restoring its disguised words."""
+    docs = read_documents(spark, data_dir)
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates."""
+    return near_duplicates(read_documents(spark, data_dir)).drop("document")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the one that stays of those with the same text."""
+    return exact_duplicates(read_documents(spark, data_dir)).drop("document")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's spans of personal data, with counts and a digest of those by rule."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    docs, detector = read_documents(spark, data_dir), personal_data.standard_detector(spark)
+    return personal_data.find_personal_data(docs, detector).selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(spans, s -> s.by_rule AND s.kind = '{rule.kind}'))) n_{rule.kind}"
+            for rule in personal_data.RULES
+        ),
+        f"sha2({listed('filter(spans, s -> s.by_rule)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def packed_matrices(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
