@@ -10,8 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A task works on about this much text at once, which bounds its memory.
+# A task works on about this much text at once, which bounds its memory. Even an empty text
+# takes some.
 PART_BYTES = 2 << 20
+MIN_TEXT_BYTES = 1024
 
 MEMO_WORDS = 300_000
 MEMO_WORD_LENGTH = 32
@@ -19,7 +21,8 @@ MEMO_WORD_LENGTH = 32
 
 def parts(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of at most ``PART_BYTES`` beside its first text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    sizes = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), MIN_TEXT_BYTES)
+    ends = np.cumsum(sizes, dtype=np.int64)
     firsts = np.flatnonzero(np.diff(ends // PART_BYTES, prepend=-1))
     return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)]))
 
