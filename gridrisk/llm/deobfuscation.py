@@ -33,15 +33,18 @@ SEPARATORS = "_.-,~/*·"
 # Channel costs, as negative log probabilities.
 LOOK_ALIKE_COST = 1.5
 SEPARATOR_COST = 0.7
-DOUBLED_COST = 4.0
+DOUBLED_COST = 7.0
 STRETCHED_COST = 0.5
-SIGN_IN_WORD_COST = 5.0
+SIGN_IN_WORD_COST = 8.0
+REAL_GAP_COST = 1.0
 
 # A letter is seldom doubled if it follows itself in less than this share of its occurrences.
-SELDOM_DOUBLED = 0.005
+SELDOM_DOUBLED = 0.01
 
+# Three or more single characters in a row are decoded together, with this mark for their gaps.
+GAP = "␣"
 SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\w)")
-INVISIBLE = re.compile("[­​-‍⁠﻿]")
+INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
 
 
 def symbol_of(character: str) -> int:
@@ -94,6 +97,8 @@ def readings(character: str, times: int) -> list[tuple[str, float]]:
     meanings = [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(character, "")]
     if character.isalpha():
         meanings, options = [(character, 0.0), *meanings], []
+    elif character == GAP:
+        options = [(" ", REAL_GAP_COST), ("", 0.0)]
     else:
         options = [(" ", SIGN_IN_WORD_COST if character.isdigit() or character in "@$€" else 0.0)]
         options += [("", SEPARATOR_COST)] * (character in SEPARATORS)
@@ -108,7 +113,8 @@ class Decoder:
 
     def __init__(self, costs: np.ndarray):
         self.costs = memoryview(costs)
-        pairs = np.exp(-costs.reshape(-1, SYMBOLS, SYMBOLS)).mean(axis=0)
+        # Most histories are never seen and fall back on the last symbol, so the median does too.
+        pairs = np.exp(-np.median(costs.reshape(-1, SYMBOLS, SYMBOLS), axis=0))
         rare = [chr(ord("a") + n) for n in range(26) if pairs[n + 1, n + 1] < SELDOM_DOUBLED]
         suspects = re.escape("".join(LOOK_ALIKES))
         self.doubt = re.compile("|".join([rf"(.)\1\1|[{suspects}]", *(2 * x for x in rare)]))
@@ -155,7 +161,7 @@ class Decoder:
 
     def __call__(self, texts: pa.StringArray) -> list[str]:
         tidy = (INVISIBLE.sub("", unicodedata.normalize("NFKC", text)) for text in texts.to_pylist())
-        tied = [SPACED_OUT.sub(lambda run: run[0].replace(" ", "_"), text.lower()) for text in tidy]
+        tied = [SPACED_OUT.sub(lambda run: run[0].replace(" ", GAP), text.lower()) for text in tidy]
         words = split_at_whitespace(pa.array(tied, pa.string()))
         return [text[:-1] for text in words.joined(self.remembered(words.distinct), "").to_pylist()]
 

@@ -209,7 +209,9 @@ def _spans(detector: Detector, thresholds: Mapping[str, float]) -> str:
     sure = _found(RULES, "true AS by_rule, 1D AS probability")
     judged = _found(GENERATORS, f"false AS by_rule, {detector.probability()} AS probability")
     both = f"concat({sure}, filter({judged}, c -> c.probability >= {needed}[c.kind]))"
-    widest_first = f"sort_array(transform({both}, c -> struct(c.start, -c.end, NOT c.by_rule, c AS c))).c"
+    # Any number is a phone candidate, so a more specific reading of the same span comes first.
+    rank = f"c.start, -c.end, NOT c.by_rule, c.kind = {KINDS.index('phone')}"
+    widest_first = f"sort_array(transform({both}, c -> struct({rank}, c AS c))).c"
     fresh = "filter(spans, (c, n) -> c.by_rule OR c.end > nvl(get(reach, n - 1), 0))"
     fresh = let("spans", widest_first, let("reach", running("spans.end", "greatest({}, {})"), fresh))
     kinds = f"array({', '.join(map(text_literal, KINDS))})"

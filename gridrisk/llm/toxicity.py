@@ -1,11 +1,14 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-The classifier is a sparse logistic regression on cues: runs of five characters within a word and its
-two boundaries. A cue counts once wherever it stands, so an insult is not diluted by a long text, and
-a stem is recognised with endings that the labelled texts never showed.
+The classifier is a sparse logistic regression on stems, the beginnings of words, so it recognises
+endings that the labelled texts never showed. Its inputs are logarithms: of how many different words
+of a text have each telling stem, of the sum of these hits, and of the different words among which
+they were found. A text without any hit gets the base rate, however long it is, and repeating a line
+changes no score.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import ahocorasick
@@ -13,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +26,18 @@ from gridrisk.llm.words import text_function
 
 TOXIC_FROM = 0.3
 
-CUE = r"(?=(.\S{3}.))"
+# The first 3 to 10 characters of each word; a closing space marks a whole word.
+STEMS = """flatten(transform(words, word ->
+    transform(sequence(3, least(length(word) + 1, 10)), n -> left(word || ' ', n))))"""
 
-# A cue must be this much commoner in toxic texts: the G statistic of one chance in a thousand.
-MIN_EVIDENCE = 10.83
+# A telling stem is this many times commoner in toxic texts, with at least this G statistic.
+MIN_RATIO, MIN_EVIDENCE = 8, 15
+
+# Texts with fewer different words than about this all count as short.
+SHORT_TEXT_WORDS = 32
 
 # The weight of the elastic-net penalty against the summed log loss, and the lasso's part in it.
-PENALTY, LASSO_SHARE = 0.3, 0.5
+PENALTY, LASSO_SHARE = 0.2, 0.5
 
 TRAINING_ROWS_PER_TASK = 5000
 
@@ -36,81 +45,97 @@ TRAINING_ROWS_PER_TASK = 5000
 @dataclass(frozen=True)
 class ToxicityModel:
     character_costs: np.ndarray
-    weights: dict[str, float]
+    stem_weights: dict[str, float]
+    hits_weight: float
+    length_weight: float
     intercept: float
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts have no cue."""
+        """The probability that a whole text is toxic; the base rate if it is null or empty."""
         costs = spark.sparkContext.broadcast(self.character_costs)
-        weights, intercept = self.weights, self.intercept
+        weights, intercept = self.stem_weights, self.intercept
+        hits_weight, length_weight = self.hits_weight, self.length_weight
 
         def prepare():
-            decode, cues = Decoder(costs.value), ahocorasick.Automaton()
-            for cue in weights:
-                cues.add_word(cue, cue)
-            cues.make_automaton()
-
-            def logit(restored: str) -> float:
-                found = {cue for _, cue in cues.iter(f" {restored} ")} if weights else ()
-                return intercept + math.fsum(weights[cue] for cue in found)
-
-            return lambda texts: pa.array([0.5 + math.tanh(logit(t) / 2) / 2 for t in decode(texts)])
+            decode, stems = Decoder(costs.value), ahocorasick.Automaton()
+            for stem in weights:
+                stems.add_word(f" {stem}", stem)
+            stems.make_automaton()
+
+            def probability(restored: str) -> float:
+                words = [word for word in set(restored.split()) if len(word) > 1]
+                found = stems.iter(f" {' '.join(words)} ") if weights else ()
+                hits = Counter(stem for _, stem in found)
+                terms = [
+                    *(weights[stem] * math.log1p(n) for stem, n in hits.items()),
+                    hits_weight * math.log1p(hits.total()),
+                    length_weight * math.log1p(bool(hits) * len(words) / SHORT_TEXT_WORDS),
+                    intercept,
+                ]
+                return 0.5 + math.tanh(math.fsum(terms) / 2) / 2
+
+            return lambda texts: pa.array(list(map(probability, decode(texts))))
 
         return text_function(prepare, "DOUBLE")(text)
 
 
-def _telling_cues(examples: DataFrame, n: int, n_toxic: int, max_cues: int) -> list[str]:
-    """The cues that most surely go with toxic texts, by the G-test on counts of documents."""
-    counts = examples.selectExpr("toxic", "explode_outer(cues) AS cue").groupBy("cue")
-    counts = counts.agg(F.sum("toxic").alias("hits"), F.count("cue").alias("seen"))
-    rate = n_toxic / n
-    cells = {
-        "hits": f"seen * {rate}D",
-        "seen - hits": f"seen * {1 - rate}D",
-        f"{n_toxic} - hits": f"({n} - seen) * {rate}D",
-        f"{n - n_toxic} - seen + hits": f"({n} - seen) * {1 - rate}D",
-    }
-    terms = (f"IF({k} > 0, 2 * ({k}) * ln(({k}) / ({due})), 0)" for k, due in cells.items())
-    ranked = counts.where(f"hits > {cells['hits']}").withColumn("g", F.expr(" + ".join(terms)))
-    ranked = ranked.where(F.col("g") >= MIN_EVIDENCE).orderBy(F.desc("g"), "cue")
-    return [row.cue for row in ranked.take(max_cues)]
+def _telling_stems(examples: DataFrame, toxic_share: float, max_stems: int) -> list[str]:
+    """The stems that most surely go with toxic texts, which hold ``toxic_share`` of all words."""
+    counts = examples.selectExpr("toxic", "explode_outer(stems) AS stem").groupBy("stem")
+    counts = counts.agg(F.expr("sum(toxic) AS bad"), F.expr("sum(1 - toxic) AS good")).dropna()
+    shares = {"bad": f"{toxic_share}D", "good": f"{1 - toxic_share}D"}
+    terms = (f"IF({n} > 0, 2 * {n} * ln({n} / (bad + good) / {p}), 0)" for n, p in shares.items())
+    ranked = (
+        counts.where(f"bad / {shares['bad']} >= {MIN_RATIO} * (good + 0.5) / {shares['good']}")
+        .withColumn("evidence", F.expr(" + ".join(terms)))
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "stem")
+    )
+    return [row.stem for row in ranked.take(max_stems)]
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_cues: int = 2000
+    docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_stems: int = 500
 ) -> ToxicityModel:
     """Count the character model on all ``docs``, and fit the classifier on labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_labels`` of them are used, chosen
     by a hash of the id. Null labels are ignored, and of conflicting ones 1 wins. Without both classes
-    or without a telling cue, the model gives every text the smoothed share of toxic labels.
+    or without a telling stem, the model gives every text the smoothed share of toxic labels.
     """
     costs = character_costs(docs)
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     known = known.agg(F.expr("max(int(toxic)) AS toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    cues = F.regexp_extract_all(F.concat(F.lit(" "), "text", F.lit(" ")), F.lit(CUE))
+    words = "filter(array_distinct(split(text, ' ')), word -> length(word) > 1) AS words"
     with Scratch() as scratch:
-        examples = scratch.table(restore(texts, costs).select("toxic", "text"))
-        n, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        examples = examples.select("toxic", F.array_distinct(cues).alias("cues"))
-        telling = _telling_cues(examples, n, n_toxic, max_cues) if 0 < n_toxic < n else []
+        examples = scratch.table(restore(texts, costs).selectExpr("toxic", words))
+        n, n_toxic, toxic_share = examples.selectExpr(
+            "count(*)", "count_if(toxic = 1)", "try_divide(sum(toxic * size(words)), sum(size(words)))"
+        ).first()
+        examples = examples.withColumn("stems", F.expr(STEMS))
+        telling = 0 < (toxic_share or 0) < 1 and _telling_stems(examples, toxic_share, max_stems)
         if not telling:
-            return ToxicityModel(costs, {}, math.log((n_toxic + 1) / (n - n_toxic + 9)))
-        vectors = CountVectorizerModel.from_vocabulary(telling, "cues", "features", binary=True)
-        rows = vectors.transform(examples).select("toxic", "features")
+            return ToxicityModel(costs, {}, 0.0, 0.0, math.log((n_toxic + 1) / (n - n_toxic + 9)))
+        counted = CountVectorizerModel.from_vocabulary(telling, "stems", "counts").transform(examples)
+        rows = counted.withColumn("counts", vector_to_array(F.col("counts"))).selectExpr(
+            "toxic",
+            "aggregate(counts, 0D, (total, n) -> total + n) AS hits",
+            f"""transform(counts || array(hits, sign(hits) * size(words) / {SHORT_TEXT_WORDS}),
+                          n -> log1p(n)) AS inputs""",
+        )
         rows = scratch.table(rows.repartition(math.ceil(n / TRAINING_ROWS_PER_TASK)))
         fitted = LogisticRegression(
             labelCol="toxic",
             regParam=PENALTY / n,
             elasticNetParam=LASSO_SHARE,
             standardization=False,
-            maxIter=100,
             tol=1e-4,
-        ).fit(rows)
-    weights = zip(telling, fitted.coefficients.toArray().tolist(), strict=True)
-    return ToxicityModel(costs, {cue: w for cue, w in weights if w}, fitted.intercept)
+        ).fit(rows.withColumn("features", array_to_vector(F.col("inputs"))))
+    *weights, hits_weight, length_weight = fitted.coefficients.toArray().tolist()
+    weights = {stem: weight for stem, weight in zip(telling, weights, strict=True) if weight}
+    return ToxicityModel(costs, weights, hits_weight, length_weight, fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
