@@ -51,13 +51,3 @@ def interval_of(value: str, starts: Sequence[float], then: str = "i") -> Column:
                 i -> {then}
             ) END"""
     )
-
-
-def magnitude_bucket(value: str, per_doubling: int) -> Column:
-    """An order-preserving bucket number that needs no look at the data; 0 for zero and null.
-
-    Buckets are equally wide on a logarithmic scale, so they suit values of any magnitude.
-    """
-    # The smallest double is 2 ** -1074, so the shifted logarithm is always positive.
-    size = f"floor((log2(abs(double({value}))) + 1100) * {per_doubling})"
-    return F.expr(f"coalesce(IF({value} < 0, -1, 1) * {size}, 0)")

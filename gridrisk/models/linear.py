@@ -18,6 +18,15 @@ from gridrisk.operators.joins import with_summary
 from gridrisk.schemas import LINEAR_MODEL
 from gridrisk.session import concurrently, small_frame
 
+MAX_STEPS = 1000
+
+# A solver has converged only if its last step changed the mean loss by no more than this.
+SETTLED_LOSS = 1e-6
+
+
+class NotConverged(RuntimeError):
+    """The solver gave up or ran out of steps before the optimum."""
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -67,31 +76,39 @@ class LinearModel:
 
 
 def fit_logistic(
-    rows: DataFrame, key: Sequence[str], encoder: Encoder, strengths: Sequence[float]
+    rows: DataFrame,
+    key: Sequence[str],
+    encoder: Encoder,
+    strengths: Sequence[float],
+    tasks: int | None = None,
 ) -> list[LinearModel]:
     """Per ``c`` in ``strengths``, the model of ``target`` with the least penalised log loss.
 
     The loss is ``c`` times the summed log loss plus half the squared coefficients; the intercept
-    is free. ``encoder`` must have been fitted to ``rows``. The fits run side by side.
+    is free. ``encoder`` must have been fitted to ``rows``. The fits run side by side, and one that
+    does not reach its optimum raises ``NotConverged``.
     """
-    vectors = training_vectors(rows, key, "target", encoder.inputs, encoder.rows)
+    vectors = training_vectors(rows, key, "target", encoder.inputs, encoder.rows, tasks)
 
     def fit(c: float) -> LinearModel:
         penalty = 1 / (c * encoder.rows)
         found = LogisticRegression(
-            regParam=penalty, standardization=False, family="binomial", maxIter=1000, tol=1e-10
+            regParam=penalty, standardization=False, family="binomial", maxIter=MAX_STEPS, tol=1e-7
         ).fit(vectors)
+        losses = found.summary.objectiveHistory[-2:]
+        if not abs(losses[0] - losses[-1]) <= SETTLED_LOSS:
+            raise NotConverged(f"with c = {c:g}, the last losses were {losses}")
         return _balanced(encoder, found.coefficients.toArray().tolist(), found.intercept)
 
     return concurrently(rows.sparkSession, *(partial(fit, c) for c in strengths))
 
 
 def fit_least_squares(
-    rows: DataFrame, key: Sequence[str], label: str, encoder: Encoder
+    rows: DataFrame, key: Sequence[str], label: str, encoder: Encoder, tasks: int | None = None
 ) -> LinearModel:
     """The unpenalised least-squares model of ``label``, from one pass over ``rows``."""
     # The land-use inputs add up to the intercept's, so the last one is left out of the equations.
-    vectors = training_vectors(rows, key, label, encoder.inputs[:-1], encoder.rows)
+    vectors = training_vectors(rows, key, label, encoder.inputs[:-1], encoder.rows, tasks)
     found = LinearRegression(solver="normal", maxIter=1000, tol=1e-12).fit(vectors)
     return _balanced(encoder, [*found.coefficients.toArray().tolist(), 0.0], found.intercept)
 

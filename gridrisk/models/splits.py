@@ -33,11 +33,15 @@ def burned_area_rows(features: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Splits:
-    """Usable rows with their ``split``, computed once, and how many each split has."""
+    """Usable rows with their ``split``, computed once, and how many each split has.
+
+    ``tasks`` is how many tasks the learners are to divide them among, if not their default.
+    """
 
     rows: DataFrame
     sizes: dict[str, int]
     dropped: int
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -45,6 +49,7 @@ class Splits:
         features: DataFrame,
         usable: Callable[[DataFrame], DataFrame],
         validation_year: int = VALIDATION_YEAR,
+        tasks: int | None = None,
     ) -> "Splits":
         """Split feature rows; ``usable`` is ``occurrence_rows`` or ``burned_area_rows``."""
         needed = (*SAMPLE_KEY, "date", "split", "complete", "burned_area_ha", *_MODEL_COLUMNS)
@@ -56,7 +61,7 @@ class Splits:
             marked.where("NOT complete").count,
         )
         log.info("dropped %d incomplete rows; %d train, %d val, %d test remain", dropped, *sizes)
-        return cls(rows, dict(zip(SPLITS, sizes)), dropped)
+        return cls(rows, dict(zip(SPLITS, sizes)), dropped, tasks)
 
     @property
     def spark(self) -> SparkSession:

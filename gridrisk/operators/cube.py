@@ -6,7 +6,7 @@ before they are shuffled, so every later step meets at most one row per node and
 
 import datetime as dt
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -127,7 +127,8 @@ class Cube:
     """Weather readings as delivered, with the views of them that lookups need.
 
     Views that are already stored can be passed in instead of being derived again, and readings
-    that are known to be ``deduplicated`` are used without any shuffle.
+    that are known to be ``deduplicated`` are used without any shuffle. ``of_months`` reads the
+    current readings of some ``(year, month)`` alone, where their storage allows that.
     """
 
     def __init__(
@@ -136,11 +137,13 @@ class Cube:
         normals: DataFrame | None = None,
         calendar: Calendar | None = None,
         deduplicated: bool = False,
+        of_months: Callable[[set[tuple[int, int]]], DataFrame] | None = None,
     ):
         self.readings = readings
         self.current = readings if deduplicated else current_readings(readings)
         self._normals = normals
         self._calendar = calendar
+        self._of_months = of_months or (lambda months: self.current)
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -165,8 +168,17 @@ class Cube:
 
         Every view of it needs just these columns, so the views can share one shuffle.
         """
-        useful = self.current.dropna(how="all", subset=list(variables))
-        return Cube(useful, self._normals, self.calendar, deduplicated=True)
+
+        def useful(readings: DataFrame) -> DataFrame:
+            return readings.dropna(how="all", subset=list(variables))
+
+        return Cube(
+            useful(self.current),
+            self._normals,
+            self.calendar,
+            deduplicated=True,
+            of_months=lambda months: useful(self._of_months(months)),
+        )
 
     def matching(self, few_keys: DataFrame) -> "Cube":
         """The cube at some ``node_id`` and ``date`` or ``month``, which must fit a broadcast."""
@@ -207,4 +219,5 @@ class Cube:
         days = set(days)
         if 2 * len(days) > len(self.calendar.days):
             return self.current
-        return self.current.where(covering("date", days))
+        months = {(day.year, day.month) for day in days}
+        return self._of_months(months).where(covering("date", days))

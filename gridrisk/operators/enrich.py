@@ -10,10 +10,11 @@ from gridrisk.domain import ANOMALIES, ATTRIBUTES, TIME_AND_PLACE, TRAILING_DAYS
 from gridrisk.functions.weather import fire_weather_index
 from gridrisk.operators.cube import Cube, require_window
 from gridrisk.operators.grid import Grid
-from gridrisk.operators.joins import SALT, estimated_bytes, fits_broadcast, lookup, salted
+from gridrisk.operators.joins import estimated_bytes, fits_broadcast, lookup
 from gridrisk.operators.polygons import Boundaries
 
-_REQUEST = ["node_id", "date", SALT]
+_CROSSING = ["lat_idx", "lon_idx"]
+_REQUEST = [*_CROSSING, "date"]
 
 # About this many readings make up one monthly normal.
 READINGS_PER_NORMAL = 300
@@ -30,13 +31,22 @@ def first_statistics(statistics: DataFrame) -> DataFrame:
     return statistics.where("municipality_id IS NOT NULL").groupBy("municipality_id").agg(*first)
 
 
-def municipalities_of(
-    points: DataFrame, key: Sequence[str], boundaries: Boundaries, statistics: DataFrame
+def with_municipality(
+    points: DataFrame,
+    key: Sequence[str],
+    boundaries: Boundaries,
+    statistics: DataFrame,
+    onto: DataFrame | None = None,
 ) -> DataFrame:
-    """``feature_id``, ``municipality_id`` and attributes, by ``key``, of the points inside one."""
+    """Add ``feature_id``, ``municipality_id`` and its attributes; null for a point inside none.
+
+    ``onto`` may hold the same points with further columns, which then take no part in the search.
+    """
     inside = boundaries.containing(points, key)
-    described = lookup(inside, first_statistics(statistics), ["municipality_id"], key)
-    return described.select(*inside.columns, *ATTRIBUTES)
+    assigned = (points if onto is None else onto).join(inside, list(key), "left")
+    attributes = first_statistics(statistics)
+    described = lookup(assigned, attributes, ["municipality_id"], key, costly=True)
+    return described.select(*assigned.columns, *ATTRIBUTES)
 
 
 def with_anomalies(weather: DataFrame, normals: DataFrame) -> DataFrame:
@@ -63,13 +73,13 @@ def with_weather(
     over that many calendar days ending on it and their index follow. With ``anomalies``, so do the
     departures from the normal for the month of the point's own ``date``.
 
-    Only the distinct requests travel to the cube. They carry a salt, so the answer for a busy node
-    and day returns to its points through many tasks. ``onto`` may hold the same points with
-    further columns, which then take no part in the search.
+    Only the distinct pairs of crossing and date travel to the cube, so the calendar bounds what a
+    node is asked, however busy it is. ``onto`` may hold the same points with further columns, which
+    then take no part in the search.
     """
-    asking = salted(grid.with_nearest_node(points, key), key)
+    asking = grid.with_indices(points)
     span = 1 if window is None else require_window(window)
-    days = _days_asked(asking, cube, span)
+    days = _days_asked(asking, grid, cube, span)
     if fits_broadcast(points.select(*TIME_AND_PLACE), copies=span):
         cube = _narrowed(cube, points, days, anomalies)
     if fits_broadcast(points, copies=math.ceil(span / TRAILING_DAYS)):
@@ -78,27 +88,27 @@ def with_weather(
     answers = _answers(days, cube, window)
     if anomalies:
         answers = with_anomalies(answers, cube.normals()).select(*answers.columns, *ANOMALIES)
-    if onto is not None:
-        asking = salted(grid.with_nearest_node(onto, key), key)
-    placed = F.expr("date IS NOT NULL AND node_id IS NOT NULL")
+    answered = asking if onto is None else grid.with_indices(onto)
     added = {
-        "node_id": F.when(placed, F.col("node_id")),
-        "matched_date": F.when(placed, cube.calendar.nearest_column("date")),
+        "matched_date": F.when(F.col("node_id").isNotNull(), cube.calendar.nearest_column("date")),
         "fwi": fire_weather_index(),
     }
     if window is not None:
         added[f"fwi_{window}d"] = fire_weather_index(f"_{window}d")
-    return asking.join(answers, _REQUEST, "left").withColumns(added).drop(SALT)
+    return lookup(answered, answers, _REQUEST, key, like=asking).withColumns(added).drop(*_CROSSING)
 
 
-def _days_asked(asking: DataFrame, cube: Cube, span: int) -> DataFrame:
-    """Each distinct request with every ``day`` of its window, ``lag`` days before the last."""
+def _days_asked(asking: DataFrame, grid: Grid, cube: Cube, span: int) -> DataFrame:
+    """Each distinct request with its node and every ``day`` of its window, ``lag`` before the last."""
+    nodes = grid.indexed_nodes.select("node_id", *_CROSSING)
     return (
         asking.select(*_REQUEST)
+        .where("date IS NOT NULL")
         .distinct()
+        .join(nodes.hint("broadcast" if fits_broadcast(nodes, grid.size) else "merge"), _CROSSING)
         .withColumn("last", cube.calendar.nearest_column("date"))
         .selectExpr("*", f"explode(sequence(0, {span - 1})) AS lag")
-        .selectExpr(*_REQUEST, "lag", "date_sub(last, lag) AS day")
+        .selectExpr("node_id", *_REQUEST, "lag", "date_sub(last, lag) AS day")
     )
 
 
@@ -115,15 +125,15 @@ def _narrowed(cube: Cube, points: DataFrame, days: DataFrame, anomalies: bool) -
 
 
 def _answers(days: DataFrame, cube: Cube, window: int | None) -> DataFrame:
-    """Each request that meets a reading, with the day's values and the window's means.
+    """Each request with its node, the day's values and the window's means.
 
     The join is on the key of the cube's de-duplication, so the cube is not shuffled again.
     """
     readings = cube.current.selectExpr("node_id", "date AS day", *VARIABLES)
-    found = days.join(readings, ["node_id", "day"])
+    found, request = days.join(readings, ["node_id", "day"], "left"), ["node_id", *_REQUEST]
     if window is None:
-        return found.selectExpr(*_REQUEST, *(f"double({name}) AS {name}" for name in VARIABLES))
+        return found.selectExpr(*request, *(f"double({name}) AS {name}" for name in VARIABLES))
     same_day = (f"double(max(IF(lag = 0, {name}, NULL))) AS {name}" for name in VARIABLES)
     means = (f"avg({name}) AS {name}_{window}d" for name in VARIABLES)
     # A request's days lie in different partitions, so partial sums would only widen the shuffle.
-    return found.repartition(*_REQUEST).groupBy(*_REQUEST).agg(*map(F.expr, (*same_day, *means)))
+    return found.repartition(*_REQUEST).groupBy(*request).agg(*map(F.expr, (*same_day, *means)))

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.functions.numeric import interval_of
+from gridrisk.functions.sql import array_literal
 from gridrisk.operators.joins import lookup
-from gridrisk.operators.ordering import running_totals
-from gridrisk.workspace import materialized
 
 AXES = ("lat", "lon")
 
-# Axes of up to this many values together, enough for ten billion nodes, are searched as constants
-# of the plan. Longer ones are searched by a distributed merge.
-MAX_INLINE_COORDINATES = 200_000
+# The axes are constants of the plans. They grow with the root of the nodes: this many values
+# together make a square grid of a trillion.
+MAX_COORDINATES = 2_000_000
 
 
 class Extent(NamedTuple):
@@ -31,29 +30,41 @@ class Extent(NamedTuple):
     width: int
 
 
+def distinct_axes(coordinates: DataFrame) -> dict[str, list[float]]:
+    """The ascending values of both axes, given rows of ``axis`` and ``value``."""
+    found = coordinates.distinct().take(MAX_COORDINATES + 1)
+    if len(found) > MAX_COORDINATES:
+        raise ValueError(f"over {MAX_COORDINATES:,} distinct coordinates: is this a lattice?")
+    return {axis: sorted(value for name, value in found if name == axis) for axis in AXES}
+
+
+def mesh(coordinates: DataFrame) -> DataFrame:
+    """A node on every crossing of the axes, given rows of ``axis`` and ``value``.
+
+    Nodes are numbered row by row from the south-west, and have their positions on both axes.
+    """
+    axes = distinct_axes(coordinates)
+    height, width = map(len, axes.values())
+    return coordinates.sparkSession.range(height * width).selectExpr(
+        "id AS node_id",
+        f"int(id DIV {width}) AS lat_idx",
+        f"int(id % {width}) AS lon_idx",
+        *(f"{array_literal(axes[axis] or [0], 'FLOAT')}[{axis}_idx] AS {axis}" for axis in AXES),
+    )
+
+
 class Grid:
     """Nodes ``(node_id, lat, lon)`` on every crossing of two axes, whose steps may be uneven."""
 
-    def __init__(self, nodes: DataFrame, max_inline: int = MAX_INLINE_COORDINATES):
+    def __init__(self, nodes: DataFrame):
         self.nodes = nodes.selectExpr("node_id", "double(lat) AS lat", "double(lon) AS lon")
-        self._max_inline = max_inline
 
     @cached_property
-    def axes(self) -> dict[str, list[float]] | None:
-        """The ascending values of both axes, or None if there are too many to hold."""
-        coordinates = self.nodes.unpivot([], list(AXES), "axis", "value").distinct()
-        found = coordinates.take(self._max_inline + 1)
-        if len(found) > self._max_inline:
-            return None
-        return {axis: sorted(value for name, value in found if name == axis) for axis in AXES}
+    def axes(self) -> dict[str, list[float]]:
+        return distinct_axes(self.nodes.unpivot([], list(AXES), "axis", "value"))
 
     @cached_property
     def extent(self) -> Extent:
-        if self.axes is None:
-            figures = ("min({})", "max({})", "count(DISTINCT {})")
-            return Extent(
-                *self.nodes.selectExpr(*(f.format(a) for a in AXES for f in figures)).first()
-            )
         ends = ((min(v, default=None), max(v, default=None), len(v)) for v in self.axes.values())
         return Extent(*chain(*ends))
 
@@ -64,18 +75,13 @@ class Grid:
     @cached_property
     def indexed_nodes(self) -> DataFrame:
         """The nodes with ``lat_idx`` and ``lon_idx``, their positions on the ascending axes."""
-        return self.with_indices(self.nodes, ["node_id"])
+        return self.with_indices(self.nodes)
 
-    def with_indices(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
+    def with_indices(self, points: DataFrame) -> DataFrame:
         """Add the positions of the nearest lat and lon, however far; ties go to the larger.
 
         A missing coordinate gets position -1, which no node has.
         """
-        if self.axes is None:
-            indices = {axis: self._merged_indices(points, axis) for axis in AXES}
-            for axis in AXES:
-                points = lookup(points, indices[axis], [axis], key)
-            return points.fillna(-1, [f"{axis}_idx" for axis in AXES])
         for axis, values in self.axes.items():
             position = interval_of(axis, [(a + b) / 2 for a, b in pairwise(values)])
             points = points.withColumn(f"{axis}_idx", F.coalesce(position, F.lit(-1)))
@@ -85,21 +91,5 @@ class Grid:
         """Add the ``node_id`` nearest to each point; null where a coordinate is missing."""
         indices = ["lat_idx", "lon_idx"]
         nodes = self.indexed_nodes.select("node_id", *indices)
-        snapped = self.with_indices(points, key)
+        snapped = self.with_indices(points)
         return lookup(snapped, nodes, indices, key, size=self.size).drop(*indices)
-
-    def _merged_indices(self, points: DataFrame, axis: str) -> DataFrame:
-        """Index each distinct coordinate by counting the midpoints of the axis at or below it."""
-        values = self.nodes.selectExpr(axis, "1 AS n").distinct()
-        midpoints = (
-            running_totals(values, axis, ["n"])
-            .selectExpr(axis, "explode(array(n_so_far, n_so_far + 1)) AS gap")
-            .groupBy("gap")
-            .agg(F.avg(axis).alias(axis), F.count("*").alias("ends"))
-            .where("ends = 2")
-            .selectExpr(axis, "1 AS n")
-        )
-        asked = points.where(f"{axis} IS NOT NULL").selectExpr(axis, "0 AS n")
-        merged = materialized(asked.union(midpoints).groupBy(axis).agg(F.sum("n").alias("n")))
-        counted = running_totals(merged, axis, ["n"])
-        return materialized(counted.selectExpr(axis, f"int(n_so_far) AS {axis}_idx"))

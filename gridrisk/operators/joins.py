@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from gridrisk.functions.sql import array_literal
 from gridrisk.session import shuffle_partitions
+from gridrisk.workspace import checkpointed
 
 SALT = "_salt"
 
-# A table whose rows have been counted is broadcast up to this many, which is about 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
-
 # Fewer rows than this are never worth splitting.
 MIN_HOT_ROWS = 64
 
@@ -29,20 +27,14 @@ def fits_broadcast(table: DataFrame, size: int | None = None, copies: int = 1) -
     """Whether some ``copies`` of a table are small enough to send to every executor.
 
     Its counted ``size`` in rows decides where it is known, because Spark estimates from compressed
-    bytes and knows nothing of exploded rows. A session that forbids broadcasts is always obeyed.
+    bytes and knows nothing of exploded rows. The limit is the session's own.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if size is not None:
-        return limit > 0 and copies * size <= MAX_BROADCAST_ROWS
+        return copies * size * table._jdf.schema().defaultSize() <= limit
     return copies * estimated_bytes(table) <= limit
 
 
-def salted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``SALT``: one of as many values as there are shuffle partitions, fixed by ``key``."""
-    salts = shuffle_partitions(rows.sparkSession)
-    return rows.selectExpr("*", f"pmod(xxhash64({', '.join(key)}), {salts}) AS {SALT}")
-
-
 def hot_values(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hashes of the values that would overload a task, each with the salts that it needs.
 
@@ -62,6 +54,8 @@ def lookup(
     key: Sequence[str],
     how: str = "left",
     size: int | None = None,
+    like: DataFrame | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (left, inner or anti), however many rows share one join value.
 
@@ -69,13 +63,20 @@ def lookup(
     values are counted first. Rows with a hot value, null included, are salted by their own ``key``,
     and only the table rows of those values are copied to each salt. Either way, the plan that is
     returned reads each side once, so lookups can be chained.
+
+    To spare ``rows`` a second evaluation, the values are counted in ``like``, a cheaper table with
+    the same ones, or ``costly`` rows are checkpointed.
     """
     on = list(on)
     if fits_broadcast(table, size):
         return rows.join(F.broadcast(table), on, how)
+    if how == "anti":
+        table = table.select(*on).distinct()
     if size is not None:
         table = table.hint("merge")
-    hot = hot_values(rows, on)
+    if costly:
+        rows = checkpointed(rows)
+    hot = hot_values(rows if like is None else like, on)
     if not hot:
         return rows.join(table, on, how)
     value = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))

@@ -10,19 +10,23 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridrisk.functions.numeric import magnitude_bucket
+from gridrisk.functions.numeric import interval_of
 from gridrisk.functions.sql import array_literal
-from gridrisk.operators.joins import fits_broadcast
 from gridrisk.session import shuffle_partitions
 from gridrisk.workspace import checkpointed
 
-MIN_BUCKETS_PER_DOUBLING = 8
+BUCKETS_PER_PARTITION = 4
 
 
 def value_bucket(rows: DataFrame, value: str) -> Column:
-    """Order-preserving buckets of a number, the finer the wider the session shuffles."""
-    per_doubling = max(shuffle_partitions(rows.sparkSession), MIN_BUCKETS_PER_DOUBLING)
-    return magnitude_bucket(value, per_doubling)
+    """Order-preserving buckets of a number, cut at its quantiles in ``rows``, which are read for it.
+
+    Rows that are distinct values thus fill the buckets evenly, however closely the values crowd.
+    """
+    n = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = array_literal((k / n for k in range(1, n)), "DOUBLE")
+    (cuts,) = rows.selectExpr(f"percentile_approx(double({value}), {shares}, {10 * n})").first()
+    return interval_of(f"double({value})", sorted(set(cuts or ())))
 
 
 def up_to_here(by: Sequence[str], order: str | list[str]) -> WindowSpec:
@@ -103,9 +107,6 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact ``median`` of each numeric column that has a value, named in ``item``."""
     numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
     values = numbers.unpivot([], list(columns), "item", "value")
-    if fits_broadcast(values):
-        # The built-in median holds all distinct values in one task, which suits a small table only.
-        return values.dropna().groupBy("item").agg(F.median("value").alias("median"))
     return medians(values.groupBy("item", "value").agg(F.count("*").alias("n")), ["item"])
 
 

@@ -30,9 +30,6 @@ from gridrisk.workspace import materialized
 # Tile sides are powers of this number, so few sizes cover boundaries of very uneven extent.
 TILE_SIZE_RATIO = 4
 
-# Boundaries are de-duplicated first unless at most about this many of them can be copies.
-COPIES_TOLERATED = 50
-
 _FIRST_FEATURE = (
     "min(feature_id) AS feature_id",
     "min_by(municipality_id, feature_id) AS municipality_id",
@@ -81,17 +78,12 @@ class Boundaries:
     @classmethod
     def of(cls, features: DataFrame) -> "Boundaries":
         """Prepare ``(feature_id, municipality_id, geometry)``; unreadable ones contain nothing."""
-        polygons = _polygons(features)
-        boxes = "hll_sketch_estimate(hll_sketch_agg(xxhash64(west, south, east, north)))"
+        polygons = materialized(_polygons(features))
         found = polygons.selectExpr(
             "sort_array(collect_set(tile_size)) AS sizes",
             "count(*) AS polygons",
-            f"0.95 * {boxes} AS distinct_at_least",
-            "coalesce(sum(size(flatten(rings))), 0) AS positions",
+            "coalesce(sum(positions), 0) AS positions",
         ).first()
-        if found.polygons - found.distinct_at_least > COPIES_TOLERATED:
-            # Of equal boundaries only the first can win, so no point has to meet the others.
-            polygons = _polygons(features.groupBy("geometry").agg(*map(F.expr, _FIRST_FEATURE)))
         return cls(
             tiles=_by_tile(polygons),
             edges=_edges_by_strip(polygons),
@@ -124,7 +116,7 @@ class Boundaries:
         )
         side = "((x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1))"
         met = (
-            lookup(candidates, self.edges, strip, key, "inner", self.max_edge_rows)
+            lookup(candidates, self.edges, strip, key, "inner", self.max_edge_rows, costly=True)
             .selectExpr(
                 *key,
                 "feature_id",
@@ -147,26 +139,39 @@ class Boundaries:
 
 
 def _polygons(features: DataFrame) -> DataFrame:
-    """One row per polygon, with its ``rings``, their bounding box and a suitable ``tile_size``."""
+    """One row per polygon, with its ``rings``, their bounding box and a suitable ``tile_size``.
+
+    Strips as high as the mean edge put an edge into at most three of them on average.
+    """
     parts = features.select(
         "feature_id",
         "municipality_id",
-        F.posexplode(parse_shape("geometry")).alias("part", "rings"),
-    )
+        "geometry",
+        F.expr("unhex(sha2(geometry, 256)) AS digest"),
+    ).select("*", F.posexplode(parse_shape("geometry")).alias("part", "rings"))
     level = f"floor(log({TILE_SIZE_RATIO}, greatest(east - west, north - south)))"
     return (
         parts.select("*", F.inline(F.array(bounding_box("get(rings, 0)"))))
         .where("west < east AND south < north")
         .selectExpr("*", f"pow({TILE_SIZE_RATIO}, {level}) AS tile_size")
+        .withColumn("positions", F.size(F.flatten("rings")))
+        .withColumn("strip_height", mean_edge_rise("rings"))
+        .drop("geometry")
     )
 
 
 def _by_tile(polygons: DataFrame) -> DataFrame:
-    """Each polygon's bounding box and strip height, once per tile that the box reaches."""
+    """Each polygon's bounding box and strip height, once per tile that the box reaches.
+
+    Of equal boundaries only the first can win, so no point has to meet the others.
+    """
     tiles = "explode(sequence(floor({} / tile_size), floor({} / tile_size)))".format
     return (
-        _with_strip_height(polygons)
-        .drop("rings")
+        polygons.groupBy(
+            "digest", "part", "west", "south", "east", "north", "tile_size", "strip_height"
+        )
+        .agg(*map(F.expr, _FIRST_FEATURE))
+        .drop("digest")
         .withColumn("tile_x", F.expr(tiles("west", "east")))
         .withColumn("tile_y", F.expr(tiles("south", "north")))
     )
@@ -174,13 +179,8 @@ def _by_tile(polygons: DataFrame) -> DataFrame:
 
 def _edges_by_strip(polygons: DataFrame) -> DataFrame:
     """Each edge, once per strip of its polygon that it reaches."""
-    edges = _with_strip_height(polygons).select(
+    edges = polygons.select(
         "feature_id", "part", "south", "strip_height", F.inline(polygon_edges("rings"))
     )
     strips = f"sequence({_STRIP('least(y1, y2)')}, {_STRIP('greatest(y1, y2)')})"
     return edges.selectExpr("*", f"explode({strips}) AS strip").drop("south", "strip_height")
-
-
-def _with_strip_height(polygons: DataFrame) -> DataFrame:
-    """Strips as high as the mean edge put an edge into at most three of them on average."""
-    return polygons.withColumn("strip_height", once(mean_edge_rise("rings")))

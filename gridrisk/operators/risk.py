@@ -12,7 +12,7 @@ from gridrisk.functions.numeric import sigmoid
 from gridrisk.functions.sql import double_literal
 from gridrisk.models.linear import LinearModel
 from gridrisk.operators.cube import Cube
-from gridrisk.operators.enrich import municipalities_of, with_anomalies
+from gridrisk.operators.enrich import with_anomalies, with_municipality
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.joins import with_summary
 from gridrisk.operators.ordering import column_medians
@@ -37,9 +37,8 @@ def static_features(
     ``filled``.
     """
     key = ["node_id"]
-    nodes = raster.with_land_use(grid.indexed_nodes, key).join(
-        municipalities_of(grid.nodes, key, boundaries, statistics), key, "left"
-    )
+    covered = raster.with_land_use(grid.indexed_nodes, key)
+    nodes = with_municipality(grid.nodes, key, boundaries, statistics, onto=covered)
     typical = (f"max(IF(item = '{name}', median, NULL)) AS {name}_median" for name in ATTRIBUTES)
     return with_summary(nodes, *typical, of=column_medians(statistics, ATTRIBUTES)).selectExpr(
         "node_id",
@@ -86,9 +85,8 @@ def risk_maps(
 
 
 def scenario_grid(
-    temp_offsets: Sequence[
-        float
-    ] = TEMP_OFFSETS, humidity_offsets: Sequence[float] = HUMIDITY_OFFSETS
+    temp_offsets: Sequence[float] = TEMP_OFFSETS,
+    humidity_offsets: Sequence[float] = HUMIDITY_OFFSETS,
 ) -> list[tuple[float, float]]:
     """Every combination of a temperature offset and a humidity offset."""
     if not temp_offsets or not humidity_offsets:

@@ -16,8 +16,8 @@ from gridrisk.operators.correlation import line_fits
 from gridrisk.operators.joins import with_ranges
 from gridrisk.operators.smoothing import smoothed
 from gridrisk.session import small_frame
-from gridrisk.sources.outputs import Table
-from gridrisk.territory import STORED_NORMALS, Territory
+from gridrisk.stored_cube import StoredCube
+from gridrisk.territory import Territory
 from gridrisk.workspace import output_folder
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -30,9 +30,15 @@ PLACES = {"A": (44.0, 16.0), "B": (37.0, 8.0)}
 def monthly_climatology(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """The long-term mean of each variable per node and calendar month, stored for reuse."""
+    """The long-term mean of each variable per node and calendar month, stored for reuse.
+
+    If ``out_dir`` holds a stored cube, they are the means of that.
+    """
+    stored = StoredCube(spark, output_folder(spark, out_dir))
+    if stored.table.exists:
+        return stored.renew_normals()
     normals = cubes.monthly_normals(Territory(spark, data_dir).cube.current)
-    return Table(spark, output_folder(spark, out_dir), STORED_NORMALS).write(normals).read()
+    return stored.normals.write(normals).read()
 
 
 def rolling_climate_grid(

@@ -1,6 +1,7 @@
 """Exchanging data with other tools in their own formats: NetCDF, GeoTIFF, GeoJSON and CSV."""
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import astuple, replace
 from functools import partial
 
@@ -8,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridrisk.domain import VARIABLES
+from gridrisk.domain import NO_DATA_CODE, VARIABLES, WGS84
+from gridrisk.operators.grid import mesh
+from gridrisk.operators.joins import spread
 from gridrisk.operators.ordering import with_positions
 from gridrisk.operators.raster import Raster
 from gridrisk.plans.risk import MAP_DATE, day_map, map_header, map_pixels
 from gridrisk.schemas import FIRE_RECORD, SOURCE_TABLES, STATISTICS_RECORD
 from gridrisk.session import concurrently, small_frame
-from gridrisk.sources import geojson, geotiff, netcdf
+from gridrisk.sources import binary, geojson, geotiff, netcdf
 from gridrisk.sources.catalog import Catalog
 from gridrisk.sources.csv import read_delivered_csv
-from gridrisk.sources.outputs import Output
+from gridrisk.sources.outputs import Output, Table
 from gridrisk.territory import Territory
-from gridrisk.workspace import materialized, output_folder
+from gridrisk.workspace import output_folder
 
 
 def netcdf_cube_exchange(
@@ -62,13 +65,14 @@ def import_source_files(
     """Create source tables in ``data_dir`` from files in exchange formats; counts their rows.
 
     ``climate`` is NetCDF, ``land_use`` GeoTIFF, ``fires`` and ``statistics`` are CSV, and
-    ``boundaries`` is a ``.geojson`` collection or GeoJSON lines. Rows are numbered in file order
-    and count as having arrived now. A table that exists already is an error.
+    ``boundaries`` is a GeoJSON collection or GeoJSON lines. Rows are numbered in file order and
+    count as having arrived now. The nodes are all crossings of the weather files' axes. Other units
+    than the declared, a boundary without a municipality and a table that exists already are errors.
     """
     tables = {}
     now = F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     if climate is not None:
-        readings, tables["grid_nodes"] = _numbered_cube(netcdf.read_cube(spark, climate))
+        readings, tables["grid_nodes"] = _numbered_cube(binary.load(spark, climate))
         tables["climate_readings"] = readings.withColumn("received_at", now)
     if fires is not None:
         reports = _numbered_csv(spark, fires, FIRE_RECORD, "event_id")
@@ -79,9 +83,7 @@ def import_source_files(
         tables["land_use_pixels"] = raster.pixels
         tables["raster_headers"] = small_frame(spark, header, SOURCE_TABLES["raster_headers"])
     if boundaries is not None:
-        whole = boundaries.endswith(".geojson")
-        read = geojson.read_feature_collection if whole else geojson.read_features
-        tables["municipalities"] = read(spark, boundaries)
+        tables["municipalities"] = geojson.read_delivered_features(spark, boundaries)
     if statistics is not None:
         tables["socioeconomic"] = _numbered_csv(spark, statistics, STATISTICS_RECORD, "row_id")
     catalog = Catalog(spark, data_dir)
@@ -94,14 +96,61 @@ def _numbered_csv(spark: SparkSession, path: str, schema: StructType, number: st
     return rows.withColumnRenamed("position", number)
 
 
-def _numbered_cube(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Readings with ids for themselves and their nodes, and these nodes."""
-    places = with_positions(readings.select("lat", "lon").distinct(), "lat", "lon")
-    nodes = materialized(places.withColumnRenamed("position", "node_id"))
+def _numbered_cube(weather_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files' readings with ids for themselves and their nodes, and all nodes."""
+    readings, nodes = netcdf.readings(weather_files), mesh(netcdf.coordinates(weather_files))
     reading_id = F.expr(f"bigint(unix_date(date)) * {nodes.count()} + node_id")
     return readings.join(nodes, ["lat", "lon"]).withColumn("reading_id", reading_id), nodes
 
 
+def _accepted(catalog: Catalog, name: str, examine: Callable, out_dir: str) -> DataFrame:
+    """The delivered files that ``examine`` can read; the others are listed with their problem."""
+    found = spread(catalog.read_verbatim(name), "file_id", binary.DECODING_GROWTH)
+    refused = binary.with_problem(found, examine).where("problem IS NOT NULL").drop("content")
+    table = Table(catalog.spark, out_dir, f"refused_{name}").write(refused, {"files": "count(*)"})
+    return found.join(table.read(), "file_id", "anti")
+
+
+def grid_mesh_from_axes(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Store a node for every crossing of the delivered weather files' axes, so none is missing.
+
+    Files that are damaged or in other units are refused. ``days`` counts the dates on which some
+    file has a value at the node.
+    """
+    out_dir = output_folder(spark, out_dir)
+    found = _accepted(Catalog(spark, data_dir), "netcdf_files", netcdf.decode_weather, out_dir)
+    nodes = mesh(netcdf.coordinates(found))
+    Table(spark, out_dir, "grid_nodes", SOURCE_TABLES["grid_nodes"]).write(nodes)
+    valued = netcdf.readings(found).dropna(how="all", subset=list(VARIABLES))
+    days = valued.groupBy("lat", "lon").agg(F.count_distinct("date").alias("days"))
+    return nodes.join(days, ["lat", "lon"], "left").select(*nodes.columns, "days").fillna(0, "days")
+
+
+def geotiff_sheet_mosaic(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Piece the delivered land-use sheets together on the raster's lattice, and store the pixels.
+
+    Sheets that are damaged or in another reference system are refused. Where sheets overlap, the
+    last delivered that has data wins.
+    """
+    territory, out_dir = Territory(spark, data_dir), output_folder(spark, out_dir)
+
+    def examine(content: bytes) -> int:
+        if (epsg := geotiff.decode_header(content).epsg) != WGS84:
+            raise ValueError(f"the sheet is in EPSG:{epsg}, not in EPSG:{WGS84}")
+        return sum(block.size for _, _, block in geotiff.decode_blocks(content))
+
+    found = _accepted(territory.tables, "geotiff_files", examine, out_dir)
+    lattice = replace(territory.raster.header, dtype="uint8")
+    newest = f"max_by(value, IF(value = {NO_DATA_CODE}, -1, file_id))"
+    pixels = geotiff.pixels(found, lattice, ["file_id"]).groupBy("row_idx", "col_idx")
+    mosaic = pixels.agg(F.expr(f"int({newest}) AS code"))
+    return Table(spark, out_dir, "land_use_pixels").write(mosaic).read()
+
+
 def geotiff_risk_map(
     spark: SparkSession,
     data_dir: str,

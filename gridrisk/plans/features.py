@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,13 @@ from gridrisk.domain import (
 )
 from gridrisk.functions.numeric import scaled
 from gridrisk.operators.cube import Cube
-from gridrisk.operators.enrich import located, municipalities_of, with_weather
+from gridrisk.operators.enrich import located, with_municipality, with_weather
 from gridrisk.operators.joins import with_ranges
 from gridrisk.operators.sampling import as_negatives, as_positives, draw_background_points
 from gridrisk.schemas import FEATURE_TABLE
 from gridrisk.sources.csv import read_csv, write_csv
 from gridrisk.sources.outputs import BY_YEAR, Output, Table
-from gridrisk.territory import Territory
+from gridrisk.territory import STORED_FEATURES, Territory
 from gridrisk.workspace import materialized, output_folder
 
 log = logging.getLogger(__name__)
@@ -53,8 +54,9 @@ def labelled(territory: Territory, no_fire_points: DataFrame | None = None) -> D
     """The feature rows of all fires and of some no-fire points, by default the logged ones."""
     if no_fire_points is None:
         no_fire_points = territory.no_fire_points
+    points = materialized(samples(territory, no_fire_points))
     # Joins sort by the key, which is much faster if its first column tells most rows apart.
-    return territory.with_features(samples(territory, no_fire_points), ["sample_id", "target"])
+    return territory.with_features(points, ["sample_id", "target"])
 
 
 def fire_features(territory: Territory) -> DataFrame:
@@ -64,7 +66,23 @@ def fire_features(territory: Territory) -> DataFrame:
 
 def feature_table(spark: SparkSession, out_dir: str) -> Table:
     """The stored feature table, of which a year can be read alone."""
-    return Table(spark, out_dir, "features", FEATURE_TABLE, BY_YEAR)
+    return Table(spark, out_dir, STORED_FEATURES, FEATURE_TABLE, BY_YEAR)
+
+
+def feature_rows(territory: Territory, fires_only: bool = False, dates: str = "true") -> DataFrame:
+    """What models and analyses start from: the prepared feature table, or else one built anew.
+
+    With a prepared one, no source table is read. ``dates`` is a condition on ``date``.
+    """
+    if territory.prepared_dir is not None:
+        table = feature_table(territory.spark, territory.prepared_dir)
+        if table.exists:
+            return table.read().where(dates).where("target = 1" if fires_only else "true")
+    territory = copy(territory)
+    territory.fires = territory.fires.where(dates)
+    if fires_only:
+        return fire_features(territory)
+    return labelled(territory, territory.no_fire_points.where(dates))
 
 
 def store_labelled_features(territory: Territory, out_dir: str) -> Table:
@@ -137,12 +155,13 @@ def feature_csv_export(
 def sample_attribute_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fires and no-fire points with their municipality's attributes scaled to 0..1, for dot maps.
 
-    Laid over the shaded municipalities, they show at a glance whether the spatial join is right.
+    Dots of one shade should fill one boundary, which shows whether the spatial join is right. The
+    scale spans the points' own values, so it is not that of ``choropleth_table``.
     """
     territory = Territory(spark, data_dir)
     points = samples(territory, territory.no_fire_points).select(*SAMPLE_KEY, "lat", "lon")
-    inside = municipalities_of(points, SAMPLE_KEY, territory.boundaries, territory.statistics)
-    assigned = materialized(points.join(inside.drop("feature_id"), list(SAMPLE_KEY), "left"))
+    assigned = with_municipality(points, SAMPLE_KEY, territory.boundaries, territory.statistics)
+    assigned = materialized(assigned.drop("feature_id"))
     shades = (scaled(a, f"{a}_low", f"{a}_high", 0).alias(f"{a}_scaled") for a in ATTRIBUTES)
     return with_ranges(assigned, ATTRIBUTES).select(*assigned.columns, *shades)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridrisk.domain import ANOMALIES, TRAILING_DAYS, VARIABLES
 from gridrisk.functions.numeric import scaled
 from gridrisk.functions.weather import severity
-from gridrisk.operators.enrich import municipalities_of, with_weather
+from gridrisk.operators.enrich import with_municipality, with_weather
 from gridrisk.operators.joins import lookup, with_ranges, with_summary
 from gridrisk.operators.ordering import running_totals, with_positions
 from gridrisk.session import small_frame
@@ -54,8 +54,9 @@ def fire_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def fire_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipality whose boundary strictly contains each fire, with its statistics."""
     territory = Territory(spark, data_dir)
-    inside = municipalities_of(territory.fires, KEY, territory.boundaries, territory.statistics)
-    return territory.fires.select(*KEY).join(inside, KEY, "left")
+    fires = territory.fires.select(*KEY, "lat", "lon")
+    assigned = with_municipality(fires, KEY, territory.boundaries, territory.statistics)
+    return assigned.drop("lat", "lon")
 
 
 def fire_severity_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def fire_day_context(spark: SparkSession, data_dir: str) -> DataFrame:
     values = "stack(2, true, temperature, false, -humidity) AS (heat, value)"
     day = ["matched_date", "heat"]
     counts = readings.selectExpr("matched_date", values).groupBy(*day, "value").count()
-    ranks = running_totals(counts, "value", ["count"], day, ranged=["value"]).select(
+    ranks = running_totals(materialized(counts), "value", ["count"], day, ranged=["value"]).select(
         *day,
         "value",
         F.expr("count_total AS nodes"),
@@ -95,7 +96,7 @@ def fire_day_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     asked = fires.selectExpr(*KEY, "matched_date", values)
     return (
-        lookup(asked, ranks, [*day, "value"], KEY, "inner")
+        lookup(asked, ranks, [*day, "value"], KEY, "inner", costly=True)
         .groupBy(*KEY, "matched_date")
         .agg(
             F.expr("max(nodes) AS nodes"),

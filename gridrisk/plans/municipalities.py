@@ -6,17 +6,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.domain import FIRE_SEASON, FIRST_DAY, HUMIDITY_OFFSETS, LAST_DAY, TEMP_OFFSETS
+from gridrisk.domain import (
+    ATTRIBUTES,
+    FIRE_SEASON,
+    FIRST_DAY,
+    HUMIDITY_OFFSETS,
+    LAST_DAY,
+    TEMP_OFFSETS,
+)
 from gridrisk.functions.dates import days_between
 from gridrisk.functions.text import scenario_text, with_decimals, with_thousands
 from gridrisk.operators import risk
 from gridrisk.operators.cube import on_every_day
 from gridrisk.operators.enrich import first_statistics
-from gridrisk.operators.joins import with_summary
+from gridrisk.operators.joins import spread, with_summary
 from gridrisk.operators.quality import value_counts
 from gridrisk.operators.risk import SCENARIO
 from gridrisk.plans.scenarios import SCENARIO_DATE
-from gridrisk.sources.outputs import Table
+from gridrisk.session import concurrently
+from gridrisk.sources import files
+from gridrisk.sources.outputs import Output, Table
 from gridrisk.territory import Territory
 from gridrisk.workspace import materialized, output_folder
 
@@ -38,8 +47,7 @@ def _with_years(rows: DataFrame, territory: Territory) -> DataFrame:
 
 
 def _node_counts(territory: Territory) -> DataFrame:
-    inside = territory.boundaries.containing(territory.grid.nodes, ["node_id"])
-    return value_counts(inside, ID).withColumnRenamed("n", "nodes")
+    return value_counts(territory.static_nodes, ID).withColumnRenamed("n", "nodes")
 
 
 def _municipal_scores(territory: Territory, dates: Sequence[dt.date]) -> DataFrame:
@@ -66,16 +74,21 @@ def municipality_profile(
     *,
     prepared_dir: str | None = None,
     date: dt.date = SCENARIO_DATE,
+    temp_offset: float = 0,
+    humidity_offset: float = 0,
 ) -> DataFrame:
-    """Every municipality's statistics, number of past fires and mean risk on one date."""
-    territory = Territory(spark, data_dir, prepared_dir)
-    risks = _municipal_scores(territory, [date]).groupBy(ID).agg(F.avg("prob").alias("avg_risk"))
+    """Every municipality's statistics, number of past fires and mean risk on one date.
+
+    The risk is that of the scenario which the two offsets describe.
+    """
+    territory = Territory(spark, data_dir, prepared_dir).keeping_static_nodes()
+    risks = _scenario_means(territory, [date], [(temp_offset, humidity_offset)])
     fires = yearly_fires(territory).groupBy(ID).agg(F.sum("fires").alias("fires"))
     return (
         first_statistics(territory.statistics)
         .join(fires, ID, "left")
         .join(_node_counts(territory), ID, "left")
-        .join(risks, ID, "left")
+        .join(risks.select(ID, "avg_risk"), ID, "left")
         .fillna(0, ["fires", "nodes"])
     )
 
@@ -89,7 +102,8 @@ def municipality_daily_risk(
     last: dt.date = LAST_DAY,
 ) -> DataFrame:
     """The mean and peak risk of every municipality that holds a node, for each date."""
-    territory, dates = Territory(spark, data_dir, prepared_dir), days_between(first, last)
+    territory = Territory(spark, data_dir, prepared_dir).keeping_static_nodes()
+    dates = days_between(first, last)
     figures = ("count(prob) AS scored", "avg(prob) AS avg_risk", "max(prob) AS max_risk")
     daily = _municipal_scores(territory, dates).groupBy(ID, "date").agg(*map(F.expr, figures))
     return (
@@ -117,7 +131,7 @@ def scenario_municipality_uplift(
     humidity_offsets: Sequence[float] = HUMIDITY_OFFSETS,
 ) -> DataFrame:
     """How much each climate scenario raises each municipality's mean risk over all fire seasons."""
-    territory = Territory(spark, data_dir, prepared_dir)
+    territory = Territory(spark, data_dir, prepared_dir).keeping_static_nodes()
     dates = [day for day in territory.cube.calendar.days if day.month in FIRE_SEASON]
     scenarios = sorted({(0, 0), *risk.scenario_grid(temp_offsets, humidity_offsets)})
     baseline = "max(IF(temp_offset = 0 AND humidity_offset = 0, avg_risk, NULL))"
@@ -129,6 +143,23 @@ def scenario_municipality_uplift(
     )
 
 
+def _with_fire_history(territory: Territory) -> DataFrame:
+    """The municipalities' attributes, their ``fires`` and the yearly counts as ``history``."""
+    fires = (
+        yearly_fires(territory)
+        .groupBy(ID)
+        .agg(
+            F.expr("sum(fires) AS fires"),
+            F.expr("collect_list(struct(year, fires)) FILTER (WHERE year IS NOT NULL) AS by_year"),
+        )
+    )
+    profiles = first_statistics(territory.statistics).join(fires, ID, "left").fillna(0, ["fires"])
+    history = "transform(years, year -> coalesce(map_from_entries(by_year)[year], 0))"
+    return _with_years(profiles, territory).selectExpr(
+        "*", f"coalesce({history}, array()) AS history"
+    )
+
+
 def _reports(spark: SparkSession, out_dir: str, date: dt.date) -> Table:
     return Table(spark, out_dir, f"municipality_reports/{date}", sort_by=[ID, *SCENARIO])
 
@@ -144,21 +175,8 @@ def municipality_report(
     """Write the text of the one-page risk report for every municipality and climate scenario."""
     territory, scenarios = Territory(spark, data_dir, prepared_dir), risk.scenario_grid()
     risks = _scenario_means(territory, [date], scenarios)
-    fires = (
-        yearly_fires(territory)
-        .groupBy(ID)
-        .agg(
-            F.expr("sum(fires) AS fires"),
-            F.expr("collect_list(struct(year, fires)) FILTER (WHERE year IS NOT NULL) AS by_year"),
-        )
-    )
-    profiles = first_statistics(territory.statistics).join(fires, ID, "left")
-    history = "transform(years, year -> coalesce(map_from_entries(by_year)[year], 0))"
-    profiles = _with_years(profiles, territory).selectExpr(
-        "*", f"coalesce({history}, array()) AS history"
-    )
     reports = (
-        risk.in_every_scenario(profiles, scenarios)
+        risk.in_every_scenario(_with_fire_history(territory), scenarios)
         .join(risks, [ID, *SCENARIO], "left")
         .select(
             ID,
@@ -168,7 +186,7 @@ def municipality_report(
             with_thousands("population").alias("population"),
             with_thousands("gdp_per_capita", "€").alias("gdp_per_capita"),
             with_decimals("infrastructure_density", 2).alias("infrastructure_density"),
-            F.expr("string(coalesce(fires, 0)) AS fires"),
+            F.expr("string(fires) AS fires"),
             with_decimals("avg_risk", 3).alias("avg_risk"),
             "history",
         )
@@ -181,3 +199,69 @@ def fetch_report(
 ) -> DataFrame:
     """One municipality's stored reports for a date, one row per scenario."""
     return _reports(spark, out_dir, date).read().where(F.col(ID) == municipality_id)
+
+
+def dashboard_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    prepared_dir: str | None = None,
+    date: dt.date = SCENARIO_DATE,
+    temp_offsets: Sequence[float] = TEMP_OFFSETS,
+    humidity_offsets: Sequence[float] = HUMIDITY_OFFSETS,
+) -> DataFrame:
+    """Publish one date's scenario maps and every municipality's figures under each scenario.
+
+    The figures, which are returned, also carry the range and mean of the scenario's whole map. Maps
+    and figures replace an earlier snapshot of the date in one commit.
+    """
+    territory = Territory(spark, data_dir, prepared_dir).keeping_static_nodes()
+    model, scenarios = territory.risk_model, risk.scenario_grid(temp_offsets, humidity_offsets)
+    scores = territory.risk_maps([date], territory.grid.nodes)
+    logits = materialized(scores.select("node_id", "lat", "lon", ID, "logit"))
+    maps = risk.under_scenarios(spread(logits, "node_id", len(scenarios)), model, scenarios)
+    local = risk.scenario_summaries(logits, model, scenarios, ID)
+    whole = risk.scenario_summaries(logits, model, scenarios).selectExpr(
+        *SCENARIO, *(f"{figure}_prob AS map_{figure}" for figure in ("min", "mean", "max"))
+    )
+    described = _with_fire_history(territory).join(_node_counts(territory), ID, "left")
+    profiles = (
+        risk.in_every_scenario(described, scenarios)
+        .join(local, [ID, *SCENARIO], "left")
+        .join(F.broadcast(whole), list(SCENARIO))
+        .fillna(0, ["nodes", "scored"])
+        .select(
+            ID,
+            *SCENARIO,
+            F.lit(date).alias("date"),
+            F.lit(territory.cube.calendar.nearest(date)).cast("date").alias("matched_date"),
+            *ATTRIBUTES,
+            *("fires", "history", "nodes", "scored"),
+            F.col("mean_prob").alias("avg_risk"),
+            *("map_min", "map_mean", "map_max"),
+        )
+    )
+
+    def write(folder: str) -> None:
+        by_scenario = maps.select("node_id", "lat", "lon", "prob", *SCENARIO).write
+        by_municipality = profiles.sortWithinPartitions(ID, *SCENARIO).write
+        concurrently(
+            spark,
+            lambda: by_scenario.parquet(files.join(folder, "maps"), partitionBy=list(SCENARIO)),
+            lambda: by_municipality.parquet(files.join(folder, "profiles")),
+        )
+
+    out_dir = output_folder(spark, out_dir)
+    Output(spark, out_dir, f"dashboard/{date}").publish(write)
+    return fetch_snapshot(spark, out_dir, date, "profiles")
+
+
+def fetch_snapshot(
+    spark: SparkSession, out_dir: str, date: dt.date, part: str, **wanted: float | str
+) -> DataFrame:
+    """A date's published ``maps`` or ``profiles``, or just those of some offsets or municipality."""
+    rows = spark.read.parquet(files.join(Output(spark, out_dir, f"dashboard/{date}").folder, part))
+    for name, value in wanted.items():
+        rows = rows.where(F.col(name) == value)
+    return rows

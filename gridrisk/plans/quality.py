@@ -1,14 +1,13 @@
 """Validation and profiling of the source datasets."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.domain import ATTRIBUTES, FIRE_FIELDS, VARIABLES
-from gridrisk.functions.dates import EPOCH, ONE_DAY
 from gridrisk.functions.sql import array_literal
 from gridrisk.operators import quality
 from gridrisk.operators.joins import with_summary
@@ -16,16 +15,14 @@ from gridrisk.operators.ordering import column_medians, medians
 from gridrisk.operators.quality import Box, profile, value_counts
 from gridrisk.operators.raster import Raster
 from gridrisk.session import concurrently, small_frame
-from gridrisk.sources import files
 from gridrisk.sources.catalog import Catalog
 from gridrisk.sources.outputs import Output, Table
 from gridrisk.territory import Territory
-from gridrisk.workspace import output_folder
+from gridrisk.workspace import materialized, output_folder
 
 log = logging.getLogger(__name__)
 
-# The text report lists this many of a dataset's commonest categories; the table holds them all.
-REPORTED_CATEGORIES = 20
+DATASETS = ("climate", "fire_events", "land_use", "socioeconomic")
 
 
 def validate_climate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,56 +102,58 @@ def dataset_profiles(territory: Territory) -> DataFrame:
     return _stacked(named).select("dataset", "item", *figures)
 
 
-def _describe(item: Row) -> str:
-    def shown(value: float) -> str:
-        return str(EPOCH + value * ONE_DAY) if item.item == "date" else f"{value:,.2f}"
-
-    facts = [f"n {item.n:,}"]
-    if item.missing is not None:
-        facts.append(f"missing {item.missing:,}")
-    if item.low is not None:
-        facts.append(f"from {shown(item.low)} to {shown(item.high)}")
-    if item.median is not None:
-        facts.append(f"median {shown(item.median)}")
-    if item.share is not None:
-        facts.append(f"{item.share:.1%}")
-    return ", ".join(facts)
-
-
-def _report_lines(sections: Mapping[str, Sequence[Row]], raster: Raster) -> Iterator[str]:
-    yield "Data quality report"
-    yield f"Up to {REPORTED_CATEGORIES} of each dataset's commonest categories are listed."
-    for dataset, items in sections.items():
-        yield from ("", dataset, "-" * len(dataset))
-        if dataset == "land_use":
-            epsg = raster.header.epsg
-            yield "shape: {} rows x {} columns".format(*raster.shape)
-            yield f"coordinate reference system: {f'EPSG:{epsg}' if epsg else 'not stated'}"
-            yield "bounds: west {:g}, south {:g}, east {:g}, north {:g}".format(*raster.bounds)
-        for item in items:
-            name, is_category, value = item.item.partition("=")
-            yield f"{name}{f' {value!r}' if is_category else ''}: {_describe(item)}"
+def _described() -> Column:
+    """A row of ``dataset_profiles`` as one line of text; a category is quoted as in JSON."""
+
+    def shown(value: str) -> str:
+        as_date = f"string(date_from_unix_date(int({value})))"
+        return f"IF(item = 'date', {as_date}, format_number({value}, 2))"
+
+    quoted = "btrim(to_json(array(substr(item, instr(item, '=') + 1))), '[]')"
+    name = f"IF(contains(item, '='), substring_index(item, '=', 1) || ' ' || {quoted}, item)"
+    facts = (
+        "'n ' || format_number(n, 0)",
+        "'missing ' || format_number(missing, 0)",
+        f"'from ' || {shown('low')} || ' to ' || {shown('high')}",
+        f"'median ' || {shown('median')}",
+        "format_number(100 * share, 1) || '%'",
+    )
+    return F.expr(f"{name} || ': ' || concat_ws(', ', {', '.join(facts)})")
+
+
+def report_lines(profiles: DataFrame, raster: Raster) -> DataFrame:
+    """The report's lines in order: per dataset its columns, then all categories by frequency."""
+    epsg = raster.header.epsg
+    headings = {name: ["", name, "-" * len(name)] for name in DATASETS}
+    headings[DATASETS[0]].insert(0, "Data quality report")
+    headings["land_use"] += [
+        "shape: {} rows x {} columns".format(*raster.shape),
+        f"coordinate reference system: {f'EPSG:{epsg}' if epsg else 'not stated'}",
+        "bounds: west {:g}, south {:g}, east {:g}, north {:g}".format(*raster.bounds),
+    ]
+    heading_rows = small_frame(
+        profiles.sparkSession,
+        [(name, 0, *line) for name, lines in headings.items() for line in enumerate(lines)],
+        "dataset STRING, part INT, place BIGINT, line STRING",
+    )
+    items = profiles.select("dataset", F.expr("IF(missing IS NULL, 2, 1)"), -F.col("n"), _described())
+    return heading_rows.union(items).orderBy(*heading_rows.columns).select("line")
 
 
 def data_quality_report(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Profile the four source datasets, store the figures and write them up as a text report."""
+    """Profile the four source datasets, store the figures and write them up as a text report.
+
+    The report lists every category. A very long one continues over part files, in their order.
+    """
     territory, out_dir = Territory(spark, data_dir), output_folder(spark, out_dir)
     table = Table(spark, out_dir, "quality_profile")
     concurrently(
         spark, lambda: table.write(dataset_profiles(territory)), lambda: territory.raster.shape
     )
-    place = "row_number() OVER (PARTITION BY dataset, missing IS NULL ORDER BY n DESC, item)"
-    listed = table.read().selectExpr("*", f"{place} AS place").where(
-        f"place <= {REPORTED_CATEGORIES}"
-    )
-    sections = {name: [] for name in ("climate", "fire_events", "land_use", "socioeconomic")}
-    for item in sorted(listed.collect(), key=lambda item: (item.missing is None, item.place)):
-        sections[item.dataset].append(item)
-    text = "".join(f"{line}\n" for line in _report_lines(sections, territory.raster))
     report = Output(spark, out_dir, "quality_report")
-    report.publish(lambda folder: files.create_text(spark, files.join(folder, "report.txt"), text))
+    report.publish(report_lines(table.read(), territory.raster).write.text)
     log.info("the quality report is in %s", report.folder)
     return table.read()
 
@@ -199,7 +198,7 @@ def node_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(volume, "node_id", "left")
         .selectExpr("*", f"posexplode({array_literal(VARIABLES, 'STRING')}) (position, variable)")
         .join(values, series, "left")
-        .join(medians(counts, series), series, "left")
+        .join(medians(materialized(counts), series), series, "left")
         .fillna(0, ["n_rows", "readings", "days", "present"])
         .selectExpr(
             "node_id",

@@ -100,7 +100,7 @@ def map_header(grid: Grid, node_centred: bool = False) -> RasterHeader:
 
 def map_pixels(scores: DataFrame, grid: Grid) -> DataFrame:
     """A one-day map as north-up pixels ``(row_idx, col_idx, lat, value)``."""
-    return grid.with_indices(scores, ["node_id"]).selectExpr(
+    return grid.with_indices(scores).selectExpr(
         f"{grid.extent.height - 1} - lat_idx AS row_idx",
         "lon_idx AS col_idx",
         "lat",

@@ -71,15 +71,29 @@ SOURCE_TABLES = {
     "area_model": TREE_MODEL,
 }
 
+# Tables of files as they were delivered, one per row.
+DELIVERIES = dict.fromkeys(
+    ("netcdf_files", "geotiff_files"),
+    struct(file_id=LONG, file_name=STRING, content=T.BinaryType()),
+)
+
+# The columns on whose presence the jobs rely.
+NEVER_NULL = {
+    "climate_readings": ("reading_id", "node_id", "date", "received_at"),
+    "grid_nodes": ("node_id", "lat", "lon"),
+    "fire_events": ("event_id", "reported_at"),
+    "land_use_pixels": ("row_idx", "col_idx", "code"),
+    "raster_headers": ("raster", "west", "north", "res_x", "res_y", "dtype"),
+    "municipalities": ("feature_id", "municipality_id"),
+    "socioeconomic": ("row_id",),
+}
+
 FIRE_RECORD = struct(**types_of(FIRE_EVENTS, FIRE_FIELDS))
 STATISTICS_RECORD = struct(**types_of(SOCIOECONOMIC, ("municipality_id", *ATTRIBUTES)))
 FIRE_ARCHIVE = struct(event_id=LONG, position=LONG, **types_of(FIRE_EVENTS, FIRE_FIELDS))
 
 _DESCRIBED = [T.StructField(name, FLOAT, True, about) for name, about in VARIABLE_METADATA.items()]
 CUBE = T.StructType(
-    [*struct(node_id=LONG, date=DATE, lat=FLOAT, lon=FLOAT, reading_id=LONG), *_DESCRIBED]
-)
-LIVE_CUBE = T.StructType(
     [*struct(node_id=LONG, date=DATE, reading_id=LONG), *_DESCRIBED, *struct(versions=INT)]
 )
 

@@ -1,11 +1,15 @@
 """Sets of binary files, each encoded or decoded inside a task."""
 
+import gzip
+import struct
 import uuid
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridrisk.operators.joins import spread
@@ -14,6 +18,9 @@ from gridrisk.sources import files
 # Compressed arrays hold several times as many rows per byte as a Parquet table does.
 DECODING_GROWTH = 4
 
+# What decoders raise on a file that is cut off, damaged or of another kind.
+UNREADABLE = (ValueError, LookupError, EOFError, struct.error, zlib.error, gzip.BadGzipFile)
+
 
 def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes], None]:
     """A function with which a task saves some content under a name in ``folder``.
@@ -56,18 +63,43 @@ def write_files(
     keyed.groupBy(*keys).applyInArrow(write, "name STRING").count()
 
 
-def read_files(
-    spark: SparkSession,
-    path: str,
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """The ``content`` of each file at ``path``."""
+    return spread(spark.read.format("binaryFile").load(path), "path", DECODING_GROWTH)
+
+
+def decoded(
+    found: DataFrame,
     decode: Callable[[bytes], Iterator[pa.RecordBatch]],
     schema: StructType | str,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that ``decode`` finds in each file at ``path``."""
+    """The rows that ``decode`` finds in each ``content``, with the ``carried`` columns of its file."""
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch["content"]:
-                yield from decode(content.as_py())
+            for content, *values in zip(*batch.columns):
+                for rows in decode(content.as_py()):
+                    for name, value in zip(carried, values):
+                        rows = rows.append_column(name, pa.repeat(value, len(rows)))
+                    yield rows
+
+    own = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = StructType([*own, *(found.schema[name] for name in carried)])
+    return found.select("content", *carried).mapInArrow(decode_all, fields)
+
+
+def with_problem(found: DataFrame, examine: Callable[[bytes], object]) -> DataFrame:
+    """Add ``problem``: why ``examine`` cannot read a file's ``content``, or null if it can."""
+
+    def problem(content: bytes) -> str | None:
+        try:
+            examine(content)
+        except UNREADABLE as error:
+            return str(error)
+        return None
+
+    def problems(contents: pa.Array) -> pa.Array:
+        return pa.array([problem(content.as_py()) for content in contents], pa.string())
 
-    found = spread(spark.read.format("binaryFile").load(path), "path", DECODING_GROWTH)
-    return found.select("content").mapInArrow(decode_all, schema)
+    return found.withColumn("problem", F.arrow_udf(problems, "STRING")("content"))

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType
 
-from gridrisk.schemas import SOURCE_TABLES
+from gridrisk.schemas import DELIVERIES, NEVER_NULL, SOURCE_TABLES
 from gridrisk.sources import files
 
 
 class SchemaMismatch(ValueError):
-    """A stored table lacks a declared column or holds it with another type."""
+    """A table lacks a declared column, or holds it with another type or with nulls."""
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ class Catalog:
 
     def read_verbatim(self, name: str) -> DataFrame:
         """A table under its declared schema, with every value as delivered."""
-        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema((SOURCE_TABLES | DELIVERIES)[name]).parquet(self.path(name))
 
     def read_undeclared(self, name: str) -> DataFrame:
         """A table under the schema found in its files, with NaN as null, for checking it."""
@@ -59,9 +59,16 @@ class Catalog:
         return nan_as_null(reader.parquet(path))
 
     def create(self, name: str, rows: DataFrame) -> int:
-        """Write a source table that does not exist yet, and return its number of rows."""
+        """Write a source table that does not exist yet, and return its number of rows.
+
+        A null where there may be none raises ``SchemaMismatch``, and nothing is written.
+        """
+        required = NEVER_NULL.get(name, ())
+        size, *present = rows.selectExpr("count(*)", *(f"count({c})" for c in required)).first()
+        if lacking := [column for column, n in zip(required, present) if n < size]:
+            raise SchemaMismatch(f"{name}: some rows lack {', '.join(lacking)}")
         rows.to(SOURCE_TABLES[name]).write.parquet(self.path(name))
-        return self.read_verbatim(name).count()
+        return size
 
     def require_schema(self, name: str) -> None:
         """Raise ``SchemaMismatch`` unless the files hold every declared column with its type."""

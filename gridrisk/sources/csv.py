@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridrisk.functions.sql import once
+from gridrisk.sources.files import FILE_ORDER
 
 # Standard quoting, ISO dates and no trimming, so that every value survives a round trip.
 _DIALECT = {
@@ -49,8 +50,7 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) ->
 
     ``file_order`` sorts the rows as they stand in the files.
     """
-    order = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    return _strict_reader(spark, schema).csv(path).selectExpr("*", f"{order} AS file_order")
+    return _strict_reader(spark, schema).csv(path).selectExpr("*", f"{FILE_ORDER} AS file_order")
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_FEATURE = "id BIGINT, properties STRUCT<municipality_id: STRING>, geometry STRING"
+from gridrisk.operators.ordering import with_positions
+from gridrisk.sources.files import FILE_ORDER
+
+_FEATURE = "type STRING, properties STRUCT<municipality_id: STRING>, geometry STRING"
 
 
 def write_features(boundaries: DataFrame, folder: str) -> None:
@@ -21,18 +24,30 @@ def write_features(boundaries: DataFrame, folder: str) -> None:
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """``(feature_id, municipality_id, geometry)`` from files with one feature per line."""
-    features = spark.read.schema(_FEATURE).json(path, mode="FAILFAST")
+    """``(feature_id, municipality_id, geometry)`` from the files that ``write_features`` made."""
+    features = spark.read.schema(f"id BIGINT, {_FEATURE}").json(path, mode="FAILFAST")
     return features.selectExpr("id AS feature_id", "properties.municipality_id", "geometry")
 
 
-def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
-    """The same from one FeatureCollection file; ``feature_id`` is the order in the file.
+def read_delivered_features(spark: SparkSession, path: str) -> DataFrame:
+    """The same from files made elsewhere; ``feature_id`` is the order in the files.
 
-    Such a file is a single JSON value that one task must parse, so prefer lines for large sets.
+    The content tells whether they hold one feature per line or a FeatureCollection each; anything
+    else is an error. A collection is one JSON value for one task, so prefer lines for large sets.
     """
-    schema = "features ARRAY<STRUCT<properties: STRUCT<municipality_id: STRING>, geometry: STRING>>"
-    collection = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
-    return collection.selectExpr("posexplode(features) AS (position, feature)").selectExpr(
-        "bigint(position) AS feature_id", "feature.properties.municipality_id", "feature.geometry"
+    lines = spark.read.text(path).where(r"value RLIKE '\\S'")
+    features = lines.selectExpr(
+        f"{FILE_ORDER} AS file_order", "0 AS place", f"from_json(value, '{_FEATURE}') AS feature"
+    )
+    line_type = "try_variant_get(try_parse_json(value), '$.type', 'STRING')"
+    if not lines.where(f"NOT {line_type} <=> 'Feature'").isEmpty():
+        schema = f"type STRING, features ARRAY<STRUCT<{_FEATURE}>>"
+        whole = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+        if not whole.where("NOT type <=> 'FeatureCollection' OR features IS NULL").isEmpty():
+            raise ValueError(f"{path} holds neither GeoJSON feature lines nor FeatureCollections")
+        features = whole.selectExpr("features", f"{FILE_ORDER} AS file_order").selectExpr(
+            "file_order", "posexplode(features) AS (place, feature)"
+        )
+    return with_positions(features, "file_order", "place").selectExpr(
+        "position AS feature_id", "feature.properties.municipality_id", "feature.geometry"
     )

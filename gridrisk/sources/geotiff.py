@@ -7,7 +7,7 @@ places their pixels in one common lattice.
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, replace
 from xml.etree import ElementTree
 
@@ -55,15 +55,16 @@ def write_mosaic(
 def read_mosaic(spark: SparkSession, path: str) -> tuple[DataFrame, RasterHeader]:
     """Pixels ``(row_idx, col_idx, value)`` and header of a file, or of a folder of tiles.
 
-    Whole-number rasters keep their no-data code; in others no-data becomes null.
+    No-data becomes ``NO_DATA_CODE`` in whole-number rasters and null in others.
     """
 
     def describe(content: bytes) -> Iterator[pa.RecordBatch]:
         found = asdict(decode_header(content))
         yield pa.RecordBatch.from_pylist([found], to_arrow_schema(RASTER_HEADER))
 
+    found = binary.load(spark, path)
     layouts = (
-        binary.read_files(spark, path, describe, RASTER_HEADER)
+        binary.decoded(found, describe, RASTER_HEADER)
         .groupBy("res_x", "res_y", "epsg", "dtype", "classes")
         .agg({"west": "min", "north": "max"})
         .withColumnsRenamed({"min(west)": "west", "max(north)": "north"})
@@ -72,6 +73,11 @@ def read_mosaic(spark: SparkSession, path: str) -> tuple[DataFrame, RasterHeader
     if len(layouts) != 1:
         raise ValueError(f"{path} must hold GeoTIFF files of one resolution, type and legend")
     header = RasterHeader(**layouts[0].asDict())
+    return pixels(found, header), header
+
+
+def pixels(found: DataFrame, header: RasterHeader, carried: Sequence[str] = ()) -> DataFrame:
+    """``(row_idx, col_idx, value, *carried)`` of the files in ``content``, on a header's lattice."""
     whole = np.dtype(header.dtype).kind != "f"
 
     def to_pixels(content: bytes) -> Iterator[pa.RecordBatch]:
@@ -86,7 +92,7 @@ def read_mosaic(spark: SparkSession, path: str) -> tuple[DataFrame, RasterHeader
             )
 
     schema = f"row_idx BIGINT, col_idx BIGINT, value {'BIGINT' if whole else 'DOUBLE'}"
-    return binary.read_files(spark, path, to_pixels, schema), header
+    return binary.decoded(found, to_pixels, schema, carried)
 
 
 def encode(band: np.ndarray, header: RasterHeader) -> bytes:
@@ -155,14 +161,14 @@ def decode_blocks(content: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
     corners = ((r, c) for r in range(0, height, block_rows) for c in range(0, width, block_width))
     spans = (TILE_OFFSETS, TILE_SIZES) if TILE_WIDTH in tags else (STRIP_OFFSETS, STRIP_SIZES)
     for (row, column), start, size in zip(corners, *(tags[tag] for tag in spans), strict=True):
-        stored = content[start : start + size]
+        if len(stored := content[start : start + size]) < size:
+            raise ValueError("the TIFF file is cut off")
         raw = stored if compression == UNCOMPRESSED else zlib.decompress(stored)
         block = np.frombuffer(raw, dtype).astype(dtype.name).reshape(-1, block_width)
         if predictor == 2:
             word = f"u{dtype.itemsize}"
             block = block.view(word).cumsum(axis=1, dtype=word).view(block.dtype)
-        if dtype.kind == "f":
-            block[block == float(tags.get(NO_DATA, "nan"))] = np.nan
+        block[block == float(tags.get(NO_DATA, "nan"))] = _no_data(dtype)
         yield row, column, block[: height - row, : width - column]
 
 

@@ -47,31 +47,49 @@ def write_cube(readings: DataFrame, folder: str, tile: int = 64) -> None:
 
 
 def read_cube(spark: SparkSession, path: str, variables: Sequence[str] = VARIABLES) -> DataFrame:
-    """Rows ``(date, lat, lon, *variables)`` of a file or a folder of files, gzipped or not.
+    """The ``readings`` of a file or a folder of files, gzipped or not."""
+    return readings(binary.load(spark, path), variables)
 
-    Each variable carries the files' ``units`` and ``long_name`` as its column's metadata.
-    """
 
-    def describe(content: bytes) -> Iterator[pa.RecordBatch]:
-        found = decode(content)
-        facts = {
-            fact: [found[name].attributes.get(fact, "") for name in variables]
-            for fact in ("units", "long_name")
-        }
-        yield pa.record_batch({"name": list(variables), **facts})
+def readings(
+    found: DataFrame, variables: Sequence[str] = VARIABLES, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Rows ``(date, lat, lon, *variables, *carried)`` of the files in the column ``content``.
 
-    described = binary.read_files(
-        spark, path, describe, "name STRING, units STRING, long_name STRING"
-    )
-    facts = map(F.expr, ("min(units)", "max(units)", "min(long_name)"))
-    metadata = {}
-    for name, units, other_units, long_name in described.groupBy("name").agg(*facts).collect():
-        if units != other_units:
-            raise ValueError(f"{name} comes both in {units!r} and in {other_units!r}")
-        metadata[name] = {"units": units, "long_name": long_name}
+    A variable that a file lacks is null, and one in other units than the declared is an error. Each
+    carries its ``units`` and ``long_name`` as its column's metadata.
+    """
     schema = ", ".join(["date DATE", *(f"{name} FLOAT" for name in ("lat", "lon", *variables))])
-    rows = binary.read_files(spark, path, lambda file: _to_rows(decode(file), variables), schema)
-    return rows.select(*(F.col(c).alias(c, metadata=metadata.get(c, {})) for c in rows.columns))
+    rows = binary.decoded(found, lambda c: _to_rows(decode_weather(c), variables), schema, carried)
+    return rows.select(
+        *(F.col(c).alias(c, metadata=VARIABLE_METADATA.get(c, {})) for c in rows.columns)
+    )
+
+
+def coordinates(found: DataFrame) -> DataFrame:
+    """Rows ``(axis, value)`` of the files' lats and lons, whether or not they have readings."""
+
+    def axes(content: bytes) -> Iterator[pa.RecordBatch]:
+        variables = decode_weather(content)
+        for axis in ("lat", "lon"):
+            values = variables[axis].values.astype("f4")
+            yield pa.record_batch({"axis": pa.repeat(axis, len(values)), "value": values})
+
+    return binary.decoded(found, axes, "axis STRING, value FLOAT")
+
+
+def decode_weather(content: bytes) -> dict[str, Variable]:
+    """The variables of a file, which must be a weather cube in the declared units."""
+    found = decode(content)
+    if absent := [axis for axis in DIMENSIONS if axis not in found]:
+        raise ValueError(f"the file has no coordinates for {', '.join(absent)}")
+    for name in (name for name in VARIABLES if name in found):
+        units, declared = found[name].attributes.get("units"), VARIABLE_METADATA[name]["units"]
+        if units != declared:
+            raise ValueError(f"{name} is in {units!r}, not in {declared!r}")
+        if found[name].dimensions != DIMENSIONS:
+            raise ValueError(f"{name} must have the dimensions {DIMENSIONS}")
+    return found
 
 
 def _encode_tile(key: tuple, readings: pa.Table) -> tuple[str, bytes]:
@@ -97,26 +115,30 @@ def _encode_tile(key: tuple, readings: pa.Table) -> tuple[str, bytes]:
 
 
 def _to_rows(found: Mapping[str, Variable], variables: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    if any(found[name].dimensions != DIMENSIONS for name in variables):
-        raise ValueError(f"the variables must have the dimensions {DIMENSIONS}")
     unit, _, origin = found["time"].attributes["units"].partition(" since ")
     moments = pd.Timestamp(origin) + pd.to_timedelta(found["time"].values.astype(float), unit)
     days = moments.to_numpy("datetime64[s]").astype("datetime64[D]")
     lats, lons = (found[axis].values.astype("f4") for axis in ("lat", "lon"))
-    step = max(CELLS_PER_BATCH // (len(lats) * len(lons)), 1)
+    step = max(CELLS_PER_BATCH // max(len(lats) * len(lons), 1), 1)
     for first in range(0, len(days), step):
         span = slice(first, first + step)
         everywhere = np.ones((len(days[span]), len(lats), len(lons)))
         cells = np.nonzero(found[DELIVERED].values[span] if DELIVERED in found else everywhere)
         columns = {"date": days[span][cells[0]], "lat": lats[cells[1]], "lon": lons[cells[2]]}
         for name in variables:
-            stored, about = found[name].values[span][cells], found[name].attributes
-            values = stored * about.get("scale_factor", 1) + about.get("add_offset", -0.0)
-            missing = np.isnan(values) | (stored == about.get("_FillValue", np.nan))
-            columns[name] = pa.array(values.astype("f4"), mask=missing)
+            absent = pa.nulls(len(cells[0]), pa.float32())
+            columns[name] = _unpacked(found[name], span, cells) if name in found else absent
         yield pa.record_batch(columns)
 
 
+def _unpacked(variable: Variable, span: slice, cells: tuple) -> pa.Array:
+    stored, about = variable.values[span][cells], variable.attributes
+    values = stored * about.get("scale_factor", 1) + about.get("add_offset", -0.0)
+    gaps = np.hstack([about.get(mark, []) for mark in ("_FillValue", "missing_value")])
+    gaps = gaps.astype(stored.dtype) if stored.dtype.kind == "f" else gaps
+    return pa.array(values.astype("f4"), mask=np.isnan(values) | np.isin(stored, gaps))
+
+
 def encode(variables: Mapping[str, Variable], attributes: Mapping[str, str]) -> bytes:
     """Fixed-size variables as a classic NetCDF file with 64-bit offsets."""
 
@@ -162,7 +184,12 @@ def decode(content: bytes) -> dict[str, Variable]:
         raise ValueError("not a classic NetCDF file; convert NetCDF-4 with: nccopy -k nc6")
     header, dtypes = io.BytesIO(content), {n: np.dtype(code) for code, n in VALUE_TYPES.items()}
 
+    def require(end: int) -> None:
+        if end > len(content):
+            raise ValueError("the NetCDF file is cut off")
+
     def number(size: int = 4) -> int:
+        require(header.tell() + size)
         return int.from_bytes(header.read(size))
 
     def value(dtype: np.dtype = np.dtype("S1")):
@@ -186,11 +213,14 @@ def decode(content: bytes) -> dict[str, Variable]:
     # Variables along the unlimited dimension, whose stated size is 0, are interleaved by record.
     growing = [size for axes, _, _, size, _ in declared.values() if axes and not sizes[axes[0]]]
     variables = {}
-    for name, (axes, attributes, dtype, _, start) in declared.items():
+    for name, (axes, attributes, dtype, size, start) in declared.items():
         shape = [sizes[axis] or records for axis in axes]
         strides = [dtype.itemsize * math.prod(shape[i + 1 :]) for i in range(len(shape))]
         if len(growing) > 1 and axes and not sizes[axes[0]]:
             strides[0] = sum(growing)
+        if axes and not sizes[axes[0]]:
+            size = (records - 1) * strides[0] + min(size, strides[0])
+        require(start + size)
         variables[name] = Variable(
             axes, np.ndarray(shape, dtype, content, start, strides), attributes
         )

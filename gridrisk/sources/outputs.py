@@ -14,6 +14,7 @@ here: ``superseded`` lists what a retention policy may remove. An output has one
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
@@ -43,9 +44,13 @@ class Output:
             latest = max(records, key=lambda record: (len(record), record))
             self._state = json.loads(files.read_text(spark, files.join(self.path, latest)))
 
+    @property
+    def version(self) -> int:
+        return self._state["version"]
+
     @property
     def exists(self) -> bool:
-        return self._state["version"] > 0
+        return self.version > 0
 
     @property
     def properties(self) -> dict[str, Any]:
@@ -109,22 +114,20 @@ class Table(Output):
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions such as ``[(2020,), (2021, 7)]``."""
-        if self.schema is None and not self.exists:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = self.schema or StructType.fromJson(self._state["schema"])
-        folders = self._state["folders"]
-        if partitions is not None:
-            wanted = tuple(
-                "".join(f"{level}={value}/" for level, value in zip(self.layout, values))
-                for values in partitions
-            )
-            folders = [
-                leaf for leaf in self._leaves(folders) if f"{_partition(leaf)}/".startswith(wanted)
-            ]
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(files.join(self.path, folder) for folder in folders))
+        return self._read(self._state["folders"] if partitions is None else self.folders(partitions))
+
+    def read_appended(self) -> DataFrame:
+        """The rows of the last ``append``."""
+        return self._read([self._state["appended"]])
+
+    def folders(self, partitions: Iterable[Sequence]) -> list[str]:
+        """The folders of some partitions; they stay the same only while their rows do."""
+        wanted = tuple(
+            "".join(f"{level}={value}/" for level, value in zip(self.layout, values))
+            for values in partitions
+        )
+        leaves = self._state["folders"] = self._leaves(self._state["folders"])
+        return sorted(leaf for leaf in leaves if f"{_partition(leaf)}/".startswith(wanted))
 
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
         """The partitions into which ``rows`` fall."""
@@ -145,7 +148,7 @@ class Table(Output):
         """Add rows to the current ones."""
         folder, _ = self._write_files(rows)
         folders = [*self._state["folders"], *self._leaves([folder])]
-        return self._commit_rows(rows, folders, {**self.properties, **properties})
+        return self._commit_rows(rows, folders, {**self.properties, **properties}, appended=folder)
 
     def replace_partitions(
         self, rows: DataFrame, summary: Mapping[str, str] | None = None, **properties
@@ -159,11 +162,21 @@ class Table(Output):
             folders += [leaf for leaf in earlier if _partition(leaf) not in replaced]
         return self._commit_rows(rows, folders, {**self.properties, **properties, **measured})
 
-    def compact(self) -> "Table":
-        """Rewrite a table that many appends have left in small files, keeping its properties."""
-        folder, _ = self._write_files(self.read())
-        self._commit(folders=[folder])
-        return self
+    def compact(self, tolerated: int = 1) -> "Table":
+        """Rewrite the partitions that appends have spread over more than ``tolerated`` folders."""
+        leaves = self._leaves(self._state["folders"])
+        spread = Counter(map(_partition, leaves))
+        crowded = [leaf for leaf in leaves if spread[_partition(leaf)] > tolerated]
+        return self.replace_partitions(self._read(crowded)) if crowded else self
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if self.schema is None and not self.exists:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        schema = self.schema or StructType.fromJson(self._state["schema"])
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(files.join(self.path, folder) for folder in folders))
 
     def _leaves(self, folders: Iterable[str]) -> list[str]:
         """Spell whole versions out as their single partitions."""
@@ -197,9 +210,11 @@ class Table(Output):
         log.info("%s: %s", self.name, ", ".join(f"{k} {v}" for k, v in measured.items()))
         return folder, {"summary": measured}
 
-    def _commit_rows(self, rows: DataFrame, folders: list[str], properties: dict) -> "Table":
+    def _commit_rows(self, rows: DataFrame, folders: list[str], properties: dict, **more) -> "Table":
         schema = (self.schema or rows.schema).jsonValue()
-        self._commit(folders=folders, properties=properties, schema=schema, layout=self.layout)
+        self._commit(
+            folders=folders, properties=properties, schema=schema, layout=self.layout, **more
+        )
         return self
 
 

@@ -10,6 +10,9 @@ from gridrisk.sources import files
 from gridrisk.sources.outputs import Table
 from gridrisk.workspace import briefly_materialized
 
+# A ledger partition is rewritten as one folder when appends have spread it over more than this.
+FOLDERS_PER_PARTITION = 4
+
 
 def follow(
     stream: DataFrame,
@@ -56,9 +59,9 @@ def count_with_repeats(
     date, so that only the ``ledger`` entries of the batch's own dates have to be read. The items
     are entered in the ledger with ``is_new``, true if no earlier batch held them, and are summed
     up from there. Each figure is an aggregate function that merges, such as sum or max, and the
-    SQL that it aggregates.
+    SQL that it aggregates. However long the history, a batch opens only a few folders for each
+    partition of the ledger that it touches.
     """
-    arrivals = arrivals.selectExpr("*", f"{batch_id}L AS batch")
     if not ledger.exists:
         ledger.append(arrivals.withColumn("is_new", F.lit(True)), batch=batch_id)
     elif awaits(ledger, batch_id):
@@ -69,7 +72,8 @@ def count_with_repeats(
             marked = items.join(earlier, list(identity), "left").fillna(True, ["is_new"])
             ledger.append(marked, batch=batch_id)
     if awaits(totals, batch_id):
-        entries = ledger.read().where(f"batch = {batch_id}")
+        entries = ledger.read_appended()
         added = entries.selectExpr(*by, *(f"{sql} AS {name}" for name, (_, sql) in figures.items()))
         merge = (F.expr(f"{function}({name}) AS {name}") for name, (function, _) in figures.items())
         totals.write(totals.read().unionByName(added).groupBy(*by).agg(*merge), batch=batch_id)
+    ledger.compact(FOLDERS_PER_PARTITION)

@@ -66,7 +66,8 @@ def stream_fire_history(
     """Keep live counts per municipality and year; a fire that is reported twice counts once."""
     territory, out_dir = Territory(spark, data_dir), output_folder(spark, out_dir)
     history = Table(spark, out_dir, "live_fire_history", FIRE_HISTORY)
-    seen = Table(spark, out_dir, "seen_fires", layout={"burned": "year"}, sort_by=["date"])
+    layout = {"burned": "trunc(date, 'month')"}
+    seen = Table(spark, out_dir, "seen_fires", layout=layout, sort_by=["date"])
     boundaries = territory.boundaries.stored()
     figures = {
         "reports": ("sum", "reports"),

@@ -9,8 +9,9 @@ from gridrisk.operators.cube import current_readings
 from gridrisk.operators.quality import OUT_OF_RANGE, any_missing
 from gridrisk.operators.risk import node_conditions, scored
 from gridrisk.schemas import DATE, DOUBLE, INT, LONG, struct
+from gridrisk.session import shuffle_partitions
 from gridrisk.sources.catalog import Catalog
-from gridrisk.sources.outputs import BY_MONTH, Table
+from gridrisk.sources.outputs import BY_DAY, BY_MONTH, Table
 from gridrisk.streaming.batches import awaits, count_with_repeats, follow
 from gridrisk.territory import Territory
 from gridrisk.workspace import briefly_materialized, output_folder
@@ -28,7 +29,6 @@ LATEST_WEATHER = struct(
     days=INT,
     **dict.fromkeys((*TRAILING_MEANS, "fwi", f"fwi_{TRAILING_DAYS}d"), DOUBLE),
 )
-NODE_BUCKETS = 8
 
 
 def stream_risk_scores(
@@ -38,13 +38,17 @@ def stream_risk_scores(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """Score readings as they arrive into a live table, in which corrections replace older scores.
 
-    The nodes' static features and normals are stored by the first run and then stay fixed.
+    The nodes' static features and normals are stored by the first run and then stay fixed. A batch
+    rewrites the months that it touches, or only the days if the table was begun ``by_day``, as
+    suits a large grid.
     """
     territory, out_dir = Territory(spark, data_dir), output_folder(spark, out_dir)
-    scores = Table(spark, out_dir, "live_risk", LIVE_SCORES, BY_MONTH)
+    scores = Table(spark, out_dir, "live_risk", LIVE_SCORES)
+    scores.layout = scores.layout or (BY_DAY if by_day else BY_MONTH)
     conditions = Table(spark, out_dir, "node_conditions")
     if not conditions.exists:
         conditions.write(node_conditions(territory.static_nodes, territory.cube.normals()))
@@ -98,10 +102,15 @@ def stream_rolling_fwi(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each node's latest seven-day weather and fire weather index current."""
+    """Keep each node's latest seven-day weather and fire weather index current.
+
+    The table has as many buckets as the first run has shuffle partitions, and a batch rewrites
+    only those of its nodes.
+    """
     out_dir = output_folder(spark, out_dir)
-    layout = {"bucket": f"pmod(xxhash64(node_id), {NODE_BUCKETS})"}
-    latest = Table(spark, out_dir, "live_fire_weather", LATEST_WEATHER, layout)
+    layout = {"bucket": f"pmod(xxhash64(node_id), {shuffle_partitions(spark)})"}
+    latest = Table(spark, out_dir, "live_fire_weather", LATEST_WEATHER)
+    latest.layout = latest.layout or layout
 
     def publish(updates: DataFrame, batch_id: int) -> None:
         # The updates are computed even for a repeated batch, because that advances Spark's state.
@@ -128,7 +137,7 @@ def stream_climate_quality(
     out_dir = output_folder(spark, out_dir)
     counts = Table(spark, out_dir, "live_feed_quality", FEED_QUALITY)
     # Copies of a reading share their arrival time, so a batch needs only its own days' ids.
-    identity, layout = ["received_day", "reading_id"], {"year": "year(received_day)"}
+    identity, layout = ["received_day", "reading_id"], {"received": "trunc(received_day, 'month')"}
     seen = Table(spark, out_dir, "seen_readings", layout=layout)
     flaws = {
         "late": f"datediff(received_day, date) > {ON_TIME_DAYS}",

@@ -10,7 +10,7 @@ from gridrisk.domain import FIRE_FIELDS, PLACE_FEATURES, WEATHER_FEATURES
 from gridrisk.models.linear import LinearModel
 from gridrisk.models.trees import TreeEnsemble
 from gridrisk.operators.cube import Cube
-from gridrisk.operators.enrich import located, municipalities_of, with_weather
+from gridrisk.operators.enrich import located, with_municipality, with_weather
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.polygons import Boundaries
 from gridrisk.operators.raster import Raster, RasterHeader
@@ -18,29 +18,34 @@ from gridrisk.operators.risk import risk_maps, static_features
 from gridrisk.session import concurrently
 from gridrisk.sources.catalog import Catalog
 from gridrisk.sources.outputs import Table
+from gridrisk.stored_cube import StoredCube
+from gridrisk.workspace import materialized
 
-# The stored tables that later jobs can start from.
-STORED_CUBE, STORED_NORMALS, STORED_STATIC_NODES = "climate_cube", "monthly_normals", "static_nodes"
+# Stored tables that later jobs can start from.
+STORED_FEATURES, STORED_STATIC_NODES = "features", "static_nodes"
 
 
 class Territory:
     """Lazy access to a folder of source tables. Assign to a part to take it from elsewhere.
 
-    ``prepared_dir`` is the output folder of earlier jobs. Whichever of the cube, the monthly
-    normals, the static node features and the two trained models are stored there are used as such.
+    ``prepared_dir`` is the output folder of earlier jobs. Whichever of the cube, its monthly
+    normals, the static node features, the feature table and the two trained models are stored
+    there are used as such.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, prepared_dir: str | None = None):
         self.spark = spark
         self.tables = Catalog(spark, data_dir)
-        self._prepared_dir = prepared_dir
+        self.prepared_dir = prepared_dir
 
     @cached_property
     def cube(self) -> Cube:
-        stored, normals = self._prepared(STORED_CUBE), self._prepared(STORED_NORMALS)
-        if stored is None:
-            return Cube(self.tables.read("climate_readings"), normals)
-        return Cube(stored.drop("lat", "lon"), normals, deduplicated=True)
+        if self.prepared_dir is None:
+            return Cube(self.tables.read("climate_readings"))
+        stored = StoredCube(self.spark, self.prepared_dir)
+        if stored.table.exists:
+            return stored.open()
+        return Cube(self.tables.read("climate_readings"), stored.valid_normals())
 
     @cached_property
     def grid(self) -> Grid:
@@ -87,6 +92,13 @@ class Territory:
         self.prepare("axes", "raster", "boundaries")
         return static_features(self.grid, self.raster, self.boundaries, self.statistics)
 
+    def keeping_static_nodes(self) -> "Territory":
+        """Assign the nodes now, for a job that needs ``static_nodes`` more than once."""
+        self.prepare("calendar", "static_nodes", "risk_model")
+        if self._prepared(STORED_STATIC_NODES) is None:
+            self.static_nodes = materialized(self.static_nodes)
+        return self
+
     def prepare(self, *parts: str) -> "Territory":
         """Fetch small facts that plans are built from side by side, instead of one by one."""
         concurrently(self.spark, *(partial(_FACTS[part], self) for part in parts))
@@ -99,8 +111,8 @@ class Territory:
 
     def with_places(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add land use and municipal features to points with ``lat`` and ``lon``."""
-        municipal = municipalities_of(points, key, self.boundaries, self.statistics)
-        placed = self.raster.with_land_use(points, key).join(municipal, list(key), "left")
+        covered = self.raster.with_land_use(points, key).select(*points.columns, "land_use")
+        placed = with_municipality(points, key, self.boundaries, self.statistics, onto=covered)
         return placed.select(*points.columns, *PLACE_FEATURES)
 
     def with_features(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -118,9 +130,9 @@ class Territory:
         return self.tables.read_verbatim(name) if trained is None else trained
 
     def _prepared(self, name: str) -> DataFrame | None:
-        if self._prepared_dir is None:
+        if self.prepared_dir is None:
             return None
-        table = Table(self.spark, self._prepared_dir, name)
+        table = Table(self.spark, self.prepared_dir, name)
         return table.read() if table.exists else None
 
 
