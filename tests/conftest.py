@@ -19,7 +19,7 @@ SMALL_DATA_SETTINGS = {
     "spark.shuffle.sort.bypassMergeThreshold": "0",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "5",
+    "spark.sql.ui.retainedExecutions": "60",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -56,7 +56,7 @@ def test_geojson_keeps_ids_types_and_coordinates(spark, awkward_dir, out_dir, tm
     written = sorted(map(json.loads, lines), key=lambda feature: feature["id"])
     collection = tmp_path / "all.geojson"
     collection.write_text(json.dumps({"type": "FeatureCollection", "features": written}, indent=1))
-    assert parsed(geojson.read_feature_collection(spark, str(collection))) == [
+    assert parsed(geojson.read_delivered_features(spark, str(collection))) == [
         (position, *feature[1:]) for position, feature in enumerate(parsed(readable))
     ]
 
@@ -144,7 +144,7 @@ def test_netcdf_record_variables_are_interleaved():
 
 
 def test_packed_netcdf_values_and_other_time_units_are_understood(spark, tmp_path):
-    packing = {"scale_factor": 0.5, "add_offset": 10.0, "_FillValue": np.int16(-1), "units": "K"}
+    packing = {"scale_factor": 0.5, "add_offset": 10.0, "_FillValue": np.int16(-1), "units": "°C"}
     variables = {
         "time": netcdf.Variable(
             ("time",), np.array([12.0, 36.0]), {"units": "hours since 2020-2-28"}

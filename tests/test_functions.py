@@ -45,11 +45,9 @@ def test_binary_search_counts_the_starts_at_or_below(evaluate, size):
     assert found == [*(sum(start <= value for start in starts) for value in values), None]
 
 
-def test_magnitude_buckets_keep_the_order(evaluate):
-    positive = [5e-324, 1e-300, 0.5, 1.0, 1.1, 3e38, 1.7e308]
-    values = [*(-value for value in reversed(positive)), 0.0, *positive]
-    found = evaluate(numeric.magnitude_bucket("x", 8), "x DOUBLE", *values)
-    assert found == sorted(set(found))
+def test_whole_number_intervals_are_exact_beyond_the_range_of_doubles(evaluate):
+    found = evaluate(numeric.interval_of("x", [2**60 + 1]), "x BIGINT", 2**60, 2**60 + 1)
+    assert found == [0, 1]
 
 
 def test_nearest_stored_day_ties_to_the_later_and_clamps(evaluate):

@@ -11,6 +11,7 @@ from gridrisk.operators.quality import Box, check_climate, check_fires, check_st
 from gridrisk.plans import features, ingest, quality
 from gridrisk.sources.catalog import Catalog, SchemaMismatch
 from gridrisk.sources.outputs import Output, Table
+from gridrisk.stored_cube import StoredCube
 from tests import awkward
 from tests.support import Stopped, assert_same_table, rows_of, stated, stopping_at_commit
 
@@ -37,17 +38,17 @@ def test_the_cube_is_not_built_from_readings_of_another_schema(spark, tmp_path,
 def test_a_stopped_upsert_resumes_and_a_repeated_delivery_changes_nothing(spark, tmp_path, out_dir):
     readings = [row for row in awkward.tables()["climate_readings"] if row[2].year == 2022]
     data_dir = awkward.write(tmp_path / "data", climate_readings=readings)
-    with stopping_at_commit("live_cube", 2), pytest.raises(Stopped):
+    with stopping_at_commit("climate_cube", 2), pytest.raises(Stopped):
         ingest.climate_cube_upsert(spark, data_dir, out_dir=out_dir)
-    halfway = ingest.live_cube(spark, out_dir)
+    halfway = StoredCube(spark, out_dir).table
     assert [name[:4] for name in halfway.properties["deliveries"]] == ["2022"]
     assert halfway.read().count() == len({row[1:3] for row in readings if row[-1].year == 2022})
 
     expected = stated("climate_cube_upsert", data_dir)
     assert_same_table(ingest.climate_cube_upsert(spark, data_dir, out_dir=out_dir), expected)
-    cube = ingest.live_cube(spark, out_dir)
-    ingest.merge_delivery(cube, Catalog(spark, data_dir).read("climate_readings"), "all again")
-    assert_same_table(cube.read(), expected)
+    cube = StoredCube(spark, out_dir)
+    cube.merge(Catalog(spark, data_dir).read("climate_readings"), "all again")
+    assert_same_table(cube.table.read(), expected)
 
 
 @pytest.mark.parametrize(
@@ -124,10 +125,28 @@ def test_validation_ends_with_the_failed_checks(spark, awkward_dir, caplog):
     assert "land_use.crs" in caplog.messages[-1]
 
 
+def _report(spark, out_dir: str) -> str:
+    parts = sorted(Path(Output(spark, out_dir, "quality_report").folder).glob("part-*"))
+    return "".join(part.read_text() for part in parts)
+
+
+def test_the_text_report_lists_every_cause_by_frequency(shuffling_spark, tmp_path, out_dir):
+    causes = [*(f"cause {n}" for n in range(400)), "cause 7", "two\nlines"]
+    day, moment = dt.date(2020, 1, 1), dt.datetime(2020, 1, 2)
+    fires = [(n, day, 40.0, 9.0, 1.0, 1, cause, moment) for n, cause in enumerate(causes)]
+    data_dir = awkward.write(tmp_path / "data", fire_events=fires)
+    quality.data_quality_report(shuffling_spark, data_dir, out_dir=out_dir)
+    lines = _report(shuffling_spark, out_dir).splitlines()
+    listed = [line for line in lines if line.startswith("cause ")]
+    assert lines[0] == "Data quality report" and len(listed) == 401
+    assert (listed[0], listed[-1]) == ('cause "cause 7": n 2', r'cause "two\nlines": n 1')
+    assert {f'cause "cause {n}": n 1' for n in range(400) if n != 7} < set(listed)
+
+
 def test_the_text_report_is_replaced_by_a_later_one(spark, awkward_dir, small_dir, out_dir):
     for data_dir, fact in ((awkward_dir, "system: not stated"), (small_dir, "system: EPSG:4326")):
         quality.data_quality_report(spark, data_dir, out_dir=out_dir)
-        report = Path(Output(spark, out_dir, "quality_report").folder, "report.txt").read_text()
+        report = _report(spark, out_dir)
         assert {"climate", "fire_events", "land_use", "socioeconomic"} < set(report.splitlines())
         days = stated("present_readings", data_dir)["date"].to_pylist()
         period = f"from {min(days)} to {max(days)}"

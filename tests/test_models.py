@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from gridrisk.models import boosting
+from gridrisk.models import boosting, linear
 from gridrisk.models.boosting import Settings, best_round, fit_boosted, stopping_round
 from gridrisk.models.encoding import Encoder, encoded
 from gridrisk.models.metrics import classification_metrics, regression_metrics
@@ -59,13 +59,10 @@ def test_boosting_reaches_the_noise_and_reports_the_errors_of_its_saved_model(sp
     assert gaps.abs().max() < 1e-9
 
 
-def test_a_boosted_model_depends_on_neither_partitions_nor_its_companions(
-    spark, steps, monkeypatch
-):
+def test_a_boosted_model_depends_on_neither_partitions_nor_its_companions(spark, steps):
     settings = Settings(4, 0.1, row_share=0.7, feature_share=0.7)
     (alone,) = _boost(steps, [settings], 8)
-    monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 500)
-    full, together = _boost(steps.orderBy("b"), [Settings(4, 0.1), settings], 8)
+    full, together = _boost(steps.orderBy("b"), [Settings(4, 0.1), settings], 8, tasks=5)
     assert rows_of(together.model.as_frame(spark)) == rows_of(alone.model.as_frame(spark))
     assert all(tree.covers.sum() == 2400 for tree in full.model.trees)
     assert all(1550 < tree.covers.sum() < 1800 for tree in alone.model.trees)
@@ -86,6 +83,24 @@ def test_boosting_survives_the_loss_of_its_cached_rows(spark, steps, monkeypatch
     assert rows_of(disturbed.model.as_frame(spark)) == rows_of(undisturbed.model.as_frame(spark))
 
 
+def test_each_finished_tree_is_sent_to_the_rows_once(steps, monkeypatch):
+    update, sent = boosting._State.update, []
+
+    def counted_update(state, change):
+        sent.append(change.keywords["finished"][0][2].copy())
+        update(state, change)
+
+    monkeypatch.setattr(boosting._State, "update", counted_update)
+    (fit,) = _boost(steps, [Settings()], 5)
+    np.testing.assert_array_equal(sent[1:], [tree.leaves for tree in fit.model.trees[1:]])
+
+
+def test_a_logistic_fit_that_stops_short_is_refused(steps, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_STEPS", 1)
+    with pytest.raises(linear.NotConverged):
+        linear.fit_logistic(steps, ["id"], Encoder.fit(steps, ["a", "b"]), [1.0])
+
+
 def test_the_first_stump_is_the_best_split(steps):
     (fit,) = _boost(steps, [Settings(1, 1.0)], 1)
     (stump,), train = fit.model.trees, steps.where("id < 2400").toArrow().to_pandas()

@@ -6,8 +6,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from gridrisk.operators.joins import lookup, with_summary
-from gridrisk.operators.ordering import medians, running_totals, with_positions
+from gridrisk.models.metrics import classification_metrics
+from gridrisk.operators.joins import fits_broadcast, hot_values, lookup, with_summary
+from gridrisk.operators.ordering import medians, running_totals, value_bucket, with_positions
 from gridrisk.session import small_frame
 from tests.support import rows_of
 
@@ -33,6 +34,25 @@ def test_medians_are_exact_with_ties_and_across_buckets(spark):
     assert dict(medians(counts, ["g"]).collect()) == dict(enumerate(map(statistics.median, groups)))
 
 
+def test_buckets_stay_even_and_the_auc_exact_when_half_the_scores_are_nearly_one(spark):
+    prob = "IF(id < 10000, id / 10010, 0.999 + id / 1e9) AS prob"
+    scores = spark.range(20_000).selectExpr(prob, "int(id % 2) AS target")
+    sizes = [n for _, n in scores.groupBy(value_bucket(scores, "prob")).count().collect()]
+    assert len(sizes) >= 30 and max(sizes) < 1.5 * 20_000 / len(sizes)
+    # The k-th of 10,000 positives beats k negatives.
+    assert classification_metrics(scores).first().auc == pytest.approx(10_001 / 20_000, abs=1e-12)
+
+
+def test_only_hot_values_are_salted(spark):
+    rows = spark.range(16_000).selectExpr("IF(id % 2 = 0, id, NULL) AS k")
+    assert list(hot_values(rows, ["k"]).values()) == [8]
+
+
+def test_a_counted_table_obeys_the_byte_limit_of_the_session(spark):
+    assert fits_broadcast(spark.range(1), size=100_000)
+    assert not fits_broadcast(spark.range(1).selectExpr("id", "string(id) AS a"), size=900_000)
+
+
 def test_positions_have_no_gaps_when_one_value_holds_most_rows(shuffling_spark):
     rows = shuffling_spark.range(3000).selectExpr("id", "IF(id % 5 = 0, -id, 7) AS day")
     numbered = with_positions(rows, "day", "id")

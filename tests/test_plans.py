@@ -2,11 +2,12 @@
 
 import datetime as dt
 import re
+from functools import partial
 
 import pytest
 
 from gridrisk.operators.joins import lookup
-from gridrisk.plans import climate, features, fires, land, risk, sampling, scenarios
+from gridrisk.plans import climate, features, fires, land, municipalities, risk, sampling, scenarios
 from gridrisk.territory import Territory
 from tests.support import assert_same_table, stated
 
@@ -45,6 +46,33 @@ def test_features_read_the_cube_once_and_need_no_broadcast(shuffling_spark, smal
     assert "Broadcast" not in plan
 
 
+def _shuffles(spark, build) -> int:
+    """The shuffles by key of a job, with those of all steps that it runs on the way."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    tag = f"shuffles of {id(build)}"
+    spark.sparkContext.setJobDescription(tag)
+    try:
+        build().collect()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList())
+    plans = [run.physicalPlanDescription() for run in runs if run.description() == tag]
+    assert 3 < len(plans) < int(spark.conf.get("spark.sql.ui.retainedExecutions"))
+    final = "".join(plan.partition("\n+- == Initial Plan ==")[0] for plan in plans)
+    return len(set(re.findall(r"QueryStage \d+\n.*- Exchange hashpart.*plan_id=(\d+)", final)))
+
+
+def test_features_take_few_shuffles_without_broadcasts(shuffling_spark, awkward_dir):
+    territory = Territory(shuffling_spark, awkward_dir)
+    assert 10 < _shuffles(shuffling_spark, lambda: features.labelled(territory)) <= 27
+
+
+def test_profiles_take_few_shuffles_without_broadcasts(shuffling_spark, awkward_dir):
+    profile = partial(municipalities.municipality_profile, shuffling_spark, awkward_dir)
+    assert 10 < _shuffles(shuffling_spark, profile) <= 31
+
+
 def test_sparse_points_drop_unneeded_months_before_the_shuffle(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("gridrisk.operators.enrich.READINGS_PER_NORMAL", 0)
     rows = features.labelled(Territory(spark, awkward_dir))

@@ -20,15 +20,10 @@ from gridrisk.territory import Territory
 from tests.support import assert_same_table, rows_of, stated
 
 
-def test_axes_too_long_to_inline_give_the_same_nodes(spark, awkward_dir):
-    territory = Territory(spark, awkward_dir)
-    merged = Grid(territory.tables.read("grid_nodes"), max_inline=3)
-    assert merged.axes is None
-    found, expected = (
-        grid.with_nearest_node(territory.fires, ["event_id"]).select("event_id", "node_id")
-        for grid in (merged, territory.grid)
-    )
-    assert rows_of(found) == rows_of(expected)
+def test_scattered_points_are_refused_as_a_lattice(spark, monkeypatch):
+    monkeypatch.setattr("gridrisk.operators.grid.MAX_COORDINATES", 10)
+    with pytest.raises(ValueError, match="lattice"):
+        assert Grid(spark.range(9).selectExpr("id AS node_id", "id AS lat", "id AS lon")).axes
 
 
 def _strictly_inside(x: float, y: float, rings: list) -> bool:

@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order and restarts change nothing in a stream's result."""
 
+import datetime as dt
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,10 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridrisk.sources.outputs import Table
-from gridrisk.streaming import fires, weather
+from gridrisk.streaming import batches, fires, weather
 from gridrisk.streaming.batches import awaits
 from tests import awkward
-from tests.support import assert_same_table, stated, stopping_at_commit
+from tests.support import assert_same_table, rows_of, stated, stopping_at_commit
 
 
 @pytest.mark.parametrize(
@@ -58,6 +59,30 @@ def test_a_later_run_takes_in_only_the_new_files(spark, awkward_dir, tmp_path, o
     assert_same_table(counts, stated("stream_climate_quality", awkward_dir))
 
 
+def test_the_files_that_a_batch_reads_do_not_grow_with_history(spark, tmp_path, out_dir, monkeypatch):
+    for n in range(20):
+        moment = dt.datetime(2020, 1, 1) + dt.timedelta(days=3 * n)
+        path = tmp_path / "data" / "climate_readings.parquet" / f"{n:02d}.parquet"
+        awkward.write_rows(path, "climate_readings", [(n, 1, moment.date(), *[1.0] * 5, moment)] * 2)
+    read, count, opened = Table._read, batches.count_with_repeats, []
+
+    def counted_read(table, folders):
+        rows = read(table, folders)
+        opened[-1] += len(rows.inputFiles())
+        return rows
+
+    def counted_batch(*arguments):
+        opened.append(0)
+        count(*arguments)
+
+    monkeypatch.setattr(Table, "_read", counted_read)
+    monkeypatch.setattr(weather, "count_with_repeats", counted_batch)
+    data_dir = str(tmp_path / "data")
+    found = weather.stream_climate_quality(spark, data_dir, out_dir=out_dir, files_per_batch=1)
+    assert rows_of(found["n_rows", "readings"]) == [(2, 1)] * 20
+    assert len(opened) == 20 and max(opened[10:]) <= max(opened[:10])
+
+
 def test_a_running_stream_takes_in_files_as_they_appear(spark, awkward_dir, tmp_path, out_dir):
     rows, folder = awkward.tables()["climate_readings"], tmp_path / "climate_readings.parquet"
     folder.mkdir()

@@ -4,6 +4,7 @@ import datetime as dt
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -21,6 +22,8 @@ from gridrisk.plans import (
 )
 from gridrisk.plans.workflows import Progress, StageFailed
 from gridrisk.sources.outputs import Table
+from gridrisk.stored_cube import StoredCube
+from gridrisk.territory import Territory
 from tests import awkward
 from tests.support import Stopped, assert_same_table, rows_of, stated, stopping_at_commit
 
@@ -114,6 +117,61 @@ def test_a_map_can_start_from_prepared_tables_alone(spark, awkward_dir, tmp_path
     assert_same_table(found, stated("risk_map_day", awkward_dir))
 
 
+def test_a_correction_reaches_the_next_map_which_reads_one_month(spark, tmp_path, out_dir):
+    readings = [row for row in awkward.tables()["climate_readings"] if row[2].year >= 2020]
+    _, node, _, *_, received = readings[0]
+    correction = (10**6, node, dt.date(2020, 6, 30), 44.0, 5.0, 9.0, 0.0, 0.1, received)
+    first = awkward.write(tmp_path / "first", climate_readings=readings)
+    later = awkward.write(tmp_path / "later", climate_readings=[correction])
+    both = awkward.write(tmp_path / "both", climate_readings=[*readings, correction])
+    for job in (ingest.climate_cube_build, climate.monthly_climatology, risk.static_node_features):
+        job(spark, first, out_dir=out_dir)
+    ingest.climate_cube_upsert(spark, later, out_dir=out_dir)
+    assert StoredCube(spark, out_dir).valid_normals() is None
+    climate.monthly_climatology(spark, later, out_dir=out_dir)
+
+    found = risk.day_map(Territory(spark, later, out_dir), risk.MAP_DATE)
+    assert_same_table(found, stated("risk_map_day", both))
+    assert set(stated("risk_map_day", both)["prob"]) != set(stated("risk_map_day", first)["prob"])
+    (month,) = (path for path in found.inputFiles() if "climate_cube" in path)
+    assert "year=2020/month=6/" in month
+
+
+def test_a_stopped_refresh_keeps_the_earlier_maps_and_then_catches_up(spark, tmp_path, out_dir):
+    readings = [row for row in awkward.tables()["climate_readings"] if row[2].year >= 2021]
+    arrived = [row for row in readings if row[-1] < dt.datetime(2023, 8, 1)]
+    whole = awkward.write(tmp_path / "whole", climate_readings=readings)
+    early = awkward.write(tmp_path / "early", climate_readings=arrived)
+    first, key = dt.date(2022, 10, 1), ["date", "node_id"]
+    refresh = partial(hindcast.risk_archive_refresh, spark, whole, out_dir=out_dir, first=first)
+    with stopping_at_commit("risk_maps", 2), pytest.raises(Stopped):
+        refresh()
+    (last,) = Table(spark, out_dir, "risk_maps").read().selectExpr("max(date)").first()
+    assert last == dt.date(2023, 7, 31)
+
+    old, new = (stated("node_day_risk", folder).to_pandas() for folder in (early, whole))
+    old = old[old.date <= last].rename(columns={"prob": "old_prob"})[[*key, "old_prob"]]
+    ids = stated("current_readings", whole).to_pandas().rename(columns={"date": "matched_date"})
+    expected = new[new.date >= first].merge(old, "left", key)
+    expected = expected.merge(ids.astype({"reading_id": "Int64"}), "left", ["node_id", "matched_date"])
+    found = refresh()
+    assert_same_table(found, pa.Table.from_pandas(expected[found.columns], preserve_index=False))
+    assert set(refresh().inputFiles()) == set(found.inputFiles())
+
+
+def test_a_snapshot_replaces_only_its_own_date(spark, awkward_dir, out_dir):
+    risk.static_node_features(spark, awkward_dir, out_dir=out_dir)
+    spring, summer = dt.date(2016, 3, 1), dt.date(2021, 8, 9)
+    for date, offsets in ((spring, [0, 1]), (summer, [0, 1]), (summer, [3])):
+        municipalities.dashboard_snapshot(
+            spark, awkward_dir, out_dir=out_dir, prepared_dir=out_dir, date=date, temp_offsets=offsets
+        )
+    fetch = partial(municipalities.fetch_snapshot, spark, out_dir)
+    assert {row.temp_offset for row in fetch(summer, "maps").collect()} == {3}
+    assert fetch(spring, "maps", temp_offset=1, humidity_offset=-5).count() == len(awkward.NODES)
+    assert fetch(spring, "profiles", municipality_id="MUN_001").count() == 14
+
+
 def test_reports_are_fetched_by_municipality_and_date(spark, awkward_dir, out_dir):
     dates = dt.date(2016, 3, 1), dt.date(2021, 8, 9)
     for date in dates:
