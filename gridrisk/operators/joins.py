@@ -1,5 +1,7 @@
 """Joins and fan-outs that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,9 @@ SALT = "_salt"
 # Fewer rows than this are never worth splitting.
 MIN_HOT_ROWS = 64
 
+# Work is divided on the evidence of so many values, and so many more per shuffle partition.
+GLANCED, GLANCED_PER_PARTITION = 5000, 40
+
 # This many compressed bytes hold up to about a million rows.
 BYTES_PER_SPREAD_TASK = 2**20
 
@@ -35,16 +40,27 @@ def fits_broadcast(table: DataFrame, size: int | None = None, copies: int = 1) -
     return copies * estimated_bytes(table) <= limit
 
 
+def glance(rows: DataFrame, value: Column) -> tuple[list, int]:
+    """Some of a column's values, ascending, to plan an even division of work; and the rows' number.
+
+    No result depends on which they are, and nothing is shuffled to get them.
+    """
+    size = rows.count()
+    wanted = GLANCED + GLANCED_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    some = rows.select(value).sample(min(wanted / max(size, 1), 1.0), seed=0)
+    return sorted(found for (found,) in some.collect() if found is not None), size
+
+
 def hot_values(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hashes of the values that would overload a task, each with the salts that it needs.
 
     A value is hot above half a task's even share of the rows, so there are at most twice as many
     hot values as shuffle partitions, and at most twice as many salts again.
     """
-    counts = rows.groupBy(F.xxhash64(*on).alias("value")).agg(F.count("*").alias("n"))
-    share = f"greatest(sum(n) / {2 * shuffle_partitions(rows.sparkSession)}, {MIN_HOT_ROWS})"
-    hot = with_summary(counts, f"{share} AS share").where("n > share")
-    return dict(hot.selectExpr("value", "int(ceil(n / share))").collect())
+    seen, size = glance(rows, F.xxhash64(*on))
+    share = max(size / (2 * shuffle_partitions(rows.sparkSession)), MIN_HOT_ROWS)
+    salts = {value: math.ceil(n * size / len(seen) / share) for value, n in Counter(seen).items()}
+    return {value: n for value, n in salts.items() if n > 1}
 
 
 def lookup(
@@ -59,13 +75,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (left, inner or anti), however many rows share one join value.
 
-    A table that fits is broadcast; ``size`` bounds its rows, if that is known. Otherwise the join
-    values are counted first. Rows with a hot value, null included, are salted by their own ``key``,
-    and only the table rows of those values are copied to each salt. Either way, the plan that is
-    returned reads each side once, so lookups can be chained.
+    A table that fits is broadcast; ``size`` bounds its rows, if that is known. Otherwise rows with
+    a hot value, null included, are salted by their own ``key``, and only the table rows of those
+    values are copied to each salt. Either way, the plan that is returned reads each side once, so
+    lookups can be chained.
 
-    To spare ``rows`` a second evaluation, the values are counted in ``like``, a cheaper table with
-    the same ones, or ``costly`` rows are checkpointed.
+    Finding the hot values evaluates ``rows``. To spare that, give ``like``, a cheaper table with
+    the same values, or have ``costly`` rows checkpointed.
     """
     on = list(on)
     if fits_broadcast(table, size):

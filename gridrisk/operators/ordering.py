@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from gridrisk.functions.numeric import interval_of
 from gridrisk.functions.sql import array_literal
+from gridrisk.operators.joins import glance
 from gridrisk.session import shuffle_partitions
 from gridrisk.workspace import checkpointed
 
 BUCKETS_PER_PARTITION = 4
 
+_HOLDS_MIDDLE = "2 * _n_before <= n_total AND 2 * (_n_before + _n_inside) >= n_total"
+
 
 def value_bucket(rows: DataFrame, value: str) -> Column:
     """Order-preserving buckets of a number, cut at its quantiles in ``rows``, which are read for it.
 
     Rows that are distinct values thus fill the buckets evenly, however closely the values crowd.
     """
-    n = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    shares = array_literal((k / n for k in range(1, n)), "DOUBLE")
-    (cuts,) = rows.selectExpr(f"percentile_approx(double({value}), {shares}, {10 * n})").first()
-    return interval_of(f"double({value})", sorted(set(cuts or ())))
+    seen, _ = glance(rows, F.expr(f"double({value})"))
+    step = max(len(seen) // (BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)), 1)
+    return interval_of(f"double({value})", sorted(set(seen[step::step])))
 
 
 def up_to_here(by: Sequence[str], order: str | list[str]) -> WindowSpec:
@@ -47,15 +49,13 @@ def _bucket_offsets(
         *(F.expr(f"min({name}) AS _{name}_low") for name in ranged),
         *(F.expr(f"max({name}) AS _{name}_high") for name in ranged),
     )
-    offsets = buckets.selectExpr(
+    return buckets.selectExpr(
         "*",
         *(f"coalesce(sum(_{a}_inside) {earlier}, 0) AS _{a}_before" for a in amounts),
         *(f"sum(_{a}_inside) {whole} AS {a}_total" for a in amounts),
         *(f"min(_{name}_low) {whole} AS {name}_low" for name in ranged),
         *(f"max(_{name}_high) {whole} AS {name}_high" for name in ranged),
     )
-    # Spark cannot tell that buckets are far fewer than rows, and might broadcast the rows instead.
-    return offsets.hint("shuffle_hash")
 
 
 def running_totals(
@@ -74,7 +74,9 @@ def running_totals(
     """
     bucketed = rows.withColumn("_bucket", value_bucket(rows, order) if bucket is None else bucket)
     inside = up_to_here([*by, "_bucket"], order)
-    return bucketed.join(_bucket_offsets(bucketed, amounts, by, ranged), [*by, "_bucket"]).select(
+    # Spark cannot tell that buckets are far fewer than rows, and might broadcast the rows instead.
+    offsets = _bucket_offsets(bucketed, amounts, by, ranged).hint("shuffle_hash")
+    return bucketed.join(offsets, [*by, "_bucket"]).select(
         *rows.columns,
         *((F.sum(a).over(inside) + F.col(f"_{a}_before")).alias(f"{a}_so_far") for a in amounts),
         *(f"{a}_total" for a in amounts),
@@ -90,13 +92,14 @@ def medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     present = counts.where("value IS NOT NULL")
     bucketed = present.withColumn("_bucket", value_bucket(counts, "value"))
-    middle = _bucket_offsets(bucketed, ["n"], by).where(
-        "2 * _n_before <= n_total AND 2 * (_n_before + _n_inside) >= n_total"
-    )
+    middle = _bucket_offsets(bucketed, ["n"], by).where(_HOLDS_MIDDLE).hint("shuffle_hash")
+    return _middle_value(bucketed.join(middle, [*by, "_bucket"]), by)
+
+
+def _middle_value(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     so_far = F.sum("n").over(up_to_here([*by, "_bucket"], "value")) + F.col("_n_before")
     return (
-        bucketed.join(middle, [*by, "_bucket"])
-        .withColumn("so_far", so_far)
+        counts.withColumn("so_far", so_far)
         .where("2 * (so_far - n) <= n_total AND 2 * so_far >= n_total")
         .groupBy(*by)
         .agg(F.avg("value").alias("median"))
@@ -104,10 +107,16 @@ def medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact ``median`` of each numeric column that has a value, named in ``item``."""
+    """The exact ``median`` of each numeric column that has a value, named in ``item``.
+
+    Only the values in a column's one or two middle buckets are shuffled.
+    """
     numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
-    values = numbers.unpivot([], list(columns), "item", "value")
-    return medians(values.groupBy("item", "value").agg(F.count("*").alias("n")), ["item"])
+    values = numbers.unpivot([], list(columns), "item", "value").dropna().withColumn("n", F.lit(1))
+    bucketed = values.withColumn("_bucket", value_bucket(values, "value"))
+    middle = F.broadcast(_bucket_offsets(bucketed, ["n"], ["item"]).where(_HOLDS_MIDDLE))
+    counts = bucketed.join(middle, ["item", "_bucket"]).groupBy(*middle.columns, "value")
+    return _middle_value(counts.agg(F.sum("n").alias("n")).repartition("item"), ["item"])
 
 
 def with_positions(rows: DataFrame, *order: str | Column) -> DataFrame:

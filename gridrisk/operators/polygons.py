@@ -78,7 +78,11 @@ class Boundaries:
     @classmethod
     def of(cls, features: DataFrame) -> "Boundaries":
         """Prepare ``(feature_id, municipality_id, geometry)``; unreadable ones contain nothing."""
-        polygons = materialized(_polygons(features))
+        # Of equal boundaries only the first can win, so no point has to meet the others.
+        distinct = features.groupBy(F.sha2("geometry", 256)).agg(
+            *map(F.expr, _FIRST_FEATURE), F.any_value("geometry").alias("geometry")
+        )
+        polygons = materialized(_polygons(distinct))
         found = polygons.selectExpr(
             "sort_array(collect_set(tile_size)) AS sizes",
             "count(*) AS polygons",
@@ -146,9 +150,8 @@ def _polygons(features: DataFrame) -> DataFrame:
     parts = features.select(
         "feature_id",
         "municipality_id",
-        "geometry",
-        F.expr("unhex(sha2(geometry, 256)) AS digest"),
-    ).select("*", F.posexplode(parse_shape("geometry")).alias("part", "rings"))
+        F.posexplode(parse_shape("geometry")).alias("part", "rings"),
+    )
     level = f"floor(log({TILE_SIZE_RATIO}, greatest(east - west, north - south)))"
     return (
         parts.select("*", F.inline(F.array(bounding_box("get(rings, 0)"))))
@@ -156,22 +159,14 @@ def _polygons(features: DataFrame) -> DataFrame:
         .selectExpr("*", f"pow({TILE_SIZE_RATIO}, {level}) AS tile_size")
         .withColumn("positions", F.size(F.flatten("rings")))
         .withColumn("strip_height", mean_edge_rise("rings"))
-        .drop("geometry")
     )
 
 
 def _by_tile(polygons: DataFrame) -> DataFrame:
-    """Each polygon's bounding box and strip height, once per tile that the box reaches.
-
-    Of equal boundaries only the first can win, so no point has to meet the others.
-    """
+    """Each polygon's bounding box and strip height, once per tile that the box reaches."""
     tiles = "explode(sequence(floor({} / tile_size), floor({} / tile_size)))".format
     return (
-        polygons.groupBy(
-            "digest", "part", "west", "south", "east", "north", "tile_size", "strip_height"
-        )
-        .agg(*map(F.expr, _FIRST_FEATURE))
-        .drop("digest")
+        polygons.drop("rings", "positions")
         .withColumn("tile_x", F.expr(tiles("west", "east")))
         .withColumn("tile_y", F.expr(tiles("south", "north")))
     )

@@ -18,7 +18,7 @@ from gridrisk.functions.dates import days_between
 from gridrisk.functions.text import scenario_text, with_decimals, with_thousands
 from gridrisk.operators import risk
 from gridrisk.operators.cube import on_every_day
-from gridrisk.operators.enrich import first_statistics
+from gridrisk.operators.enrich import first_statistics, with_anomalies
 from gridrisk.operators.joins import spread, with_summary
 from gridrisk.operators.quality import value_counts
 from gridrisk.operators.risk import SCENARIO
@@ -81,14 +81,19 @@ def municipality_profile(
 
     The risk is that of the scenario which the two offsets describe.
     """
-    territory = Territory(spark, data_dir, prepared_dir).keeping_static_nodes()
-    risks = _scenario_means(territory, [date], [(temp_offset, humidity_offset)])
-    fires = yearly_fires(territory).groupBy(ID).agg(F.sum("fires").alias("fires"))
+    territory = Territory(spark, data_dir, prepared_dir)
+    territory.prepare("calendar", "static_nodes", "risk_model")
+    cube, model = territory.cube, territory.risk_model
+    weather = with_anomalies(cube.snapshots([date]), cube.normals([date.month]))
+    nodes = territory.static_nodes.where(f"{ID} IS NOT NULL").join(weather, "node_id", "left")
+    logits = nodes.withColumn("logit", model.value())
+    scores = risk.under_scenarios(logits, model, [(temp_offset, humidity_offset)])
+    risks = scores.groupBy(ID).agg(F.count("*").alias("nodes"), F.avg("prob").alias("avg_risk"))
+    fires = value_counts(territory.boundaries.containing(territory.fires, ["event_id"]), ID)
     return (
         first_statistics(territory.statistics)
-        .join(fires, ID, "left")
-        .join(_node_counts(territory), ID, "left")
-        .join(risks.select(ID, "avg_risk"), ID, "left")
+        .join(fires.withColumnRenamed("n", "fires"), ID, "left")
+        .join(risks, ID, "left")
         .fillna(0, ["fires", "nodes"])
     )
 
