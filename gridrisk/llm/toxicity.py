@@ -134,7 +134,7 @@ def train_toxicity(
             tol=1e-4,
         ).fit(rows.withColumn("features", array_to_vector(F.col("inputs"))))
     *weights, hits_weight, length_weight = fitted.coefficients.toArray().tolist()
-    weights = {stem: weight for stem, weight in zip(telling, weights, strict=True) if weight}
+    weights = dict(zip(telling, weights, strict=True))
     return ToxicityModel(costs, weights, hits_weight, length_weight, fitted.intercept)
 
 
