@@ -23,7 +23,8 @@ def test_the_cube_is_read_back_by_variable_and_period(spark, tmp_path, out_dir):
     summer = ingest.read_cube(spark, out_dir, ["ndvi"], (dt.date(2020, 6, 30), dt.date(2020, 8, 1)))
     assert summer.columns == ["node_id", "date", "lat", "lon", "reading_id", "ndvi"]
     assert summer.schema["ndvi"].metadata == VARIABLE_METADATA["ndvi"]
-    assert {Path(path).parent.name for path in summer.inputFiles()} == {"month=6", "month=8"}
+    opened = (path for path in summer.inputFiles() if "/cube_coordinates/" not in path)
+    assert {Path(path).parent.name for path in opened} == {"month=6", "month=8"}
     assert {row.date.day for row in summer.collect()} == {30, 1}
 
 

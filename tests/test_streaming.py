@@ -64,16 +64,17 @@ def test_the_files_that_a_batch_reads_do_not_grow_with_history(spark, tmp_path,
         moment = dt.datetime(2020, 1, 1) + dt.timedelta(days=3 * n)
         path = tmp_path / "data" / "climate_readings.parquet" / f"{n:02d}.parquet"
         awkward.write_rows(path, "climate_readings", [(n, 1, moment.date(), *[1.0] * 5, moment)] * 2)
-    read, count, opened = Table._read, batches.count_with_repeats, []
+    read, count, paths, opened = Table._read, batches.count_with_repeats, [], []
 
     def counted_read(table, folders):
         rows = read(table, folders)
-        opened[-1] += len(rows.inputFiles())
+        paths.extend(rows.inputFiles())
         return rows
 
     def counted_batch(*arguments):
-        opened.append(0)
+        paths.clear()
         count(*arguments)
+        opened.append(len(paths))
 
     monkeypatch.setattr(Table, "_read", counted_read)
     monkeypatch.setattr(weather, "count_with_repeats", counted_batch)
