@@ -32,7 +32,7 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
 
 
 class Bags(NamedTuple):
-    """Weighted sets: bag ``i`` has the ascending ``elements`` from ``starts[i]`` on, with ``weights``."""
+    """Weighted sets: bag ``i`` has the ascending ``elements`` from ``starts[i]`` on."""
 
     elements: np.ndarray
     weights: np.ndarray
@@ -97,7 +97,8 @@ class Bags(NamedTuple):
             slot = bag * slots + ((coins >> 32) * np.uint64(slots) >> 32).view(np.int64)
             np.minimum.at(earliest.ravel(), slot[counts], (moment | draw & 0xFFFFFFFF)[counts])
             going = np.flatnonzero(moment[-1] <= earliest.max(axis=1)[bag])
-            bag, rate, covered, seed, clock = (x[going] for x in (bag, rate, covered, seed, time[-1]))
+            bag, rate, covered, seed = bag[going], rate[going], covered[going], seed[going]
+            clock = time[-1, going]
         return earliest & 0xFFFFFFFF
 
 

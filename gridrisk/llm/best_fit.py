@@ -41,7 +41,7 @@ class CapacityTree:
         self._refresh(room)
 
     def take(self, length: int) -> tuple[int, int] | None:
-        """Remove the sequence with the least room of at least ``length``; return it and its room."""
+        """Remove the sequence with the least room for ``length``; return it and its room."""
         if self.largest[1] < length:
             return None
         node = 1

@@ -1,9 +1,9 @@
 """Restoring disguised words with a noisy-channel model.
 
-A writer may replace letters by look-alikes (``h3ll0``), pull them apart (``h e l l o``) or repeat them
-(``heeello``). Each written character thus has a few readings, each with a channel cost. The Viterbi
-algorithm finds the path through this lattice that is cheapest together with its cost under a
-character language model, which is counted from the whole corpus.
+A writer may replace letters by look-alikes (``h3ll0``), pull them apart (``h e l l o``) or repeat
+them (``heeello``). Each written character thus has a few readings, each with a channel cost. The
+Viterbi algorithm finds the path through this lattice that is cheapest together with its cost under
+a character language model, which is counted from the whole corpus.
 """
 
 import re
@@ -104,7 +104,8 @@ def readings(character: str, times: int) -> list[tuple[str, float]]:
         options += [("", SEPARATOR_COST)] * (character in SEPARATORS)
     shortening = DOUBLED_COST if times == 2 else STRETCHED_COST
     for kept in sorted({1, min(2, times), times}):
-        options += [(letter * kept, cost + shortening * (kept < times)) for letter, cost in meanings]
+        extra = shortening if kept < times else 0.0
+        options += [(letter * kept, cost + extra) for letter, cost in meanings]
     return options
 
 
@@ -160,7 +161,7 @@ class Decoder:
         return self.cheapest(bare)[1] + " " if any(map(str.isalpha, bare)) else ""
 
     def __call__(self, texts: pa.StringArray) -> list[str]:
-        tidy = (INVISIBLE.sub("", unicodedata.normalize("NFKC", text)) for text in texts.to_pylist())
+        tidy = (INVISIBLE.sub("", unicodedata.normalize("NFKC", t)) for t in texts.to_pylist())
         tied = [SPACED_OUT.sub(lambda run: run[0].replace(" ", GAP), text.lower()) for text in tidy]
         words = split_at_whitespace(pa.array(tied, pa.string()))
         return [text[:-1] for text in words.joined(self.remembered(words.distinct), "").to_pylist()]

@@ -42,7 +42,7 @@ def document_key() -> Column:
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, per ``document`` that ``verdicts`` has ``kept``."""
+    """One whole row of ``docs`` per ``document`` that ``verdicts`` has ``kept``."""
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     once = rows.groupBy("document").agg(F.any_value("row").alias("row"))
     return once.join(verdicts.where("kept"), "document", "semi").select("row.*")

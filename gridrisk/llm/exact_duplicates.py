@@ -2,8 +2,8 @@
 
 Texts are cut into blocks of one size. Sorting brings equal blocks together, and the rank of the
 first becomes their integer name. Adjacent names are paired and the pairs are named the same way,
-until each document is one name (after Karp, Miller and Rosenberg, 1972). Names are equal only if the
-contents compared equal; hashes merely decide which task does the comparing.
+until each document is one name (after Karp, Miller and Rosenberg, 1972). Names are equal only if
+the contents compared equal; hashes merely decide which task does the comparing.
 """
 
 from functools import reduce
@@ -59,7 +59,8 @@ def _named(values: DataFrame, n_values: int, scratch: Scratch) -> DataFrame:
     """
     share = max(n_values // (2 * shuffle_partitions(values.sparkSession)) + 1, MIN_HOT_ROWS)
     values = values.withColumn("route", F.xxhash64("value"))
-    hot = values.groupBy("route").agg(F.ceil(F.count("*") / share).alias("salts")).where("salts > 1")
+    needed = values.groupBy("route").agg(F.ceil(F.count("*") / share).alias("salts"))
+    hot = needed.where("salts > 1")
     run = ["route", "salt", "value"]
     runs = scratch.table(
         values.join(F.broadcast(hot), "route", "left")
@@ -80,7 +81,7 @@ def _named(values: DataFrame, n_values: int, scratch: Scratch) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, block_chars: int = 4096) -> DataFrame:
-    """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``document``.
+    """Per ``document``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if they are identical without ASCII white space; null counts as empty. Of equal
     texts the one with the most characters stays, then the one with the smallest id, null last. Rows
@@ -102,7 +103,8 @@ def exact_duplicates(docs: DataFrame, block_chars: int = 4096) -> DataFrame:
         values, finished = _blocks(docs, block_chars), []
         for level in range(((widest or 1) - 1).bit_length() + 1):
             names = _named(values, (n_blocks or 0) >> level, scratch)
-            finished.append(names.where("width = 1").selectExpr("document", f"{level} level", "name"))
+            whole = names.where("width = 1")
+            finished.append(whole.selectExpr("document", f"{level} AS level", "name"))
             values = _pairs(names.where("width > 1"))
 
         identities = reduce(DataFrame.union, finished).dropDuplicates(["document"])

@@ -2,7 +2,7 @@
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed once however often it is used."""
+    """``body`` with ``name`` standing for ``value``, which is then computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

@@ -76,11 +76,13 @@ def fingerprints(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
     return docs.select("doc_id", sketcher.sketch("text").alias("sketch"))
 
 
-def containment_in(docs: DataFrame, corpus: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
+def containment_in(
+    docs: DataFrame, corpus: DataFrame, sketcher: Sketcher = Sketcher()
+) -> DataFrame:
     """Per document: ``doc_id``, its ``n_sampled`` shingles and their ``containment`` in ``corpus``.
 
-    The corpus's merged sketch stays a table, so it may be of any size. The containment is null for a
-    document without a sampled shingle. Rows that agree in id and text are one document.
+    The corpus's merged sketch stays a table, so it may be of any size. The containment is null for
+    a document without a sampled shingle. Rows that agree in id and text are one document.
     """
     hashes = F.explode_outer(F.filter(sketcher.sketch("text"), lambda h: h <= sketcher.highest))
     known = stored(corpus.select(hashes.alias("hash"), F.lit(1).alias("known")).distinct())

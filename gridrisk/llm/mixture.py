@@ -4,9 +4,10 @@ Each source is a queue of tokens, in packets of a few. In each round of deficit
 earns its share of a window, sends the whole packets that it can afford and keeps the rest as its
 deficit. The tokens, in the order sent, are cut into windows without any padding but in the last.
 
-After ``r`` rounds a queue has earned ``r`` times its quantum, so its deficit and all that it has sent
-follow from ``r`` alone. A task therefore needs only the queue offsets of its documents to carry on
-exactly where one sequential scheduler would stand, and no source, however large, is gathered.
+After ``r`` rounds a queue has earned ``r`` times its quantum, so its deficit and all that it has
+sent follow from ``r`` alone. A task therefore needs only the queue offsets of its documents to
+carry on exactly where one sequential scheduler would stand, and no source, however large, is
+gathered.
 """
 
 from collections.abc import Iterator, Mapping
@@ -67,7 +68,7 @@ class Schedule(NamedTuple):
         return ahead + token - self.sent(queue, now)
 
     def pieces(self, queue: np.ndarray, before: np.ndarray, sizes: np.ndarray) -> tuple:
-        """Cut documents where a turn or a window ends: per piece its document, start and position."""
+        """Cut where a turn or a window ends; gives each piece's document, start and position."""
         packets = (before + sizes - 1) // self.packet - before // self.packet + 1
         document, nth = np.repeat(np.arange(len(sizes)), packets), counting_up(packets)
         token = np.maximum((before[document] // self.packet + nth) * self.packet, before[document])
@@ -195,7 +196,8 @@ def assemble_windows(pieces: DataFrame) -> DataFrame:
     """
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     windows = pieces.repartition("sequence_id").groupBy("sequence_id")
-    windows = windows.agg(F.sum("length").alias("n"), F.sort_array(F.collect_list(piece)).alias("p"))
+    in_order = F.sort_array(F.collect_list(piece))
+    windows = windows.agg(F.sum("length").alias("n"), in_order.alias("p"))
 
     def append(so_far: Column, ids: Column) -> Column:
         return F.concat(so_far, ids)

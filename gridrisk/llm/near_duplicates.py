@@ -9,7 +9,7 @@ links. No bucket is capped, yet none is expanded into its pairs:
    most groups of near copies, however large.
 3. Members that are joined need no comparing, and neither do those with too many shingles of their
    own to reach the threshold with anyone, such as documents that share only boilerplate.
-4. The others are compared in tiles of bounded size, which return only links that join something new.
+4. The others are compared in tiles of bounded size, which return only the links that add something.
 """
 
 from functools import partial
@@ -218,7 +218,8 @@ def near_duplicates(
         signature = _signature(shingle_words, bands, rows)
         signed = docs.select(document_key().alias("document"), signature.alias("signature"))
         signed = scratch.table(signed.select("document", "signature.*"))
-        firsts = signed.groupBy("bag").agg(F.expr("min(struct(document, weight, buckets)) AS first"))
+        first = F.expr("min(struct(document, weight, buckets)) AS first")
+        firsts = signed.groupBy("bag").agg(first)
         nodes = scratch.table(
             firsts.selectExpr("bag", "first.*", "monotonically_increasing_id() AS node")
         )
@@ -226,9 +227,10 @@ def near_duplicates(
         classes = nodes.join(roots(links, scratch), "node", "left")
         classes = classes.selectExpr("bag", "nvl(root, node) AS root")
         members = signed.select("document", "bag").distinct()
-        members = scratch.table(lookup(members, classes, ["bag"], ["document"], "inner").drop("bag"))
+        members = lookup(members, classes, ["bag"], ["document"], "inner", like=signed)
+        members = scratch.table(members.drop("bag"))
         return stored(
             with_keeper(members, ["root"]).selectExpr(
-                "document.doc_id", "keep_id AS class_id", "group_size AS class_size", "kept", "document"
+                "document.doc_id", "keep_id class_id", "group_size class_size", "kept", "document"
             )
         )

@@ -1,9 +1,10 @@
-"""Finding and redacting personal data by candidate gradient boosting, with DataFrame functions only.
+"""Finding and redacting personal data by candidate gradient boosting, in DataFrame functions.
 
 Strict rules find well-formed e-mail addresses, IP addresses, card and phone numbers, which always
 count. Beyond them, loose generators propose overlapping candidates. Boosted trees judge each by its
 format and the words around it, and their margin, calibrated on held-out examples, must reach the
-threshold of its kind. The trees are compiled to SQL, so a text is read once and nothing is shuffled.
+threshold of its kind. The trees are compiled to SQL, so a text is read once and nothing is
+shuffled.
 """
 
 import re
@@ -27,7 +28,7 @@ from gridrisk.llm.spans import digits_of, luhn_sum, matches, redacted
 
 
 class Finder(NamedTuple):
-    """A pattern for one kind of span, a cheap test for texts that may hold it, and a check on it."""
+    """A pattern for one kind of span, a cheap test for texts that may hold it, and its check."""
 
     kind: str
     pattern: str
@@ -61,9 +62,13 @@ _KEY_PREFIX = "AKIA|ghp_|sk-|xox[abp]-"
 GENERATORS = (
     Finder("phone", r"[+(0-9](?<![\w+(].)(?:[ ()./-]{0,2}[0-9]){6,19}+", "numeric"),
     Finder("phone", r"(?=[+(0-9])(?:\+\d{1,3} ?)?\(?\b\d{3}\)?[ .-]?\d{3}[ .-]\d{4}\b", "numeric"),
-    Finder("card", r"\d(?<!\d\d)\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15})\b", "numeric"),
+    Finder(
+        "card", r"\d(?<!\d\d)\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15})\b", "numeric"
+    ),
     Finder("ssn", r"\d(?<!\d\d)\d{2}[ -]\d{2}[ -]\d{4}\b", "numeric"),
-    Finder("iban", r"[A-Z](?<!\w.)[A-Z]\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", "numeric"),
+    Finder(
+        "iban", r"[A-Z](?<!\w.)[A-Z]\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", "numeric"
+    ),
     Finder("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}\b", "contains(whole, ':')"),
     Finder(
         "email",
@@ -127,7 +132,7 @@ THRESHOLDS = dict.fromkeys(KINDS, 0.5) | {"card": 0.3, "iban": 0.3, "ssn": 0.3,
 
 
 def _found(finders: tuple[Finder, ...], fields: str) -> str:
-    """The valid spans of all finders, with ``fields`` computed from the ``span`` and its ``finder``."""
+    """The valid spans of all finders, with ``fields`` computed from ``span`` and ``hit.finder``."""
     each = (
         f"""transform(
             filter({matches("whole", finder.pattern, finder.only_if)}, span -> {finder.valid}),
@@ -168,7 +173,8 @@ class Detector:
             f"WHEN margin >= {double_literal(margin)} THEN {double_literal(chance)}"
             for margin, chance in reversed(self.calibration)
         )
-        return let("x", _features(), let("margin", self.margin, f"CASE {' '.join(steps)} ELSE 0 END"))
+        calibrated = f"CASE {' '.join(steps)} ELSE 0 END"
+        return let("x", _features(), let("margin", self.margin, calibrated))
 
 
 def train_detector(examples: DataFrame, trees: int = 20, depth: int = 5) -> Detector:
@@ -186,12 +192,15 @@ def train_detector(examples: DataFrame, trees: int = 20, depth: int = 5) -> Dete
     with Scratch() as scratch:
         rows = scratch.table(rows)
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1)
-        fitted = booster.fit(rows.where("NOT held_out").withColumn("features", array_to_vector("x")))
+        vectors = rows.withColumn("features", array_to_vector(F.col("x")))
+        fitted = booster.fit(vectors.where("NOT held_out"))
+        described = (map(str.strip, tree.toDebugString.splitlines()[1:]) for tree in fitted.trees)
         margin = " + ".join(
-            f"{double_literal(weight)} * {_tree_sql(map(str.strip, tree.toDebugString.splitlines()[1:]))}"
-            for weight, tree in zip(fitted.treeWeights, fitted.trees, strict=True)
+            f"{double_literal(weight)} * {_tree_sql(lines)}"
+            for weight, lines in zip(fitted.treeWeights, described, strict=True)
         )
-        curve = IsotonicRegression().fit(rows.where("held_out").selectExpr("label", f"{margin} features"))
+        margins = rows.where("held_out").selectExpr("label", f"{margin} AS features")
+        curve = IsotonicRegression().fit(margins)
     points = list(zip(curve.boundaries, curve.predictions, strict=True))
     steps = [((low + high) / 2, new) for (low, old), (high, new) in pairwise(points) if new > old]
     return Detector(margin, (points[0], *steps))
@@ -213,7 +222,8 @@ def _spans(detector: Detector, thresholds: Mapping[str, float]) -> str:
     rank = f"c.start, -c.end, NOT c.by_rule, c.kind = {KINDS.index('phone')}"
     widest_first = f"sort_array(transform({both}, c -> struct({rank}, c AS c))).c"
     fresh = "filter(spans, (c, n) -> c.by_rule OR c.end > nvl(get(reach, n - 1), 0))"
-    fresh = let("spans", widest_first, let("reach", running("spans.end", "greatest({}, {})"), fresh))
+    fresh = let("reach", running("spans.end", "greatest({}, {})"), fresh)
+    fresh = let("spans", widest_first, fresh)
     kinds = f"array({', '.join(map(text_literal, KINDS))})"
     named = f"""struct({kinds}[c.kind] AS kind, c.start AS start, c.end AS end,
                        c.by_rule AS by_rule, c.probability AS probability)"""
@@ -223,11 +233,11 @@ def _spans(detector: Detector, thresholds: Mapping[str, float]) -> str:
 def find_personal_data(
     docs: DataFrame, detector: Detector, thresholds: Mapping[str, float] = THRESHOLDS
 ) -> DataFrame:
-    """Per row, repeated ones too: ``doc_id`` and its ``spans``, by start and then in ``KINDS`` order.
+    """Per row, repeated ones too: ``doc_id`` and its ``spans``, by start and then as in ``KINDS``.
 
-    A span has ``kind``, ``start``, ``end`` (code points, exclusive), ``by_rule`` and ``probability``.
-    Rule spans of different kinds may overlap; a candidate within another span is left out. Null and
-    empty texts have no spans.
+    A span has ``kind``, ``start``, ``end`` (code points, exclusive), ``by_rule`` and
+    ``probability``. Rule spans of different kinds may overlap; a candidate within another span is
+    left out. Null and empty texts have no spans.
     """
     return docs.select("doc_id", once(F.expr(_spans(detector, thresholds))).alias("spans"))
 

@@ -1,7 +1,7 @@
-"""Made-up annotated sentences, from which the personal-data detector learns when no real ones exist.
+"""Made-up annotated sentences, for training the personal-data detector without real ones.
 
-Each holds one random value, private or a harmless look-alike, after a phrase that may or may not say
-what it is. No value belongs to a real person.
+Each holds one random value, private or a harmless look-alike, after a phrase that may or may not
+say what it is. No value belongs to a real person.
 """
 
 import string
@@ -28,11 +28,11 @@ PRIVATE = [
     ("|card |visa: |###-#### |#.### ", "4##############!|5### #### #### ###!|4###-####-####-###!"),
     ("|amex ", "37## ###### ####!"),
     ("|ssn |social security number: ", "###-##-####"),
-    ("|iban |account: ", "DE## #### #### #### #### ##|GB##&&&&##############|ES######################"),
+    ("|iban |account: ", f"DE## #### #### #### #### ##|GB##&&&&{'#' * 14}|ES{'#' * 22}"),
     ("|host |from address ", "2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%|fe80::%%%%:%%%%:%%%%"),
     ("|write to |mail: ", "~~~~~ [at] ~~~~~~ [dot] com|~~~.~~~~(at)~~~~.org|~~~~ at ~~~~~ dot net"),
-    ('password=|passwd: |token = "|secret: |api_key=', "********|~~~~~~##|" + "|".join(["%" * 18, "%" * 40])),
-    ("|key |using ", "|".join(["AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32])),
+    ('password=|passwd: |token = "|secret: |api_key=', f"********|~~~~~~##|{'%' * 18}|{'%' * 40}"),
+    ("|key |using ", f"AKIA{'&' * 16}|ghp_{'*' * 36}|sk-{'*' * 32}"),
 ]
 HARMLESS = [
     ("|on |since |date: ", "20##-0#-1#|1#.0#.20##|0#/1#/19##|19##-20##|20##-0#-2# 1#:3#"),
@@ -40,7 +40,7 @@ HARMLESS = [
     ("|total |about |price: ", "# ### ###|###.###.###|######.##|#.######|## ## ## ## ##|########"),
     ("order |invoice no. |isbn |serial: ", "##########|###-###-####|978-#-###-#####-#|###-##-####"),
     ("order |tracking |ref. ", "################|####-####-####-####|AB##&&&&########"),
-    ("|commit |sha256: |checksum=", "|".join(["%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-" + "%" * 12])),
+    ("|commit |sha256: |checksum=", f"{'%' * 32}|{'%' * 40}|%%%%%%%%-%%%%-%%%%-%%%%-{'%' * 12}"),
     ('note: |name=|title = "|size=|see: ', "~~~~~~|~~~~~~~~~~~~|~~~~_~~~~|######|~~~~~~##"),
     ("|version |file ", "#.##.#-####.#|~~~~~~_~~~~~_20##_v#|~~~~~-~~~~~~-~~~~-##"),
     ("|we met |look ", "~~~~ at ~~~~~.~~~~~~|~~~ at ~~~.~~~~"),
@@ -78,7 +78,7 @@ def made_up_examples(spark: SparkSession, per_template: int = 40) -> DataFrame:
         .selectExpr("*", f"replace(drawn, '!', {check_digit}) AS value")
         .selectExpr(
             "head || value || tail AS text",
-            """IF(private, array(struct(length(head) AS start, length(head || value) AS end)), array())
+            """IF(private, array(struct(length(head) start, length(head || value) end)), array())
                AS private""",
         )
     )

@@ -35,7 +35,8 @@ class MergeEncoder:
     def __init__(self, model: bytes):
         library = self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         numbers = list(range(library.get_piece_size()))
-        special = [has(numbers) for has in (library.is_byte, library.is_control, library.is_unknown)]
+        kinds = (library.is_byte, library.is_control, library.is_unknown)
+        special = [is_of_kind(numbers) for is_of_kind in kinds]
         numbers = np.flatnonzero(~np.any(special, axis=0)).tolist()
         pieces = [piece.replace(WORD_MARK, " ") for piece in library.id_to_piece(numbers)]
         self.ids = dict(zip(pieces, numbers, strict=True))
@@ -120,7 +121,8 @@ def encode_and_decode(docs: DataFrame, model_file: str | Path) -> DataFrame:
 
         def round_trip(texts: pa.StringArray) -> pa.StructArray:
             ids = encode(texts)
-            return pa.StructArray.from_arrays([ids, _decoded(encode.library, ids)], ["ids", "decoded"])
+            decoded = _decoded(encode.library, ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
         return round_trip
 

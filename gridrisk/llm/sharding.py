@@ -33,7 +33,7 @@ def _prefix(depth: str) -> Column:
 
 def _sized(docs: DataFrame, *more: Column) -> DataFrame:
     size = F.octet_length(whole_text()).cast("long")
-    return docs.select(F.xxhash64(F.col("doc_id").cast("long")).alias("hash"), size.alias("size"), *more)
+    return docs.select(F.expr("xxhash64(bigint(doc_id)) AS hash"), size.alias("size"), *more)
 
 
 def _split_buckets(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
@@ -61,7 +61,8 @@ def _split_buckets(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
         buckets = pa.Table.from_pylist(list(split(cells.to_pylist(), depth)))
         return buckets.set_column(0, "depth", buckets["depth"].cast(pa.int32()))
 
-    cells = rows.groupBy(_prefix(str(depth)).alias("bucket"), _prefix(str(deepest)).alias("cell")).agg(
+    bucket, cell = _prefix(str(depth)).alias("bucket"), _prefix(str(deepest)).alias("cell")
+    cells = rows.groupBy(bucket, cell).agg(
         F.count("*").alias("n_docs"),
         F.sum("size").alias("n_bytes"),
         (F.min("hash") != F.max("hash")).alias("divisible"),
@@ -72,9 +73,9 @@ def _split_buckets(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
 def shard_directory(docs: DataFrame, max_bytes: int) -> DataFrame:
     """Per shard that has documents: its name, hash prefix, size and whether it is ``oversized``.
 
-    The columns are ``shard``, ``depth``, ``prefix``, ``n_docs``, ``n_bytes`` and ``oversized``. Sizes
-    are UTF-8 bytes of text, 0 for null. Rows with one id, null included, always stay together; only
-    where they alone exceed ``max_bytes`` is their shard oversized.
+    The columns are ``shard``, ``depth``, ``prefix``, ``n_docs``, ``n_bytes`` and ``oversized``.
+    Sizes are UTF-8 bytes of text, 0 for null. Rows with one id, null included, always stay
+    together; only where they alone exceed ``max_bytes`` is their shard oversized.
     """
     with Scratch() as scratch:
         rows, passes = scratch.table(_sized(docs)), []
@@ -124,5 +125,6 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = 64 << 20) -> Dat
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The written rows with their ``shard``; a filter on that reads only those files."""
-    schema = StructType.fromJson(json.loads(files.read_text(spark, files.join(folder, "schema.json"))))
+    described = files.read_text(spark, files.join(folder, "schema.json"))
+    schema = StructType.fromJson(json.loads(described))
     return spark.read.schema(schema).parquet(files.join(folder, "shards"))

@@ -10,7 +10,7 @@ CHARS_BEFORE, CHARS_AFTER = 32, 16
 
 
 def matches(text: str, pattern: str, only_if: str = "true") -> str:
-    """The leftmost non-overlapping matches: ``start``, ``end``, ``value``, ``before`` and ``after``.
+    """The leftmost non-overlapping matches: ``start``, ``end``, ``value``, ``before``, ``after``.
 
     ``only_if`` is a cheap condition without which there can be no match.
     """
@@ -37,10 +37,10 @@ def luhn_sum(digits: str) -> str:
 
 
 def redacted(text: str, spans: str) -> str:
-    """The text with ``[KIND]`` for each span; spans are sorted by start, and overlaps become one."""
+    """The text with ``[KIND]`` for each span; spans are sorted by start, and overlaps merge."""
 
     def between(start: str, end: str) -> str:
-        # Four bytes per character make a slice cheap; the byte order mark protects a leading U+FEFF.
+        # Four bytes per character make slices cheap. The byte order mark guards a leading U+FEFF.
         piece = f"substring(wide, 4 * {start} + 1, 4 * ({end} - {start}))"
         return f"decode(concat(X'0000FEFF', {piece}), 'UTF-32')"
 

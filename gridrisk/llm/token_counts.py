@@ -2,8 +2,8 @@
 
 The vocabulary is a trie with two roots, for the start and for the rest of a word. When a character
 has no edge, the node's failure link says where greedy longest-match would stand after giving up
-some whole pieces, and its pop count says how many. No character is read twice (after Song, Salcianu,
-Song, Dopson and Zhou, "Fast WordPiece Tokenization", 2021).
+some whole pieces, and its pop count says how many. No character is read twice (after Song,
+Salcianu, Song, Dopson and Zhou, "Fast WordPiece Tokenization", 2021).
 """
 
 import string
@@ -113,7 +113,8 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
         automaton, word = Automaton(*tables.value), regex.compile(WORD)
 
         def count(chunk: str) -> tuple[int, int, int]:
-            sizes = list(map(automaton.pieces_in, [chunk] if chunk.isalnum() else word.findall(chunk)))
+            words = [chunk] if chunk.isalnum() else word.findall(chunk)
+            sizes = list(map(automaton.pieces_in, words))
             return len(sizes), sum(sizes) + sizes.count(0), sizes.count(0)
 
         remembered = Memo(lambda chunks: map(count, chunks))

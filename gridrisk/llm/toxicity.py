@@ -99,9 +99,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Count the character model on all ``docs``, and fit the classifier on labelled ones.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_labels`` of them are used, chosen
-    by a hash of the id. Null labels are ignored, and of conflicting ones 1 wins. Without both classes
-    or without a telling stem, the model gives every text the smoothed share of toxic labels.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_labels`` of them are used,
+    chosen by a hash of the id. Null labels are ignored, and of conflicting ones 1 wins. Without
+    both classes or without a telling stem, the model gives every text the smoothed share of toxic
+    labels.
     """
     costs = character_costs(docs)
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
@@ -112,13 +113,16 @@ def train_toxicity(
     with Scratch() as scratch:
         examples = scratch.table(restore(texts, costs).selectExpr("toxic", words))
         n, n_toxic, toxic_share = examples.selectExpr(
-            "count(*)", "count_if(toxic = 1)", "try_divide(sum(toxic * size(words)), sum(size(words)))"
+            "count(*)",
+            "count_if(toxic = 1)",
+            "try_divide(sum(toxic * size(words)), sum(size(words)))",
         ).first()
         examples = examples.withColumn("stems", F.expr(STEMS))
         telling = 0 < (toxic_share or 0) < 1 and _telling_stems(examples, toxic_share, max_stems)
         if not telling:
             return ToxicityModel(costs, {}, 0.0, 0.0, math.log((n_toxic + 1) / (n - n_toxic + 9)))
-        counted = CountVectorizerModel.from_vocabulary(telling, "stems", "counts").transform(examples)
+        counter = CountVectorizerModel.from_vocabulary(telling, "stems", "counts")
+        counted = counter.transform(examples)
         rows = counted.withColumn("counts", vector_to_array(F.col("counts"))).selectExpr(
             "toxic",
             "aggregate(counts, 0D, (total, n) -> total + n) AS hits",
@@ -138,12 +142,16 @@ def train_toxicity(
     return ToxicityModel(costs, weights, hits_weight, length_weight, fitted.intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
-    """Per row, repeated ones too: ``doc_id``, ``score`` and ``predicted`` (1 from the threshold on)."""
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM
+) -> DataFrame:
+    """Per row, repeated ones too: ``doc_id``, ``score`` and ``predicted``, 1 from the threshold."""
     scored = docs.select("doc_id", model.score(docs.sparkSession, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
+def without_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM
+) -> DataFrame:
     """The rows, with all their columns, that score below the threshold. Nothing is shuffled."""
     return docs.where(model.score(docs.sparkSession, "text") < threshold)

@@ -1,4 +1,4 @@
-"""Word-by-word work on Arrow batches, done once per distinct word instead of once per occurrence."""
+"""Word-by-word work on Arrow batches, done once per distinct word and not per occurrence."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -47,7 +47,7 @@ def text_function(
 
 
 class Words(NamedTuple):
-    """The words of some texts: text ``i`` is ``distinct[c] for c in codes[starts[i]:starts[i+1]]``."""
+    """Texts as words: text ``i`` has the ``codes`` from ``starts[i]``, places in ``distinct``."""
 
     distinct: list[str]
     codes: np.ndarray
@@ -113,7 +113,7 @@ class Memo:
 
 
 def unpacked(packed: pa.BinaryArray, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
-    """Binary values read as numbers: all numbers in a row, and where each value starts among them."""
+    """Binary values read as numbers: all numbers in a row, and where each value starts."""
     _, offsets, content = packed.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(packed) + 1, 4 * packed.offset).astype(np.int64)
     numbers = np.frombuffer(memoryview(content or b"")[bounds[0] : bounds[-1]], dtype)
@@ -123,7 +123,8 @@ def unpacked(packed: pa.BinaryArray, dtype: np.dtype | str) -> tuple[np.ndarray,
 def packed(numbers: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
     """The reverse of ``unpacked``."""
     offsets = pa.array(starts * numbers.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, offsets, pa.py_buffer(numbers)])
+    buffers = [None, offsets, pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
 
 
 def counting_up(lengths: np.ndarray) -> np.ndarray:

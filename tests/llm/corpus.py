@@ -39,7 +39,7 @@ def prose(seed: int, words: int) -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """``(doc_id, text, source)`` with nulls everywhere, a very long text and repeated rows and ids."""
+    """``(doc_id, text, source)`` with nulls, a very long text and repeated rows and ids."""
     rows = [(n - 3, text, [None, "a", "b"][n % 3]) for n, text in enumerate(ODD_TEXTS)]
     twice = (2**62, prose(1, 40), "a")
     more = [(100, prose(0, 30_000), "b"), (None, prose(2, 30), "a"), (100, prose(3, 20), None)]

@@ -45,12 +45,14 @@ def test_short_and_empty_texts_resemble_only_their_equals(sketched):
 def test_merged_sketches_equal_the_sketch_of_the_whole(sketched, size):
     words = prose(5, size).split()
     halves = " ".join(words[: size // 2 + 2]), " ".join(words[size // 2 - 2 :])
-    merged, whole = sketched(halves, (" ".join(words), None)).select(SKETCHER.merged("a", "b")).take(2)
+    pairs = sketched(halves, (" ".join(words), None))
+    merged, whole = pairs.select(SKETCHER.merged("a", "b")).collect()
     assert merged == whole
 
 
 def test_containment_in_a_corpus_spans_its_documents(shuffling_spark):
     corpus = documents(shuffling_spark, [(n, prose(n, 1000)) for n in range(3)] + [(9, None)])
     asked = [(0, f"{prose(0, 1000)} {prose(1, 1000)}"), (1, prose(7, 500)), (None, None)]
-    found = containment_in(documents(shuffling_spark, asked * 2), corpus).drop("n_sampled").collect()
+    docs = documents(shuffling_spark, asked * 2)
+    found = containment_in(docs, corpus).drop("n_sampled").collect()
     assert len(found) == 3 and dict(found) == {0: pytest.approx(1, abs=0.02), 1: 0, None: None}

@@ -104,14 +104,15 @@ def test_every_window_has_the_target_mix_though_the_sources_lie_apart(shuffling_
     mix = mix.toArrow().to_pandas().set_index("sequence_id").sort_index().fillna(0)
     all_left, a_dry = mix[mix.a > 0][:-1], mix[(mix.a == 0) & (mix.b > 0)][:-1]
     assert len(all_left) > 40 and abs(all_left - [128, 76.8, 51.2]).max(axis=None) <= 2
-    np.testing.assert_allclose(all_left.sum(), np.multiply([128, 76.8, 51.2], len(all_left)), atol=2)
+    assert abs((all_left - [128, 76.8, 51.2]).cumsum()).max(axis=None) <= 2
     assert len(a_dry) > 5 and abs(a_dry - [0, 153.6, 102.4]).max(axis=None) <= 2
 
 
 def test_pieces_tile_their_documents_and_sequences(spark, small_dir, encode):
     ids = {row.doc_id: encode(row.text) for row in read_documents(spark, small_dir).collect()}
     done, position = defaultdict(int), 0
-    for piece in queries.mixture_pieces(spark, small_dir).orderBy("sequence_id", "offset").collect():
+    pieces = queries.mixture_pieces(spark, small_dir)
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
         assert (piece.sequence_id, piece.offset) == divmod(position, 2048)
         assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(ids[piece.doc_id]))

@@ -78,7 +78,7 @@ def test_the_agenda_merges_like_sentencepiece(merge_encoder, library, texts):
     assert merge_encoder(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def test_odd_rows_are_encoded_and_decoded_like_sentencepiece(odd_docs, no_docs, model_file, library):
+def test_odd_rows_go_there_and_back_like_in_sentencepiece(odd_docs, no_docs, model_file, library):
     encoded = [(n, library.encode(text or "")) for n, text, _ in odd_rows()]
     expected = [(n, ids, library.decode(ids) if ids else "") for n, ids in encoded]
     found = sentence_pieces.encode_and_decode(odd_docs, model_file)

@@ -1,4 +1,4 @@
-"""Restoring disguised words, and scoring. The insults and their disguises are made up for the tests."""
+"""Restoring disguised words, and scoring. The insults and disguises are made up for the tests."""
 
 import os
 from itertools import groupby, product
