@@ -99,7 +99,7 @@ def with_weather(
 
 
 def _days_asked(asking: DataFrame, grid: Grid, cube: Cube, span: int) -> DataFrame:
-    """Each distinct request with its node and every ``day`` of its window, ``lag`` before the last."""
+    """Each distinct request with its node and each ``day`` of its window, ``lag`` days back."""
     nodes = grid.indexed_nodes.select("node_id", *_CROSSING)
     return (
         asking.select(*_REQUEST)

@@ -22,7 +22,7 @@ _HOLDS_MIDDLE = "2 * _n_before <= n_total AND 2 * (_n_before + _n_inside) >= n_t
 
 
 def value_bucket(rows: DataFrame, value: str) -> Column:
-    """Order-preserving buckets of a number, cut at its quantiles in ``rows``, which are read for it.
+    """Order-preserving buckets of a number, cut at its quantiles; ``rows`` are read to find them.
 
     Rows that are distinct values thus fill the buckets evenly, however closely the values crowd.
     """

@@ -265,7 +265,7 @@ def dashboard_snapshot(
 def fetch_snapshot(
     spark: SparkSession, out_dir: str, date: dt.date, part: str, **wanted: float | str
 ) -> DataFrame:
-    """A date's published ``maps`` or ``profiles``, or just those of some offsets or municipality."""
+    """A date's published ``maps`` or ``profiles``, or those with some offsets or municipality."""
     rows = spark.read.parquet(files.join(Output(spark, out_dir, f"dashboard/{date}").folder, part))
     for name, value in wanted.items():
         rows = rows.where(F.col(name) == value)

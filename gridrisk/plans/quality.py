@@ -136,7 +136,8 @@ def report_lines(profiles: DataFrame, raster: Raster) -> DataFrame:
         [(name, 0, *line) for name, lines in headings.items() for line in enumerate(lines)],
         "dataset STRING, part INT, place BIGINT, line STRING",
     )
-    items = profiles.select("dataset", F.expr("IF(missing IS NULL, 2, 1)"), -F.col("n"), _described())
+    part = F.expr("IF(missing IS NULL, 2, 1)")
+    items = profiles.select("dataset", part, -F.col("n"), _described())
     return heading_rows.union(items).orderBy(*heading_rows.columns).select("line")
 
 

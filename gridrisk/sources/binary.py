@@ -74,7 +74,7 @@ def decoded(
     schema: StructType | str,
     carried: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that ``decode`` finds in each ``content``, with the ``carried`` columns of its file."""
+    """The rows that ``decode`` finds in each ``content``, with its file's ``carried`` columns."""
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,7 +5,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # SQL that sorts the rows of a scan as they stand in its files.
-FILE_ORDER = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+FILE_ORDER = (
+    "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+)
 
 
 def join(folder: str, *names: str) -> str:

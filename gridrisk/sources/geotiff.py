@@ -77,7 +77,7 @@ def read_mosaic(spark: SparkSession, path: str) -> tuple[DataFrame, RasterHeader
 
 
 def pixels(found: DataFrame, header: RasterHeader, carried: Sequence[str] = ()) -> DataFrame:
-    """``(row_idx, col_idx, value, *carried)`` of the files in ``content``, on a header's lattice."""
+    """``(row_idx, col_idx, value, *carried)`` of the files in ``content``, on a given lattice."""
     whole = np.dtype(header.dtype).kind != "f"
 
     def to_pixels(content: bytes) -> Iterator[pa.RecordBatch]:

@@ -114,7 +114,8 @@ class Table(Output):
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions such as ``[(2020,), (2021, 7)]``."""
-        return self._read(self._state["folders"] if partitions is None else self.folders(partitions))
+        whole = self._state["folders"]
+        return self._read(whole if partitions is None else self.folders(partitions))
 
     def read_appended(self) -> DataFrame:
         """The rows of the last ``append``."""
@@ -210,7 +211,9 @@ class Table(Output):
         log.info("%s: %s", self.name, ", ".join(f"{k} {v}" for k, v in measured.items()))
         return folder, {"summary": measured}
 
-    def _commit_rows(self, rows: DataFrame, folders: list[str], properties: dict, **more) -> "Table":
+    def _commit_rows(
+        self, rows: DataFrame, folders: list[str], properties: dict, **more
+    ) -> "Table":
         schema = (self.schema or rows.schema).jsonValue()
         self._commit(
             folders=folders, properties=properties, schema=schema, layout=self.layout, **more

@@ -35,7 +35,8 @@ class StoredCube:
     def valid_normals(self) -> DataFrame | None:
         """The stored normals, unless there are none or the cube has changed since."""
         rests_on = self.normals.properties.get("cube_version", 0)
-        return self.normals.read() if self.normals.exists and rests_on == self.table.version else None
+        valid = self.normals.exists and rests_on == self.table.version
+        return self.normals.read() if valid else None
 
     def renew_normals(self) -> DataFrame:
         """The normals of the cube as it is now; they are stored if they were not."""

@@ -59,11 +59,12 @@ def test_a_later_run_takes_in_only_the_new_files(spark, awkward_dir, tmp_path, o
     assert_same_table(counts, stated("stream_climate_quality", awkward_dir))
 
 
-def test_the_files_that_a_batch_reads_do_not_grow_with_history(spark, tmp_path, out_dir, monkeypatch):
+def test_the_files_read_per_batch_do_not_grow_with_history(spark, tmp_path, out_dir, monkeypatch):
     for n in range(20):
         moment = dt.datetime(2020, 1, 1) + dt.timedelta(days=3 * n)
         path = tmp_path / "data" / "climate_readings.parquet" / f"{n:02d}.parquet"
-        awkward.write_rows(path, "climate_readings", [(n, 1, moment.date(), *[1.0] * 5, moment)] * 2)
+        reading = (n, 1, moment.date(), *[1.0] * 5, moment)
+        awkward.write_rows(path, "climate_readings", [reading, reading])
     read, count, paths, opened = Table._read, batches.count_with_repeats, [], []
 
     def counted_read(table, folders):

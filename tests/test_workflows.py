@@ -153,7 +153,8 @@ def test_a_stopped_refresh_keeps_the_earlier_maps_and_then_catches_up(spark, tmp
     old = old[old.date <= last].rename(columns={"prob": "old_prob"})[[*key, "old_prob"]]
     ids = stated("current_readings", whole).to_pandas().rename(columns={"date": "matched_date"})
     expected = new[new.date >= first].merge(old, "left", key)
-    expected = expected.merge(ids.astype({"reading_id": "Int64"}), "left", ["node_id", "matched_date"])
+    ids = ids.astype({"reading_id": "Int64"})
+    expected = expected.merge(ids, "left", ["node_id", "matched_date"])
     found = refresh()
     assert_same_table(found, pa.Table.from_pandas(expected[found.columns], preserve_index=False))
     assert set(refresh().inputFiles()) == set(found.inputFiles())
@@ -162,10 +163,9 @@ def test_a_stopped_refresh_keeps_the_earlier_maps_and_then_catches_up(spark, tmp
 def test_a_snapshot_replaces_only_its_own_date(spark, awkward_dir, out_dir):
     risk.static_node_features(spark, awkward_dir, out_dir=out_dir)
     spring, summer = dt.date(2016, 3, 1), dt.date(2021, 8, 9)
+    publish = partial(municipalities.dashboard_snapshot, spark, awkward_dir)
     for date, offsets in ((spring, [0, 1]), (summer, [0, 1]), (summer, [3])):
-        municipalities.dashboard_snapshot(
-            spark, awkward_dir, out_dir=out_dir, prepared_dir=out_dir, date=date, temp_offsets=offsets
-        )
+        publish(out_dir=out_dir, prepared_dir=out_dir, date=date, temp_offsets=offsets)
     fetch = partial(municipalities.fetch_snapshot, spark, out_dir)
     assert {row.temp_offset for row in fetch(summer, "maps").collect()} == {3}
     assert fetch(spring, "maps", temp_offset=1, humidity_offset=-5).count() == len(awkward.NODES)
