@@ -5,6 +5,7 @@ The merges themselves are left to tiktoken, which needs a quarter of the time fo
 """
 
 import json
+import re
 from array import array
 from pathlib import Path
 from typing import NamedTuple
@@ -18,8 +19,10 @@ from pyspark.sql import SparkSession
 
 from gridrisk.llm.words import Memo, plain, split_losslessly
 
-# How the byte-level pre-tokenizer splits a text.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level pre-tokenizer splits a text. It leaves the last blank of a run to what follows.
+# That rule is applied beforehand, because its look-ahead overflows tiktoken's stack on long runs.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+BEFORE_LAST_BLANK = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -73,7 +76,14 @@ class BytePairs(NamedTuple):
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks.value, special_tokens={}
         ).encode_ordinary
         code = self.dtype.char
-        remembered = Memo(lambda words: (array(code, encode(word)).tobytes() for word in words))
+
+        def word_ids(word: str) -> bytes:
+            ids = array(code)
+            for run in BEFORE_LAST_BLANK.split(word):
+                ids.fromlist(encode(run))
+            return ids.tobytes()
+
+        remembered = Memo(lambda words: map(word_ids, words))
         end = array(code, [self.end_id]).tobytes()
 
         def encode_all(texts: pa.Array) -> pa.BinaryArray:

@@ -18,7 +18,7 @@ from gridrisk.llm.token_counts import Automaton, count_tokens, read_word_pieces
 from tests.llm.corpus import ODD_TEXTS, odd_rows
 from tests.support import rows_of
 
-TRICKY = st.text(" \n\t\xa0\u2003▁.,'stheéß1漢😀", max_size=40) | st.text()
+TRICKY = st.text(" \n\t\x1c\x85\xa0\u2003▁.,'stheéß1漢😀", max_size=40) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -114,6 +114,13 @@ def test_byte_pair_ids_equal_those_of_the_tokenizers_library(byte_pairs, texts):
     ]
 
 
+@pytest.mark.parametrize("character", ["\n", "a"])
+def test_a_run_of_over_a_million_characters_is_encoded(byte_pairs, character):
+    (encode, tokenizer), text = byte_pairs, character * 1_100_000 + "x"
+    found = np.frombuffer(encode(pa.array([text]))[0].as_py(), "<u2")
+    np.testing.assert_array_equal(found[:-1], tokenizer.encode(text).ids)
+
+
 def test_a_tokenizer_of_another_kind_is_refused(spark):
     with pytest.raises(ValueError, match="not byte-level"):
         BytePairs.read(spark, tokenizer_file("word_bpe_49k.json"), 1)
