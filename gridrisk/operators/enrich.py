@@ -80,7 +80,7 @@ def with_weather(
     asking = grid.with_indices(points)
     span = 1 if window is None else require_window(window)
     days = _days_asked(asking, grid, cube, span)
-    if fits_broadcast(points.select(*TIME_AND_PLACE), copies=span):
+    if fits_broadcast(days.select("node_id", "day"), points.count(), copies=span):
         cube = _narrowed(cube, points, days, anomalies)
     if fits_broadcast(points, copies=math.ceil(span / TRAILING_DAYS)):
         # Each task can hold its share of the days in memory, so the cube need not be sorted.

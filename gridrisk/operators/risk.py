@@ -15,7 +15,6 @@ from gridrisk.operators.cube import Cube
 from gridrisk.operators.enrich import with_anomalies, with_municipality
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.joins import with_summary
-from gridrisk.operators.ordering import column_medians
 from gridrisk.operators.polygons import Boundaries
 from gridrisk.operators.raster import Raster
 
@@ -29,18 +28,18 @@ PROBABILITY_SUMMARY = {
 
 
 def static_features(
-    grid: Grid, raster: Raster, boundaries: Boundaries, statistics: DataFrame
+    grid: Grid, raster: Raster, boundaries: Boundaries, statistics: DataFrame, medians: DataFrame
 ) -> DataFrame:
     """Every node with its land use, municipality and attributes.
 
-    A missing attribute takes the median over all rows of ``statistics``, and marks the node as
-    ``filled``.
+    A missing attribute takes its row of ``medians``, the ``column_medians`` of all statistics, and
+    marks the node as ``filled``.
     """
     key = ["node_id"]
     covered = raster.with_land_use(grid.indexed_nodes, key)
     nodes = with_municipality(grid.nodes, key, boundaries, statistics, onto=covered)
     typical = (f"max(IF(item = '{name}', median, NULL)) AS {name}_median" for name in ATTRIBUTES)
-    return with_summary(nodes, *typical, of=column_medians(statistics, ATTRIBUTES)).selectExpr(
+    return with_summary(nodes, *typical, of=medians).selectExpr(
         "node_id",
         "lat",
         "lon",

@@ -24,6 +24,7 @@ from gridrisk.operators.enrich import located, with_municipality, with_weather
 from gridrisk.operators.joins import with_ranges
 from gridrisk.operators.sampling import as_negatives, as_positives, draw_background_points
 from gridrisk.schemas import FEATURE_TABLE
+from gridrisk.session import concurrently
 from gridrisk.sources.csv import read_csv, write_csv
 from gridrisk.sources.outputs import BY_YEAR, Output, Table
 from gridrisk.territory import STORED_FEATURES, Territory
@@ -54,7 +55,11 @@ def labelled(territory: Territory, no_fire_points: DataFrame | None = None) -> D
     """The feature rows of all fires and of some no-fire points, by default the logged ones."""
     if no_fire_points is None:
         no_fire_points = territory.no_fire_points
-    points = materialized(samples(territory, no_fire_points))
+    points, _ = concurrently(
+        territory.spark,
+        lambda: materialized(samples(territory, no_fire_points)),
+        lambda: territory.prepare("calendar", "axes", "raster", "boundaries"),
+    )
     # Joins sort by the key, which is much faster if its first column tells most rows apart.
     return territory.with_features(points, ["sample_id", "target"])
 

@@ -6,12 +6,13 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridrisk.domain import FIRE_FIELDS, PLACE_FEATURES, WEATHER_FEATURES
+from gridrisk.domain import ATTRIBUTES, FIRE_FIELDS, PLACE_FEATURES, WEATHER_FEATURES
 from gridrisk.models.linear import LinearModel
 from gridrisk.models.trees import TreeEnsemble
 from gridrisk.operators.cube import Cube
 from gridrisk.operators.enrich import located, with_municipality, with_weather
 from gridrisk.operators.grid import Grid
+from gridrisk.operators.ordering import column_medians
 from gridrisk.operators.polygons import Boundaries
 from gridrisk.operators.raster import Raster, RasterHeader
 from gridrisk.operators.risk import risk_maps, static_features
@@ -89,8 +90,12 @@ class Territory:
     def static_nodes(self) -> DataFrame:
         if (stored := self._prepared(STORED_STATIC_NODES)) is not None:
             return stored
-        self.prepare("axes", "raster", "boundaries")
-        return static_features(self.grid, self.raster, self.boundaries, self.statistics)
+        medians, _ = concurrently(
+            self.spark,
+            lambda: column_medians(self.statistics, ATTRIBUTES),
+            lambda: self.prepare("axes", "raster", "boundaries"),
+        )
+        return static_features(self.grid, self.raster, self.boundaries, self.statistics, medians)
 
     def keeping_static_nodes(self) -> "Territory":
         """Assign the nodes now, for a job that needs ``static_nodes`` more than once."""
