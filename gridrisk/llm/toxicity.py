@@ -26,9 +26,8 @@ from gridrisk.llm.words import text_function
 
 TOXIC_FROM = 0.3
 
-# The first 3 to 10 characters of each word; a closing space marks a whole word.
-STEMS = """flatten(transform(words, word ->
-    transform(sequence(3, least(length(word) + 1, 10)), n -> left(word || ' ', n))))"""
+# The first 3 to 10 characters of a word; a closing space marks the whole word.
+STEMS = "transform(sequence(3, least(length(word) + 1, 10)), n -> left(word || ' ', n))"
 
 # A telling stem is this many times commoner in toxic texts, with at least this G statistic.
 MIN_RATIO, MIN_EVIDENCE = 8, 15
@@ -79,10 +78,23 @@ class ToxicityModel:
         return text_function(prepare, "DOUBLE")(text)
 
 
-def _telling_stems(examples: DataFrame, toxic_share: float, max_stems: int) -> list[str]:
-    """The stems that most surely go with toxic texts, which hold ``toxic_share`` of all words."""
-    counts = examples.selectExpr("toxic", "explode_outer(stems) AS stem").groupBy("stem")
-    counts = counts.agg(F.expr("sum(toxic) AS bad"), F.expr("sum(1 - toxic) AS good")).dropna()
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """Per ``word``, in how many different contexts toxic (``bad``) and other texts use it.
+
+    Copies share their contexts, so a much-copied toxic text cannot taint its harmless words.
+    """
+    uses = "transform(words, (w, n) -> struct(w AS word, xxhash64(slice(words, n + 1, 3))))"
+    contexts = examples.selectExpr("toxic", f"inline({uses})").distinct()
+    return contexts.groupBy("word").agg(F.expr("sum(toxic) bad"), F.expr("sum(1 - toxic) good"))
+
+
+def _telling_stems(uses: DataFrame, max_stems: int) -> list[str]:
+    """The stems that most surely go with toxic texts."""
+    (toxic_share,) = uses.selectExpr("try_divide(sum(bad), sum(bad + good))").first()
+    if not 0 < (toxic_share or 0) < 1:
+        return []
+    counts = uses.selectExpr("bad", "good", f"explode({STEMS}) AS stem").groupBy("stem")
+    counts = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     shares = {"bad": f"{toxic_share}D", "good": f"{1 - toxic_share}D"}
     terms = (f"IF({n} > 0, 2 * {n} * ln({n} / (bad + good) / {p}), 0)" for n, p in shares.items())
     ranked = (
@@ -112,17 +124,13 @@ def train_toxicity(
     words = "filter(array_distinct(split(text, ' ')), word -> length(word) > 1) AS words"
     with Scratch() as scratch:
         examples = scratch.table(restore(texts, costs).selectExpr("toxic", words))
-        n, n_toxic, toxic_share = examples.selectExpr(
-            "count(*)",
-            "count_if(toxic = 1)",
-            "try_divide(sum(toxic * size(words)), sum(size(words)))",
-        ).first()
-        examples = examples.withColumn("stems", F.expr(STEMS))
-        telling = 0 < (toxic_share or 0) < 1 and _telling_stems(examples, toxic_share, max_stems)
+        n, n_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+        telling = _telling_stems(scratch.table(_word_uses(examples)), max_stems)
         if not telling:
             return ToxicityModel(costs, {}, 0.0, 0.0, math.log((n_toxic + 1) / (n - n_toxic + 9)))
         counter = CountVectorizerModel.from_vocabulary(telling, "stems", "counts")
-        counted = counter.transform(examples)
+        stems = F.expr(f"flatten(transform(words, word -> {STEMS}))")
+        counted = counter.transform(examples.withColumn("stems", stems))
         rows = counted.withColumn("counts", vector_to_array(F.col("counts"))).selectExpr(
             "toxic",
             "aggregate(counts, 0D, (total, n) -> total + n) AS hits",

@@ -98,6 +98,14 @@ def test_odd_rows_are_scored_and_kept(odd_docs, no_docs, model):
     assert toxicity.score_toxicity(no_docs, model).isEmpty()
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark):
+    toxic = [f"{prose(n, 60)} buffoon {prose(-n, 9)}" for n in [*range(1, 20), *[20] * 40]]
+    docs = documents(spark, list(enumerate([*toxic, *(prose(n, 70) for n in range(100, 160))])))
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic")
+    stems = toxicity.train_toxicity(docs, labels).stem_weights
+    assert stems and all("buffoon ".startswith(stem) for stem in stems)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (0, 0), (1, None), (None, 1)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     docs = documents(spark, [(n, prose(n, 9)) for n in range(3)])
