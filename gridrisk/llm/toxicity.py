@@ -83,7 +83,8 @@ def _word_uses(examples: DataFrame) -> DataFrame:
 
     Copies share their contexts, so a much-copied toxic text cannot taint its harmless words.
     """
-    uses = "transform(words, (w, n) -> struct(w AS word, xxhash64(slice(words, n + 1, 3))))"
+    around = "xxhash64(slice(words, greatest(n - 1, 1), 5))"
+    uses = f"transform(words, (w, n) -> struct(w AS word, {around} AS context))"
     contexts = examples.selectExpr("toxic", f"inline({uses})").distinct()
     return contexts.groupBy("word").agg(F.expr("sum(toxic) bad"), F.expr("sum(1 - toxic) good"))
 
