@@ -17,7 +17,7 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from gridrisk.llm.words import Memo, plain, split_losslessly
+from gridrisk.llm.words import Memo, bound_batches, plain, split_losslessly
 
 # How the byte-level pre-tokenizer splits a text. It leaves the last blank of a run to what follows.
 # That rule is applied beforehand, because its look-ahead overflows tiktoken's stack on long runs.
@@ -63,6 +63,7 @@ class BytePairs(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, path: str | Path, end_id: int) -> "BytePairs":
+        bound_batches(spark)
         ranks = read_ranks(path)
         dtype = np.dtype("<u2" if max(end_id, *ranks.values()) < 2**16 else "<u4")
         return cls(spark.sparkContext.broadcast(ranks), end_id, dtype)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridrisk.llm.words import Memo, parts, plain, split_at_whitespace, text_function
+from gridrisk.llm.words import Memo, bound_batches, parts, plain, split_at_whitespace, text_function
 
 # The model's symbols are the word boundary, a to z with any accent, and all other letters as one.
 BOUNDARY, OTHER_LETTER, SYMBOLS = 0, 27, 28
@@ -80,6 +80,7 @@ def character_costs(docs: DataFrame) -> np.ndarray:
     Orders are interpolated after Witten and Bell. The table has ``SYMBOLS ** ORDER`` entries
     (2.5 MB) whatever the corpus, and without any text it is uniform.
     """
+    bound_batches(docs.sparkSession)
     grams = docs.select("text").mapInArrow(_gram_counts, "gram BIGINT, n BIGINT")
     totals = grams.groupBy("gram").sum("n").toArrow()
     counts = np.zeros(SYMBOLS**ORDER)
@@ -178,4 +179,4 @@ def restore(docs: DataFrame, costs: np.ndarray) -> DataFrame:
         decode = Decoder(model.value)
         return lambda texts: pa.array(decode(texts), pa.string())
 
-    return docs.withColumn("text", text_function(prepare, "STRING")("text"))
+    return docs.withColumn("text", text_function(docs.sparkSession, prepare, "STRING")("text"))

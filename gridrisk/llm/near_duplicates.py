@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridrisk.llm.bagminhash import Bags, band_hashes
@@ -32,7 +32,7 @@ SEAT_SHINGLES = 500
 COLUMNS_AT_ONCE = 4096
 
 
-def _signature(width: int, bands: int, rows: int) -> Column:
+def _signature(spark: SparkSession, width: int, bands: int, rows: int) -> Column:
     def sign(texts: pa.StringArray) -> pa.StructArray:
         bags = Bags.of_shingles(texts, width)
         buckets = band_hashes(bags.signatures(bands * rows), bands)
@@ -40,14 +40,15 @@ def _signature(width: int, bands: int, rows: int) -> Column:
         columns = [pa.array(bags.digests()), bags.totals(), buckets]
         return pa.StructArray.from_arrays(columns, ["bag", "weight", "buckets"])
 
-    return text_function(lambda: sign, "bag BINARY, weight BIGINT, buckets ARRAY<BIGINT>")("text")
+    fields = "bag BINARY, weight BIGINT, buckets ARRAY<BIGINT>"
+    return text_function(spark, lambda: sign, fields)("text")
 
 
-def _units(width: int) -> Column:
+def _units(spark: SparkSession, width: int) -> Column:
     def units(texts: pa.StringArray) -> pa.ListArray:
         return Bags.of_shingles(texts, width).as_sets()
 
-    return text_function(lambda: units, "ARRAY<BIGINT>")("text")
+    return text_function(spark, lambda: units, "ARRAY<BIGINT>")("text")
 
 
 def overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -183,8 +184,8 @@ def _links(docs: DataFrame, nodes: DataFrame, width: int, threshold: float, room
         seats = scratch.table(_shared_seats(nodes))
         wanted = nodes.join(seats, "node", "semi").select("node", "document")
         texts = docs.select(document_key().alias("document"), "text").dropDuplicates(["document"])
-        units = texts.join(wanted, "document").select("node", _units(width).alias("units"))
-        units = scratch.table(units)
+        shingled = _units(docs.sparkSession, width).alias("units")
+        units = scratch.table(texts.join(wanted, "document").select("node", shingled))
         verified = partial(_verified, units=units, threshold=threshold)
 
         seats = scratch.table(_with_pivots(seats))
@@ -215,7 +216,7 @@ def near_duplicates(
     and all null and blank texts are one class. Rows that agree in id and text are one document.
     """
     with Scratch() as scratch:
-        signature = _signature(shingle_words, bands, rows)
+        signature = _signature(docs.sparkSession, shingle_words, bands, rows)
         signed = docs.select(document_key().alias("document"), signature.alias("signature"))
         signed = scratch.table(signed.select("document", "signature.*"))
         first = F.expr("min(struct(document, weight, buckets)) AS first")

@@ -126,7 +126,7 @@ def encode_and_decode(docs: DataFrame, model_file: str | Path) -> DataFrame:
 
         return round_trip
 
-    both = text_function(prepare, "ids ARRAY<INT>, decoded STRING")
+    both = text_function(docs.sparkSession, prepare, "ids ARRAY<INT>, decoded STRING")
     return docs.select("doc_id", both("text").alias("both")).select("doc_id", "both.*")
 
 

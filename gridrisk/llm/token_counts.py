@@ -127,5 +127,6 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
 
         return count_all
 
-    counted = text_function(prepare, ", ".join(f"{name} BIGINT" for name in COUNTS))
+    fields = ", ".join(f"{name} BIGINT" for name in COUNTS)
+    counted = text_function(docs.sparkSession, prepare, fields)
     return docs.select("doc_id", counted("text").alias("counts")).select("doc_id", "counts.*")

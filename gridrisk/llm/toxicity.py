@@ -75,7 +75,7 @@ class ToxicityModel:
 
             return lambda texts: pa.array(list(map(probability, decode(texts))))
 
-        return text_function(prepare, "DOUBLE")(text)
+        return text_function(spark, prepare, "DOUBLE")(text)
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at once, which bounds its memory. Even an empty text
@@ -18,6 +18,17 @@ MIN_TEXT_BYTES = 1024
 MEMO_WORDS = 300_000
 MEMO_WORD_LENGTH = 32
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few parts at a time, unless the session says otherwise.
+
+    Both sides hold several copies of a batch, which by default may be of 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * PART_BYTES)
+
 
 def parts(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of at most ``PART_BYTES`` beside its first text."""
@@ -33,7 +44,9 @@ def plain(texts: pa.Array) -> pa.StringArray:
 
 
 def text_function(
-    prepare: Callable[[], Callable[[pa.StringArray], pa.Array]], result_type: str
+    spark: SparkSession,
+    prepare: Callable[[], Callable[[pa.StringArray], pa.Array]],
+    result_type: str,
 ) -> Callable[[Column | str], Column]:
     """A column function; ``prepare`` runs once per task and returns what maps a run of texts."""
 
@@ -43,6 +56,7 @@ def text_function(
             convert = convert or prepare()
             yield from (convert(plain(texts[part])) for part in parts(texts))
 
+    bound_batches(spark)
     return F.arrow_udf(apply, result_type)
 
 
