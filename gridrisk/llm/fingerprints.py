@@ -6,6 +6,7 @@ merged, and they tell how much of a short text lies within a very long one. A te
 low keeps its lowest, so that short texts still differ.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,7 @@ class Sketcher:
         return f"IF(get({sketch}, 0) <= {self.highest}, size({sketch}), 0)"
 
     def sketch(self, text: str) -> Column:
-        """The ascending hashes of a whole text. Case and the kind of white space do not matter.
+        """The ascending hashes of a whole text, in lower case and split at ASCII white space.
 
         A text shorter than a shingle is one shingle. Null and blank texts give an empty sketch.
         """
@@ -76,6 +77,26 @@ def fingerprints(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
     return docs.select("doc_id", sketcher.sketch("text").alias("sketch"))
 
 
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], sketcher: Sketcher = Sketcher()
+) -> DataFrame:
+    """Compare each row's ``text`` with those in its columns ``others``, such as later revisions.
+
+    All rows and columns stay, repeated ones too. Added, in place of any with the same names, are
+    ``text_sketch`` and per other column ``NAME_sketch``, ``NAME_resemblance`` and
+    ``NAME_containment``, the share of ``text`` that lies within it. Null and blank texts resemble
+    only each other and have a null containment. Nothing is shuffled.
+    """
+    sketches = {f"{name}_sketch": sketcher.sketch(f"`{name}`") for name in ("text", *others)}
+    measures = {"resemblance": sketcher.resemblance, "containment": sketcher.containment}
+    likeness = {
+        f"{name}_{kind}": measure("text_sketch", f"`{name}_sketch`")
+        for name in others
+        for kind, measure in measures.items()
+    }
+    return rows.withColumns(sketches).withColumns(likeness)
+
+
 def containment_in(
     docs: DataFrame, corpus: DataFrame, sketcher: Sketcher = Sketcher()
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 import pytest
 
-from gridrisk.llm.fingerprints import Sketcher, containment_in, fingerprints
+from gridrisk.llm.fingerprints import Sketcher, compare_texts, containment_in, fingerprints
 from gridrisk.session import small_frame
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -50,6 +50,20 @@ def test_merged_sketches_equal_the_sketch_of_the_whole(sketched, size):
     assert merged == whole
 
 
+def test_full_sketches_compare_the_texts_of_a_row_exactly(spark):
+    rows = [("a b c d e f", "A b c d e f g h", "x"), (None, " ", "a"), (None, " ", "a")]
+    texts = small_frame(spark, rows, "text STRING, words STRING, `x.y` STRING")
+    found = compare_texts(texts, ["words", "x.y"], Sketcher(scale=1)).collect()
+    assert [row[:3] for row in found] == rows
+    assert [row[-4:] for row in found] == [(0.5, 1, 0, 0), *[(1, None, 0, None)] * 2]
+
+
+def test_odd_texts_resemble_their_copies(odd_docs, no_docs):
+    for docs, size in ((odd_docs, len(odd_rows())), (no_docs, 0)):
+        found = compare_texts(docs.withColumn("copy", docs.text), ["copy"]).collect()
+        assert [row.copy_resemblance for row in found] == [1] * size
+
+
 def test_containment_in_a_corpus_spans_its_documents(shuffling_spark):
     corpus = documents(shuffling_spark, [(n, prose(n, 1000)) for n in range(3)] + [(9, None)])
     asked = [(0, f"{prose(0, 1000)} {prose(1, 1000)}"), (1, prose(7, 500)), (None, None)]
