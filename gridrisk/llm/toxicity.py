@@ -9,14 +9,14 @@ changes no score.
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +41,33 @@ PENALTY, LASSO_SHARE = 0.2, 0.5
 TRAINING_ROWS_PER_TASK = 5000
 
 
+class StemInputs:
+    """The classifier's inputs, for training and scoring alike: per stem, all hits, and length."""
+
+    def __init__(self, stems: Sequence[str]):
+        self.n_stems, self.automaton = len(stems), ahocorasick.Automaton()
+        for place, stem in enumerate(stems):
+            self.automaton.add_word(f" {stem}", place)
+        self.automaton.make_automaton()
+
+    def of(self, restored: str) -> dict[int, float]:
+        """The inputs of one restored text that are not 0, by their place."""
+        words = [word for word in set(restored.split()) if len(word) > 1]
+        found = self.automaton.iter(f" {' '.join(words)} ") if self.n_stems else ()
+        if not (hits := Counter(place for _, place in found)):
+            return {}
+        overall = {self.n_stems: hits.total(), self.n_stems + 1: len(words) / SHORT_TEXT_WORDS}
+        return {place: math.log1p(n) for place, n in {**hits, **overall}.items()}
+
+    def __call__(self, restored: pa.StringArray) -> pa.ListArray:
+        """All inputs of each restored text."""
+        matrix = np.zeros((len(restored), self.n_stems + 2))
+        for row, inputs in zip(matrix, map(self.of, restored.to_pylist()), strict=True):
+            row[list(inputs)] = list(inputs.values())
+        starts = np.arange(len(matrix) + 1) * matrix.shape[1]
+        return pa.ListArray.from_arrays(starts, matrix.ravel())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     character_costs: np.ndarray
@@ -52,26 +79,15 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability that a whole text is toxic; the base rate if it is null or empty."""
         costs = spark.sparkContext.broadcast(self.character_costs)
-        weights, intercept = self.stem_weights, self.intercept
-        hits_weight, length_weight = self.hits_weight, self.length_weight
+        stems, intercept = list(self.stem_weights), self.intercept
+        weights = [*self.stem_weights.values(), self.hits_weight, self.length_weight]
 
         def prepare():
-            decode, stems = Decoder(costs.value), ahocorasick.Automaton()
-            for stem in weights:
-                stems.add_word(f" {stem}", stem)
-            stems.make_automaton()
+            decode, inputs = Decoder(costs.value), StemInputs(stems)
 
             def probability(restored: str) -> float:
-                words = [word for word in set(restored.split()) if len(word) > 1]
-                found = stems.iter(f" {' '.join(words)} ") if weights else ()
-                hits = Counter(stem for _, stem in found)
-                terms = [
-                    *(weights[stem] * math.log1p(n) for stem, n in hits.items()),
-                    hits_weight * math.log1p(hits.total()),
-                    length_weight * math.log1p(bool(hits) * len(words) / SHORT_TEXT_WORDS),
-                    intercept,
-                ]
-                return 0.5 + math.tanh(math.fsum(terms) / 2) / 2
+                terms = (weights[place] * value for place, value in inputs.of(restored).items())
+                return 0.5 + math.tanh(math.fsum([intercept, *terms]) / 2) / 2
 
             return lambda texts: pa.array(list(map(probability, decode(texts))))
 
@@ -129,15 +145,8 @@ def train_toxicity(
         telling = _telling_stems(scratch.table(_word_uses(examples)), max_stems)
         if not telling:
             return ToxicityModel(costs, {}, 0.0, 0.0, math.log((n_toxic + 1) / (n - n_toxic + 9)))
-        counter = CountVectorizerModel.from_vocabulary(telling, "stems", "counts")
-        stems = F.expr(f"flatten(transform(words, word -> {STEMS}))")
-        counted = counter.transform(examples.withColumn("stems", stems))
-        rows = counted.withColumn("counts", vector_to_array(F.col("counts"))).selectExpr(
-            "toxic",
-            "aggregate(counts, 0D, (total, n) -> total + n) AS hits",
-            f"""transform(counts || array(hits, sign(hits) * size(words) / {SHORT_TEXT_WORDS}),
-                          n -> log1p(n)) AS inputs""",
-        )
+        inputs = text_function(docs.sparkSession, lambda: StemInputs(telling), "ARRAY<DOUBLE>")
+        rows = examples.select("toxic", inputs(F.array_join("words", " ")).alias("inputs"))
         rows = scratch.table(rows.repartition(math.ceil(n / TRAINING_ROWS_PER_TASK)))
         fitted = LogisticRegression(
             labelCol="toxic",
