@@ -19,8 +19,12 @@ from gridrisk.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model learned from the folder's labels finds toxic."""
-    return without_toxic(docs, toxicity_model(spark, docs, sf_dir))
+    """Drop the rows that a model of the folder's labelled documents finds toxic.
+
+    The labels speak of the folder's own ids, so ``docs`` may be any batch, labelled or not. Each
+    row is judged alone, repeated ones too, and a score exactly at the threshold goes.
+    """
+    return without_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

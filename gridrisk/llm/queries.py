@@ -36,15 +36,16 @@ def held_out() -> Column:
     return F.expr("crc32(string(doc_id)) % 4 <=> 2")
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """A model of ``docs``, learned from the folder's labels that are not held out."""
-    return toxicity.train_toxicity(docs, read_labels(spark, data_dir).where(~held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the folder's documents, learned from its labels that are not held out."""
+    labels = read_labels(spark, data_dir).where(~held_out())
+    return toxicity.train_toxicity(read_documents(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, after restoring its disguised words."""
     docs = read_documents(spark, data_dir)
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

@@ -4,6 +4,7 @@ import os
 from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -31,7 +32,7 @@ DISGUISES = {
 
 @pytest.fixture(scope="module")
 def model(spark, medium_dir):
-    return queries.toxicity_model(spark, read_documents(spark, medium_dir), medium_dir)
+    return queries.toxicity_model(spark, medium_dir)
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,13 @@ def test_disguised_words_are_restored(spark, model):
     assert [row.text for row in found] == [*DISGUISES.values(), ""]
 
 
+def test_inputs_count_the_different_words_that_start_with_each_stem():
+    inputs = toxicity.StemInputs(["fool", "fool ", "dol"])
+    found = inputs(pa.array(["fool fools fool a tomfool idol", "nothing of note", ""]))
+    counts = [[2, 1, 0, 3, 4 / toxicity.SHORT_TEXT_WORDS], [0] * 5, [0] * 5]
+    np.testing.assert_allclose(found.to_pylist(), np.log1p(counts))
+
+
 def test_a_disguise_or_a_long_text_hides_no_insult(spark, model):
     plain, disguised = (" the ".join(words) for words in (DISGUISES.values(), DISGUISES))
     texts = [plain, disguised, "the and of " * 20_000 + disguised, "the and of " * 20_000]
