@@ -45,15 +45,20 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     return {"type": _PARSERS.get(element, element), **several}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    offered: Mapping[str, Callable] | None = None,
+    program: str = "gridrisk",
+    purpose: str = "Wildfire-risk jobs on Spark.",
+) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each job ``offered``, by default for all of ``jobs``."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="folder of the source tables")
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
     common.add_argument("--shared-dir", help=f"sets {SHARED_FOLDER_SETTING}")
     common.add_argument("--result", help="new folder to write the result to as Parquet")
-    parser = argparse.ArgumentParser(prog="gridrisk", description="Wildfire-risk jobs on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=about)
@@ -68,9 +73,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run one job; write its result if asked to, else show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, master, shared, target = map(options.pop, ("job", "master", "shared_dir", "result"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridrisk").setLevel(logging.INFO)

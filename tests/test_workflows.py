@@ -20,7 +20,7 @@ from gridrisk.plans import (
     risk,
     workflows,
 )
-from gridrisk.plans.workflows import Progress, StageFailed
+from gridrisk.progress import Progress, StageFailed
 from gridrisk.sources.outputs import Table
 from gridrisk.stored_cube import StoredCube
 from gridrisk.territory import Territory
