@@ -3,19 +3,29 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 all but the last return the columns that they were given. A null text counts as empty and a null id
 is an id like any other. An empty table stays empty.
+
+``python corpus_pipeline.py build_corpus DATA_DIR --out-dir FOLDER`` runs them resumably.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridrisk import cli
 from gridrisk.llm.documents import only_kept, read_documents, tokenizer_file
 from gridrisk.llm.exact_duplicates import exact_duplicates
 from gridrisk.llm.mixture import assemble_windows, pack_mixture
 from gridrisk.llm.near_duplicates import near_duplicates
 from gridrisk.llm.personal_data import redact_personal_data, standard_detector
 from gridrisk.llm.queries import BYTE_PAIR_FILE, WINDOW_SEPARATOR, toxicity_model
-from gridrisk.llm.scratch import Scratch, stored
+from gridrisk.llm.scratch import Scratch, releasing_shuffles, stored
 from gridrisk.llm.toxicity import without_toxic
+from gridrisk.progress import Progress
+from gridrisk.session import small_frame
+from gridrisk.sources.outputs import Table
+from gridrisk.workspace import output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +77,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def build_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and pack a corpus, keep every stage's table, and report the rows in and out.
+
+    A later run with the same folders skips the stages that have finished, so a stopped job loses
+    at most one stage. It does not notice changed documents; give those a new ``out_dir``.
+    """
+    out_dir = output_folder(spark, out_dir)
+    progress = Progress(spark, out_dir, "corpus", source=data_dir)
+
+    def write(stage: Callable, docs: DataFrame, table: Table) -> list[int]:
+        with releasing_shuffles(spark):
+            table.write(stage(spark, docs, data_dir))
+        return [docs.count(), table.read().count()]
+
+    docs, report = read_documents(spark, data_dir), []
+    for name, stage in STAGES:
+        table = Table(spark, out_dir, name)
+        counts = progress.run(name, partial(write, stage, docs, table))
+        report.append((name, *counts, table.folder))
+        docs = table.read()
+    columns = "stage STRING, rows_in BIGINT, rows_out BIGINT, folder STRING"
+    return small_frame(spark, report, columns)
+
+
+if __name__ == "__main__":
+    about = "From raw documents to packed training windows."
+    cli.main(parser=cli.build_parser({"build_corpus": build_corpus}, "corpus_pipeline.py", about))

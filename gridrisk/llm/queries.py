@@ -14,6 +14,7 @@ from gridrisk.llm import (
 )
 from gridrisk.llm.documents import read_documents, read_labels, tokenizer_file, whole_text
 from gridrisk.llm.exact_duplicates import exact_duplicates
+from gridrisk.llm.fingerprints import fingerprints
 from gridrisk.llm.near_duplicates import near_duplicates
 from gridrisk.workspace import output_folder
 
@@ -59,6 +60,11 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir)).drop("document")
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its mergeable sketch of shingle hashes."""
+    return fingerprints(read_documents(spark, data_dir))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's spans of personal data, with counts and a digest of those by rule."""
 
