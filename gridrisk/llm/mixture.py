@@ -4,19 +4,17 @@ Each source is a queue of tokens, in packets of a few. In each round of deficit
 earns its share of a window, sends the whole packets that it can afford and keeps the rest as its
 deficit. The tokens, in the order sent, are cut into windows without any padding but in the last.
 
-After ``r`` rounds a queue has earned ``r`` times its quantum, so its deficit and all that it has
-sent follow from ``r`` alone. A task therefore needs only the queue offsets of its documents to
-carry on exactly where one sequential scheduler would stand, and no source, however large, is
-gathered.
+After ``r`` rounds a queue has earned ``r`` times its quantum, so the round in which a token is sent
+follows from its offset in its queue alone. Its position is then a running total over the turns, by
+round and queue. Neither a source, however large, nor the list of sources is gathered.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +22,16 @@ from gridrisk.llm.byte_pairs import BytePairs
 from gridrisk.llm.scratch import stored
 from gridrisk.llm.words import counting_up, packed, parts, unpacked
 from gridrisk.operators.joins import lookup
-from gridrisk.operators.ordering import up_to_here
+from gridrisk.operators.ordering import running_totals, up_to_here, value_bucket, with_positions
+from gridrisk.session import small_frame
 
 # Credit is counted in these fractions of a packet, so that all tasks reckon exactly alike.
 CREDIT = 1 << 20
 
-QUEUED = (
-    "doc_id BIGINT, source STRING, queue INT, part INT, doc_tokens BIGINT, before BIGINT, "
-    "ids BINARY"
+QUEUED = "doc_id BIGINT, source STRING, part INT, doc_tokens BIGINT, before BIGINT, ids BINARY"
+TURNS = (
+    "doc_id BIGINT, source STRING, doc_tokens BIGINT, queue BIGINT, before BIGINT, "
+    "round BIGINT, start BIGINT, length BIGINT, ids BINARY"
 )
 PIECES = (
     "doc_id BIGINT, source STRING, start BIGINT, length BIGINT, doc_tokens BIGINT, "
@@ -39,76 +39,36 @@ PIECES = (
 )
 
 
-class Schedule(NamedTuple):
-    """Deficit round-robin over queues of ``totals`` tokens that earn ``quanta`` credit a round."""
+def turns(quanta: np.ndarray, before: np.ndarray, sizes: np.ndarray, packet: int) -> tuple:
+    """Cut documents where a turn ends; gives each piece's document, start and round, from 0.
 
-    totals: np.ndarray
-    quanta: np.ndarray
-    window: int
-    packet: int
-
-    @classmethod
-    def of(cls, totals: np.ndarray, shares: np.ndarray, window: int, packet: int) -> "Schedule":
-        quanta = np.maximum(np.rint(shares * window / packet * CREDIT), 1)
-        return cls(totals, quanta.astype(np.int64), window, packet)
-
-    def round_of(self, queue: np.ndarray | int, token: np.ndarray | int) -> np.ndarray:
-        """The round, from 0, in which a queue can first afford the packet with this token."""
-        return ((token // self.packet + 1) * CREDIT - 1) // self.quanta[queue]
-
-    def sent(self, queue: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
-        """How many tokens a queue has sent after so many rounds."""
-        rounds = np.minimum(rounds, self.round_of(queue, self.totals[queue]) + 1)
-        return np.minimum(rounds * self.quanta[queue] // CREDIT * self.packet, self.totals[queue])
-
-    def position(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """How many tokens all queues send before this one."""
-        now = self.round_of(queue, token)
-        ahead = sum(self.sent(other, now + (other < queue)) for other in range(len(self.totals)))
-        return ahead + token - self.sent(queue, now)
-
-    def pieces(self, queue: np.ndarray, before: np.ndarray, sizes: np.ndarray) -> tuple:
-        """Cut where a turn or a window ends; gives each piece's document, start and position."""
-        packets = (before + sizes - 1) // self.packet - before // self.packet + 1
-        document, nth = np.repeat(np.arange(len(sizes)), packets), counting_up(packets)
-        token = np.maximum((before[document] // self.packet + nth) * self.packet, before[document])
-        turn = (nth == 0) | (np.diff(self.round_of(queue[document], token), prepend=0) != 0)
-        document, token = document[turn], token[turn]
-        start, position = token - before[document], self.position(queue[document], token)
-        length = np.diff((np.cumsum(sizes) - sizes)[document] + start, append=sizes.sum())
-
-        windows = (position + length - 1) // self.window - position // self.window + 1
-        document, start, position = (np.repeat(x, windows) for x in (document, start, position))
-        cut = np.maximum((position // self.window + counting_up(windows)) * self.window, position)
-        return document, start + cut - position, cut
-
-
-def _queue_names(docs: DataFrame, named: list[str], max_queues: int) -> list[str]:
-    others = docs.where(F.col("source").isNotNull() & ~F.col("source").isin(named))
-    largest = others.groupBy("source").count().orderBy(F.desc("count"), "source")
-    return named + [row.source for row in largest.take(max_queues)]
+    Per document: the credit that its queue earns a round, the tokens ``before`` it there, its size.
+    """
+    packets = (before + sizes - 1) // packet - before // packet + 1
+    document, nth = np.repeat(np.arange(len(sizes)), packets), counting_up(packets)
+    token = np.maximum((before[document] // packet + nth) * packet, before[document])
+    sent_in = ((token // packet + 1) * CREDIT - 1) // quanta[document]
+    first = (nth == 0) | (np.diff(sent_in, prepend=0) != 0)
+    return document[first], (token - before[document])[first], sent_in[first]
 
 
-def _queued(docs: DataFrame, names: list[str], vocabulary: BytePairs) -> DataFrame:
+def _queued(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
     """Each document's ids, and the tokens ``before`` it in its queue within its partition."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, filled = None, [0] * (len(names) + 1)
+        encode, filled = None, Counter()
         for batch in batches:
             encode = encode or vocabulary.encoder()
             for rows in map(batch.__getitem__, parts(batch["text"])):
                 ids = encode(rows["text"])
-                sizes = np.diff(unpacked(ids, vocabulary.dtype)[1])
-                queues = pc.index_in(rows["source"], pa.array(names, pa.string()))
-                queues, before = queues.fill_null(len(names)), []
-                for queue, size in zip(queues.to_pylist(), sizes.tolist(), strict=True):
-                    before.append(filled[queue])
-                    filled[queue] += size
+                sizes, before = np.diff(unpacked(ids, vocabulary.dtype)[1]), []
+                for source, size in zip(rows["source"].to_pylist(), sizes.tolist(), strict=True):
+                    before.append(filled[source])
+                    filled[source] += size
                 yield pa.record_batch(
                     {
                         "doc_id": rows["doc_id"],
                         "source": rows["source"],
-                        "queue": queues,
                         "part": rows["part"],
                         "doc_tokens": sizes,
                         "before": before,
@@ -119,6 +79,46 @@ def _queued(docs: DataFrame, names: list[str], vocabulary: BytePairs) -> DataFra
     return docs.withColumn("part", F.spark_partition_id()).mapInArrow(tokenise, QUEUED)
 
 
+def _scheduled(queued: DataFrame, shares: dict[str, float], window: int, packet: int) -> DataFrame:
+    """The documents with their ``queue``, its ``quantum`` and all its tokens ``before`` them."""
+    # A join key that is not null even for the null source.
+    queued = queued.withColumn("name", F.expr("nvl('+' || source, '')"))
+    runs = queued.groupBy("name", "source", "part")
+    runs = runs.agg(F.sum("doc_tokens").alias("tokens"), F.count("*").alias("n"))
+    earlier = F.sum("tokens").over(up_to_here(["name"], "part")) - F.col("tokens")
+    runs = stored(runs.withColumn("earlier", earlier))
+
+    named = [(source, rank, float(share)) for rank, (source, share) in enumerate(shares.items())]
+    named = small_frame(queued.sparkSession, named, "source STRING, rank INT, share DOUBLE")
+    queues = runs.groupBy("name", "source")
+    queues = queues.agg(F.expr("sum(tokens) tokens"), F.expr("sum(n) n"), F.expr("count(*) runs"))
+    queues = queues.join(F.broadcast(named), "source", "left")
+    n_runs, free = queues.selectExpr("sum(runs)", "sum(IF(share IS NULL, tokens, 0))").first()
+    left = F.lit(max(1.0 - sum(shares.values()), 0.0)) * F.col("tokens") / (free or 1)
+    quantum = F.rint(F.coalesce("share", left) * window / packet * CREDIT).cast("long")
+    order = F.asc_nulls_last("rank"), F.isnull("source"), F.desc("n"), "name"
+    queues = with_positions(queues, *order).select(
+        "name", F.col("position").alias("queue"), F.greatest(quantum, F.lit(1)).alias("quantum")
+    )
+
+    runs = stored(runs.select("name", "part", "earlier").join(queues, "name"))
+    placed = lookup(queued, runs, ["name", "part"], ["before"], "inner", n_runs or 0)
+    return placed.selectExpr(
+        "doc_id", "source", "doc_tokens", "queue", "quantum", "earlier + before AS before", "ids"
+    )
+
+
+def _turn_bucket(scheduled: DataFrame, window: int, packet: int) -> Column:
+    """Even buckets in the order of ``round`` and ``queue``, found without reading any ids."""
+    (last,) = scheduled.selectExpr("nvl(max(queue), 0)").first()
+    first = f"before + pmod(xxhash64(queue, before), least(doc_tokens, {window}))"
+    tokens = f"explode(sequence({first}, before + doc_tokens - 1, {window})) AS token"
+    some = scheduled.selectExpr("queue", "quantum", tokens).selectExpr(
+        "queue", f"((token DIV {packet} + 1) * {CREDIT} - 1) DIV quantum AS round"
+    )
+    return value_bucket(some, f"round + queue / {last + 1}")
+
+
 def pack_mixture(
     docs: DataFrame,
     tokenizer_file: str | Path,
@@ -126,7 +126,6 @@ def pack_mixture(
     shares: Mapping[str, float] | None = None,
     window: int = 2048,
     packet: int = 16,
-    max_queues: int = 128,
 ) -> DataFrame:
     """Cut all documents into pieces and give each its place in a window of mixed sources.
 
@@ -136,9 +135,9 @@ def pack_mixture(
 
     ``shares`` gives some sources their fraction of the tokens; the others divide what is left by
     their sizes, so by default every window mirrors the corpus. When a queue runs dry, the rest keep
-    their proportions to each other. Beyond the named sources and the ``max_queues`` largest, the
-    remaining ones and null share one queue. A larger ``packet`` gives longer pieces and a looser
-    mixture in the single window.
+    their proportions to each other. Every source has a queue of its own, and so has null. A larger
+    ``packet`` gives longer pieces and a looser mixture in the single window; a source whose share
+    of a window is less than a packet gets it over several windows.
 
     Every document ends with ``end_id``, so a null or empty text is one token. A repeated row is
     packed again, and a queue keeps the order of the input.
@@ -148,44 +147,58 @@ def pack_mixture(
         raise ValueError("shares must be positive and add up to at most 1")
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "text")
     vocabulary = BytePairs.read(docs.sparkSession, tokenizer_file, end_id)
-    names = _queue_names(docs, list(shares), max_queues)
-    queued = stored(_queued(docs, names, vocabulary))
+    scheduled = _scheduled(stored(_queued(docs, vocabulary)), shares, window, packet)
+    dtype, carried = vocabulary.dtype, ("doc_id", "source", "doc_tokens", "queue", "before")
 
-    runs = queued.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens"))
-    earlier = F.sum("tokens").over(up_to_here(["queue"], "part")) - F.col("tokens")
-    runs = stored(runs.withColumn("earlier", earlier))
-    totals, n_runs = np.zeros(len(names) + 1, np.int64), 0
-    for queue, tokens, n in runs.groupBy("queue").agg(F.sum("tokens"), F.count("*")).collect():
-        totals[queue], n_runs = tokens, n_runs + n
-    free = totals[len(shares) :]
-    left = max(1 - sum(shares.values()), 0) * free / max(free.sum(), 1)
-    schedule = Schedule.of(totals, np.array([*shares.values(), *left]), window, packet)
-    dtype = vocabulary.dtype
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_at_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in map(batch.__getitem__, parts(batch["ids"])):
                 ids, firsts = unpacked(rows["ids"].cast(pa.binary()), dtype)
-                document, start, position = schedule.pieces(
-                    rows["queue"].to_numpy(), rows["before"].to_numpy(), np.diff(firsts)
+                document, start, sent_in = turns(
+                    rows["quantum"].to_numpy(), rows["before"].to_numpy(), np.diff(firsts), packet
                 )
                 edges = np.append(firsts[document] + start, len(ids))
                 yield pa.record_batch(
                     {
-                        "doc_id": rows["doc_id"].take(document),
-                        "source": rows["source"].take(document),
+                        **{name: rows[name].take(document) for name in carried},
+                        "round": sent_in,
                         "start": start,
                         "length": np.diff(edges),
-                        "doc_tokens": np.diff(firsts)[document],
+                        "ids": packed(ids, edges),
+                    }
+                )
+
+    def cut_at_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in map(batch.__getitem__, parts(batch["ids"])):
+                ids, firsts = unpacked(rows["ids"].cast(pa.binary()), dtype)
+                begin = rows["position"].to_numpy()
+                windows = (begin + np.diff(firsts) - 1) // window - begin // window + 1
+                turn, begin = np.repeat(np.arange(len(rows)), windows), np.repeat(begin, windows)
+                position = np.maximum((begin // window + counting_up(windows)) * window, begin)
+                edges = np.append(firsts[turn] + position - begin, len(ids))
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows["doc_id"].take(turn),
+                        "source": rows["source"].take(turn),
+                        "start": rows["start"].to_numpy()[turn] + position - begin,
+                        "length": np.diff(edges),
+                        "doc_tokens": rows["doc_tokens"].take(turn),
                         "sequence_id": position // window,
                         "offset": position % window,
                         "ids": packed(ids.astype("<u4"), edges),
                     }
                 )
 
-    placed = lookup(queued, runs, ["queue", "part"], ["before"], "inner", n_runs)
-    placed = placed.selectExpr("doc_id", "source", "queue", "earlier + before AS before", "ids")
-    return placed.mapInArrow(cut, PIECES)
+    sent = running_totals(
+        scheduled.mapInArrow(cut_at_turns, TURNS),
+        ["round", "queue", "before"],
+        ["length"],
+        bucket=_turn_bucket(scheduled, window, packet),
+    )
+    return sent.selectExpr(
+        "doc_id", "source", "doc_tokens", "start", "length_so_far - length AS position", "ids"
+    ).mapInArrow(cut_at_windows, PIECES)
 
 
 def assemble_windows(pieces: DataFrame) -> DataFrame:

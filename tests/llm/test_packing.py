@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from gridrisk.llm import queries
 from gridrisk.llm.best_fit import best_fit_decreasing, write_packed_matrices
 from gridrisk.llm.documents import read_documents, tokenizer_file
-from gridrisk.llm.mixture import CREDIT, Schedule, assemble_windows, pack_mixture
+from gridrisk.llm.mixture import CREDIT, assemble_windows, pack_mixture, turns
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -65,6 +65,22 @@ def test_best_fit_leaves_little_padding(spark, small_dir):
     assert filled > 0.98 * 2048
 
 
+def _quanta(weights: np.ndarray, window: int, packet: int) -> np.ndarray:
+    return np.rint(weights / weights.sum() * window / packet * CREDIT).astype(int)
+
+
+def _round_robin(totals: np.ndarray, quanta: np.ndarray, packet: int) -> list[tuple]:
+    """Each ``(queue, token)`` in the order in which one sequential scheduler sends them."""
+    deficits, sent, stream = [0] * len(totals), [0] * len(totals), []
+    while len(stream) < totals.sum():
+        for queue, total in enumerate(totals):
+            deficits[queue] += quanta[queue]
+            while deficits[queue] >= CREDIT and sent[queue] < total:
+                stream += [(queue, n) for n in range(sent[queue], min(sent[queue] + packet, total))]
+                deficits[queue], sent[queue] = deficits[queue] - CREDIT, sent[queue] + packet
+    return stream
+
+
 @given(
     st.lists(st.tuples(st.integers(0, 60), st.integers(1, 9)), min_size=1, max_size=5),
     st.integers(1, 16),
@@ -72,20 +88,44 @@ def test_best_fit_leaves_little_padding(spark, small_dir):
 )
 def test_the_schedule_equals_a_sequential_deficit_round_robin(queues, window, packet):
     totals, weights = np.array(queues).T
-    schedule = Schedule.of(totals, weights / weights.sum(), window, packet)
-    deficits, sent, stream = [0] * len(queues), [0] * len(queues), []
-    while len(stream) < totals.sum():
-        for queue, total in enumerate(totals):
-            deficits[queue] += schedule.quanta[queue]
-            while deficits[queue] >= CREDIT and sent[queue] < total:
-                stream += [(queue, n) for n in range(sent[queue], min(sent[queue] + packet, total))]
-                deficits[queue], sent[queue] = deficits[queue] - CREDIT, sent[queue] + packet
-    queue, token = np.array(stream, int).reshape(-1, 2).T
-    assert schedule.position(queue, token).tolist() == list(range(len(stream)))
+    quanta = _quanta(weights, window, packet)
+    pieces, ends = [], totals.copy()
+    for queue, start, sent_in in reversed(list(zip(*turns(quanta, 0 * totals, totals, packet)))):
+        pieces.append((sent_in, queue, start, ends[queue]))
+        ends[queue] = start
+    stream = [(queue, n) for _, queue, start, end in sorted(pieces) for n in range(start, end)]
+    assert stream == _round_robin(totals, quanta, packet)
+
+
+def test_each_of_a_thousand_sources_has_its_share_of_every_window(spark, path):
+    rows = [(n, prose(0, 12), f"site{n}") for n in range(1000)]
+    pieces = pack_mixture(documents(spark, rows), path, 1, window=2000, packet=1)
+    mix = pieces.groupBy("sequence_id", "source").sum("length").toArrow().to_pandas()
+    windows = mix.groupby("sequence_id")["sum(length)"]
+    assert set(windows.size()) == {1000} and set(windows.nunique()) == {1}
+
+
+def test_many_unequal_sources_are_sent_as_by_one_scheduler(shuffling_spark, path, encode):
+    sources = ["", *(f"site{n:03d}" for n in range(200)), None]
+    rows = [(n, prose(n, 1 + n % 37), source) for n, source in enumerate(2 * sources)]
+    queues = [
+        [(n, at) for n, text, own in rows if own == source for at in range(len(encode(text)))]
+        for source in sources
+    ]
+    totals = np.array(list(map(len, queues)))
+    docs = documents(shuffling_spark, rows).repartitionByRange(3, "doc_id")
+    pieces = pack_mixture(docs.sortWithinPartitions("doc_id"), path, 1, window=500, packet=4)
+    found = sorted(
+        (500 * piece.sequence_id + piece.offset + n, (piece.doc_id, piece.start + n))
+        for piece in pieces.collect()
+        for n in range(piece.length)
+    )
+    stream = _round_robin(totals, _quanta(totals, 500, 4), 4)
+    assert found == list(enumerate(queues[queue][n] for queue, n in stream))
 
 
 def test_windows_are_full_and_give_all_documents_back(odd_docs, path, encode):
-    pieces = pack_mixture(odd_docs, path, 1, window=250, max_queues=1)
+    pieces = pack_mixture(odd_docs, path, 1, window=250)
     windows = sorted(assemble_windows(pieces).collect())
     assert [window.sequence_id for window in windows] == list(range(len(windows)))
     assert {window.n_tokens for window in windows[:-1]} == {250}
