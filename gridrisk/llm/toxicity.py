@@ -16,7 +16,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,13 +59,9 @@ class StemInputs:
         overall = {self.n_stems: hits.total(), self.n_stems + 1: len(words) / SHORT_TEXT_WORDS}
         return {place: math.log1p(n) for place, n in {**hits, **overall}.items()}
 
-    def __call__(self, restored: pa.StringArray) -> pa.ListArray:
-        """All inputs of each restored text."""
-        matrix = np.zeros((len(restored), self.n_stems + 2))
-        for row, inputs in zip(matrix, map(self.of, restored.to_pylist()), strict=True):
-            row[list(inputs)] = list(inputs.values())
-        starts = np.arange(len(matrix) + 1) * matrix.shape[1]
-        return pa.ListArray.from_arrays(starts, matrix.ravel())
+    def vector(self, restored: str) -> SparseVector:
+        """All inputs of one restored text."""
+        return SparseVector(self.n_stems + 2, self.of(restored))
 
 
 @dataclass(frozen=True)
@@ -105,8 +101,8 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     return contexts.groupBy("word").agg(F.expr("sum(toxic) bad"), F.expr("sum(1 - toxic) good"))
 
 
-def _telling_stems(uses: DataFrame, max_stems: int) -> list[str]:
-    """The stems that most surely go with toxic texts."""
+def _telling_stems(uses: DataFrame) -> list[str]:
+    """All stems that surely go with toxic texts, the surest first."""
     (toxic_share,) = uses.selectExpr("try_divide(sum(bad), sum(bad + good))").first()
     if not 0 < (toxic_share or 0) < 1:
         return []
@@ -120,18 +116,16 @@ def _telling_stems(uses: DataFrame, max_stems: int) -> list[str]:
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "stem")
     )
-    return [row.stem for row in ranked.take(max_stems)]
+    return [row.stem for row in ranked.collect()]
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, max_stems: int = 500
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> ToxicityModel:
     """Count the character model on all ``docs``, and fit the classifier on labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_labels`` of them are used,
     chosen by a hash of the id. Null labels are ignored, and of conflicting ones 1 wins. Without
     both classes or without a telling stem, the model gives every text the smoothed share of toxic
-    labels.
+    labels. Every telling stem of these texts is an input, and the elastic net selects among them.
     """
     costs = character_costs(docs)
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
@@ -142,11 +136,11 @@ def train_toxicity(
     with Scratch() as scratch:
         examples = scratch.table(restore(texts, costs).selectExpr("toxic", words))
         n, n_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
-        telling = _telling_stems(scratch.table(_word_uses(examples)), max_stems)
+        telling = _telling_stems(scratch.table(_word_uses(examples)))
         if not telling:
             return ToxicityModel(costs, {}, 0.0, 0.0, math.log((n_toxic + 1) / (n - n_toxic + 9)))
-        inputs = text_function(docs.sparkSession, lambda: StemInputs(telling), "ARRAY<DOUBLE>")
-        rows = examples.select("toxic", inputs(F.array_join("words", " ")).alias("inputs"))
+        inputs = F.udf(StemInputs(telling).vector, VectorUDT(), useArrow=False)
+        rows = examples.select("toxic", inputs(F.array_join("words", " ")).alias("features"))
         rows = scratch.table(rows.repartition(math.ceil(n / TRAINING_ROWS_PER_TASK)))
         fitted = LogisticRegression(
             labelCol="toxic",
@@ -154,7 +148,7 @@ def train_toxicity(
             elasticNetParam=LASSO_SHARE,
             standardization=False,
             tol=1e-4,
-        ).fit(rows.withColumn("features", array_to_vector(F.col("inputs"))))
+        ).fit(rows)
     *weights, hits_weight, length_weight = fitted.coefficients.toArray().tolist()
     weights = dict(zip(telling, weights, strict=True))
     return ToxicityModel(costs, weights, hits_weight, length_weight, fitted.intercept)

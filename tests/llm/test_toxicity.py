@@ -4,7 +4,6 @@ import os
 from itertools import groupby, product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -74,9 +73,21 @@ def test_disguised_words_are_restored(spark, model):
 
 def test_inputs_count_the_different_words_that_start_with_each_stem():
     inputs = toxicity.StemInputs(["fool", "fool ", "dol"])
-    found = inputs(pa.array(["fool fools fool a tomfool idol", "nothing of note", ""]))
+    found = map(inputs.vector, ["fool fools fool a tomfool idol", "nothing of note", ""])
     counts = [[2, 1, 0, 3, 4 / toxicity.SHORT_TEXT_WORDS], [0] * 5, [0] * 5]
-    np.testing.assert_allclose(found.to_pylist(), np.log1p(counts))
+    np.testing.assert_allclose([vector.toArray() for vector in found], np.log1p(counts))
+
+
+def test_every_word_of_a_rich_toxic_vocabulary_is_learned(spark):
+    insults = ["".join(letters) + "ubajow" for letters in product("cfgkm", "aiou", "jpqvwxz")]
+    toxic = [f"{prose(n, 6)} {word} {prose(-n, 3)}" for n, word in enumerate(12 * insults)]
+    clean = [prose(n, 10) for n in range(5000, 9000)]
+    docs = documents(spark, list(enumerate([*toxic, *clean])))
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic")
+    model = toxicity.train_toxicity(docs, labels)
+    unseen = [(n, f"{prose(n, 9)} {word}") for n, word in enumerate(insults, 10_000)]
+    assert toxicity.without_toxic(documents(spark, unseen), model).count() == 0
+    assert set(insults) <= set(model.stem_weights)
 
 
 def test_a_disguise_or_a_long_text_hides_no_insult(spark, model):
