@@ -57,7 +57,10 @@ RULES = (
 )
 
 _AT, _DOT = r"(?: @ | ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
-_KEY_PREFIX = "AKIA|ghp_|sk-|xox[abp]-"
+_KEY_PREFIX = "AKIA|ghp_|sk-|xoxa-|xoxb-|xoxp-"
+
+# After these words, "at example.com" names a site and not a mailbox.
+_BEFORE_SITE = "us|me|it|is|are|more|look|looked|looking|available|found|online|hosted|published"
 
 GENERATORS = (
     Finder("phone", r"[+(0-9](?<![\w+(].)(?:[ ()./-]{0,2}[0-9]){6,19}+", "numeric"),
@@ -73,7 +76,7 @@ GENERATORS = (
     Finder(
         "email",
         rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
-        "exists(array(' @ ', 'at]', 'at)', 'dot'), sign -> contains(whole, sign))",
+        "exists(array(' @ ', 'at]', 'at)', ' at '), sign -> contains(whole, sign))",
     ),
     Finder(
         "secret",
@@ -83,7 +86,7 @@ GENERATORS = (
     Finder(
         "secret",
         rf"(?<![\w-])(?={_KEY_PREFIX}|[A-Za-z_-]*+\d)[\w-]{{16,}}+",
-        "numeric OR contains(whole, 'AKIA')",
+        " OR ".join(["numeric", *(f"contains(whole, '{x}')" for x in _KEY_PREFIX.split("|"))]),
     ),
 )
 
@@ -118,6 +121,7 @@ FEATURES = {
     "hexadecimal": _has("value", r"^[\p{XDigit}-]++$"),
     "key_prefix": _has("value", f"^(?:{_KEY_PREFIX})"),
     "top_level_domain": _has("value", r"\W(?:com|org|net|edu|gov|[a-z]{2})$"),
+    "names_site": _has("value", rf"(?i)^(?:{_BEFORE_SITE}) at | at www\."),
     "after_phone_word": _follows("call|phone|tel|telefon|téléphone|teléfono|mobile|fax|whatsapp"),
     "after_account_word": _follows("card|visa|amex|iban|account|ssn|security|mail|host|address"),
     "after_secret_word": _follows("password|passwd|passwort|pwd|token|secret|key"),

@@ -31,8 +31,10 @@ PRIVATE = [
     ("|iban |account: ", f"DE## #### #### #### #### ##|GB##&&&&{'#' * 14}|ES{'#' * 22}"),
     ("|host |from address ", "2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%|fe80::%%%%:%%%%:%%%%"),
     ("|write to |mail: ", "~~~~~ [at] ~~~~~~ [dot] com|~~~.~~~~(at)~~~~.org|~~~~ at ~~~~~ dot net"),
+    ("|write to |mail: ", "~~~~ at ~~~~~~~~.com|~~ at ~~~~~.org|~~~.~~~~ at ~~~~~~.de"),
     ('password=|passwd: |token = "|secret: |api_key=', f"********|~~~~~~##|{'%' * 18}|{'%' * 40}"),
     ("|key |using ", f"AKIA{'&' * 16}|ghp_{'*' * 36}|sk-{'*' * 32}"),
+    ("|key |using ", f"ghp_{'~' * 36}|sk-{'~' * 20}|xoxb-{'*' * 24}"),
 ]
 HARMLESS = [
     ("|on |since |date: ", "20##-0#-1#|1#.0#.20##|0#/1#/19##|19##-20##|20##-0#-2# 1#:3#"),
@@ -44,6 +46,7 @@ HARMLESS = [
     ('note: |name=|title = "|size=|see: ', "~~~~~~|~~~~~~~~~~~~|~~~~_~~~~|######|~~~~~~##"),
     ("|version |file ", "#.##.#-####.#|~~~~~~_~~~~~_20##_v#|~~~~~-~~~~~~-~~~~-##"),
     ("|we met |look ", "~~~~ at ~~~~~.~~~~~~|~~~ at ~~~.~~~~"),
+    ("|now |see ", "look at ~~~~~~~~.com|us at ~~~~~.org|~~~~ at www.~~~~~~.de"),
 ]
 
 
