@@ -37,13 +37,23 @@ DOUBLED_COST = 7.0
 STRETCHED_COST = 0.5
 SIGN_IN_WORD_COST = 8.0
 REAL_GAP_COST = 1.0
+FALSE_BREAK_COST = 4.0
+
+# What each digit and each other look-alike costs if a word without letters is just what it seems.
+DIGIT_COST, SIGN_COST = 3.0, 6.0
 
 # A letter is seldom doubled if it follows itself in less than this share of its occurrences.
 SELDOM_DOUBLED = 0.01
 
 # Three or more single characters in a row are decoded together, with this mark for their gaps.
 GAP = "␣"
-SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\w)")
+SPACED_OUT = re.compile(r"(?<!\S)(?:\S\s++){2,}\S(?!\w)")
+
+# So are fragments of up to three characters. Most are words, so their gaps are likelier real.
+BREAK = "␠"
+FRAGMENTS = re.compile(r"(?<!\S)(?:\S{1,3}+\s++)+\S{1,3}+[^\w\s␣]*+(?!\S)")
+
+WHITE_SPACE = re.compile(r"\s+")
 INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
 
 
@@ -100,6 +110,8 @@ def readings(character: str, times: int) -> list[tuple[str, float]]:
         meanings, options = [(character, 0.0), *meanings], []
     elif character == GAP:
         options = [(" ", REAL_GAP_COST), ("", 0.0)]
+    elif character == BREAK:
+        options = [(" ", 0.0), ("", FALSE_BREAK_COST)]
     else:
         options = [(" ", SIGN_IN_WORD_COST if character.isdigit() or character in "@$€" else 0.0)]
         options += [("", SEPARATOR_COST)] * (character in SEPARATORS)
@@ -110,6 +122,17 @@ def readings(character: str, times: int) -> list[tuple[str, float]]:
     return options
 
 
+def _tied(text: str) -> str:
+    """The text with a mark for each run of white space that may lie within a word."""
+
+    def spaced_out(run: re.Match) -> str:
+        # Wider gaps than the run's narrowest tend to part its words.
+        narrowest = min(map(len, WHITE_SPACE.findall(run[0])))
+        return WHITE_SPACE.sub(lambda gap: GAP if len(gap[0]) == narrowest else BREAK, run[0])
+
+    return FRAGMENTS.sub(lambda run: BREAK.join(run[0].split()), SPACED_OUT.sub(spaced_out, text))
+
+
 class Decoder:
     """Restores texts to lower-case words with single spaces between them."""
 
@@ -121,7 +144,7 @@ class Decoder:
         suspects = re.escape("".join(LOOK_ALIKES))
         self.doubt = re.compile("|".join([rf"(.)\1\1|[{suspects}]", *(2 * x for x in rare)]))
         self.arcs: dict[tuple[str, int], list] = {}
-        self.remembered = Memo(lambda words: map(self.restored_word, words))
+        self.remembered = Memo(lambda words: map(self.restored_run, words))
 
     def _arcs(self, character: str, times: int) -> list[tuple[str, list[int], float]]:
         arcs = self.arcs.get((character, times))
@@ -132,8 +155,8 @@ class Decoder:
                 self.arcs[character, times] = arcs
         return arcs
 
-    def cheapest(self, word: str) -> tuple[float, str]:
-        """The cost and the text of the best path through a word's lattice."""
+    def _best_path(self, word: str) -> tuple[float, list[str]]:
+        """The least cost, and the reading of each run of one character that gives it."""
         costs, histories = self.costs, SYMBOLS ** (ORDER - 1)
         paths = {BOUNDARY: (0.0, None)}
         for character, run in groupby(word + " "):
@@ -152,18 +175,47 @@ class Decoder:
         while trail:
             trail, text = trail
             texts.append(text)
-        return cost, " ".join("".join(reversed(texts)).split())
+        return cost, texts[:0:-1]
+
+    def cheapest(self, word: str) -> tuple[float, str]:
+        """The cost and the text of the best path through a word's lattice."""
+        cost, texts = self._best_path(word)
+        return cost, " ".join("".join(texts).split())
+
+    def _reading(self, word: str) -> tuple[float, str]:
+        """Like ``cheapest``, but a word without letters may also be a number or mere signs."""
+        if any(map(str.isalpha, word)):
+            return self.cheapest(word)
+        literal = sum(DIGIT_COST if x.isdigit() else SIGN_COST for x in word if x in LOOK_ALIKES)
+        return min((literal, ""), self.cheapest(word))
 
     def restored_word(self, word: str) -> str:
-        """What a word stands for, with a space after it; nothing if it has no letter at all."""
+        """What a word stands for, with a space after it; nothing for a number or mere signs."""
         bare = word.rstrip(".,")
         if bare.isalpha() and not self.doubt.search(bare):
             return bare + " "
-        return self.cheapest(bare)[1] + " " if any(map(str.isalpha, bare)) else ""
+        _, text = self._reading(bare)
+        return text and text + " "
+
+    def restored_run(self, run: str) -> str:
+        """The same for tied fragments; one that joins no other is read as if it stood alone."""
+        if BREAK not in run or GAP in run:
+            return self.restored_word(run)
+        arcs = zip(groupby(run), self._best_path(run)[1], strict=True)
+        parted = "".join(" " if x == BREAK and text else "".join(same) for (x, same), text in arcs)
+        return "".join(map(self._joined_if_cheaper, parted.split()))
+
+    def _joined_if_cheaper(self, word: str) -> str:
+        fragments = word.split(BREAK)
+        if len(fragments) > 1:
+            cost, text = self._reading(word)
+            if text and cost < sum(self._reading(fragment)[0] for fragment in fragments):
+                return text + " "
+        return "".join(map(self.restored_word, fragments))
 
     def __call__(self, texts: pa.StringArray) -> list[str]:
         tidy = (INVISIBLE.sub("", unicodedata.normalize("NFKC", t)) for t in texts.to_pylist())
-        tied = [SPACED_OUT.sub(lambda run: run[0].replace(" ", GAP), text.lower()) for text in tidy]
+        tied = [_tied(text.lower()) for text in tidy]
         words = split_at_whitespace(pa.array(tied, pa.string()))
         return [text[:-1] for text in words.joined(self.remembered(words.distinct), "").to_pylist()]
 
@@ -171,7 +223,8 @@ class Decoder:
 def restore(docs: DataFrame, costs: np.ndarray) -> DataFrame:
     """The rows with ``text`` restored under ``character_costs``; a null text becomes empty.
 
-    Only words that show a sign of disguise are decoded. Numbers and punctuation are left out.
+    Words that show a sign of disguise are decoded, and so are neighbouring fragments of up to three
+    characters. Numbers and punctuation are left out, unless they read better as a word.
     """
     model = docs.sparkSession.sparkContext.broadcast(costs)
 

@@ -4,6 +4,7 @@ import os
 from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -71,6 +72,23 @@ def test_disguised_words_are_restored(spark, model):
     assert [row.text for row in found] == [*DISGUISES.values(), ""]
 
 
+def test_any_white_space_may_pull_a_word_apart(decoder):
+    spaced = [gap.join("idiot") for gap in ("  ", "\t", "\n", " \r\n")]
+    texts = [*spaced, "i d  i\to t", "id iot", "1d  10t", "id iot."]
+    assert decoder(pa.array(texts)) == ["idiot"] * len(texts)
+    assert decoder(pa.array(["the id iot of the", "t h e  m o r o n"])) == [
+        "the idiot of the",
+        "the moron",
+    ]
+
+
+def test_words_without_letters_are_decoded_but_numbers_are_not(spark):
+    text = f"{prose(0, 3000)} {'it is in to go into the ' * 20} {'ass ' * 3}"
+    decode = Decoder(deobfuscation.character_costs(documents(spark, [(0, text)])))
+    texts = ["@$$", "2024 1,234.50 $5 ... !!! 15", "it is in 10 to go in to the"]
+    assert decode(pa.array(texts)) == ["ass", "", "it is in to go in to the"]
+
+
 def test_inputs_count_the_different_words_that_start_with_each_stem():
     inputs = toxicity.StemInputs(["fool", "fool ", "dol"])
     found = map(inputs.vector, ["fool fools fool a tomfool idol", "nothing of note", ""])
