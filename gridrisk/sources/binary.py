@@ -89,6 +89,18 @@ def decoded(
     return found.select("content", *carried).mapInArrow(decode_all, fields)
 
 
+def in_parts(
+    found: DataFrame, split: Callable[[bytes], Iterator[bytes]], carried: Sequence[str] = ()
+) -> DataFrame:
+    """A row per part that ``split`` cuts from a ``content``, so that many tasks share one file."""
+
+    def parts(content: bytes) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"content": [part]}) for part in split(content))
+
+    rows = decoded(found, parts, "content BINARY", carried)
+    return spread(rows, "content", DECODING_GROWTH, like=found)
+
+
 def with_problem(found: DataFrame, examine: Callable[[bytes], object]) -> DataFrame:
     """Add ``problem``: why ``examine`` cannot read a file's ``content``, or null if it can."""
 

@@ -1,10 +1,11 @@
 """Single-band rasters as a mosaic of GeoTIFF files.
 
 Spark groups the pixels into square tiles, and each tile becomes one compressed, georeferenced file
-that mapping software opens alone or with its neighbours. Reading spreads the files over tasks and
-places their pixels in one common lattice.
+that mapping software opens alone or with its neighbours. Reading spreads the files' strips over
+tasks and places their pixels in one common lattice.
 """
 
+import io
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
@@ -31,6 +32,8 @@ UNCOMPRESSED, DEFLATE, OLD_DEFLATE = 1, 8, 32946
 FIELD_TYPES = {"s": 2, "H": 3, "I": 4, "d": 12}
 SAMPLE_FORMATS = {"u": 1, "i": 2, "f": 3}
 
+PIXELS_PER_STRIP = 100_000
+
 
 def write_mosaic(
     pixels: DataFrame, header: RasterHeader, shape: tuple[int, int], folder: str, tile: int = 1024
@@ -80,19 +83,27 @@ def pixels(found: DataFrame, header: RasterHeader, carried: Sequence[str] = ())
     """``(row_idx, col_idx, value, *carried)`` of the files in ``content``, on a given lattice."""
     whole = np.dtype(header.dtype).kind != "f"
 
-    def to_pixels(content: bytes) -> Iterator[pa.RecordBatch]:
+    def to_strips(content: bytes) -> Iterator[bytes]:
         own = decode_header(content)
         top = round((header.north - own.north) / (header.res_y or 1))
         left = round((own.west - header.west) / (header.res_x or 1))
         for row, column, block in decode_blocks(content):
-            rows, columns = np.indices(block.shape).reshape(2, -1)
-            values = pa.array(block.ravel().astype(int if whole else float), from_pandas=True)
-            yield pa.record_batch(
-                {"row_idx": rows + top + row, "col_idx": columns + left + column, "value": values}
-            )
+            height = max(PIXELS_PER_STRIP // block.shape[1], 1)
+            for first in range(0, len(block), height):
+                strip = io.BytesIO()
+                np.save(strip, [top + row + first, left + column])
+                np.save(strip, block[first : first + height])
+                yield strip.getvalue()
+
+    def to_pixels(content: bytes) -> Iterator[pa.RecordBatch]:
+        strip = io.BytesIO(content)
+        (top, left), block = np.load(strip), np.load(strip)
+        rows, columns = np.indices(block.shape).reshape(2, -1)
+        values = pa.array(block.ravel().astype(int if whole else float), from_pandas=True)
+        yield pa.record_batch({"row_idx": rows + top, "col_idx": columns + left, "value": values})
 
     schema = f"row_idx BIGINT, col_idx BIGINT, value {'BIGINT' if whole else 'DOUBLE'}"
-    return binary.decoded(found, to_pixels, schema, carried)
+    return binary.decoded(binary.in_parts(found, to_strips, carried), to_pixels, schema, carried)
 
 
 def encode(band: np.ndarray, header: RasterHeader) -> bytes:

@@ -1,8 +1,9 @@
 """The weather cube as a set of NetCDF files that follow the CF conventions.
 
 Spark groups the readings by year and square tile, and each group becomes one self-describing
-``(time, lat, lon)`` file in the classic NetCDF format, compressed with gzip. Reading spreads the
-files over tasks. NetCDF-4 files are HDF5 inside; convert them first with ``nccopy -k nc6``.
+``(time, lat, lon)`` file in the classic NetCDF format, compressed with gzip. Reading cuts the files
+into slabs and spreads these over tasks. NetCDF-4 files are HDF5 inside; convert them first with
+``nccopy -k nc6``.
 """
 
 import gzip
@@ -10,6 +11,7 @@ import io
 import math
 import struct
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -60,7 +62,8 @@ def readings(
     carries its ``units`` and ``long_name`` as its column's metadata.
     """
     schema = ", ".join(["date DATE", *(f"{name} FLOAT" for name in ("lat", "lon", *variables))])
-    rows = binary.decoded(found, lambda c: _to_rows(decode_weather(c), variables), schema, carried)
+    slabs = binary.in_parts(found, lambda c: _slabs(decode_weather(c), variables), carried)
+    rows = binary.decoded(slabs, lambda c: _to_rows(decode(c), variables), schema, carried)
     return rows.select(
         *(F.col(c).alias(c, metadata=VARIABLE_METADATA.get(c, {})) for c in rows.columns)
     )
@@ -114,25 +117,34 @@ def _encode_tile(key: tuple, readings: pa.Table) -> tuple[str, bytes]:
     return "weather_{}_{:04d}_{:04d}.nc.gz".format(*key), gzip.compress(content, 4, mtime=0)
 
 
+def _slabs(found: Mapping[str, Variable], variables: Sequence[str]) -> Iterator[bytes]:
+    """A cube as small files, each of some time steps or of some latitudes of one time step."""
+    times, lats, lons = (len(found[axis].values) for axis in DIMENSIONS)
+    steps, height = (max(CELLS_PER_BATCH // max(cells, 1), 1) for cells in (lats * lons, lons))
+    for first, top in product(range(0, times, steps), range(0, lats, height)):
+        span, band = slice(first, first + steps), slice(top, top + height)
+        cuts = {"time": span, "lat": band, "lon": slice(None)}
+        cuts |= {name: (span, band) for name in (DELIVERED, *variables) if name in found}
+        slab = {name: found[name]._replace(values=found[name].values[cuts[name]]) for name in cuts}
+        yield encode(slab, {})
+
+
 def _to_rows(found: Mapping[str, Variable], variables: Sequence[str]) -> Iterator[pa.RecordBatch]:
     unit, _, origin = found["time"].attributes["units"].partition(" since ")
     moments = pd.Timestamp(origin) + pd.to_timedelta(found["time"].values.astype(float), unit)
     days = moments.to_numpy("datetime64[s]").astype("datetime64[D]")
     lats, lons = (found[axis].values.astype("f4") for axis in ("lat", "lon"))
-    step = max(CELLS_PER_BATCH // max(len(lats) * len(lons), 1), 1)
-    for first in range(0, len(days), step):
-        span = slice(first, first + step)
-        everywhere = np.ones((len(days[span]), len(lats), len(lons)))
-        cells = np.nonzero(found[DELIVERED].values[span] if DELIVERED in found else everywhere)
-        columns = {"date": days[span][cells[0]], "lat": lats[cells[1]], "lon": lons[cells[2]]}
-        for name in variables:
-            absent = pa.nulls(len(cells[0]), pa.float32())
-            columns[name] = _unpacked(found[name], span, cells) if name in found else absent
-        yield pa.record_batch(columns)
-
-
-def _unpacked(variable: Variable, span: slice, cells: tuple) -> pa.Array:
-    stored, about = variable.values[span][cells], variable.attributes
+    everywhere = np.ones((len(days), len(lats), len(lons)))
+    cells = np.nonzero(found[DELIVERED].values if DELIVERED in found else everywhere)
+    columns = {"date": days[cells[0]], "lat": lats[cells[1]], "lon": lons[cells[2]]}
+    for name in variables:
+        absent = pa.nulls(len(cells[0]), pa.float32())
+        columns[name] = _unpacked(found[name], cells) if name in found else absent
+    yield pa.record_batch(columns)
+
+
+def _unpacked(variable: Variable, cells: tuple) -> pa.Array:
+    stored, about = variable.values[cells], variable.attributes
     values = stored * about.get("scale_factor", 1) + about.get("add_offset", -0.0)
     gaps = np.hstack([about.get(mark, []) for mark in ("_FillValue", "missing_value")])
     gaps = gaps.astype(stored.dtype) if stored.dtype.kind == "f" else gaps

@@ -187,3 +187,30 @@ def test_tables_imported_from_files_give_the_same_features(spark, small_dir, tmp
     expected = stated("fire_features", small_dir).sort_by("event_id")
     renumbered = imported.drop_columns("target").set_column(0, "event_id", expected["event_id"])
     assert_same_table(renumbered, expected)
+
+
+def test_many_tasks_share_the_cells_of_one_large_cube(spark, tmp_path):
+    field = np.arange(2 * 400 * 300, dtype="f4").reshape(2, 400, 300)
+    variables = {
+        "time": netcdf.Variable(("time",), np.int32([0, 1]), {"units": "days since 1970-01-01"}),
+        "lat": netcdf.Variable(("lat",), np.arange(400, dtype="f4"), {}),
+        "lon": netcdf.Variable(("lon",), np.arange(300, dtype="f4"), {}),
+        "temperature": netcdf.Variable(netcdf.DIMENSIONS, field, {"units": "°C"}),
+    }
+    (tmp_path / "large.nc").write_bytes(netcdf.encode(variables, {}))
+    cells = netcdf.read_cube(spark, str(tmp_path), ["temperature"])
+    _assert_shared(cells, "temperature", "(unix_date(date) * 400 + lat) * 300 + lon", field.size)
+
+
+def test_many_tasks_share_the_pixels_of_one_large_raster(spark, tmp_path):
+    band = np.arange(900 * 700, dtype="int32").reshape(900, 700)
+    (tmp_path / "large.tif").write_bytes(geotiff.encode(band, HEADER))
+    pixels, _ = geotiff.read_mosaic(spark, str(tmp_path))
+    _assert_shared(pixels, "value", "row_idx * 700 + col_idx", band.size)
+
+
+def _assert_shared(cells, value: str, expected: str, size: int) -> None:
+    found = cells.selectExpr(value, expected, "spark_partition_id()").toArrow()
+    values, places, tasks = (column.to_numpy() for column in found.columns)
+    assert np.array_equal(values, places) and np.array_equal(np.sort(values), np.arange(size))
+    assert len(set(tasks)) > 1
