@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training: cleaning, tokenising and packing.
 
 The operators take a DataFrame with ``doc_id`` and ``text``. A null text counts as empty, a null id
-is an id like any other, and further columns never interfere, whatever their names.
+is an id like any other, and further columns never interfere, whatever their names. Those on vectors
+take ``vec_id`` and ``embedding`` in the same way.
 """

@@ -16,6 +16,9 @@ JOBS = (
     queries.packed_matrices,
     queries.mixture_pieces,
     queries.hashed_shards,
+    queries.shingle_components,
+    queries.embedding_clusters,
+    queries.whitened_embeddings,
 )
 
 

@@ -1,8 +1,11 @@
 """Each operator applied with its production settings to the corpus in a folder of tables."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridrisk.functions.sql import array_literal, double_literal
 from gridrisk.llm import (
     best_fit,
     mixture,
@@ -12,10 +15,14 @@ from gridrisk.llm import (
     token_counts,
     toxicity,
 )
+from gridrisk.llm.centroids import cluster_vectors
 from gridrisk.llm.documents import read_documents, read_labels, tokenizer_file, whole_text
 from gridrisk.llm.exact_duplicates import exact_duplicates
 from gridrisk.llm.fingerprints import fingerprints
+from gridrisk.llm.jaccard_join import jaccard_components
 from gridrisk.llm.near_duplicates import near_duplicates
+from gridrisk.llm.vectors import quantized, read_embeddings
+from gridrisk.llm.whitening import fit_whitening
 from gridrisk.workspace import output_folder
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
@@ -132,3 +139,50 @@ def mixture_pieces(
         "offset",
         "source",
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all embeddings into 40 clusters; a row per vector, with its cluster's figures."""
+    vectors = quantized(read_embeddings(spark, data_dir), scale=256)
+    found = cluster_vectors(vectors, width=64, clusters=40, rounds=5, seed=2)
+    inertias = found.inertias()
+    listed = (",".join(map(str, centroid)) for centroid in found.centroids.tolist())
+    digests = [hashlib.sha256(centroid.encode()).hexdigest() for centroid in listed]
+    return found.members.selectExpr(
+        "*",
+        f"{array_literal(inertias or [0], 'BIGINT')}[cluster] AS cluster_inertia",
+        f"{sum(inertias)}L AS inertia",
+        f"{array_literal(digests, 'STRING')}[cluster] AS centroid_sha256",
+    )
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the component that exact links of similar shingle sets put it in."""
+    return jaccard_components(read_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings, quantised far from the origin; a row per vector and component.
+
+    ``deviation`` is the squared distance from the mean times ``n`` squared. It is exact, or null if
+    it exceeds 64 bits.
+    """
+    vectors = quantized(read_embeddings(spark, data_dir), scale=64, offset=1_000_000)
+    model = fit_whitening(vectors, components=32)
+    n, sums = model.centre.n, array_literal(model.centre.total.tolist() or [0], "DECIMAL(38)")
+    gaps = f"zip_with(embedding, {sums}, (x, total) -> try_cast({n}BD * x - total AS BIGINT))"
+    deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
+    return (
+        model.apply(vectors)
+        .selectExpr("vec_id", f"{deviation} AS deviation", "whitened")
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            f"{n}L AS n",
+            "deviation",
+            "whitened",
+            f"{array_literal(model.explained.tolist() or [0], 'DOUBLE')}[place] AS explained",
+            f"{double_literal(model.identity_error(vectors))} AS identity_error",
+        )
+    )
