@@ -1,6 +1,6 @@
 """Exact SQL literals, and control over where an expression is evaluated."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,18 @@ def array_literal(values: Iterable, element_type: str) -> str:
     return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<{element_type}>)"
 
 
+def one_of(columns: Sequence[str], choices: Iterable[Sequence]) -> Column:
+    """Whether some columns hold one of the ``choices``, each for all of them or the first few."""
+    by_length: dict[int, set[str]] = {}
+    for values in choices:
+        by_length.setdefault(len(values), set()).add(text_literal("/".join(map(str, values))))
+    tests = (
+        f"concat_ws('/', {', '.join(columns[:length])}) IN ({', '.join(sorted(texts))})"
+        for length, texts in by_length.items()
+    )
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def once(costly: Column) -> Column:
     """The same value, computed once per row however many later filters and columns use it.
 

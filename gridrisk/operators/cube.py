@@ -6,7 +6,7 @@ before they are shuffled, so every later step meets at most one row per node and
 
 import datetime as dt
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -127,8 +127,7 @@ class Cube:
     """Weather readings as delivered, with the views of them that lookups need.
 
     Views that are already stored can be passed in instead of being derived again, and readings
-    that are known to be ``deduplicated`` are used without any shuffle. ``of_months`` reads the
-    current readings of some ``(year, month)`` alone, where their storage allows that.
+    that are known to be ``deduplicated`` are used without any shuffle.
     """
 
     def __init__(
@@ -137,13 +136,11 @@ class Cube:
         normals: DataFrame | None = None,
         calendar: Calendar | None = None,
         deduplicated: bool = False,
-        of_months: Callable[[set[tuple[int, int]]], DataFrame] | None = None,
     ):
         self.readings = readings
         self.current = readings if deduplicated else current_readings(readings)
         self._normals = normals
         self._calendar = calendar
-        self._of_months = of_months or (lambda months: self.current)
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -160,7 +157,9 @@ class Cube:
         """``(node_id, month, NAME_normal...)``, valid for the given calendar months."""
         months, normals = set(months), self._normals
         if normals is None:
-            normals = monthly_normals(self._on(d for d in self.calendar.days if d.month in months))
+            normals = monthly_normals(self.on(d for d in self.calendar.days if d.month in months))
+        elif len(months) < 12:
+            normals = normals.where(F.col("month").isin(sorted(months)))
         return normals.selectExpr("node_id", "month", *(f"{v} AS {v}_normal" for v in VARIABLES))
 
     def having_any(self, variables: Sequence[str]) -> "Cube":
@@ -168,17 +167,8 @@ class Cube:
 
         Every view of it needs just these columns, so the views can share one shuffle.
         """
-
-        def useful(readings: DataFrame) -> DataFrame:
-            return readings.dropna(how="all", subset=list(variables))
-
-        return Cube(
-            useful(self.current),
-            self._normals,
-            self.calendar,
-            deduplicated=True,
-            of_months=lambda months: useful(self._of_months(months)),
-        )
+        useful = self.current.dropna(how="all", subset=list(variables))
+        return Cube(useful, self._normals, self.calendar, deduplicated=True)
 
     def matching(self, few_keys: DataFrame) -> "Cube":
         """The cube at some ``node_id`` and ``date`` or ``month``, which must fit a broadcast."""
@@ -191,7 +181,7 @@ class Cube:
         matched = {self.calendar.nearest(day) for day in dates} - {None}
         needed = {day - lag * ONE_DAY for day in matched for lag in range(window)}
         normals = monthly_normals(self.current) if self._normals is None else self._normals
-        return Cube(self._on(needed), normals, self.calendar, deduplicated=True)
+        return Cube(self.on(needed), normals, self.calendar, deduplicated=True)
 
     def matched_days(self, dates: Iterable[dt.date]) -> DataFrame:
         """One row ``(date, matched_date)`` per requested date."""
@@ -204,14 +194,14 @@ class Cube:
         With ``nodes``, each of these rows appears on every date, with nulls if it has no reading.
         """
         needed = {self.calendar.nearest(day) for day in dates} - {None}
-        readings = self._on(needed).withColumnRenamed("date", "matched_date")
+        readings = self.on(needed).withColumnRenamed("date", "matched_date")
         requests = F.broadcast(self.matched_days(dates))
         if nodes is None:
             return readings.join(requests, "matched_date")
         wanted = on_every_day(nodes, dates).join(requests, "date")
         return wanted.join(readings, ["node_id", "matched_date"], "left")
 
-    def _on(self, days: Iterable[dt.date]) -> DataFrame:
+    def on(self, days: Iterable[dt.date]) -> DataFrame:
         """The current readings of at least these stored days.
 
         If they are most of the cube it is left whole, so that several uses share one shuffle.
@@ -219,5 +209,4 @@ class Cube:
         days = set(days)
         if 2 * len(days) > len(self.calendar.days):
             return self.current
-        months = {(day.year, day.month) for day in days}
-        return self._of_months(months).where(covering("date", days))
+        return self.current.where(covering("date", days))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.domain import ANOMALIES, ATTRIBUTES, TIME_AND_PLACE, TRAILING_DAYS, VARIABLES
 from gridrisk.functions.weather import fire_weather_index
+from gridrisk.operators.bucketed_cube import BucketedCube
 from gridrisk.operators.cube import Cube, require_window
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.joins import estimated_bytes, fits_broadcast, lookup
@@ -80,7 +81,9 @@ def with_weather(
     asking = grid.with_indices(points)
     span = 1 if window is None else require_window(window)
     days = _days_asked(asking, grid, cube, span)
-    if fits_broadcast(days.select("node_id", "day"), points.count(), copies=span):
+    if isinstance(cube, BucketedCube):
+        cube = cube.at(days.select("node_id", "day"))
+    elif fits_broadcast(days.select("node_id", "day"), points.count(), copies=span):
         cube = _narrowed(cube, points, days, anomalies)
     if fits_broadcast(points, copies=math.ceil(span / TRAILING_DAYS)):
         # Each task can hold its share of the days in memory, so the cube need not be sorted.

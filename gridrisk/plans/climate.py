@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridrisk.domain import FIRE_SEASON, FIRE_WEATHER, TRAILING_DAYS, VARIABLES
-from gridrisk.functions.dates import covering, days_between, in_months
+from gridrisk.functions.dates import days_between, in_months
 from gridrisk.functions.numeric import scaled
 from gridrisk.functions.sql import array_literal
 from gridrisk.functions.weather import fire_weather_index, seasonal_wave, severity
@@ -42,32 +42,48 @@ def monthly_climatology(
 
 
 def rolling_climate_grid(
-    spark: SparkSession, data_dir: str, *, window: int = TRAILING_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prepared_dir: str | None = None,
+    window: int = TRAILING_DAYS,
 ) -> DataFrame:
     """Trailing means of all variables for every reading; absent days never stretch the window."""
-    current = Territory(spark, data_dir).cube.current
+    current = Territory(spark, data_dir, prepared_dir).cube.current
     return cubes.with_trailing_means(current, window).drop("reading_id", *VARIABLES)
 
 
-def fwi_grid(spark: SparkSession, data_dir: str, *, window: int = TRAILING_DAYS) -> DataFrame:
+def fwi_grid(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prepared_dir: str | None = None,
+    window: int = TRAILING_DAYS,
+) -> DataFrame:
     """The fire weather index of every reading, and that of its trailing means."""
-    means = cubes.with_trailing_means(Territory(spark, data_dir).cube.current, window)
+    means = cubes.with_trailing_means(Territory(spark, data_dir, prepared_dir).cube.current, window)
     return means.select("node_id", "date", fire_weather_index(), fire_weather_index(f"_{window}d"))
 
 
-def anomaly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_grid(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """Every reading as its departure from the node's normal for that calendar month."""
-    return cubes.anomalies(Territory(spark, data_dir).cube.current)
+    return cubes.anomalies(Territory(spark, data_dir, prepared_dir).cube.current)
 
 
-def node_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_year_series(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """Every reading scaled to 0..1 within its node and year, to compare seasonal shapes."""
-    return cubes.scaled_within_year(Territory(spark, data_dir).cube.current)
+    return cubes.scaled_within_year(Territory(spark, data_dir, prepared_dir).cube.current)
 
 
-def densify_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def densify_cube(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """The cube completed to every node and calendar day of its period, with its gaps marked."""
-    territory = Territory(spark, data_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     first, last = territory.cube.readings.selectExpr("min(date)", "max(date)").first()
     days = days_between(first, last) if first else []
     # An empty row per node and day joins the readings' own de-duplication, where any reading wins.
@@ -78,9 +94,11 @@ def densify_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def smoothed_climate_grid(spark: SparkSession, data_dir: str, *, sigma: float = 2.0) -> DataFrame:
+def smoothed_climate_grid(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None, sigma: float = 2.0
+) -> DataFrame:
     """Each stored day's weather smoothed across space with a Gaussian ``sigma`` cells wide."""
-    territory = Territory(spark, data_dir).prepare("calendar", "axes")
+    territory = Territory(spark, data_dir, prepared_dir).prepare("calendar", "axes")
     return smoothed(territory.cube, territory.grid, sigma)
 
 
@@ -88,11 +106,12 @@ def season_snapshots(
     spark: SparkSession,
     data_dir: str,
     *,
+    prepared_dir: str | None = None,
     dates: Sequence[dt.date] = SNAPSHOT_DATES,
     variables: Sequence[str] = ("temperature", "wind_speed"),
 ) -> DataFrame:
     """Whole fields of a few days, with one value range per variable for side-by-side maps."""
-    territory = Territory(spark, data_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     fields = territory.cube.snapshots(dates, territory.grid.nodes.select("node_id"))
     per_variable = (
         f"struct('{v}' variable, double({v}) value, double({v}_low) low, double({v}_high) high)"
@@ -109,22 +128,23 @@ def point_year_series(
     spark: SparkSession,
     data_dir: str,
     *,
+    prepared_dir: str | None = None,
     places: Mapping[str, tuple[float, float]] = PLACES,
     year: int = 2018,
 ) -> DataFrame:
     """One year of daily weather at the nodes nearest to some places, each series scaled to 0..1."""
-    territory = Territory(spark, data_dir).prepare("calendar", "axes")
+    territory = Territory(spark, data_dir, prepared_dir).prepare("calendar", "axes")
     rows = [(name, float(lat), float(lon)) for name, (lat, lon) in places.items()]
     points = small_frame(spark, rows, "place STRING, lat DOUBLE, lon DOUBLE")
     nearest = territory.grid.with_nearest_node(points, ["place"]).select("place", "node_id")
     # With the few node ids in hand, the scan itself can skip all other nodes.
     found = nearest.collect()
     days = [day for day in territory.cube.calendar.days if day.year == year]
-    wanted = covering("date", days) & F.col("node_id").isin([row.node_id for row in found])
+    wanted = F.col("node_id").isin([row.node_id for row in found])
     series = Window.partitionBy("place", "variable")
     return (
         cubes.on_every_day(small_frame(spark, found, nearest.schema), days)
-        .join(territory.cube.current.where(wanted), ["node_id", "date"], "left")
+        .join(territory.cube.on(days).where(wanted), ["node_id", "date"], "left")
         .unpivot(["place", "date", "node_id"], list(VARIABLES), "variable", "value")
         .selectExpr("place", "date", "variable", "node_id", "double(value) AS value")
         .withColumns({"low": F.min("value").over(series), "high": F.max("value").over(series)})
@@ -133,7 +153,9 @@ def point_year_series(
     )
 
 
-def seasonal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_fit(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """Each node's base level and seasonal swing per variable, against the yearly sine wave."""
     per_variable = (
         F.struct(
@@ -143,7 +165,7 @@ def seasonal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for position, name in enumerate(VARIABLES)
     )
-    points = Territory(spark, data_dir).cube.current.select(
+    points = Territory(spark, data_dir, prepared_dir).cube.current.select(
         "node_id", F.inline(F.array(*per_variable))
     )
     return line_fits(points, ["node_id", "position"], min_span=1e-9).selectExpr(
@@ -176,15 +198,18 @@ def day_weights(current: DataFrame) -> DataFrame:
     )
 
 
-def daily_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_risk_weights(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """Each day's territory-wide fire weather, as shares that add up to 1."""
-    return day_weights(Territory(spark, data_dir).cube.current)
+    return day_weights(Territory(spark, data_dir, prepared_dir).cube.current)
 
 
 def approx_climate_quantiles(
     spark: SparkSession,
     data_dir: str,
     *,
+    prepared_dir: str | None = None,
     percentiles: Sequence[int] = PERCENTILES,
     rank_error: float = 0.001,
 ) -> DataFrame:
@@ -199,7 +224,7 @@ def approx_climate_quantiles(
         for name in VARIABLES
     )
     return (
-        Territory(spark, data_dir)
+        Territory(spark, data_dir, prepared_dir)
         .cube.current.groupBy(F.month("date").alias("month"))
         .agg(F.array(*per_variable).alias("variables"))
         .selectExpr("month", "inline(variables)")

@@ -93,8 +93,14 @@ STATISTICS_RECORD = struct(**types_of(SOCIOECONOMIC, ("municipality_id", *ATTRIB
 FIRE_ARCHIVE = struct(event_id=LONG, position=LONG, **types_of(FIRE_EVENTS, FIRE_FIELDS))
 
 _DESCRIBED = [T.StructField(name, FLOAT, True, about) for name, about in VARIABLE_METADATA.items()]
-CUBE = T.StructType(
-    [*struct(node_id=LONG, date=DATE, reading_id=LONG), *_DESCRIBED, *struct(versions=INT)]
+_HISTORY = struct(versions=INT, merged_in=INT)
+CUBE = T.StructType([*struct(node_id=LONG, date=DATE, reading_id=LONG), *_DESCRIBED, *_HISTORY])
+NORMAL_CHANGES = struct(
+    delivery=STRING,
+    node_id=LONG,
+    month=INT,
+    **dict.fromkeys(("inserted", "replaced", "days"), LONG),
+    **dict.fromkeys(VARIABLE_METADATA, DOUBLE),
 )
 
 _FEATURES = {

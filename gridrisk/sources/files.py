@@ -27,6 +27,12 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme spelled out but not escaped, as Spark's catalog takes it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     system.mkdirs(location)

@@ -3,10 +3,11 @@
 Spark writes every change to a new folder, and one small JSON record then says which folders make
 up the output::
 
-    cube/v000001-5f0c2a9e/year=2020/month=7/part-*.parquet
-    cube/v000002-b81d44c0/year=2020/month=7/part-*.parquet
+    cube/output_version=000001-5f0c2a9e/year=2020/month=7/part-*.parquet
+    cube/output_version=000002-b81d44c0/year=2020/month=7/part-*.parquet
     cube/_commits/000002.json
 
+The version is thus a partition column too, and Spark discovers and prunes all folders as one table.
 A job that stops before the record is written leaves the earlier state readable. Nothing is deleted
 here: ``superseded`` lists what a retention policy may remove. An output has one writer at a time.
 """
@@ -14,18 +15,20 @@ here: ``superseded`` lists what a retention policy may remove. An output has one
 import json
 import logging
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridrisk.functions.sql import one_of
 from gridrisk.session import small_frame
 from gridrisk.sources import files
 
 log = logging.getLogger(__name__)
 
+VERSION = "output_version"
+
 # Folder layouts: the name of each level and the SQL expression that gives its value.
 BY_YEAR = {"year": "year(date)"}
 BY_MONTH = {"year": "year(date)", "month": "month(date)"}
@@ -57,12 +60,17 @@ class Output:
         """Facts that were committed together with the data, such as summaries and progress."""
         return self._state["properties"]
 
+    @property
+    def newest(self) -> str:
+        """The value of the column ``VERSION`` in the rows that were written last."""
+        return self._folders[-1].removeprefix(f"{VERSION}=")
+
     @property
     def folder(self) -> str:
         """Where the files are, for an output that was last written as a whole."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        (folder,) = self._state["folders"]
+        (folder,) = self._folders
         return files.join(self.path, folder)
 
     def publish(self, write: Callable[[str], Any], **properties) -> str:
@@ -78,12 +86,16 @@ class Output:
 
     def superseded(self) -> list[str]:
         """Folders of replaced versions and abandoned writes, which hold no current data."""
-        current = {folder.partition("/")[0] for folder in self._state["folders"]}
-        written = files.matching(self.spark, self.path, "v[0-9]*-*")
+        current = {folder.partition("/")[0] for folder in self._folders}
+        written = files.matching(self.spark, self.path, f"{VERSION}=*")
         return [files.join(self.path, folder) for folder in written if folder not in current]
 
+    @property
+    def _folders(self) -> list[str]:
+        return self._state["folders"]
+
     def _new_folder(self) -> str:
-        return f"v{self._state['version'] + 1:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{VERSION}={self._state['version'] + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def _commit(self, **changes) -> None:
         version = self._state["version"] + 1
@@ -112,27 +124,20 @@ class Table(Output):
         self.layout = dict(layout or self._state.get("layout", {}))
         self.sort_by = tuple(sort_by)
 
+    def scan(self) -> DataFrame:
+        """The current rows with their partition columns, for filters and joins that prune."""
+        if self._folders:
+            return self._load(StructType.fromJson(self._state["schema"]), self._folders)
+        if self.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self._as_stored(small_frame(self.spark, [], self.schema))
+
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions such as ``[(2020,), (2021, 7)]``."""
-        whole = self._state["folders"]
-        return self._read(whole if partitions is None else self.folders(partitions))
-
-    def read_appended(self) -> DataFrame:
-        """The rows of the last ``append``."""
-        return self._read([self._state["appended"]])
-
-    def folders(self, partitions: Iterable[Sequence]) -> list[str]:
-        """The folders of some partitions; they stay the same only while their rows do."""
-        wanted = tuple(
-            "".join(f"{level}={value}/" for level, value in zip(self.layout, values))
-            for values in partitions
-        )
-        leaves = self._state["folders"] = self._leaves(self._state["folders"])
-        return sorted(leaf for leaf in leaves if f"{_partition(leaf)}/".startswith(wanted))
-
-    def partitions_of(self, rows: DataFrame) -> list[tuple]:
-        """The partitions into which ``rows`` fall."""
-        return sorted(map(tuple, rows.selectExpr(*self.layout.values()).distinct().collect()))
+        rows = self.scan()
+        if partitions is not None:
+            rows = rows.where(one_of(list(self.layout), partitions))
+        return rows.drop(*self.layout, VERSION)
 
     def write(
         self, rows: DataFrame, summary: Mapping[str, str] | None = None, **properties
@@ -142,43 +147,56 @@ class Table(Output):
         ``summary`` names SQL aggregates. They are taken from the written files, logged and kept as
         the property ``summary``.
         """
-        folder, measured = self._write_files(rows, summary)
-        return self._commit_rows(rows, [folder], {**properties, **measured})
+        return self._change(rows, summary, properties, lambda new: [])
 
     def append(self, rows: DataFrame, **properties) -> "Table":
         """Add rows to the current ones."""
-        folder, _ = self._write_files(rows)
-        folders = [*self._state["folders"], *self._leaves([folder])]
-        return self._commit_rows(rows, folders, {**self.properties, **properties}, appended=folder)
+        return self._change(rows, None, self.properties | properties, lambda new: self._folders)
 
     def replace_partitions(
         self, rows: DataFrame, summary: Mapping[str, str] | None = None, **properties
     ) -> "Table":
         """Replace the partitions into which ``rows`` fall and leave all others untouched."""
-        folder, measured = self._write_files(rows, summary)
-        folders = [folder]
-        if self.exists:
-            replaced = {_partition(leaf) for leaf in self._leaves(folders)}
-            earlier = self._leaves(self._state["folders"])
-            folders += [leaf for leaf in earlier if _partition(leaf) not in replaced]
-        return self._commit_rows(rows, folders, {**self.properties, **properties, **measured})
-
-    def compact(self, tolerated: int = 1) -> "Table":
-        """Rewrite the partitions that appends have spread over more than ``tolerated`` folders."""
-        leaves = self._leaves(self._state["folders"])
-        spread = Counter(map(_partition, leaves))
-        crowded = [leaf for leaf in leaves if spread[_partition(leaf)] > tolerated]
-        return self.replace_partitions(self._read(crowded)) if crowded else self
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if self.schema is None and not self.exists:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = self.schema or StructType.fromJson(self._state["schema"])
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+
+        def untouched(new: str) -> list[str]:
+            replaced = set(map(_partition, self._leaves([new])))
+            return [old for old in self._leaves(self._folders) if _partition(old) not in replaced]
+
+        return self._change(rows, summary, self.properties | properties, untouched)
+
+    def _change(
+        self, rows: DataFrame, summary: Mapping | None, properties: dict, kept: Callable
+    ) -> "Table":
+        """Write a new folder and commit it, after the folders that are ``kept`` beside it."""
+        rows, new = self._as_stored(rows), self._new_folder()
+        self._save(rows, files.join(self.path, new))
+        if summary:
+            written = self.spark.read.schema(rows.schema).parquet(files.join(self.path, new))
+            measured = dict(zip(summary, written.selectExpr(*summary.values()).first()))
+            log.info("%s: %s", self.name, ", ".join(f"{k} {v}" for k, v in measured.items()))
+            properties = properties | {"summary": measured}
+        columns = {"schema": rows.schema.jsonValue(), "layout": self.layout}
+        self._commit(folders=[*kept(new), new], properties=properties, **columns)
+        return self
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        rows = rows if self.schema is None else rows.to(self.schema)
+        return rows.selectExpr("*", *(f"{sql} AS {level}" for level, sql in self.layout.items()))
+
+    def _load(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if self.layout:
+            reader = reader.schema(schema.add(VERSION, "string")).option("basePath", self.path)
         return reader.parquet(*(files.join(self.path, folder) for folder in folders))
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        if self.layout:
+            # Rebalancing splits large partitions over many tasks and packs small ones together.
+            rows = rows.hint("rebalance", *self.layout)
+        if self.layout or self.sort_by:
+            rows = rows.sortWithinPartitions(*self.layout, *self.sort_by)
+        rows.write.parquet(path, partitionBy=list(self.layout), compression="zstd")
+
     def _leaves(self, folders: Iterable[str]) -> list[str]:
         """Spell whole versions out as their single partitions."""
         pattern = "/".join(f"{level}=*" for level in self.layout)
@@ -190,36 +208,6 @@ class Table(Output):
                 leaves += files.matching(self.spark, self.path, f"{folder}/{pattern}")
         return leaves
 
-    def _write_files(
-        self, rows: DataFrame, summary: Mapping[str, str] | None = None
-    ) -> tuple[str, dict]:
-        if self.schema is not None:
-            rows = rows.to(self.schema)
-        if self.layout:
-            levels = (f"{value} AS {level}" for level, value in self.layout.items())
-            # Rebalancing splits large partitions over many tasks and packs small ones together.
-            rows = rows.selectExpr("*", *levels).hint("rebalance", *self.layout)
-        if self.layout or self.sort_by:
-            rows = rows.sortWithinPartitions(*self.layout, *self.sort_by)
-        folder = self._new_folder()
-        path = files.join(self.path, folder)
-        rows.write.parquet(path, partitionBy=list(self.layout), compression="zstd")
-        if not summary:
-            return folder, {}
-        written = self.spark.read.schema(rows.schema).parquet(path)
-        measured = dict(zip(summary, written.selectExpr(*summary.values()).first()))
-        log.info("%s: %s", self.name, ", ".join(f"{k} {v}" for k, v in measured.items()))
-        return folder, {"summary": measured}
-
-    def _commit_rows(
-        self, rows: DataFrame, folders: list[str], properties: dict, **more
-    ) -> "Table":
-        schema = (self.schema or rows.schema).jsonValue()
-        self._commit(
-            folders=folders, properties=properties, schema=schema, layout=self.layout, **more
-        )
-        return self
-
 
 def _partition(folder: str) -> str:
     """The part of a table's folder that follows the version, such as ``year=2020/month=7``."""

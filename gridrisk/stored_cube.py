@@ -2,29 +2,50 @@
 
 import datetime as dt
 import logging
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.domain import VARIABLES
 from gridrisk.functions.dates import consecutive_runs, days_between
-from gridrisk.operators.cube import Calendar, Cube, current_readings, monthly_normals
-from gridrisk.schemas import CUBE
+from gridrisk.operators.bucketed_cube import BucketedCube
+from gridrisk.operators.cube import Calendar, Cube, current_readings
+from gridrisk.operators.joins import estimated_bytes
+from gridrisk.operators.summaries import month_summaries, normals_from
+from gridrisk.schemas import CUBE, SOURCE_TABLES
+from gridrisk.session import shuffle_partitions
+from gridrisk.sources.buckets import BucketedTable
 from gridrisk.sources.outputs import BY_MONTH, Table
 
 log = logging.getLogger(__name__)
 
+STORED_NODES = "cube_coordinates"
+BY_NODE = ("node_id", "date")
+BY_CALENDAR_MONTH = {"calendar_month": "month"}
+
+Month = tuple[int, int]
+
+
+def suitable_buckets(readings: DataFrame) -> int:
+    """The root of the readings' megabytes, so that files and tasks both stay of a handy size."""
+    root = math.isqrt(estimated_bytes(readings) >> 20) + 1
+    return min(root, shuffle_partitions(readings.sparkSession))
+
 
 class StoredCube:
-    """The current reading of each node and day, kept by month.
+    """The current reading of each node and day, in partitions by month and buckets by node.
 
     The stored days are committed with the rows, so a job can tell which months it needs without
-    opening any. The normals record the cube's version and are not used once that has moved on.
+    opening any. So is the version in which each month was last written. The summaries and normals
+    record the cube's version: they are not used once that has moved on, and catch up by month.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, "climate_cube", CUBE, BY_MONTH, ["date"])
+        self.table = BucketedTable(spark, folder, "climate_cube", CUBE, BY_MONTH, BY_NODE)
+        self.nodes = Table(spark, folder, STORED_NODES, SOURCE_TABLES["grid_nodes"])
+        self.summaries = Table(spark, folder, "month_summaries")
         self.normals = Table(spark, folder, "monthly_normals")
 
     @property
@@ -32,30 +53,40 @@ class StoredCube:
         runs = (map(dt.date.fromisoformat, run) for run in self.table.properties.get("days", []))
         return [day for run in runs for day in days_between(*run)]
 
+    @property
+    def written_in(self) -> dict[Month, int]:
+        """Per stored ``(year, month)``, the version of the cube that last wrote it."""
+        return {(year, month): v for year, month, v in self.table.properties.get("months", [])}
+
     def valid_normals(self) -> DataFrame | None:
         """The stored normals, unless there are none or the cube has changed since."""
-        rests_on = self.normals.properties.get("cube_version", 0)
-        valid = self.normals.exists and rests_on == self.table.version
-        return self.normals.read() if valid else None
+        return self.normals.read() if self._is_current(self.normals) else None
 
     def renew_normals(self) -> DataFrame:
-        """The normals of the cube as it is now; they are stored if they were not."""
-        if self.valid_normals() is None:
-            self.normals.write(monthly_normals(self.table.read()), cube_version=self.table.version)
+        """Bring the summaries and normals up to date, and return the normals.
+
+        Of the cube only the months that have changed are read, and of the summaries the same
+        calendar months of all years.
+        """
+
+        def normals(changed: list[Month]) -> DataFrame:
+            stale = {month for _, month in changed}
+            return normals_from(self.summaries.read(m for m in self.written_in if m[1] in stale))
+
+        self._catch_up(self.summaries, BY_MONTH, lambda new: month_summaries(self.table.read(new)))
+        self._catch_up(self.normals, BY_CALENDAR_MONTH, normals)
         return self.normals.read()
 
-    def open(self) -> Cube:
-        return Cube(
-            self.table.read(),
-            self.valid_normals(),
-            Calendar(tuple(self.days)),
-            deduplicated=True,
-            of_months=self.table.read,
-        )
+    def open(self) -> BucketedCube:
+        readings, days = self.table.scan().drop("versions", "merged_in"), tuple(self.days)
+        return BucketedCube(readings, self.table.buckets, self.valid_normals(), Calendar(days))
 
-    def replace(self, cube: Cube) -> None:
-        rows = cube.current.withColumn("versions", F.lit(1))
-        self.table.write(rows, days=consecutive_runs(cube.calendar.days))
+    def replace(self, cube: Cube, buckets: int | None = None) -> None:
+        """Store a cube in place of the present one, by default in ``suitable_buckets``."""
+        version = self.table.version + 1
+        self.table.buckets = buckets or suitable_buckets(cube.readings)
+        rows = cube.current.withColumns({"versions": F.lit(1), "merged_in": F.lit(version)})
+        self.table.write(rows, begun_in=version, **self._coverage(cube.calendar.days, [], {}))
 
     def merge(self, readings: DataFrame, name: str, days: Iterable[dt.date] | None = None) -> None:
         """Merge a delivery, unless one of this ``name`` has been merged before.
@@ -64,19 +95,50 @@ class StoredCube:
         delivery's ``days`` are read and rewritten; the days are found out if not given. The
         delivery's name is committed together with its rows.
         """
-        merged_before = self.table.properties.get("deliveries", [])
+        merged_before, version = self.table.properties.get("deliveries", {}), self.table.version + 1
         if name in merged_before:
             log.info("delivery %s was merged before", name)
             return
+        if not self.table.exists:
+            self.table.buckets = suitable_buckets(readings)
         days = set(Cube(readings).calendar.days if days is None else days)
         stored = self.table.read({(day.year, day.month) for day in days})
         offered = readings.select("node_id", "date", "reading_id", *VARIABLES)
         changed = "NOT max(reading_id) <=> max(IF(versions IS NULL, NULL, reading_id))"
         merged = current_readings(
             stored.unionByName(offered, allowMissingColumns=True),
-            extras=[f"coalesce(max(versions), 0) + int({changed}) AS versions"],
-        )
-        self.table.replace_partitions(
-            merged, deliveries=[*merged_before, name], days=consecutive_runs([*self.days, *days])
+            extras=[
+                f"coalesce(max(versions), 0) + int({changed}) AS versions",
+                f"IF({changed}, {version}, max(merged_in)) AS merged_in",
+            ],
         )
+        coverage = self._coverage(days, self.days, self.written_in)
+        self.table.replace_partitions(merged, deliveries=merged_before | {name: version}, **coverage)
         log.info("delivery %s is merged", name)
+
+    def changed_by(self, name: str) -> DataFrame:
+        """The readings that a delivery inserted (``versions`` 1) or replaced, while they last."""
+        version = self.table.properties["deliveries"][name]
+        return self.table.read(self._written_after(version - 1)).where(f"merged_in = {version}")
+
+    def _coverage(self, new: Iterable[dt.date], days: list[dt.date], months: dict) -> dict:
+        """The stored days and months after the next write, which holds the ``new`` days."""
+        months = months | {(day.year, day.month): self.table.version + 1 for day in new}
+        listed = [(*month, version) for month, version in sorted(months.items())]
+        return {"days": consecutive_runs([*days, *new]), "months": listed}
+
+    def _written_after(self, version: int) -> list[Month]:
+        return [month for month, written in self.written_in.items() if written > version]
+
+    def _is_current(self, derived: Table) -> bool:
+        return derived.exists and derived.properties.get("cube_version", 0) == self.table.version
+
+    def _catch_up(
+        self, derived: Table, layout: dict, derive: Callable[[list[Month]], DataFrame]
+    ) -> None:
+        if self._is_current(derived):
+            return
+        seen, derived.layout = derived.properties.get("cube_version", 0), layout
+        same_cube = seen >= self.table.properties.get("begun_in", 1)
+        write = derived.replace_partitions if same_cube else derived.write
+        write(derive(self._written_after(seen)), cube_version=self.table.version)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.functions.dates import covering
+from gridrisk.functions.sql import one_of
 from gridrisk.sources import files
-from gridrisk.sources.outputs import Table
+from gridrisk.sources.outputs import VERSION, Table
 from gridrisk.workspace import briefly_materialized
 
 # A ledger partition is rewritten as one folder when appends have spread it over more than this.
@@ -44,6 +45,15 @@ def awaits(table: Table, batch_id: int) -> bool:
     return table.properties.get("batch", -1) < batch_id
 
 
+def partitions_of(table: Table, rows: DataFrame) -> list[tuple]:
+    """The partitions of a table into which some rows fall."""
+    return sorted(map(tuple, rows.selectExpr(*table.layout.values()).distinct().collect()))
+
+
+def _newest_rows(table: Table) -> DataFrame:
+    return table.scan().where(F.col(VERSION) == table.newest)
+
+
 def count_with_repeats(
     arrivals: DataFrame,
     identity: Sequence[str],
@@ -67,13 +77,23 @@ def count_with_repeats(
     elif awaits(ledger, batch_id):
         with briefly_materialized(arrivals) as items:
             days = [day for (day,) in items.select(identity[0]).distinct().collect()]
-            nearby = ledger.read(ledger.partitions_of(items)).where(covering(identity[0], days))
+            nearby = ledger.read(partitions_of(ledger, items)).where(covering(identity[0], days))
             earlier = nearby.where("is_new").selectExpr(*identity, "false AS is_new")
             marked = items.join(earlier, list(identity), "left").fillna(True, ["is_new"])
             ledger.append(marked, batch=batch_id)
     if awaits(totals, batch_id):
-        entries = ledger.read_appended()
+        entries = _newest_rows(ledger)
         added = entries.selectExpr(*by, *(f"{sql} AS {name}" for name, (_, sql) in figures.items()))
         merge = (F.expr(f"{function}({name}) AS {name}") for name, (function, _) in figures.items())
         totals.write(totals.read().unionByName(added).groupBy(*by).agg(*merge), batch=batch_id)
-    ledger.compact(FOLDERS_PER_PARTITION)
+    if ledger.version > FOLDERS_PER_PARTITION:
+        compact(ledger, FOLDERS_PER_PARTITION)
+
+
+def compact(table: Table, tolerated: int = 1) -> Table:
+    """Rewrite the partitions that the last append has spread over more than so many folders."""
+    levels = list(table.layout)
+    touched = table.scan().where(one_of(levels, partitions_of(table, _newest_rows(table))))
+    folders = touched.groupBy(levels).agg(F.count_distinct(VERSION).alias("folders"))
+    crowded = folders.where(F.col("folders") > tolerated).select(levels).collect()
+    return table.replace_partitions(table.read(crowded)) if crowded else table

@@ -12,7 +12,7 @@ from gridrisk.schemas import DATE, DOUBLE, INT, LONG, struct
 from gridrisk.session import shuffle_partitions
 from gridrisk.sources.catalog import Catalog
 from gridrisk.sources.outputs import BY_DAY, BY_MONTH, Table
-from gridrisk.streaming.batches import awaits, count_with_repeats, follow
+from gridrisk.streaming.batches import awaits, count_with_repeats, follow, partitions_of
 from gridrisk.territory import Territory
 from gridrisk.workspace import briefly_materialized, output_folder
 
@@ -60,7 +60,7 @@ def stream_risk_scores(
         latest = scored(current_readings(readings), conditions.read(), model)
         latest = latest.select(*LIVE_SCORES.names)
         if scores.exists:
-            stored = scores.read(scores.partitions_of(readings))
+            stored = scores.read(partitions_of(scores, readings))
             latest = current_readings(stored.union(latest), ["prob"])
         scores.replace_partitions(latest, batch=batch_id)
 
@@ -116,7 +116,7 @@ def stream_rolling_fwi(
         # The updates are computed even for a repeated batch, because that advances Spark's state.
         with briefly_materialized(updates) as changed:
             if awaits(latest, batch_id):
-                stored = latest.read(latest.partitions_of(changed) if latest.exists else [])
+                stored = latest.read(partitions_of(latest, changed) if latest.exists else [])
                 unchanged = stored.join(changed, "node_id", "anti")
                 latest.replace_partitions(unchanged.union(changed), batch=batch_id)
 

@@ -1,5 +1,6 @@
 """Running the SQL statements in DuckDB, comparing tables and stopping jobs midway."""
 
+from collections.abc import Iterator
 from itertools import count
 from unittest.mock import patch
 
@@ -38,6 +39,42 @@ def stated(name: str, data_dir: str) -> pa.Table:
         return connection.sql(statement(name)).to_arrow_table()
 
 
+def _scans(plan, above: tuple[str, ...] = ()) -> Iterator[tuple]:
+    name, children = plan.nodeName(), plan.children()
+    below = [children.apply(i) for i in range(children.size())]
+    if name == "AdaptiveSparkPlan":
+        below = [plan.executedPlan()]
+    elif name.endswith("QueryStage"):
+        below = [plan.plan()]
+    elif name.startswith("Scan parquet"):
+        yield plan, above
+    for child in below:
+        yield from _scans(child, (name, *above))
+
+
+def scans_of(frame: DataFrame, output: str) -> list[tuple]:
+    """Run a frame, and return each scan of an output with the operators above it, nearest first."""
+    frame.collect()
+    scans = _scans(frame._jdf.queryExecution().executedPlan())
+    return [(scan, above) for scan, above in scans if f"/{output}/" in "".join(_files(scan)[:1])]
+
+
+def _files(scan) -> list[str]:
+    parts = scan.inputRDD().partitions()
+    return [file.urlEncodedPath() for part in parts for file in part.files()]
+
+
+def files_read(frame: DataFrame, output: str) -> set[str]:
+    """The files of an output that a frame opens, after all static and dynamic pruning."""
+    return {path for scan, _ in scans_of(frame, output) for path in _files(scan)}
+
+
+def partitions_read(frame: DataFrame, output: str) -> set[str]:
+    """The same as partitions, such as ``year=2020/month=7``."""
+    folders = (path.rpartition(f"/{output}/")[2].split("/") for path in files_read(frame, output))
+    return {"/".join(levels[1:-1]) for levels in folders}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows in a fixed order, for exact comparisons."""
     return sorted(map(tuple, frame.collect()), key=repr)

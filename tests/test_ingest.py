@@ -13,7 +13,14 @@ from gridrisk.sources.catalog import Catalog, SchemaMismatch
 from gridrisk.sources.outputs import Output, Table
 from gridrisk.stored_cube import StoredCube
 from tests import awkward
-from tests.support import Stopped, assert_same_table, rows_of, stated, stopping_at_commit
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    partitions_read,
+    rows_of,
+    stated,
+    stopping_at_commit,
+)
 
 
 def test_the_cube_is_read_back_by_variable_and_period(spark, tmp_path, out_dir):
@@ -23,8 +30,7 @@ def test_the_cube_is_read_back_by_variable_and_period(spark, tmp_path, out_dir):
     summer = ingest.read_cube(spark, out_dir, ["ndvi"], (dt.date(2020, 6, 30), dt.date(2020, 8, 1)))
     assert summer.columns == ["node_id", "date", "lat", "lon", "reading_id", "ndvi"]
     assert summer.schema["ndvi"].metadata == VARIABLE_METADATA["ndvi"]
-    opened = (path for path in summer.inputFiles() if "/cube_coordinates/" not in path)
-    assert {Path(path).parent.name for path in opened} == {"month=6", "month=8"}
+    assert partitions_read(summer, "climate_cube") == {"year=2020/month=6", "year=2020/month=8"}
     assert {row.date.day for row in summer.collect()} == {30, 1}
 
 
@@ -49,7 +55,7 @@ def test_a_stopped_upsert_resumes_and_a_repeated_delivery_changes_nothing(spark,
     assert_same_table(ingest.climate_cube_upsert(spark, data_dir, out_dir=out_dir), expected)
     cube = StoredCube(spark, out_dir)
     cube.merge(Catalog(spark, data_dir).read("climate_readings"), "all again")
-    assert_same_table(cube.table.read(), expected)
+    assert_same_table(cube.table.read().drop("merged_in"), expected)
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,8 @@ import pytest
 from gridrisk import workspace
 from gridrisk.session import small_frame
 from gridrisk.sources.outputs import BY_MONTH, Table
-from tests.support import rows_of
+from gridrisk.streaming.batches import compact
+from tests.support import files_read, partitions_read, rows_of
 
 JANUARY, OCTOBER, NEXT_YEAR = dt.date(2020, 1, 5), dt.date(2020, 10, 5), dt.date(2021, 1, 5)
 
@@ -27,16 +28,22 @@ def test_a_year_or_a_month_is_read_alone(table):
     assert table.properties["summary"] == {"total": 6}
     assert rows_of(table.read([(2020,)])) == [(JANUARY, 1), (OCTOBER, 2)]
     assert rows_of(table.read([(2020, 1)])) == [(JANUARY, 1)]
-    assert all("year=2020/month=1/" in path for path in table.read([(2020, 1)]).inputFiles())
+    assert partitions_read(table.read([(2020, 1)]), "counts") == {"year=2020/month=1"}
     assert table.read([(1999,)]).isEmpty()
 
 
 def test_replacing_partitions_keeps_the_files_of_all_others(spark, out_dir, table, frame):
-    untouched = set(table.read([(2020, 10), (2021,)]).inputFiles())
+    untouched = files_read(table.read([(2020, 10), (2021,)]), "counts")
     table.replace_partitions(frame((JANUARY, 9)))
     reopened = Table(spark, out_dir, "counts").read()
     assert rows_of(reopened) == [(JANUARY, 9), (OCTOBER, 2), (NEXT_YEAR, 3)]
-    assert untouched < set(reopened.inputFiles())
+    assert len(untouched) == 2 and untouched < files_read(reopened, "counts")
+
+
+def test_spark_prunes_partitions_that_lie_in_different_versions(table, frame):
+    januaries = table.replace_partitions(frame((JANUARY, 9))).scan().where("month = 1")
+    assert rows_of(januaries["year", "n"]) == [(2020, 9), (2021, 3)]
+    assert partitions_read(januaries, "counts") == {"year=2020/month=1", "year=2021/month=1"}
 
 
 def test_a_failed_write_leaves_the_earlier_rows(spark, out_dir, table):
@@ -55,7 +62,7 @@ def test_replaced_versions_are_listed_but_not_deleted(table, frame):
 
 def test_compacting_keeps_rows_and_properties_in_fewer_files(table, frame):
     before = table.append(frame((JANUARY, 4)), batch=7).read()
-    after = table.compact().read()
+    after = compact(table).read()
     assert rows_of(after) == rows_of(before) and table.properties["batch"] == 7
     assert len(after.inputFiles()) < len(before.inputFiles())
 

@@ -12,7 +12,7 @@ from gridrisk.sources.outputs import Table
 from gridrisk.streaming import batches, fires, weather
 from gridrisk.streaming.batches import awaits
 from tests import awkward
-from tests.support import assert_same_table, rows_of, stated, stopping_at_commit
+from tests.support import assert_same_table, files_read, rows_of, stated, stopping_at_commit
 
 
 @pytest.mark.parametrize(
@@ -65,11 +65,11 @@ def test_the_files_read_per_batch_do_not_grow_with_history(spark, tmp_path, out_
         path = tmp_path / "data" / "climate_readings.parquet" / f"{n:02d}.parquet"
         reading = (n, 1, moment.date(), *[1.0] * 5, moment)
         awkward.write_rows(path, "climate_readings", [reading, reading])
-    read, count, paths, opened = Table._read, batches.count_with_repeats, [], []
+    read, count, paths, opened = Table.read, batches.count_with_repeats, [], []
 
-    def counted_read(table, folders):
-        rows = read(table, folders)
-        paths.extend(rows.inputFiles())
+    def counted_read(table, *partitions):
+        rows = read(table, *partitions)
+        paths.extend(files_read(rows, table.name))
         return rows
 
     def counted_batch(*arguments):
@@ -77,7 +77,7 @@ def test_the_files_read_per_batch_do_not_grow_with_history(spark, tmp_path, out_
         count(*arguments)
         opened.append(len(paths))
 
-    monkeypatch.setattr(Table, "_read", counted_read)
+    monkeypatch.setattr(Table, "read", counted_read)
     monkeypatch.setattr(weather, "count_with_repeats", counted_batch)
     data_dir = str(tmp_path / "data")
     found = weather.stream_climate_quality(spark, data_dir, out_dir=out_dir, files_per_batch=1)

@@ -25,7 +25,14 @@ from gridrisk.sources.outputs import Table
 from gridrisk.stored_cube import StoredCube
 from gridrisk.territory import Territory
 from tests import awkward
-from tests.support import Stopped, assert_same_table, rows_of, stated, stopping_at_commit
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    files_read,
+    rows_of,
+    stated,
+    stopping_at_commit,
+)
 
 
 @pytest.fixture
@@ -133,7 +140,7 @@ def test_a_correction_reaches_the_next_map_which_reads_one_month(spark, tmp_path
     found = risk.day_map(Territory(spark, later, out_dir), risk.MAP_DATE)
     assert_same_table(found, stated("risk_map_day", both))
     assert set(stated("risk_map_day", both)["prob"]) != set(stated("risk_map_day", first)["prob"])
-    (month,) = (path for path in found.inputFiles() if "climate_cube" in path)
+    (month,) = files_read(found, "climate_cube")
     assert "year=2020/month=6/" in month
 
 
