@@ -8,6 +8,9 @@ Containment takes two equi-joins and never compares a point with a whole polygon
 2. Each polygon is cut into horizontal strips with a few edges each. The point meets only the edges
    of its strip, however many vertices the polygon has, and is inside if a ray to the east crosses
    an odd number of them and it lies on none.
+
+Boundaries that many points will meet can be ``covered``: each tile then knows which of its cells lie
+wholly inside the polygon, and only points in cells on the border take the second step.
 """
 
 from collections.abc import Sequence
@@ -24,7 +27,8 @@ from gridrisk.functions.geometry import (
     polygon_edges,
 )
 from gridrisk.functions.sql import once
-from gridrisk.operators.joins import lookup
+from gridrisk.operators import quadtree
+from gridrisk.operators.joins import fits_broadcast, lookup
 from gridrisk.workspace import materialized
 
 # Tile sides are powers of this number, so few sizes cover boundaries of very uneven extent.
@@ -35,6 +39,7 @@ _FIRST_FEATURE = (
     "min_by(municipality_id, feature_id) AS municipality_id",
 )
 _STRIP = "floor(({} - south) / strip_height)".format
+_IN_BOX = "lon > west AND lon < east AND lat > south AND lat < north"
 
 
 def measures(features: DataFrame) -> DataFrame:
@@ -78,11 +83,26 @@ class Boundaries:
     @classmethod
     def of(cls, features: DataFrame) -> "Boundaries":
         """Prepare ``(feature_id, municipality_id, geometry)``; unreadable ones contain nothing."""
-        # Of equal boundaries only the first can win, so no point has to meet the others.
-        distinct = features.groupBy(F.sha2("geometry", 256)).agg(
-            *map(F.expr, _FIRST_FEATURE), F.any_value("geometry").alias("geometry")
-        )
-        polygons = materialized(_polygons(distinct))
+        return cls._filed(materialized(_polygons(features)))
+
+    @classmethod
+    def covered(cls, features: DataFrame, halvings: int = 1) -> "Boundaries":
+        """The same with a quadtree in each tile. Each halving of the tiles halves the border."""
+        finer = F.col("tile_size") / 2**halvings
+        polygons = materialized(_polygons(features).withColumn("tile_size", finer))
+        plain, tile = cls._filed(polygons), list(quadtree.TILE)
+        edges = polygons.select("*", F.inline(polygon_edges("rings")))
+        tiles = plain.tiles.join(quadtree.border_masks(edges), tile, "left")
+        tiles = materialized(tiles.fillna(0, "border"))
+        centres, leaf = quadtree.clear_leaves(tiles).where(_IN_BOX), ["tile_x", "tile_y", "leaf"]
+        crossings = plain._edges_met(centres, leaf).groupBy(*tile, "leaf").count()
+        inside = crossings.where("count % 2 = 1").groupBy(tile).agg(F.expr("bit_or(leaf) interior"))
+        tiles = tiles.join(inside, tile, "left").fillna(0, "interior")
+        tiles = materialized(tiles.where("border != 0 OR interior != 0"))
+        return replace(plain, tiles=tiles, max_tile_rows=tiles.count())
+
+    @classmethod
+    def _filed(cls, polygons: DataFrame) -> "Boundaries":
         found = polygons.selectExpr(
             "sort_array(collect_set(tile_size)) AS sizes",
             "count(*) AS polygons",
@@ -105,41 +125,60 @@ class Boundaries:
 
         Of overlapping features the lowest ``feature_id`` wins. ``key`` identifies a point.
         """
+        candidates = self._candidates(points, key)
+        if "interior" in self.tiles.columns:
+            met = self._met_through_cover(candidates, key)
+        else:
+            met = self._edges_met(candidates, key)
+        # One shuffle by point serves both groupings and the caller's join back to the points.
+        return (
+            met.repartition(*key)
+            .groupBy(*key, "feature_id", "municipality_id")
+            .agg(F.expr("count(*) % 2 = 1 AND NOT bool_or(touches) AS inside"))
+            .where("inside")
+            .groupBy(*key)
+            .agg(*map(F.expr, _FIRST_FEATURE))
+        )
+
+    def _candidates(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Each point with the tile of every polygon whose bounding box holds it."""
         sizes = F.lit(list(self.tile_sizes)).cast("array<double>")
-        point = list(dict.fromkeys([*key, "lat", "lon"]))
         probes = (
-            points.select(*point, F.explode(sizes).alias("tile_size"))
+            points.select(*dict.fromkeys([*key, "lat", "lon"]), F.explode(sizes).alias("tile_size"))
             .where("lat IS NOT NULL AND lon IS NOT NULL")
             .selectExpr("*", "floor(lon / tile_size) AS tile_x", "floor(lat / tile_size) AS tile_y")
         )
-        tile, strip = ["tile_size", "tile_x", "tile_y"], ["feature_id", "part", "strip"]
-        candidates = (
-            lookup(probes, self.tiles, tile, key, "inner", self.max_tile_rows)
-            .where("lon > west AND lon < east AND lat > south AND lat < north")
-            .selectExpr(*point, "feature_id", "municipality_id", "part", f"{_STRIP('lat')} strip")
-        )
+        tile = ["tile_size", "tile_x", "tile_y"]
+        return lookup(probes, self.tiles, tile, key, "inner", self.max_tile_rows).where(_IN_BOX)
+
+    def _edges_met(self, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+        """A row per edge that a candidate ``touches`` or that its ray to the east crosses."""
+        polygon, strip = ["feature_id", "municipality_id", "part"], ["feature_id", "part", "strip"]
+        point = dict.fromkeys([*key, "lat", "lon"])
+        asking = candidates.selectExpr(*point, *polygon, f"{_STRIP('lat')} AS strip")
         side = "((x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1))"
-        met = (
-            lookup(candidates, self.edges, strip, key, "inner", self.max_edge_rows, costly=True)
+        return (
+            lookup(asking, self.edges, strip, key, "inner", self.max_edge_rows, costly=True)
             .selectExpr(
                 *key,
-                "feature_id",
-                "municipality_id",
+                *polygon,
                 f"(y1 > lat) != (y2 > lat) AND ({side} > 0) = (y2 > y1) AS crosses",
                 f"""{side} = 0 AND lon >= least(x1, x2) AND lon <= greatest(x1, x2)
                     AND lat >= least(y1, y2) AND lat <= greatest(y1, y2) AS touches""",
             )
             .where("crosses OR touches")
         )
-        # One shuffle by point serves both groupings and the caller's join back to the points.
-        return (
-            met.repartition(*key)
-            .groupBy(*key, "feature_id", "municipality_id")
-            .agg(F.expr("count(*) % 2 = 1 AND NOT bool_or(touches) AS inside"))
-            .where("inside")
-            .groupBy(*key)
-            .agg(*map(F.expr, _FIRST_FEATURE))
-        )
+
+    def _met_through_cover(self, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Like ``_edges_met``, but a point in an interior cell just counts as one crossing."""
+        cell = {name: F.expr(quadtree.holds_point(name)) for name in ("border", "interior")}
+        candidates = candidates.withColumns(cell).where("border OR interior")
+        if not fits_broadcast(self.tiles, self.max_tile_rows):
+            unused = ("west", "east", "north", "tile_size", "tile_x", "tile_y")
+            candidates = materialized(candidates.drop(*unused))
+        met = self._edges_met(candidates.where("border"), key)
+        certain = candidates.where("interior").selectExpr("*", "true crosses", "false touches")
+        return met.union(certain.select(*met.columns))
 
 
 def _polygons(features: DataFrame) -> DataFrame:
@@ -147,7 +186,11 @@ def _polygons(features: DataFrame) -> DataFrame:
 
     Strips as high as the mean edge put an edge into at most three of them on average.
     """
-    parts = features.select(
+    # Of equal boundaries only the first can win, so no point has to meet the others.
+    distinct = features.groupBy(F.sha2("geometry", 256)).agg(
+        *map(F.expr, _FIRST_FEATURE), F.any_value("geometry").alias("geometry")
+    )
+    parts = distinct.select(
         "feature_id",
         "municipality_id",
         F.posexplode(parse_shape("geometry")).alias("part", "rings"),

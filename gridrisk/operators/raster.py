@@ -1,17 +1,19 @@
-"""A categorical raster held as one row per pixel."""
+"""A categorical raster held as one row per pixel, or as one row per square tile."""
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.functions.numeric import clip
 from gridrisk.functions.sql import double_literal
 from gridrisk.functions.text import land_use_label
-from gridrisk.operators.joins import lookup
+from gridrisk.operators.joins import fits_broadcast, lookup
+
+TILE_SIDE = 32
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class Raster:
         self.header = header
 
     @cached_property
-    def _measured(self) -> Row:
+    def _measured(self) -> tuple[int, int, int]:
+        """Height, width and the number of rows."""
         sizes = (f"coalesce(max({index}) + 1, 0)" for index in ("row_idx", "col_idx"))
         return self.pixels.selectExpr(*sizes, "count(*) AS pixels").first()
 
@@ -78,11 +81,70 @@ class Raster:
         indexed = points.withColumns(
             {"row_idx": F.when(located, row), "col_idx": F.when(located, column)}
         )
-        coded = lookup(
-            indexed, self.pixels, ["row_idx", "col_idx"], key, size=self._measured.pixels
-        )
+        coded = self._with_codes(indexed, key)
         return coded.withColumn("land_use", F.when(located, land_use_label("code")))
 
+    def _with_codes(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
+        return lookup(points, self.pixels, ["row_idx", "col_idx"], key, size=self._measured[2])
+
     def _placement(self) -> tuple[str, ...]:
         at = self.header
         return tuple(map(double_literal, (at.west, at.north, at.res_x, at.res_y)))
+
+
+class TiledRaster(Raster):
+    """A raster in the tiles of ``as_tiles``; ``extent`` is its height, width and number of tiles.
+
+    A point joins the one row of its tile and takes its code from there by position.
+    """
+
+    def __init__(
+        self, tiles: DataFrame, header: RasterHeader, side: int, extent: tuple[int, int, int]
+    ):
+        self.tiles, self.side = tiles.select("tile_row", "tile_col", "codes"), side
+        spelled = self.tiles.selectExpr("*", "posexplode(codes) AS (place, code)").selectExpr(
+            f"tile_row * {side} + place DIV {side} AS row_idx",
+            f"tile_col * {side} + place % {side} AS col_idx",
+            "code",
+        )
+        super().__init__(spelled.where("code IS NOT NULL"), header)
+        self._measured = extent
+
+    def _with_codes(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
+        tile, tiles = _tile_of(self.side), self.tiles
+        placed = points.withColumns(tile)
+        # Spark takes a row for 20 bytes whatever its array holds, and a code has four.
+        size = self._measured[2] * (self.side**2 // 5 + 1)
+        touched = placed.select(*tile).distinct()
+        if not fits_broadcast(tiles, size) and fits_broadcast(touched, touched.count()):
+            tiles = tiles.join(F.broadcast(touched), list(tile), "semi")
+        found = lookup(placed, tiles, list(tile), key, size=size)
+        return found.select(*points.columns, F.get("codes", _place(self.side)).alias("code"))
+
+
+def _tile_of(side: int) -> dict[str, Column]:
+    return {f"tile_{axis}": F.expr(f"{axis}_idx DIV {side}") for axis in ("row", "col")}
+
+
+def _place(side: int) -> Column:
+    return F.expr(f"int(row_idx % {side} * {side} + col_idx % {side})")
+
+
+def as_tiles(pixels: DataFrame, side: int = TILE_SIDE) -> DataFrame:
+    """Per square tile that has a pixel: its ``codes`` row by row, with null for an absent pixel.
+
+    The array ends at the last pixel. ``height`` and ``width`` are those of a raster that does too.
+    """
+    if side < 1:
+        raise ValueError(f"a tile must be at least one pixel wide, not {side}")
+    found = F.sort_array(F.collect_list(F.struct(_place(side).alias("place"), "code")))
+    gap = "array_repeat(int(NULL), pixel.place - nvl(get(found, i - 1).place, -1) - 1)"
+    codes = f"flatten(transform(found, (pixel, i) -> concat({gap}, array(pixel.code))))"
+    extent = F.expr("max(row_idx) + 1 AS height"), F.expr("max(col_idx) + 1 AS width")
+    return (
+        pixels.withColumns(_tile_of(side))
+        .groupBy("tile_row", "tile_col")
+        .agg(found.alias("found"), *extent)
+        .withColumn("codes", F.expr(f"IF(size(found) = {side**2}, found.code, {codes})"))
+        .drop("found")
+    )

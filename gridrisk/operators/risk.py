@@ -57,30 +57,32 @@ def node_conditions(static: DataFrame, normals: DataFrame) -> DataFrame:
     return normals.join(static, "node_id")
 
 
-def scored(readings: DataFrame, conditions: DataFrame, model: LinearModel) -> DataFrame:
-    """Add the node's conditions, ``logit`` and ``prob``; null where an input is missing.
+def with_inputs(readings: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Add the node's conditions, and the anomalies against the month of ``date``."""
+    return with_anomalies(readings, conditions.drop(*set(readings.columns) - {"node_id"}))
 
-    Anomalies are taken against the month of ``date``.
-    """
-    inputs = with_anomalies(readings, conditions.drop(*set(readings.columns) - {"node_id"}))
+
+def with_score(inputs: DataFrame, model: LinearModel) -> DataFrame:
+    """Add ``logit`` and ``prob``; null where an input is missing."""
     return inputs.withColumn("logit", model.value()).withColumn("prob", sigmoid("logit"))
 
 
-def risk_maps(
-    cube: Cube,
-    static: DataFrame,
-    model: LinearModel,
-    dates: Sequence[dt.date],
-    nodes: DataFrame | None = None,
+def scored(readings: DataFrame, conditions: DataFrame, model: LinearModel) -> DataFrame:
+    """Readings with their inputs and their score."""
+    return with_score(with_inputs(readings, conditions), model)
+
+
+def map_inputs(
+    cube: Cube, static: DataFrame, dates: Sequence[dt.date], nodes: DataFrame | None = None
 ) -> DataFrame:
-    """Score each requested ``date`` with the weather of its nearest stored day.
+    """What a classifier needs for each requested ``date``, from its nearest stored day.
 
     Only nodes with a reading appear, which is all that an aggregate needs. Pass ``nodes`` to get
-    each of them on every date, with a null ``prob`` where there is no reading.
+    each of them on every date, with null weather where there is no reading.
     """
     cube = cube.having_any(FIRE_WEATHER)
     conditions = node_conditions(static, cube.normals(day.month for day in dates))
-    return scored(cube.snapshots(dates, nodes), conditions, model)
+    return with_inputs(cube.snapshots(dates, nodes), conditions)
 
 
 def scenario_grid(

@@ -11,9 +11,12 @@ from gridrisk.functions.weather import severity
 from gridrisk.operators.enrich import with_municipality, with_weather
 from gridrisk.operators.joins import lookup, with_ranges, with_summary
 from gridrisk.operators.ordering import running_totals, with_positions
+from gridrisk.operators.polygons import Boundaries
+from gridrisk.operators.raster import TILE_SIDE
 from gridrisk.session import small_frame
+from gridrisk.stored_places import store_cover, store_tiles
 from gridrisk.territory import Territory
-from gridrisk.workspace import materialized
+from gridrisk.workspace import materialized, output_folder
 
 KEY = ["event_id"]
 
@@ -25,44 +28,84 @@ def _fire_weather(
     return with_weather(territory.fires, KEY, territory.cube, territory.grid, window, anomalies)
 
 
-def fire_day_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_day_climate(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """Each fire with the weather and fire weather index of its nearest node on the ignition day."""
-    weather = _fire_weather(Territory(spark, data_dir))
+    weather = _fire_weather(Territory(spark, data_dir, prepared_dir))
     return weather.select("event_id", "node_id", "matched_date", *VARIABLES, "fwi")
 
 
 def fire_rolling_climate(
-    spark: SparkSession, data_dir: str, *, window: int = TRAILING_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prepared_dir: str | None = None,
+    window: int = TRAILING_DAYS,
 ) -> DataFrame:
     """Each fire with the mean weather of the days up to ignition, and the index of those means."""
-    weather = _fire_weather(Territory(spark, data_dir), window)
+    weather = _fire_weather(Territory(spark, data_dir, prepared_dir), window)
     return weather.select("event_id", *(f"{name}_{window}d" for name in (*VARIABLES, "fwi")))
 
 
-def fire_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_anomalies(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """How far the weather at each fire departed from the normal for that place and month."""
-    return _fire_weather(Territory(spark, data_dir), anomalies=True).select("event_id", *ANOMALIES)
+    return _fire_weather(Territory(spark, data_dir, prepared_dir), anomalies=True).select("event_id", *ANOMALIES)
 
 
-def fire_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_land_use(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """The raster pixel under each fire, and its land use."""
-    territory = Territory(spark, data_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     covered = territory.raster.with_land_use(territory.fires, KEY)
     return covered.select("event_id", "row_idx", "col_idx", "code", "land_use")
 
 
-def fire_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_municipality(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """The municipality whose boundary strictly contains each fire, with its statistics."""
-    territory = Territory(spark, data_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     fires = territory.fires.select(*KEY, "lat", "lon")
     assigned = with_municipality(fires, KEY, territory.boundaries, territory.statistics)
     return assigned.drop("lat", "lon")
 
 
-def fire_severity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_land_use_by_tiles(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, side: int = TILE_SIDE
+) -> DataFrame:
+    """Store the raster as array tiles, and look each fire's land use up in them.
+
+    Later jobs that get ``out_dir`` as their ``prepared_dir`` use the tiles too.
+    """
+    out_dir = output_folder(spark, out_dir)
+    store_tiles(Territory(spark, data_dir).raster, out_dir, side)
+    return fire_land_use(spark, data_dir, prepared_dir=out_dir)
+
+
+def fire_municipality_by_cover(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, halvings: int = 1
+) -> DataFrame:
+    """Store a quadtree cover of the boundaries, and assign each fire to its municipality by it.
+
+    Only points near a border meet any edge. Later jobs that get ``out_dir`` as their
+    ``prepared_dir`` use the cover too.
+    """
+    out_dir = output_folder(spark, out_dir)
+    features = Territory(spark, data_dir).tables.read_verbatim("municipalities")
+    store_cover(Boundaries.covered(features, halvings), out_dir)
+    return fire_municipality(spark, data_dir, prepared_dir=out_dir)
+
+
+def fire_severity_index(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """How hot, dry and windy each fire's ignition weather was, relative to all fires."""
     names = ["temperature", "humidity", "wind_speed"]
-    weather = materialized(_fire_weather(Territory(spark, data_dir)).select(*KEY, *names).dropna())
+    weather = materialized(_fire_weather(Territory(spark, data_dir, prepared_dir)).select(*KEY, *names).dropna())
     levels = (scaled(v, f"{v}_low", f"{v}_high").alias(f"{v}_scaled") for v in names)
     return (
         with_ranges(weather, names)
@@ -71,13 +114,15 @@ def fire_severity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fire_day_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_day_context(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """Where each fire's node ranked in heat and dryness among all nodes on that day.
 
     Each day's distinct values are ranked once and fires look their own value up, so no fire is
     ever paired with the nodes of its day.
     """
-    territory = Territory(spark, data_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     names = ["temperature", "humidity"]
     fires = _fire_weather(territory).select(*KEY, "matched_date", *names).dropna()
     readings = territory.cube.current.selectExpr("date AS matched_date", *names).dropna()
@@ -109,13 +154,18 @@ def fire_day_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fire_day_fields(
-    spark: SparkSession, data_dir: str, *, positions: Sequence[int] = (10, 200)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prepared_dir: str | None = None,
+    positions: Sequence[int] = (10,
+    200),
 ) -> DataFrame:
     """The whole temperature and humidity field on the day of some fires, to map them against it.
 
     The fires are picked by their ``positions`` in date order.
     """
-    territory = Territory(spark, data_dir)
+    territory = Territory(spark, data_dir, prepared_dir)
     dated = territory.fires.where("date IS NOT NULL").selectExpr(
         "event_id", "date", "lat AS fire_lat", "lon AS fire_lon"
     )

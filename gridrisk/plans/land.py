@@ -16,9 +16,11 @@ from gridrisk.sources.catalog import Catalog
 from gridrisk.territory import Territory
 
 
-def land_use_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_use_composition(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """Pixels and share per land-use class, named by the raster's own legend."""
-    raster = Territory(spark, data_dir).raster
+    raster = Territory(spark, data_dir, prepared_dir).raster
     legend = small_frame(spark, raster.header.legend.items(), "code INT, label STRING")
     classes = (
         value_counts(raster.pixels, "code")
@@ -38,9 +40,11 @@ def nearest_site_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def municipality_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipality_land_use(
+    spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
+) -> DataFrame:
     """Each municipality's mix of land use, from the pixels whose centre it contains."""
-    territory = Territory(spark, data_dir).prepare("raster", "boundaries")
+    territory = Territory(spark, data_dir, prepared_dir).prepare("raster", "boundaries")
     pixel = ["row_idx", "col_idx", "code"]
     return (
         territory.boundaries.containing(territory.raster.centres(), pixel)

@@ -15,11 +15,12 @@ from gridrisk.operators.grid import Grid
 from gridrisk.operators.ordering import column_medians
 from gridrisk.operators.polygons import Boundaries
 from gridrisk.operators.raster import Raster, RasterHeader
-from gridrisk.operators.risk import risk_maps, static_features
+from gridrisk.operators.risk import map_inputs, static_features, with_score
 from gridrisk.session import concurrently
 from gridrisk.sources.catalog import Catalog
 from gridrisk.sources.outputs import Table
-from gridrisk.stored_cube import StoredCube
+from gridrisk.stored_cube import STORED_NODES, StoredCube
+from gridrisk.stored_places import load_cover, load_tiles
 from gridrisk.workspace import materialized
 
 # Stored tables that later jobs can start from.
@@ -29,9 +30,9 @@ STORED_FEATURES, STORED_STATIC_NODES = "features", "static_nodes"
 class Territory:
     """Lazy access to a folder of source tables. Assign to a part to take it from elsewhere.
 
-    ``prepared_dir`` is the output folder of earlier jobs. Whichever of the cube, its monthly
-    normals, the static node features, the feature table and the two trained models are stored
-    there are used as such.
+    ``prepared_dir`` is the output folder of earlier jobs. Whichever of the cube with its nodes and
+    normals, the land-use tiles, the boundary cover, the static node features, the feature table and
+    the two trained models are stored there are used as such.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, prepared_dir: str | None = None):
@@ -50,7 +51,8 @@ class Territory:
 
     @cached_property
     def grid(self) -> Grid:
-        return Grid(self.tables.read_verbatim("grid_nodes"))
+        stored = self._prepared(STORED_NODES)
+        return Grid(self.tables.read_verbatim("grid_nodes") if stored is None else stored)
 
     @cached_property
     def fires(self) -> DataFrame:
@@ -67,29 +69,38 @@ class Territory:
         return self.tables.read("socioeconomic")
 
     @cached_property
-    def raster(self) -> Raster:
+    def raster_header(self) -> RasterHeader:
         headers = self.tables.read_verbatim("raster_headers")
         header = headers.where("raster = 'land_use'").drop("raster").first()
         if header is None:
             raise LookupError("raster_headers has no row for land_use")
-        return Raster(self.tables.read_verbatim("land_use_pixels"), RasterHeader(**header.asDict()))
+        return RasterHeader(**header.asDict())
+
+    @cached_property
+    def raster(self) -> Raster:
+        tiled = self.prepared_dir and load_tiles(self.spark, self.prepared_dir)
+        return tiled or Raster(self.tables.read_verbatim("land_use_pixels"), self.raster_header)
 
     @cached_property
     def boundaries(self) -> Boundaries:
-        return Boundaries.of(self.tables.read_verbatim("municipalities"))
+        covered = self.prepared_dir and load_cover(self.spark, self.prepared_dir)
+        return covered or Boundaries.of(self.tables.read_verbatim("municipalities"))
 
     @cached_property
     def risk_model(self) -> LinearModel:
-        return LinearModel.from_frame(self._saved_model("risk_model"))
+        return LinearModel.from_frame(self.saved_model("risk_model"))
 
     @cached_property
     def area_model(self) -> TreeEnsemble:
-        return TreeEnsemble.from_frame(self._saved_model("area_model"))
+        return TreeEnsemble.from_frame(self.saved_model("area_model"))
 
     @cached_property
     def static_nodes(self) -> DataFrame:
-        if (stored := self._prepared(STORED_STATIC_NODES)) is not None:
-            return stored
+        stored = self._prepared(STORED_STATIC_NODES)
+        return self.assign_nodes() if stored is None else stored
+
+    def assign_nodes(self) -> DataFrame:
+        """Find every node's static features anew."""
         medians, _ = concurrently(
             self.spark,
             lambda: column_medians(self.statistics, ATTRIBUTES),
@@ -109,10 +120,15 @@ class Territory:
         concurrently(self.spark, *(partial(_FACTS[part], self) for part in parts))
         return self
 
+    def map_inputs(self, dates: Sequence[dt.date], nodes: DataFrame | None = None) -> DataFrame:
+        """The model inputs of the grid on these dates; see ``operators.risk.map_inputs``."""
+        self.prepare("calendar", "static_nodes")
+        return map_inputs(self.cube, self.static_nodes, dates, nodes)
+
     def risk_maps(self, dates: Sequence[dt.date], nodes: DataFrame | None = None) -> DataFrame:
-        """Scores of ``risk_model`` on these dates; see ``operators.risk.risk_maps``."""
+        """The ``map_inputs`` with the scores of ``risk_model``."""
         self.prepare("calendar", "static_nodes", "risk_model")
-        return risk_maps(self.cube, self.static_nodes, self.risk_model, dates, nodes)
+        return with_score(self.map_inputs(dates, nodes), self.risk_model)
 
     def with_places(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add land use and municipal features to points with ``lat`` and ``lon``."""
@@ -130,7 +146,8 @@ class Territory:
         enriched = with_weather(points, key, self.cube, self.grid, onto=placed)
         return enriched.select(*points.columns, *WEATHER_FEATURES, *PLACE_FEATURES)
 
-    def _saved_model(self, name: str) -> DataFrame:
+    def saved_model(self, name: str) -> DataFrame:
+        """The table of ``risk_model`` or ``area_model``: the trained one, or else the given."""
         trained = self._prepared(name)
         return self.tables.read_verbatim(name) if trained is None else trained
 

@@ -12,12 +12,14 @@ import pytest
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.nearest_site import nearest_sites
 from gridrisk.operators.polygons import Boundaries
+from gridrisk.operators.raster import Raster, RasterHeader
 from gridrisk.operators.regions import with_regions
 from gridrisk.operators.smoothing import smoothed
 from gridrisk.schemas import SOURCE_TABLES
 from gridrisk.session import small_frame
+from gridrisk.stored_places import load_tiles, store_tiles
 from gridrisk.territory import Territory
-from tests.support import assert_same_table, rows_of, stated
+from tests.support import assert_same_table, rows_of, scans_of, stated
 
 
 def test_scattered_points_are_refused_as_a_lattice(spark, monkeypatch):
@@ -38,7 +40,8 @@ def _strictly_inside(x: float, y: float, rings: list) -> bool:
     return inside
 
 
-def test_containment_matches_exact_arithmetic(spark):
+@pytest.mark.parametrize("prepared", [Boundaries.of, Boundaries.covered], ids=["plain", "covered"])
+def test_containment_matches_exact_arithmetic(spark, prepared):
     draw = random.Random(3)
 
     def ring(x: float, y: float, radius: float) -> list:
@@ -53,7 +56,7 @@ def test_containment_matches_exact_arithmetic(spark):
         for i, rings in enumerate(shapes)
     ]
     points = [(i, y, x) for i, (y, x) in enumerate(product(map(float, range(-20, 21)), repeat=2))]
-    boundaries = Boundaries.of(small_frame(spark, features, SOURCE_TABLES["municipalities"]))
+    boundaries = prepared(small_frame(spark, features, SOURCE_TABLES["municipalities"]))
     found = boundaries.containing(
         small_frame(spark, points, "id INT, lat DOUBLE, lon DOUBLE"), ["id"]
     )
@@ -66,6 +69,51 @@ def test_containment_matches_exact_arithmetic(spark):
     assert dict(found.select("id", "feature_id").collect()) == expected
 
 
+def test_only_points_near_a_border_meet_its_edges(spark, monkeypatch):
+    def circle(radius: float) -> list:
+        turns = (math.tau * (i % 200) / 200 for i in range(201))
+        return [[radius * math.cos(turn), radius * math.sin(turn)] for turn in turns]
+
+    ring = json.dumps({"type": "Polygon", "coordinates": [circle(30), circle(8)]})
+    cover = Boundaries.covered(small_frame(spark, [(0, "A", ring)], SOURCE_TABLES["municipalities"]))
+    places = [(y + 0.3, x + 0.4) for y, x in product(range(-32, 32), repeat=2)]
+    radii = {i: math.hypot(*place) for i, place in enumerate(places)}
+    radii = {i: r for i, r in radii.items() if min(abs(r - 30), abs(r - 8)) > 0.01}
+    edges_met, asking = Boundaries._edges_met, []
+
+    def observed(self, candidates, key):
+        asking.extend(radii[row.id] for row in candidates.collect())
+        return edges_met(self, candidates, key)
+
+    monkeypatch.setattr(Boundaries, "_edges_met", observed)
+    points = small_frame(spark, [(i, *places[i]) for i in radii], "id INT, lat DOUBLE, lon DOUBLE")
+    inside = {row.id for row in cover.containing(points, ["id"]).collect()}
+    assert inside == {i for i, radius in radii.items() if 8 < radius < 30}
+    assert 0 < len(asking) < len(inside) / 6
+    assert all(min(abs(radius - 30), abs(radius - 8)) < 1.5 for radius in asking)
+
+
+def test_points_take_their_codes_from_only_the_touched_tiles(spark, out_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 2000)
+    cells = product(range(37), range(50))
+    codes = {(r, c): r * 100 - c for r, c in cells if r > 7 or c > 7 and (r + c) % 3}
+    rows = [(*cell, code) for cell, code in codes.items()]
+    pixels = small_frame(session, rows, SOURCE_TABLES["land_use_pixels"])
+    store_tiles(Raster(pixels, RasterHeader(0.0, 0.0, 1.0, 1.0, 4326, "int32")), out_dir, side=8)
+    tiled = load_tiles(session, out_dir)
+    assert rows_of(tiled.pixels) == rows_of(pixels)
+    assert tiled.shape == (37, 50) and tiled.tiles.count() == 5 * 7 - 1
+
+    asked = [(2, 2), (0, 9), (0, 10), (7, 14), (15, 15), (16, 16), (90, 90), *[(20, 31)] * 500]
+    points = [(i, -r - 0.5, c + 0.5) for i, (r, c) in enumerate(asked)] + [(-1, None, 3.0)]
+    found = tiled.with_land_use(small_frame(session, points, "i INT, lat DOUBLE, lon DOUBLE"), "i")
+    expected = {i: codes.get((min(r, 36), min(c, 49))) for i, (r, c) in enumerate(asked)}
+    assert dict(found["i", "code"].collect()) == expected | {-1: None}
+    ((_, above),) = scans_of(found, "land_use_tiles")
+    assert above.index("BroadcastHashJoin") < above.index("Exchange")
+
+
 @pytest.mark.parametrize("sites", [0, 1, 150])
 def test_nearest_sites_match_brute_force(spark, sites):
     draw = random.Random(sites)
