@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridrisk.operators.ordering import with_positions
-from gridrisk.sources.files import FILE_ORDER
+from gridrisk.sources.json_objects import read_objects
+from gridrisk.workspace import materialized
 
 _FEATURE = "type STRING, properties STRUCT<municipality_id: STRING>, geometry STRING"
 
@@ -32,22 +32,13 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 def read_delivered_features(spark: SparkSession, path: str) -> DataFrame:
     """The same from files made elsewhere; ``feature_id`` is the order in the files.
 
-    The content tells whether they hold one feature per line or a FeatureCollection each; anything
-    else is an error. A collection is one JSON value for one task, so prefer lines for large sets.
+    A file holds one FeatureCollection or a series of features, such as one per line; anything else
+    is an error. Either kind is shared among tasks, unless it is compressed as a whole.
     """
-    lines = spark.read.text(path).where(r"value RLIKE '\\S'")
-    features = lines.selectExpr(
-        f"{FILE_ORDER} AS file_order", "0 AS place", f"from_json(value, '{_FEATURE}') AS feature"
-    )
-    line_type = "try_variant_get(try_parse_json(value), '$.type', 'STRING')"
-    if not lines.where(f"NOT {line_type} <=> 'Feature'").isEmpty():
-        schema = f"type STRING, features ARRAY<STRUCT<{_FEATURE}>>"
-        whole = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
-        if not whole.where("NOT type <=> 'FeatureCollection' OR features IS NULL").isEmpty():
-            raise ValueError(f"{path} holds neither GeoJSON feature lines nor FeatureCollections")
-        features = whole.selectExpr("features", f"{FILE_ORDER} AS file_order").selectExpr(
-            "file_order", "posexplode(features) AS (place, feature)"
-        )
-    return with_positions(features, "file_order", "place").selectExpr(
+    parsed = f"from_json(json, '{_FEATURE}', map('mode', 'FAILFAST')) AS feature"
+    features = materialized(read_objects(spark, path, "features").selectExpr("position", parsed))
+    if not features.where("NOT feature.type <=> 'Feature'").isEmpty():
+        raise ValueError(f"{path} holds neither GeoJSON features nor FeatureCollections")
+    return features.selectExpr(
         "position AS feature_id", "feature.properties.municipality_id", "feature.geometry"
     )
