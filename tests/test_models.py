@@ -74,7 +74,7 @@ def test_boosting_survives_the_loss_of_its_cached_rows(spark, steps, monkeypatch
     add_up = boosting._State.sum
 
     def add_up_after_a_loss(state, measure):
-        for blocks in state._versions:
+        for blocks in (state._blocks, *state._margins):
             blocks.unpersist(blocking=True)
         return add_up(state, measure)
 
@@ -83,6 +83,21 @@ def test_boosting_survives_the_loss_of_its_cached_rows(spark, steps, monkeypatch
     assert rows_of(disturbed.model.as_frame(spark)) == rows_of(undisturbed.model.as_frame(spark))
 
 
+def test_the_bins_are_stored_once_and_later_passes_store_only_margins(steps, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
+    add_up, checkpoints, shapes = boosting._State.sum, set(), set()
+
+    def observed(state, measure):
+        total = add_up(state, measure)
+        checkpoints.add(state._blocks.getCheckpointFile())
+        shapes.update(margins.shape for margins in state._margins[-1].collect())
+        return total
+
+    monkeypatch.setattr(boosting._State, "sum", observed)
+    _boost(steps, [Settings(2)], 5)
+    assert len(checkpoints) == 1 and None not in checkpoints and shapes == {(1, 3000)}
+
+
 def test_each_finished_tree_is_sent_to_the_rows_once(steps, monkeypatch):
     update, sent = boosting._State.update, []
 
