@@ -5,6 +5,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 import pyarrow.fs
@@ -19,7 +20,10 @@ from gridrisk.sources import files
 DECODING_GROWTH = 4
 
 # What decoders raise on a file that is cut off, damaged or of another kind.
-UNREADABLE = (ValueError, LookupError, EOFError, struct.error, zlib.error, gzip.BadGzipFile)
+UNREADABLE = (
+    *(ValueError, TypeError, LookupError, ArithmeticError, EOFError),
+    *(struct.error, zlib.error, gzip.BadGzipFile, ParseError),
+)
 
 
 def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes], None]:

@@ -145,7 +145,7 @@ def _to_rows(found: Mapping[str, Variable], variables: Sequence[str]) -> Iterato
 
 def _unpacked(variable: Variable, cells: tuple) -> pa.Array:
     stored, about = variable.values[cells], variable.attributes
-    values = stored * about.get("scale_factor", 1) + about.get("add_offset", -0.0)
+    values = stored.astype(float) * about.get("scale_factor", 1) + about.get("add_offset", -0.0)
     gaps = np.hstack([about.get(mark, []) for mark in ("_FillValue", "missing_value")])
     gaps = gaps.astype(stored.dtype) if stored.dtype.kind == "f" else gaps
     return pa.array(values.astype("f4"), mask=np.isnan(values) | np.isin(stored, gaps))

@@ -3,8 +3,10 @@
 All files are made up for the tests, and the damaged ones are corrupted on purpose.
 """
 
+import datetime as dt
 import gzip
 import json
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -12,13 +14,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gridrisk.domain import VARIABLE_METADATA
 from gridrisk.operators.raster import RasterHeader
-from gridrisk.plans import exchange
+from gridrisk.plans import climate, deliveries, exchange
+from gridrisk.progress import StageFailed
 from gridrisk.sources import geotiff, netcdf
 from gridrisk.sources.catalog import Catalog, SchemaMismatch
 from gridrisk.sources.outputs import Table
 from tests import awkward
-from tests.support import rows_of
+from tests.support import partitions_read, rows_of, stopping_at_commit
 
 SQUARE = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]]}
 FEATURES = [
@@ -125,7 +129,7 @@ def test_the_mesh_spans_the_axes_of_all_accepted_files(spark, tmp_path, out_dir)
     others = (_weather([40], [7, 9], [5, 6], day=1), _weather([50], [20], [300], units="K"))
     east, kelvin = (netcdf.encode(variables, {}) for variables in others)
     files = west, gzip.compress(west), east, kelvin, gzip.compress(east)[:-9], b""
-    found = exchange.grid_mesh_from_axes(
+    found = deliveries.grid_mesh_from_axes(
         spark, _deliver(tmp_path, "netcdf_files", *files), out_dir=out_dir
     )
     assert rows_of(found) == [
@@ -140,7 +144,7 @@ def test_the_mesh_spans_the_axes_of_all_accepted_files(spark, tmp_path, out_dir)
 
 
 def test_the_mesh_is_empty_without_an_accepted_file(spark, tmp_path):
-    assert exchange.grid_mesh_from_axes(spark, _deliver(tmp_path, "netcdf_files", b"")).isEmpty()
+    assert deliveries.grid_mesh_from_axes(spark, _deliver(tmp_path, "netcdf_files", b"")).isEmpty()
 
 
 def test_later_sheets_win_where_they_have_data(spark, tmp_path):
@@ -149,5 +153,94 @@ def test_later_sheets_win_where_they_have_data(spark, tmp_path):
     foreign = geotiff.encode(np.uint8([[3]]), replace(SHEET, epsg=3035))
     awkward.write(tmp_path, raster_headers=[("land_use", 6.0, 46.0, 0.5, 0.5, 4326, "uint8", None)])
     data_dir = _deliver(tmp_path, "geotiff_files", old, new, foreign, old[:20])
-    found = exchange.geotiff_sheet_mosaic(spark, data_dir)
+    found = deliveries.geotiff_sheet_mosaic(spark, data_dir)
     assert rows_of(found) == [(0, 0, 1), (0, 1, 1), (0, 2, 2), (0, 3, 0)]
+
+
+def test_sheets_off_the_lattice_are_refused_with_their_reason(spark, tmp_path, out_dir):
+    ones = np.ones((2, 2), "uint8")
+    labelled = geotiff.encode(ones, replace(SHEET, classes="1=urban"))
+    refused = {
+        "resolution": geotiff.encode(ones, replace(SHEET, res_x=1.0, res_y=1.0)),
+        "aligned": geotiff.encode(ones, replace(SHEET, north=45.8)),
+        "western edge": geotiff.encode(ones, replace(SHEET, west=3.5)),
+        "float32": geotiff.encode(np.float32([[2.7]]), replace(SHEET, west=3.5)),
+        "not well-formed": labelled.replace(b"</Item>", b"<<Item>"),
+    }
+    awkward.write(tmp_path, raster_headers=[("land_use", 6.0, 46.0, 0.5, 0.5, 4326, "uint8", None)])
+    _deliver(tmp_path, "geotiff_files", geotiff.encode(np.uint8([[4]]), SHEET), *refused.values())
+    found = deliveries.geotiff_sheet_mosaic(spark, str(tmp_path), out_dir=out_dir)
+    assert rows_of(found) == [(0, 0, 4)]
+    problems = rows_of(Table(spark, out_dir, "refused_geotiff_files").read())
+    assert all(reason in row[-1] for reason, row in zip(refused, problems, strict=True))
+
+
+def test_a_reissued_weather_file_wins_whole_and_grid_jobs_start_from_it(spark, tmp_path, out_dir):
+    first = netcdf.encode(_weather([41, 40], [7, 8], [1, 2, 3, 4]), {})
+    reissue = netcdf.encode(_weather([40], [8, 9], [np.nan, 99]), {})
+    kelvin = netcdf.encode(_weather([40], [7], [300], units="K"), {})
+    data_dir = _deliver(tmp_path, "netcdf_files", first, reissue, kelvin, first[:-3])
+    for _ in range(2):
+        found = deliveries.netcdf_file_ingest(spark, data_dir, out_dir=out_dir)
+    assert rows_of(found["node_id", "lat", "lon", "file_id", "temperature"]) == [
+        (0, 40, 7, 0, 3),
+        (1, 40, 8, 1, None),
+        (2, 40, 9, 1, 99),
+        (3, 41, 7, 0, 1),
+        (4, 41, 8, 0, 2),
+    ]
+    assert found.schema["humidity"].metadata == VARIABLE_METADATA["humidity"]
+    smooth = climate.smoothed_climate_grid(spark, "no source tables", prepared_dir=out_dir)
+    assert all(1 < value < 99 for (value,) in smooth.select("temperature").dropna().collect())
+
+
+@pytest.fixture
+def delivered(tmp_path):
+    """Municipality A, and a model whose odds are 3 to the power of the temperature."""
+    outline = [[5, 39], [7.5, 39], [7.5, 47], [5, 47], [5, 39]]
+    awkward.write(
+        tmp_path,
+        **dict.fromkeys(("climate_readings", "grid_nodes", "land_use_pixels")),
+        raster_headers=[("land_use", 6.0, 46.0, 0.5, 0.5, 4326, "uint8", None)],
+        municipalities=[(0, "A", json.dumps({"type": "Polygon", "coordinates": [outline]}))],
+        risk_model=[("temperature", 0.0, 1.0, math.log(3))],
+    )
+    _deliver(tmp_path, "geotiff_files", geotiff.encode(np.uint8([[2, 2, 0, 0, 5]]), SHEET), b"")
+    return tmp_path
+
+
+def _full_weather(*arguments, **options) -> bytes:
+    variables = _weather(*arguments, **options)
+    for name in ("humidity", "wind_speed", "precipitation"):
+        variables[name] = variables["temperature"]._replace(attributes=VARIABLE_METADATA[name])
+    return netcdf.encode(variables, {})
+
+
+def test_files_become_maps_with_regions_across_files_after_a_stop(spark, delivered, out_dir):
+    west, east = _full_weather([45], [6, 7], [-1, 1]), _full_weather([45], [8, 9, 10], [0, -1, 2])
+    _deliver(delivered, "netcdf_files", west, east, _full_weather([45], [7], [2], day=1), b"CDF")
+    with stopping_at_commit("delivered_risk_maps"), pytest.raises(StageFailed, match="maps"):
+        deliveries.delivered_files_to_risk_maps(spark, str(delivered), out_dir=out_dir)
+
+    _deliver(delivered, "netcdf_files", b"finished stages do not read the files again")
+    maps = deliveries.delivered_files_to_risk_maps(spark, str(delivered), out_dir=out_dir)
+    found = rows_of(maps)
+    assert [row[1:] for row in found[:5]] == [
+        pytest.approx(row)
+        for row in [
+            (0, 45, 6, "forest", "A", 0.25, None),
+            (1, 45, 7, "unknown", "A", 0.75, 1),
+            (2, 45, 8, "water", None, 0.5, 1),
+            (3, 45, 9, "water", None, 0.25, None),
+            (4, 45, 10, "water", None, 0.9, 4),
+        ]
+    ]
+    assert [row[1:6] for row in found[5:]] == [row[1:6] for row in found[:5]]
+    assert [row[6] for row in found[5:]] == [None, pytest.approx(0.9), None, None, None]
+    second = Table(spark, out_dir, "delivered_risk_maps").read([(dt.date(2020, 1, 2),)])
+    assert partitions_read(second, "delivered_risk_maps") == {"day=2020-01-02"}
+
+
+def test_there_are_no_maps_without_an_accepted_weather_file(spark, delivered):
+    data_dir = _deliver(delivered, "netcdf_files", b"")
+    assert deliveries.delivered_files_to_risk_maps(spark, data_dir).isEmpty()
