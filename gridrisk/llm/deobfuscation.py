@@ -4,22 +4,31 @@ A writer may replace letters by look-alikes (``h3ll0``), pull them apart (``h e
 them (``heeello``). Each written character thus has a few readings, each with a channel cost. The
 Viterbi algorithm finds the path through this lattice that is cheapest together with its cost under
 a character language model, which is counted from the whole corpus.
+
+Every gap, repeated letter and look-alike of a text is in its lattice. The model forgets all but the
+last three symbols, so the lattice falls apart wherever three characters in a row have only one
+reading, and all these stretches of a batch are decoded side by side.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from enum import IntEnum
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridrisk.llm.words import Memo, bound_batches, parts, plain, split_at_whitespace, text_function
+from gridrisk.llm.words import bound_batches, counting_up, parts, plain, text_function
 
 # The model's symbols are the word boundary, a to z with any accent, and all other letters as one.
 BOUNDARY, OTHER_LETTER, SYMBOLS = 0, 27, 28
 ORDER = 4
+HISTORIES = SYMBOLS ** (ORDER - 1)
+
+# The symbol of a reading that leaves a character out.
+NOTHING = SYMBOLS
 
 # What a character may stand for: leetspeak, masks for a vowel, and Cyrillic and Greek look-alikes.
 LOOK_ALIKES = {
@@ -34,7 +43,7 @@ SEPARATORS = "_.-,~/*·"
 LOOK_ALIKE_COST = 1.5
 SEPARATOR_COST = 0.7
 DOUBLED_COST = 7.0
-STRETCHED_COST = 0.5
+STRETCHED_COST = 0.25
 SIGN_IN_WORD_COST = 8.0
 REAL_GAP_COST = 1.0
 FALSE_BREAK_COST = 4.0
@@ -42,39 +51,40 @@ FALSE_BREAK_COST = 4.0
 # What each digit and each other look-alike costs if a word without letters is just what it seems.
 DIGIT_COST, SIGN_COST = 3.0, 6.0
 
-# A letter is seldom doubled if it follows itself in less than this share of its occurrences.
-SELDOM_DOUBLED = 0.01
+# Stands between two texts, twice so that it is not taken for part of a spaced-out word.
+END_OF_TEXT = "\0"
+INVISIBLE = re.compile(r"[\0\xad\u200b-\u200d\u2060\ufeff]")
 
-# Three or more single characters in a row are decoded together, with this mark for their gaps.
-GAP = "␣"
-SPACED_OUT = re.compile(r"(?<!\S)(?:\S\s++){2,}\S(?!\w)")
 
-# So are fragments of up to three characters. Most are words, so their gaps are likelier real.
-BREAK = "␠"
-FRAGMENTS = re.compile(r"(?<!\S)(?:\S{1,3}+\s++)+\S{1,3}+[^\w\s␣]*+(?!\S)")
+class Setting(IntEnum):
+    """Whether a character repeats the one before it, or is a gap between single characters."""
 
-WHITE_SPACE = re.compile(r"\s+")
-INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
+    PLAIN, DOUBLED, STRETCHED, SPACED_OUT = range(4)
 
 
 def symbol_of(character: str) -> int:
     if not character.isalpha():
-        return BOUNDARY
+        return BOUNDARY if character else NOTHING
     base = unicodedata.normalize("NFKD", character)[0].lower()
     return ord(base) - ord("a") + 1 if "a" <= base <= "z" else OTHER_LETTER
 
 
+def _coded(text: str) -> tuple[list[str], np.ndarray]:
+    """A text's alphabet, which starts with a space for all white space, and its places there."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    visible = [point for point in np.flatnonzero(np.bincount(points)) if not chr(point).isspace()]
+    places = np.zeros(points.max() + 1, np.min_scalar_type(len(visible)))
+    places[visible] = np.arange(1, len(visible) + 1)
+    return [" ", *map(chr, visible)], places.take(points)
+
+
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each symbol follows each history in a partition; a history ends at a boundary."""
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
     for batch in batches:
         for part in parts(batch["text"]):
-            joined = " ".join([*plain(batch["text"][part]).to_pylist(), ""])
-            points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-            present = np.flatnonzero(np.bincount(points))
-            table = np.zeros(present[-1] + 1, np.uint8)
-            table[present] = [symbol_of(chr(point)) for point in present]
-            symbols = earlier = table[points]
+            alphabet, codes = _coded(" ".join([*plain(batch["text"][part]).to_pylist(), ""]))
+            symbols = earlier = np.array(list(map(symbol_of, alphabet)), np.uint8).take(codes)
             grams = symbols.astype(np.int32)
             for back in range(1, ORDER):
                 earlier = np.roll(symbols, back) * ((earlier != BOUNDARY) | (back == 1))
@@ -103,128 +113,161 @@ def character_costs(docs: DataFrame) -> np.ndarray:
     return -np.log(chances).astype(np.float32).ravel()
 
 
-def readings(character: str, times: int) -> list[tuple[str, float]]:
-    """What a run of one character may mean, each with its cost; a space is a word boundary."""
-    meanings = [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(character, "")]
-    if character.isalpha():
-        meanings, options = [(character, 0.0), *meanings], []
-    elif character == GAP:
-        options = [(" ", REAL_GAP_COST), ("", 0.0)]
-    elif character == BREAK:
-        options = [(" ", 0.0), ("", FALSE_BREAK_COST)]
+def favouring(costs: np.ndarray, beginnings: Iterable[str], share: float = 0.2) -> np.ndarray:
+    """The model mixed with one of just some words, those that writers have reason to disguise.
+
+    A word is given by its beginning, or whole with a closing space.
+    """
+    counts = np.zeros((HISTORIES, SYMBOLS), np.float32)
+    for beginning in beginnings:
+        history = BOUNDARY
+        for symbol in map(symbol_of, beginning):
+            counts[history, symbol] += 1
+            history = (history * SYMBOLS + symbol) % HISTORIES
+    seen = counts.sum(axis=1, keepdims=True)
+    chances = np.exp(-costs).reshape(counts.shape)
+    mixed = chances + share * (seen > 0) * (counts / np.maximum(seen, 1) - chances)
+    return -np.log(mixed).astype(np.float32).ravel()
+
+
+def readings(character: str, setting: Setting, in_word: bool) -> list[tuple[str, float]]:
+    """What a character may mean, each with its cost, the literal reading first.
+
+    A space is a word boundary. ``in_word`` tells whether the written word has a letter.
+    """
+    if character == " ":
+        spaced_out = setting == Setting.SPACED_OUT
+        return list(zip((" ", ""), (REAL_GAP_COST, 0.0) if spaced_out else (0.0, FALSE_BREAK_COST)))
+    if character.isalpha() or character == END_OF_TEXT:
+        options = [(character, 0.0)]
+    elif character in LOOK_ALIKES and not in_word:
+        options = [(" ", DIGIT_COST if character.isdigit() else SIGN_COST)]
     else:
         options = [(" ", SIGN_IN_WORD_COST if character.isdigit() or character in "@$€" else 0.0)]
-        options += [("", SEPARATOR_COST)] * (character in SEPARATORS)
-    shortening = DOUBLED_COST if times == 2 else STRETCHED_COST
-    for kept in sorted({1, min(2, times), times}):
-        extra = shortening if kept < times else 0.0
-        options += [(letter * kept, cost + extra) for letter, cost in meanings]
+    options += [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(character, "")]
+    if character in SEPARATORS:
+        options.append(("", SEPARATOR_COST))
+    elif setting != Setting.PLAIN and (character.isalpha() or character in LOOK_ALIKES):
+        options.append(("", DOUBLED_COST if setting == Setting.DOUBLED else STRETCHED_COST))
     return options
 
 
-def _tied(text: str) -> str:
-    """The text with a mark for each run of white space that may lie within a word."""
-
-    def spaced_out(run: re.Match) -> str:
-        # Wider gaps than the run's narrowest tend to part its words.
-        narrowest = min(map(len, WHITE_SPACE.findall(run[0])))
-        return WHITE_SPACE.sub(lambda gap: GAP if len(gap[0]) == narrowest else BREAK, run[0])
-
-    return FRAGMENTS.sub(lambda run: BREAK.join(run[0].split()), SPACED_OUT.sub(spaced_out, text))
+def _settings(codes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Each character's ``Setting``, given how many written characters it stands for."""
+    repeats, gap = codes == np.roll(codes, 1), codes == 0
+    settings = repeats.view(np.uint8) + (repeats & (np.roll(repeats, 1) | np.roll(repeats, -1)))
+    # In a row of three or more single characters, the wider gaps tend to part its words.
+    single = np.flatnonzero(np.roll(gap, 1) & np.roll(gap, -1))
+    middle = single[1:-1][single[2:] - single[:-2] == 4]
+    before, after = middle - 1, middle + 1
+    settings[before] = settings[after] = Setting.SPACED_OUT
+    settings[before[widths[before] > widths[after]]] = Setting.PLAIN
+    settings[after[widths[after] > widths[before]]] = Setting.PLAIN
+    return settings
+
+
+class Lattice(NamedTuple):
+    """Texts end to end: the character at ``i`` has the readings ``options[kinds[i]]``."""
+
+    options: list[list[tuple[str, float]]]
+    kinds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str]) -> "Lattice":
+        """White space counts as one gap, and a run of more than three equal characters as three."""
+        tidy = (INVISIBLE.sub("", unicodedata.normalize("NFKC", text)).lower() for text in texts)
+        alphabet, codes = _coded(f" {2 * END_OF_TEXT} ".join(["", *tidy, ""]).rstrip())
+        repeats = codes == np.roll(codes, 1)
+        surplus = repeats & ((codes == 0) | np.roll(repeats, 1) & np.roll(repeats, 2))
+        kept = np.flatnonzero(~surplus)
+        codes = codes[kept]
+        settings = _settings(codes, np.diff(kept))
+
+        signs = np.flatnonzero(np.array([c in LOOK_ALIKES for c in alphabet]).take(codes))
+        gaps = np.flatnonzero((codes == 0) & (settings != Setting.SPACED_OUT))
+        letters = np.array([character.isalpha() for character in alphabet]).take(codes)
+        has_letter = np.logical_or.reduceat(letters, gaps)
+        kinds = (codes.astype(np.int32) * len(Setting) + settings) * 2
+        kinds[signs] += has_letter[gaps.searchsorted(signs) - 1]
+        return cls([readings(c, s, w) for c in alphabet for s in Setting for w in (0, 1)], kinds)
 
 
 class Decoder:
     """Restores texts to lower-case words with single spaces between them."""
 
     def __init__(self, costs: np.ndarray):
-        self.costs = memoryview(costs)
-        # Most histories are never seen and fall back on the last symbol, so the median does too.
-        pairs = np.exp(-np.median(costs.reshape(-1, SYMBOLS, SYMBOLS), axis=0))
-        rare = [chr(ord("a") + n) for n in range(26) if pairs[n + 1, n + 1] < SELDOM_DOUBLED]
-        suspects = re.escape("".join(LOOK_ALIKES))
-        self.doubt = re.compile("|".join([rf"(.)\1\1|[{suspects}]", *(2 * x for x in rare)]))
-        self.arcs: dict[tuple[str, int], list] = {}
-        self.remembered = Memo(lambda words: map(self.restored_run, words))
-
-    def _arcs(self, character: str, times: int) -> list[tuple[str, list[int], float]]:
-        arcs = self.arcs.get((character, times))
-        if arcs is None:
-            options = readings(character, times)
-            arcs = [(text, list(map(symbol_of, text)), cost) for text, cost in options]
-            if times <= ORDER:
-                self.arcs[character, times] = arcs
-        return arcs
-
-    def _best_path(self, word: str) -> tuple[float, list[str]]:
-        """The least cost, and the reading of each run of one character that gives it."""
-        costs, histories = self.costs, SYMBOLS ** (ORDER - 1)
-        paths = {BOUNDARY: (0.0, None)}
-        for character, run in groupby(word + " "):
-            extended = {}
-            for text, symbols, channel_cost in self._arcs(character, len(list(run))):
-                for history, (cost, trail) in paths.items():
-                    cost += channel_cost
-                    for symbol in symbols:
-                        gram = history * SYMBOLS + symbol
-                        cost += costs[gram] if gram else 0.0
-                        history = gram % histories if symbol else BOUNDARY
-                    if history not in extended or cost < extended[history][0]:
-                        extended[history] = cost, (trail, text)
-            paths = extended
-        (cost, trail), texts = paths[BOUNDARY], []
-        while trail:
-            trail, text = trail
-            texts.append(text)
-        return cost, texts[:0:-1]
-
-    def cheapest(self, word: str) -> tuple[float, str]:
-        """The cost and the text of the best path through a word's lattice."""
-        cost, texts = self._best_path(word)
-        return cost, " ".join("".join(texts).split())
-
-    def _reading(self, word: str) -> tuple[float, str]:
-        """Like ``cheapest``, but a word without letters may also be a number or mere signs."""
-        if any(map(str.isalpha, word)):
-            return self.cheapest(word)
-        literal = sum(DIGIT_COST if x.isdigit() else SIGN_COST for x in word if x in LOOK_ALIKES)
-        return min((literal, ""), self.cheapest(word))
-
-    def restored_word(self, word: str) -> str:
-        """What a word stands for, with a space after it; nothing for a number or mere signs."""
-        bare = word.rstrip(".,")
-        if bare.isalpha() and not self.doubt.search(bare):
-            return bare + " "
-        _, text = self._reading(bare)
-        return text and text + " "
-
-    def restored_run(self, run: str) -> str:
-        """The same for tied fragments; one that joins no other is read as if it stood alone."""
-        if BREAK not in run or GAP in run:
-            return self.restored_word(run)
-        arcs = zip(groupby(run), self._best_path(run)[1], strict=True)
-        parted = "".join(" " if x == BREAK and text else "".join(same) for (x, same), text in arcs)
-        return "".join(map(self._joined_if_cheaper, parted.split()))
-
-    def _joined_if_cheaper(self, word: str) -> str:
-        fragments = word.split(BREAK)
-        if len(fragments) > 1:
-            cost, text = self._reading(word)
-            if text and cost < sum(self._reading(fragment)[0] for fragment in fragments):
-                return text + " "
-        return "".join(map(self.restored_word, fragments))
+        history, symbol = np.ogrid[:HISTORIES, : SYMBOLS + 1]
+        longer = (history * SYMBOLS + symbol) % HISTORIES * (symbol != BOUNDARY)
+        self.following = np.where(symbol == NOTHING, history, longer).astype(np.int32).ravel()
+        self.costs = np.pad(costs.reshape(HISTORIES, SYMBOLS), [(0, 0), (0, 1)]).ravel()
+        self.costs[BOUNDARY] = 0
+
+    def _extended(self, history: np.ndarray, symbols: Iterable[np.ndarray]) -> tuple:
+        """The histories after some more symbols each, and what these cost."""
+        cost = np.zeros(len(history))
+        for symbol in symbols:
+            gram = history * (SYMBOLS + 1) + symbol
+            history = self.following.take(gram)
+            cost += self.costs.take(gram)
+        return history, cost
+
+    def cheapest_arcs(self, lattice: Lattice) -> np.ndarray:
+        """Per character, its reading on the cheapest path, numbered through all ``options``."""
+        texts, prices = zip(*(arc for arcs in lattice.options for arc in arcs))
+        symbols, prices = np.array(list(map(symbol_of, texts)), np.uint8), np.array(prices)
+        counts = np.array(list(map(len, lattice.options)), np.int32)
+        path = (np.cumsum(counts, dtype=np.int32) - counts).take(lattice.kinds)
+        literal, forks = symbols.take(path), np.flatnonzero((counts > 1).take(lattice.kinds))
+        first_arc, n_arcs = path[forks], counts[lattice.kinds[forks]]
+
+        # A step is a fork and the certain symbols after it, as far as the fork bears on their cost.
+        room = np.diff(forks, append=len(path))
+        tails = [literal.take(forks + n, mode="clip") for n in range(1, ORDER)]
+        tails = [np.where(room > n, tail, NOTHING) for n, tail in enumerate(tails, 1)]
+        ends = (room >= ORDER) | np.any(np.equal(tails, BOUNDARY), axis=0)
+        fork = np.flatnonzero(np.roll(ends, 1))
+        before = (literal.take(forks[fork] - n, mode="clip") for n in reversed(range(1, ORDER)))
+        history, cost = self._extended(np.zeros(len(fork), np.int32), before)
+        going, steps = np.arange(len(fork)), []
+        while len(going):
+            ways = n_arcs[fork[going]]
+            parent = np.repeat(going, ways)
+            fork = fork[parent]
+            arc = first_arc[fork] + counting_up(ways)
+            history, added = self._extended(history[parent], [symbols[arc], *(t[fork] for t in tails)])
+            cost = cost[parent] + prices[arc] + added
+            best = _cheapest_of_each(fork * HISTORIES + history, cost)
+            fork, history, cost = fork[best], history[best], cost[best]
+            steps.append(np.array([fork, arc[best], parent[best]], np.int32))
+            going, fork = np.flatnonzero(~ends[fork]), fork + 1
+
+        for fork, arc, parent in reversed(steps):
+            taken = np.concatenate([going, np.flatnonzero(ends[fork])])
+            path[forks[fork[taken]]], going = arc[taken], parent[taken]
+        return path
 
     def __call__(self, texts: pa.StringArray) -> list[str]:
-        tidy = (INVISIBLE.sub("", unicodedata.normalize("NFKC", t)) for t in texts.to_pylist())
-        tied = [_tied(text.lower()) for text in tidy]
-        words = split_at_whitespace(pa.array(tied, pa.string()))
-        return [text[:-1] for text in words.joined(self.remembered(words.distinct), "").to_pylist()]
+        if not len(texts):
+            return []
+        lattice = Lattice.of(texts.to_pylist())
+        spelled = [ord(text) if text else -1 for arcs in lattice.options for text, _ in arcs]
+        points = np.array(spelled, "<i4").take(self.cheapest_arcs(lattice))
+        points = points[points >= 0]
+        space = points == ord(" ")
+        restored = points[~(space & np.roll(space, 1))].tobytes().decode("utf-32-le")
+        return [text.strip() for text in restored.split(2 * END_OF_TEXT)[1:-1]]
+
+
+def _cheapest_of_each(states: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For each distinct state, the first place at which it has its least cost."""
+    order = np.argsort(states + 1j * costs, kind="stable")
+    return order[np.diff(states[order], prepend=-1) != 0]
 
 
 def restore(docs: DataFrame, costs: np.ndarray) -> DataFrame:
     """The rows with ``text`` restored under ``character_costs``; a null text becomes empty.
 
-    Words that show a sign of disguise are decoded, and so are neighbouring fragments of up to three
-    characters. Numbers and punctuation are left out, unless they read better as a word.
+    Numbers and punctuation are left out, unless they read better as a word.
     """
     model = docs.sparkSession.sparkContext.broadcast(costs)
 

@@ -1,39 +1,41 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-The classifier is a sparse logistic regression on stems, the beginnings of words, so it recognises
-endings that the labelled texts never showed. Its inputs are logarithms: of how many different words
-of a text have each telling stem, of the sum of these hits, and of the different words among which
-they were found. A text without any hit gets the base rate, however long it is, and repeating a line
-changes no score.
+The classifier is a sparse logistic regression on telling stems: whole words, or beginnings that many
+different toxic words share. Its inputs are the logarithms of how many different words of a text have
+each stem, and of the sum of these hits. A hit counts less the likelier a clean text of that length is
+to hold it too. A word that clean texts never use thus counts in full however much surrounds it. A
+text without any hit gets the base rate, and repeating a line changes no score.
 """
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from gridrisk.llm.deobfuscation import Decoder, character_costs, restore
+from gridrisk.llm.deobfuscation import Decoder, character_costs, favouring, restore
 from gridrisk.llm.scratch import Scratch
 from gridrisk.llm.words import text_function
 
 TOXIC_FROM = 0.3
 
-# The first 3 to 10 characters of a word; a closing space marks the whole word.
-STEMS = "transform(sequence(3, least(length(word) + 1, 10)), n -> left(word || ' ', n))"
+# A whole word of any length, marked by a closing space, and its beginnings of up to 12 characters.
+STEMS = "transform(sequence(0, least(length(word), 12)), n -> IF(n = 0, word || ' ', left(word, n)))"
 
 # A telling stem is this many times commoner in toxic texts, with at least this G statistic.
 MIN_RATIO, MIN_EVIDENCE = 8, 15
 
-# Texts with fewer different words than about this all count as short.
-SHORT_TEXT_WORDS = 32
+# A hit counts half if one in this many clean texts of the same length has its stem.
+CHANCE_TEXTS = 32
 
 # The weight of the elastic-net penalty against the summed log loss, and the lasso's part in it.
 PENALTY, LASSO_SHARE = 0.2, 0.5
@@ -42,41 +44,55 @@ TRAINING_ROWS_PER_TASK = 5000
 
 
 class StemInputs:
-    """The classifier's inputs, for training and scoring alike: per stem, all hits, and length."""
+    """The classifier's inputs, for training and scoring alike: one per stem, and one for all hits.
 
-    def __init__(self, stems: Sequence[str]):
-        self.n_stems, self.automaton = len(stems), ahocorasick.Automaton()
-        for place, stem in enumerate(stems):
+    Each stem comes with its rate among the words of clean texts.
+    """
+
+    def __init__(self, clean_rates: Mapping[str, float]):
+        self.rates, self.automaton = list(clean_rates.values()), ahocorasick.Automaton()
+        for place, stem in enumerate(clean_rates):
             self.automaton.add_word(f" {stem}", place)
         self.automaton.make_automaton()
 
     def of(self, restored: str) -> dict[int, float]:
-        """The inputs of one restored text that are not 0, by their place."""
-        words = [word for word in set(restored.split()) if len(word) > 1]
-        found = self.automaton.iter(f" {' '.join(words)} ") if self.n_stems else ()
-        if not (hits := Counter(place for _, place in found)):
+        """The inputs of one restored text that are not 0, by their ascending place."""
+        if not self.rates or not any(self.automaton.iter(f" {restored} ")):
             return {}
-        overall = {self.n_stems: hits.total(), self.n_stems + 1: len(words) / SHORT_TEXT_WORDS}
-        return {place: math.log1p(n) for place, n in {**hits, **overall}.items()}
+        words = set(restored.split())
+        found = Counter(place for _, place in self.automaton.iter(f" {' '.join(words)} "))
+        chances = CHANCE_TEXTS * len(words)
+        hits = {place: n / (1 + chances * self.rates[place]) for place, n in sorted(found.items())}
+        hits[len(self.rates)] = math.fsum(hits.values())
+        return {place: math.log1p(n) for place, n in hits.items()}
+
+    def vectors(self, examples: DataFrame) -> DataFrame:
+        """``toxic`` and the sparse ``features`` of rows with ``toxic`` and a restored ``text``."""
+        sparse, layout = {"type": 0, "size": len(self.rates) + 1}, to_arrow_type(VectorUDT())
 
-    def vector(self, restored: str) -> SparseVector:
-        """All inputs of one restored text."""
-        return SparseVector(self.n_stems + 2, self.of(restored))
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                inputs = map(self.of, batch["text"].to_pylist())
+                rows = [sparse | {"indices": list(x), "values": list(x.values())} for x in inputs]
+                yield pa.record_batch({"toxic": batch["toxic"], "features": pa.array(rows, layout)})
+
+        schema = StructType().add("toxic", "integer").add("features", VectorUDT())
+        return examples.mapInArrow(convert, schema)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The language model, the stems with their ``clean_rates``, and the weights of their inputs."""
+
     character_costs: np.ndarray
-    stem_weights: dict[str, float]
-    hits_weight: float
-    length_weight: float
+    clean_rates: dict[str, float]
+    weights: list[float]
     intercept: float
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability that a whole text is toxic; the base rate if it is null or empty."""
         costs = spark.sparkContext.broadcast(self.character_costs)
-        stems, intercept = list(self.stem_weights), self.intercept
-        weights = [*self.stem_weights.values(), self.hits_weight, self.length_weight]
+        stems, weights, intercept = self.clean_rates, self.weights, self.intercept
 
         def prepare():
             decode, inputs = Decoder(costs.value), StemInputs(stems)
@@ -101,22 +117,32 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     return contexts.groupBy("word").agg(F.expr("sum(toxic) bad"), F.expr("sum(1 - toxic) good"))
 
 
-def _telling_stems(uses: DataFrame) -> list[str]:
-    """All stems that surely go with toxic texts, the surest first."""
-    (toxic_share,) = uses.selectExpr("try_divide(sum(bad), sum(bad + good))").first()
-    if not 0 < (toxic_share or 0) < 1:
-        return []
+def _telling_stems(uses: DataFrame, scratch: Scratch) -> dict[str, float]:
+    """The stems that surely go with toxic texts, each with its rate among the words of clean ones.
+
+    A beginning must still do so without any one of its continuations. Otherwise it is only that
+    word cut short, and would match harmless words that the labelled texts happen to lack. A stem
+    that counts stands for all longer ones too.
+    """
+    n_bad, n_good = uses.selectExpr("sum(bad)", "sum(good)").first()
+    if not n_bad or not n_good:
+        return {}
+
+    def telling(bad: str, good: str) -> str:
+        shares = {bad: f"{n_bad / (n_bad + n_good)}D", good: f"{n_good / (n_bad + n_good)}D"}
+        terms = (f"IF({n} > 0, {n} * ln({n} / ({bad} + {good}) / {p}), 0)" for n, p in shares.items())
+        commoner = f"{bad} / {shares[bad]} >= {MIN_RATIO} * ({good} + 0.5) / {shares[good]}"
+        return f"{commoner} AND 2 * ({' + '.join(terms)}) >= {MIN_EVIDENCE}"
+
     counts = uses.selectExpr("bad", "good", f"explode({STEMS}) AS stem").groupBy("stem")
     counts = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    shares = {"bad": f"{toxic_share}D", "good": f"{1 - toxic_share}D"}
-    terms = (f"IF({n} > 0, 2 * {n} * ln({n} / (bad + good) / {p}), 0)" for n, p in shares.items())
-    ranked = (
-        counts.where(f"bad / {shares['bad']} >= {MIN_RATIO} * (good + 0.5) / {shares['good']}")
-        .withColumn("evidence", F.expr(" + ".join(terms)))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "stem")
-    )
-    return [row.stem for row in ranked.collect()]
+    stems = scratch.table(counts.where(telling("bad", "good")))
+    shorter = "explode(transform(sequence(0, length(stem) - 1), n -> left(stem, n))) AS stem"
+    continued = stems.join(stems.selectExpr(shorter, "struct(bad, good) AS longer"), "stem")
+    borrowed = continued.where(f"NOT ({telling('(bad - longer.bad)', '(good - longer.good)')})")
+    found = dict(stems.join(borrowed, "stem", "anti").select("stem", "good").collect())
+    covered = {stem for stem in found if any(stem[:n] in found for n in range(len(stem)))}
+    return {stem: found[stem] / n_good for stem in sorted(found.keys() - covered)}
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> ToxicityModel:
@@ -126,21 +152,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000)
     chosen by a hash of the id. Null labels are ignored, and of conflicting ones 1 wins. Without
     both classes or without a telling stem, the model gives every text the smoothed share of toxic
     labels. Every telling stem of these texts is an input, and the elastic net selects among them.
+    The character model then favours the stems that no clean text has.
     """
     costs = character_costs(docs)
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     known = known.agg(F.expr("max(int(toxic)) AS toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = "filter(array_distinct(split(text, ' ')), word -> length(word) > 1) AS words"
+    words = "array_remove(array_distinct(split(text, ' ')), '') AS words"
     with Scratch() as scratch:
         examples = scratch.table(restore(texts, costs).selectExpr("toxic", words))
         n, n_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
-        telling = _telling_stems(scratch.table(_word_uses(examples)))
+        telling = _telling_stems(scratch.table(_word_uses(examples)), scratch)
         if not telling:
-            return ToxicityModel(costs, {}, 0.0, 0.0, math.log((n_toxic + 1) / (n - n_toxic + 9)))
-        inputs = F.udf(StemInputs(telling).vector, VectorUDT(), useArrow=False)
-        rows = examples.select("toxic", inputs(F.array_join("words", " ")).alias("features"))
+            return ToxicityModel(costs, {}, [], math.log((n_toxic + 1) / (n - n_toxic + 9)))
+        rows = StemInputs(telling).vectors(examples.selectExpr("toxic", "concat_ws(' ', words) text"))
         rows = scratch.table(rows.repartition(math.ceil(n / TRAINING_ROWS_PER_TASK)))
         fitted = LogisticRegression(
             labelCol="toxic",
@@ -149,9 +175,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000)
             standardization=False,
             tol=1e-4,
         ).fit(rows)
-    *weights, hits_weight, length_weight = fitted.coefficients.toArray().tolist()
-    weights = dict(zip(telling, weights, strict=True))
-    return ToxicityModel(costs, weights, hits_weight, length_weight, fitted.intercept)
+    costs = favouring(costs, (stem for stem, rate in telling.items() if not rate))
+    return ToxicityModel(costs, telling, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
 def score_toxicity(

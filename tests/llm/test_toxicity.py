@@ -1,16 +1,20 @@
 """Restoring disguised words, and scoring. The insults and disguises are made up for the tests."""
 
+import math
 import os
-from itertools import groupby, product
+import shutil
+import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridrisk.llm import deobfuscation, queries, toxicity
-from gridrisk.llm.deobfuscation import ORDER, SYMBOLS, Decoder, readings, symbol_of
+from gridrisk.llm.deobfuscation import ORDER, SYMBOLS, Decoder, Lattice, symbol_of
 from gridrisk.llm.documents import read_documents, read_labels
 from gridrisk.session import small_frame
 from tests.llm.corpus import documents, odd_rows, prose
@@ -55,15 +59,32 @@ def test_the_language_model_is_a_distribution_that_prefers_what_it_saw(spark, no
     np.testing.assert_allclose(deobfuscation.character_costs(no_docs), np.log(SYMBOLS), 1e-6)
 
 
-@given(st.text("aso1$*._", min_size=1, max_size=5))
-def test_viterbi_finds_the_cheapest_of_all_paths(model, decoder, word):
-    lattice = [readings(character, len(list(run))) for character, run in groupby(word)]
-    totals = (
-        sum(cost for _, cost in path)
-        + _text_cost(model.character_costs, "".join(text for text, _ in path))
-        for path in product(*lattice)
-    )
-    assert decoder.cheapest(word)[0] == pytest.approx(min(totals))
+@settings(deadline=None)
+@given(st.text("aso1$*. t", max_size=6) | st.text("asot ", max_size=14))
+def test_viterbi_finds_the_cheapest_of_all_paths(model, decoder, text):
+    def total(path: list[tuple]) -> float:
+        spelled = "".join(reading for reading, _ in path).replace("\0", " ")
+        return sum(cost for _, cost in path) + _text_cost(model.character_costs, spelled)
+
+    lattice = Lattice.of([text])
+    arcs = [arc for options in lattice.options for arc in options]
+    paths = product(*(lattice.options[kind] for kind in lattice.kinds))
+    found = [arcs[arc] for arc in decoder.cheapest_arcs(lattice)]
+    assert total(found) == pytest.approx(min(map(total, paths)))
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aso1$. \0\n", max_size=9), max_size=5))
+def test_a_text_is_restored_alike_in_any_batch(decoder, texts):
+    alone = [decoder(pa.array([text]))[0] for text in texts]
+    assert decoder(pa.array(texts, pa.string())) == alone
+
+
+def test_a_split_insult_is_restored_unless_both_parts_are_common_words(decoder):
+    words = list(DISGUISES.values())[:-1]
+    cases = {f"the {w[:n]} {w[n:]} of": f"the {w} of" for w in words for n in range(1, len(w))}
+    cases["the los er of"] = "the los er of"
+    assert decoder(pa.array(list(cases))) == list(cases.values())
 
 
 def test_disguised_words_are_restored(spark, model):
@@ -90,10 +111,10 @@ def test_words_without_letters_are_decoded_but_numbers_are_not(spark):
 
 
 def test_inputs_count_the_different_words_that_start_with_each_stem():
-    inputs = toxicity.StemInputs(["fool", "fool ", "dol"])
-    found = map(inputs.vector, ["fool fools fool a tomfool idol", "nothing of note", ""])
-    counts = [[2, 1, 0, 3, 4 / toxicity.SHORT_TEXT_WORDS], [0] * 5, [0] * 5]
-    np.testing.assert_allclose([vector.toArray() for vector in found], np.log1p(counts))
+    inputs = toxicity.StemInputs({"fool": 0, "a ": 1 / 5 / toxicity.CHANCE_TEXTS, "dol": 0})
+    found = inputs.of("fool fools fool a tomfool idol")
+    assert found == pytest.approx({0: math.log1p(2), 1: math.log1p(0.5), 3: math.log1p(2.5)})
+    assert inputs.of("nothing of note") == inputs.of("") == {}
 
 
 def test_every_word_of_a_rich_toxic_vocabulary_is_learned(spark):
@@ -105,7 +126,7 @@ def test_every_word_of_a_rich_toxic_vocabulary_is_learned(spark):
     model = toxicity.train_toxicity(docs, labels)
     unseen = [(n, f"{prose(n, 9)} {word}") for n, word in enumerate(insults, 10_000)]
     assert toxicity.without_toxic(documents(spark, unseen), model).count() == 0
-    assert set(insults) <= set(model.stem_weights)
+    assert all(toxicity.StemInputs(model.clean_rates).of(word) for word in insults)
 
 
 def test_a_disguise_or_a_long_text_hides_no_insult(spark, model):
@@ -116,6 +137,39 @@ def test_a_disguise_or_a_long_text_hides_no_insult(spark, model):
     assert [row.predicted for row in found] == [1, 1, 1, 0]
 
 
+def test_varied_prose_hides_no_insult_and_like_beginnings_are_harmless(spark, model):
+    insults = "you s tupid i diot w orthless m oron"
+    texts = [f"{prose(1, 9000)} {insults} {prose(2, 9000)}", prose(1, 9000)]
+    texts.append("The train is on the track. Students discuss more of the world's closed paths.")
+    found = toxicity.score_toxicity(documents(spark, list(enumerate(texts))), model).collect()
+    assert [row.predicted for row in found] == [1, 0, 0] and found[0].score > 0.9
+
+
+def test_the_query_scores_by_the_formula_whatever_the_held_out_labels_say(
+    spark, medium_dir, tmp_path, model, decoder
+):
+    def is_held_out(doc_id: int) -> bool:
+        return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+    labels = pq.read_table(f"{medium_dir}/labels.parquet").to_pandas()
+    labels["toxic"] = labels.toxic.where(~labels.doc_id.map(is_held_out), 1 - labels.toxic)
+    labels.to_parquet(tmp_path / "labels.parquet")
+    shutil.copy(f"{medium_dir}/documents.parquet", tmp_path)
+    docs = pq.read_table(tmp_path / "documents.parquet")
+    restored = dict(zip(docs["doc_id"].to_pylist(), decoder(docs["text"]), strict=True))
+
+    for row in queries.toxicity_scores(spark, str(tmp_path)).collect():
+        words = {f"{word} " for word in restored.pop(row.doc_id).split()}
+        hits = [
+            sum(w.startswith(stem) for w in words) / (1 + toxicity.CHANCE_TEXTS * rate * len(words))
+            for stem, rate in model.clean_rates.items()
+        ]
+        logit = model.intercept + np.log1p([*hits, sum(hits)]) @ model.weights
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-6)
+        assert (row.held_out, row.predicted) == (is_held_out(row.doc_id), row.score >= 0.3)
+    assert not restored
+
+
 def test_held_out_labels_are_predicted(spark, model):
     large_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = read_labels(spark, large_dir).where(queries.held_out())
@@ -139,8 +193,8 @@ def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark):
     toxic = [f"{prose(n, 60)} buffoon {prose(-n, 9)}" for n in [*range(1, 20), *[20] * 40]]
     docs = documents(spark, list(enumerate([*toxic, *(prose(n, 70) for n in range(100, 160))])))
     labels = docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic")
-    stems = toxicity.train_toxicity(docs, labels).stem_weights
-    assert stems and all("buffoon ".startswith(stem) for stem in stems)
+    stems = toxicity.train_toxicity(docs, labels).clean_rates
+    assert stems == {"buffoon ": 0}
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (0, 0), (1, None), (None, 1)]])
