@@ -43,6 +43,14 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {bytes(map(byte_of.get, token)): vocabulary[token] for token in [*byte_of, *merged]}
 
 
+def read_added_tokens(path: str | Path) -> dict[str, int]:
+    """The added tokens of a ``tokenizer.json``, longest first; they must match just their text."""
+    added = json.loads(Path(path).read_text(encoding="utf-8"))["added_tokens"]
+    if any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path} has added tokens that depend on their surroundings")
+    return {t["content"]: t["id"] for t in sorted(added, key=lambda token: -len(token["content"]))}
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Bytes before which the split pattern always cuts, whatever surrounds them."""
     one, two, three = (np.roll(data, back) for back in (1, 2, 3))
@@ -58,21 +66,25 @@ class BytePairs(NamedTuple):
     """A vocabulary on its way to the executors, and the narrowest type that holds its ids."""
 
     ranks: Broadcast
+    added: dict[str, int]
     end_id: int
     dtype: np.dtype
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str | Path, end_id: int) -> "BytePairs":
+    def read(
+        cls, spark: SparkSession, path: str | Path, end_id: int, added_tokens: bool = False
+    ) -> "BytePairs":
+        """With ``added_tokens``, a name such as ``<|endoftext|>`` in a text becomes that token.
+
+        The tokenizers library does so too. Without, it is ordinary text and cannot be forged.
+        """
         bound_batches(spark)
-        ranks = read_ranks(path)
-        dtype = np.dtype("<u2" if max(end_id, *ranks.values()) < 2**16 else "<u4")
-        return cls(spark.sparkContext.broadcast(ranks), end_id, dtype)
+        ranks, added = read_ranks(path), read_added_tokens(path) if added_tokens else {}
+        dtype = np.dtype("<u2" if max(end_id, *ranks.values(), *added.values()) < 2**16 else "<u4")
+        return cls(spark.sparkContext.broadcast(ranks), added, end_id, dtype)
 
     def encoder(self):
-        """For use in a task: a function from texts to their ids, each followed by ``end_id``.
-
-        The names of special tokens are ordinary text, so a document cannot forge one.
-        """
+        """For use in a task: a function from texts to their ids, each followed by ``end_id``."""
         encode = tiktoken.Encoding(
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks.value, special_tokens={}
         ).encode_ordinary
@@ -86,10 +98,23 @@ class BytePairs(NamedTuple):
 
         remembered = Memo(lambda words: map(word_ids, words))
         end = array(code, [self.end_id]).tobytes()
+        names = re.compile(f"({'|'.join(map(re.escape, self.added))})")
+        named = pa.array([array(code, [token]).tobytes() for token in self.added.values()])
+
+        def ordinary(texts: pa.StringArray) -> pa.BinaryArray:
+            words = split_losslessly(texts, _word_starts)
+            return words.joined(remembered(words.distinct), b"")
+
+        def with_names(texts: pa.StringArray) -> pa.BinaryArray:
+            runs = pa.array(list(map(names.split, texts.to_pylist())))
+            tokens = named.take(pc.index_in(runs.values, pa.array(list(self.added))))
+            ids = pc.coalesce(tokens, ordinary(runs.values))
+            return pc.binary_join(pa.ListArray.from_arrays(runs.offsets, ids), b"")
 
         def encode_all(texts: pa.Array) -> pa.BinaryArray:
-            words = split_losslessly(plain(texts), _word_starts)
-            ids = words.joined(remembered(words.distinct), b"")
+            texts = plain(texts)
+            any_named = self.added and pc.match_substring_regex(texts, names.pattern).true_count
+            ids = with_names(texts) if any_named else ordinary(texts)
             return pc.binary_join_element_wise(ids, end, b"")
 
         return encode_all

@@ -126,6 +126,7 @@ def pack_mixture(
     shares: Mapping[str, float] | None = None,
     window: int = 2048,
     packet: int = 16,
+    added_tokens: bool = True,
 ) -> DataFrame:
     """Cut all documents into pieces and give each its place in a window of mixed sources.
 
@@ -140,13 +141,15 @@ def pack_mixture(
     of a window is less than a packet gets it over several windows.
 
     Every document ends with ``end_id``, so a null or empty text is one token. A repeated row is
-    packed again, and a queue keeps the order of the input.
+    packed again, and a queue keeps the order of the input. Without a column ``source``, all rows
+    have the null source. For ``added_tokens`` see ``BytePairs.read``.
     """
     shares = dict(shares or {})
     if min(shares.values(), default=1) <= 0 or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("shares must be positive and add up to at most 1")
-    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "text")
-    vocabulary = BytePairs.read(docs.sparkSession, tokenizer_file, end_id)
+    source = "source" if "source" in docs.columns else "NULL"
+    docs = docs.selectExpr("bigint(doc_id) AS doc_id", f"string({source}) AS source", "text")
+    vocabulary = BytePairs.read(docs.sparkSession, tokenizer_file, end_id, added_tokens)
     scheduled = _scheduled(stored(_queued(docs, vocabulary)), shares, window, packet)
     dtype, carried = vocabulary.dtype, ("doc_id", "source", "doc_tokens", "queue", "before")
 

@@ -162,6 +162,14 @@ def test_pieces_tile_their_documents_and_sequences(spark, small_dir, encode):
     assert done == {n: len(own) for n, own in ids.items()}
 
 
+def test_a_table_without_sources_is_one_queue_and_may_name_added_tokens(spark, path, encode):
+    texts = ["one<|endoftext|>two", "three"]
+    docs = documents(spark, list(enumerate(texts))).drop("source")
+    (window,) = assemble_windows(pack_mixture(docs, path, 1)).collect()
+    assert np.frombuffer(window.input_ids, "<u4").tolist() == encode(texts[0]) + encode(texts[1])
+    assert window.cu_seqlens == [0, 4, 6]
+
+
 def test_no_documents_give_no_sequences(no_docs, path, out_dir):
     assert write_packed_matrices(no_docs, path, out_dir, 1).isEmpty()
     assert assemble_windows(pack_mixture(no_docs, path, 1)).isEmpty()

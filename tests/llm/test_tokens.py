@@ -19,6 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, odd_rows
 from tests.support import rows_of
 
 TRICKY = st.text(" \n\t\x1c\x85\xa0\u2003▁.,'stheéß1漢😀", max_size=40) | st.text()
+NAMING = ["one<|endoftext|>two", "<|endoftext|>" * 2, "a  <|endoftext|>  b <|endoftext|"]
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +40,8 @@ def merge_encoder(model_file):
 @pytest.fixture(scope="module")
 def byte_pairs(spark):
     path = tokenizer_file(queries.BYTE_PAIR_FILE)
-    tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.encode_special_tokens = True
-    return BytePairs.read(spark, path, 1).encoder(), tokenizer
+    vocabulary = BytePairs.read(spark, path, 1, added_tokens=True)
+    return vocabulary.encoder(), Tokenizer.from_file(str(path))
 
 
 def _greedy_count(word: str, pieces: set[str]) -> int:
@@ -72,6 +72,16 @@ def test_token_counts_equal_those_of_a_word_piece_tokenizer(odd_docs, no_docs, m
     assert count_tokens(no_docs, pieces).isEmpty()
 
 
+def test_the_counting_query_equals_a_word_piece_tokenizer(spark, small_dir, model_file):
+    vocabulary = {piece: n for n, piece in enumerate(["[UNK]", *read_word_pieces(model_file)])}
+    tokenizer = Tokenizer(models.WordPiece(vocabulary, max_input_chars_per_word=10**6))
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    docs = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
+    expected = {doc["doc_id"]: len(tokenizer.encode(doc["text"]).ids) for doc in docs}
+    found = queries.word_piece_counts(spark, small_dir).collect()
+    assert {doc_id: n_pieces for doc_id, _, n_pieces, _ in found} == expected
+
+
 @settings(deadline=None)
 @given(st.lists(TRICKY, min_size=1))
 def test_the_agenda_merges_like_sentencepiece(merge_encoder, library, texts):
@@ -105,7 +115,7 @@ def test_the_digests_are_those_of_the_library(spark, small_dir, library):
 
 
 @settings(deadline=None)
-@given(st.lists(TRICKY | st.sampled_from([*ODD_TEXTS, "a<|endoftext|>"]), min_size=1))
+@given(st.lists(TRICKY | st.sampled_from(ODD_TEXTS + NAMING), min_size=1))
 def test_byte_pair_ids_equal_those_of_the_tokenizers_library(byte_pairs, texts):
     encode, tokenizer = byte_pairs
     found = encode(pa.array(["skipped", *texts], pa.string())[1:]).to_pylist()
@@ -114,6 +124,15 @@ def test_byte_pair_ids_equal_those_of_the_tokenizers_library(byte_pairs, texts):
     ]
 
 
+def test_the_names_of_added_tokens_can_be_kept_as_text(spark):
+    path = tokenizer_file(queries.BYTE_PAIR_FILE)
+    tokenizer = Tokenizer.from_file(str(path))
+    tokenizer.encode_special_tokens = True
+    found = BytePairs.read(spark, path, 1).encoder()(pa.array(NAMING)).to_pylist()
+    expected = [[*tokenizer.encode(text).ids, 1] for text in NAMING]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == expected
+
+
 @pytest.mark.parametrize("character", ["\n", "a"])
 def test_a_run_of_over_a_million_characters_is_encoded(byte_pairs, character):
     (encode, tokenizer), text = byte_pairs, character * 1_100_000 + "x"
