@@ -2,8 +2,8 @@
 
 A sketch holds every shingle hash in the lowest ``1 / scale`` of the hash range (FracMinHash; Irber
 et al., 2022). All sketches thus sample the same shingles, whatever a document's length: they can be
-merged, and they tell how much of a short text lies within a very long one. A text with no hash that
-low keeps its lowest, so that short texts still differ.
+merged, and they tell how much of a short text lies within a very long one. Shingles are runs of
+UTF-8 bytes and may overhang a text's ends, so one rule serves every script and every length.
 """
 
 from collections.abc import Sequence
@@ -24,47 +24,42 @@ HASH_RANGE = 2**63
 class Sketcher:
     """Column functions for sketches of one kind. Their arguments are column names or SQL."""
 
-    scale: int = 8
-    shingle_words: int = 5
+    scale: int = 16
+    shingle_bytes: int = 24
 
     @property
     def highest(self) -> int:
         return HASH_RANGE // self.scale - 1
 
-    def _retained(self, hashes: str) -> Column:
-        kept = "sort_array(array_distinct(filter(hashes, hash -> hash <= bound)))"
-        bound = f"greatest({self.highest}, array_min(hashes))"
-        return F.expr(let("hashes", hashes, let("bound", bound, kept)))
-
-    def _sampled(self, sketch: str) -> str:
-        """The number of hashes below the threshold."""
-        return f"IF(get({sketch}, 0) <= {self.highest}, size({sketch}), 0)"
-
     def sketch(self, text: str) -> Column:
-        """The ascending hashes of a whole text, in lower case and split at ASCII white space.
+        """The ascending hashes of a whole text, in lower case and with single spaces between words.
 
-        A text shorter than a shingle is one shingle. Null and blank texts give an empty sketch.
+        Null and blank texts give an empty sketch, and so does about one in five of a single byte.
         """
-        words = rf"regexp_extract_all(lower(coalesce({text}, '')), '\\S+', 0)"
-        shingle = ", ".join(f"get(words, first + {n})" for n in range(self.shingle_words))
-        firsts = f"sequence(0, greatest(size(words) - {self.shingle_words}, 0))"
-        hashes = f"transform({firsts}, first -> shiftrightunsigned(xxhash64({shingle}), 1))"
-        return self._retained(let("words", words, f"IF(size(words) = 0, array(), {hashes})"))
+        tidy = rf"trim(regexp_replace(lower(nvl({text}, '')), '\\s{{2,}}|[\\t-\\r]', ' '))"
+        overhang = f"space({self.shingle_bytes - 1})"
+        padded = let("tidy", tidy, f"binary(concat({overhang}, nullif(tidy, ''), {overhang}))")
+        firsts = f"sequence(1, length(bytes) - {self.shingle_bytes - 1})"
+        hashed = f"shiftrightunsigned(xxhash64(substring(bytes, first, {self.shingle_bytes})), 1)"
+        low = f"filter(transform({firsts}, first -> {hashed}), hash -> hash <= {self.highest})"
+        return F.expr(f"coalesce(sort_array(array_distinct({let('bytes', padded, low)})), array())")
 
     def merged(self, one: str, other: str) -> Column:
         """The sketch of all shingles of two texts."""
-        return self._retained(f"concat({one}, {other})")
+        return F.expr(f"sort_array(array_union({one}, {other}))")
 
     def resemblance(self, one: str, other: str) -> Column:
-        """The estimated Jaccard similarity. If neither has a sampled hash: 1 if equal, else 0."""
-        shared = f"size(array_intersect({one}, {other}))"
-        total = f"{self._sampled(one)} + {self._sampled(other)}"
-        return F.expr(f"IF({total} = 0, double({one} = {other}), {shared} / ({total} - {shared}))")
+        """The estimated Jaccard similarity, which is that of the sketches; 1 if both are empty."""
+        share = f"try_divide(shared, size({one}) + size({other}) - shared)"
+        return F.expr(let("shared", _shared(one, other), f"coalesce({share}, 1)"))
 
     def containment(self, part: str, whole: str) -> Column:
         """The estimated share of ``part``'s shingles in ``whole``; null if none was sampled."""
-        shared = f"size(array_intersect({part}, {whole}))"
-        return F.expr(f"try_divide({shared}, {self._sampled(part)})")
+        return F.expr(f"try_divide({_shared(part, whole)}, size({part}))")
+
+
+def _shared(one: str, other: str) -> str:
+    return f"size(array_intersect({one}, {other}))"
 
 
 def as_text(sketch: str) -> Column:
@@ -84,8 +79,8 @@ def compare_texts(
 
     All rows and columns stay, repeated ones too. Added, in place of any with the same names, are
     ``text_sketch`` and per other column ``NAME_sketch``, ``NAME_resemblance`` and
-    ``NAME_containment``, the share of ``text`` that lies within it. Null and blank texts resemble
-    only each other and have a null containment. Nothing is shuffled.
+    ``NAME_containment``, the share of ``text`` that lies within it. Texts with an empty sketch
+    resemble only each other and have a null containment. Nothing is shuffled.
     """
     sketches = {f"{name}_sketch": sketcher.sketch(f"`{name}`") for name in ("text", *others)}
     measures = {"resemblance": sketcher.resemblance, "containment": sketcher.containment}
@@ -105,7 +100,7 @@ def containment_in(
     The corpus's merged sketch stays a table, so it may be of any size. The containment is null for
     a document without a sampled shingle. Rows that agree in id and text are one document.
     """
-    hashes = F.explode_outer(F.filter(sketcher.sketch("text"), lambda h: h <= sketcher.highest))
+    hashes = F.explode_outer(sketcher.sketch("text"))
     known = stored(corpus.select(hashes.alias("hash"), F.lit(1).alias("known")).distinct())
     asked = stored(docs.select(document_key().alias("document"), hashes.alias("hash")).distinct())
     return (

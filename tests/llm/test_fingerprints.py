@@ -1,4 +1,7 @@
+import random
+
 import pytest
+import xxhash
 
 from gridrisk.llm.fingerprints import Sketcher, compare_texts, containment_in, fingerprints
 from gridrisk.session import small_frame
@@ -7,6 +10,18 @@ from tests.llm.corpus import documents, odd_rows, prose
 SKETCHER = Sketcher()
 
 
+def plain_sketch(text: str | None, scale: int = 16) -> set[int]:
+    """The sketch in plain Python; Spark seeds this hash with 42."""
+    tidy = b" ".join((text or "").lower().encode().split())
+    padded = tidy and b" " * 23 + tidy + b" " * 23
+    hashes = (xxhash.xxh64_intdigest(padded[n : n + 24], 42) >> 1 for n in range(len(padded) - 23))
+    return {number for number in hashes if number * scale < 2**63}
+
+
+def jaccard(one: set, other: set) -> float:
+    return len(one & other) / len(one | other) if one or other else 1.0
+
+
 @pytest.fixture
 def sketched(spark):
     def run(*pairs: tuple):
@@ -17,12 +32,8 @@ def sketched(spark):
 
 
 def test_a_sketch_is_the_low_part_of_all_shingle_hashes(odd_docs, no_docs):
-    every, low = (fingerprints(odd_docs, Sketcher(scale)).collect() for scale in (1, 8))
-    for (_, text, _), (_, hashes), (_, sketch) in zip(odd_rows(), every, low, strict=True):
-        words = (text or "").lower().encode().split()
-        shingles = {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))} - {()}
-        assert len(hashes) == len(shingles)
-        assert sketch == ([h for h in hashes if h < 2**60] or hashes[:1])
+    found = [sketch for _, sketch in fingerprints(odd_docs).collect()]
+    assert found == [sorted(plain_sketch(text)) for _, text, _ in odd_rows()]
     assert fingerprints(no_docs).isEmpty()
 
 
@@ -31,29 +42,30 @@ def test_a_short_text_is_found_within_a_very_long_one(sketched):
     long = f"{prose(2, 50_000)} {prose(1, 2000).upper()}"
     pairs = sketched((short, long), (half, long), (prose(4, 400), long))
     found = pairs.select(SKETCHER.containment("a", "b"), SKETCHER.resemblance("a", "b")).collect()
-    assert [row[0] for row in found] == [1, pytest.approx(0.5, abs=0.07), 0]
+    assert [row[0] for row in found] == pytest.approx([1, 0.5, 0], abs=0.04)
     assert found[0][1] == pytest.approx(400 / 52_000, rel=0.4)
 
 
-def test_short_and_empty_texts_resemble_only_their_equals(sketched):
-    pairs = sketched((None, " "), ("a b", "A  b"), ("a b", "a c"), ("", "a"), ("a", prose(1, 99)))
-    found = pairs.select(SKETCHER.resemblance("a", "b")).collect()
-    assert [row[0] for row in found] == [1, 1, 0, 0, 0]
+def test_one_rule_holds_for_short_and_unspaced_texts(sketched):
+    han = "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x9FFF), k=5000)))
+    pairs = [(han, han[:2500] + "字" + han[2501:]), (None, " "), ("a b", "A \t b"), ("", prose(1, 9))]
+    pairs += [(prose(n, n), prose(n, n + 2)) for n in range(1, 30)]
+    found = [row[0] for row in sketched(*pairs).select(SKETCHER.resemblance("a", "b")).collect()]
+    assert found == [jaccard(*map(plain_sketch, pair)) for pair in pairs]
+    assert found[0] > 0.98 and found[1:4] == [1, 1, 0]
 
 
 @pytest.mark.parametrize("size", [6, 600])
-def test_merged_sketches_equal_the_sketch_of_the_whole(sketched, size):
-    words = prose(5, size).split()
-    halves = " ".join(words[: size // 2 + 2]), " ".join(words[size // 2 - 2 :])
-    pairs = sketched(halves, (" ".join(words), None))
-    merged, whole = pairs.select(SKETCHER.merged("a", "b")).collect()
-    assert merged == whole
+def test_merged_sketches_hold_the_shingles_of_both_texts(sketched, size):
+    texts = prose(5, size), f"{prose(6, size)} {prose(5, size // 2)}"
+    (merged,) = sketched(texts).select(SKETCHER.merged("a", "b")).first()
+    assert merged == sorted(plain_sketch(texts[0]) | plain_sketch(texts[1]))
 
 
 def test_full_sketches_compare_the_texts_of_a_row_exactly(spark):
-    rows = [("a b c d e f", "A b c d e f g h", "x"), (None, " ", "a"), (None, " ", "a")]
-    texts = small_frame(spark, rows, "text STRING, words STRING, `x.y` STRING")
-    found = compare_texts(texts, ["words", "x.y"], Sketcher(scale=1)).collect()
+    rows = [("abc", "ABC def", "x"), (None, " ", "a"), (None, " ", "a")]
+    texts = small_frame(spark, rows, "text STRING, bytes STRING, `x.y` STRING")
+    found = compare_texts(texts, ["bytes", "x.y"], Sketcher(scale=1, shingle_bytes=2)).collect()
     assert [row[:3] for row in found] == rows
     assert [row[-4:] for row in found] == [(0.5, 1, 0, 0), *[(1, None, 0, None)] * 2]
 
@@ -69,4 +81,5 @@ def test_containment_in_a_corpus_spans_its_documents(shuffling_spark):
     asked = [(0, f"{prose(0, 1000)} {prose(1, 1000)}"), (1, prose(7, 500)), (None, None)]
     docs = documents(shuffling_spark, asked * 2)
     found = containment_in(docs, corpus).drop("n_sampled").collect()
-    assert len(found) == 3 and dict(found) == {0: pytest.approx(1, abs=0.02), 1: 0, None: None}
+    few = pytest.approx(0, abs=0.02)
+    assert len(found) == 3 and dict(found) == {0: pytest.approx(1, abs=0.02), 1: few, None: None}
