@@ -16,7 +16,7 @@ from gridrisk.llm import (
     toxicity,
 )
 from gridrisk.llm.centroids import cluster_vectors
-from gridrisk.llm.documents import read_documents, read_labels, tokenizer_file, whole_text
+from gridrisk.llm.documents import read_documents, read_labels, tokenizer_file
 from gridrisk.llm.exact_duplicates import exact_duplicates
 from gridrisk.llm.fingerprints import fingerprints
 from gridrisk.llm.jaccard_join import jaccard_components
@@ -119,8 +119,8 @@ def hashed_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write all documents as shards, and return each one's shard and size as read back."""
     folder = output_folder(spark, out_dir)
     sharding.write_shards(read_documents(spark, data_dir), folder)
-    size = F.octet_length(whole_text()).cast("long")
-    return sharding.read_shards(spark, folder).select("doc_id", "shard", size.alias("n_bytes"))
+    written = sharding.read_shards(spark, folder)
+    return written.select("doc_id", "shard", sharding.row_bytes(written).alias("n_bytes"))
 
 
 def mixture_pieces(

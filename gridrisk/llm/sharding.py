@@ -2,7 +2,7 @@
 
 A shard holds the documents whose id hashes start with the same bits. Only a bucket over the limit
 is split, on one more bit, so when a corpus grows, the shards that still fit keep their names and
-their documents. The directory is a table of these prefixes and is built without the texts.
+their documents. The directory is a table of these prefixes and is built from the rows' sizes.
 """
 
 import json
@@ -12,9 +12,8 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StructType
 
-from gridrisk.llm.documents import whole_text
 from gridrisk.llm.scratch import Scratch, releasing_shuffles, stored
 from gridrisk.operators.joins import lookup
 from gridrisk.sources import files
@@ -24,16 +23,32 @@ HASH_BITS = 64
 # One pass counts the bytes this many bits deeper, so that it can make as many splits in a row.
 BITS_PER_PASS = 8
 
+_HASH = "xxhash64(bigint(doc_id)) AS hash"
+
 BUCKETS = "depth INT, prefix BIGINT, n_docs BIGINT, n_bytes BIGINT, open BOOLEAN"
 
 
-def _prefix(depth: str) -> Column:
-    return F.expr(f"IF({depth} = 0, 0, shiftrightunsigned(hash, {HASH_BITS} - {depth}))")
+def _prefix(depth: int | str) -> str:
+    return f"IF({depth} = 0, 0, shiftrightunsigned(hash, {HASH_BITS} - {depth}))"
+
+
+def row_bytes(docs: DataFrame) -> Column:
+    """A row's size over all columns but ``shard``, before any compression.
+
+    Null counts 0 and a number 8. Bytes and text count their length, nested values that of their
+    JSON, and all others that of their text.
+    """
 
+    def size(name: str) -> Column:
+        value, kind = F.col(f"`{name.replace('`', '``')}`"), docs.schema[name].dataType
+        if isinstance(kind, NumericType):
+            return F.when(value.isNotNull(), 8)
+        if isinstance(kind, ArrayType | MapType | StructType):
+            return F.octet_length(F.to_json(value))
+        return F.octet_length(value if isinstance(kind, BinaryType) else value.cast("string"))
 
-def _sized(docs: DataFrame, *more: Column) -> DataFrame:
-    size = F.octet_length(whole_text()).cast("long")
-    return docs.select(F.expr("xxhash64(bigint(doc_id)) AS hash"), size.alias("size"), *more)
+    sizes = (F.coalesce(size(name), F.lit(0)) for name in docs.drop("shard").columns)
+    return sum(sizes, F.lit(0).cast("long"))
 
 
 def _split_buckets(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
@@ -61,7 +76,7 @@ def _split_buckets(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
         buckets = pa.Table.from_pylist(list(split(cells.to_pylist(), depth)))
         return buckets.set_column(0, "depth", buckets["depth"].cast(pa.int32()))
 
-    bucket, cell = _prefix(str(depth)).alias("bucket"), _prefix(str(deepest)).alias("cell")
+    bucket, cell = F.expr(f"{_prefix(depth)} AS bucket"), F.expr(f"{_prefix(deepest)} AS cell")
     cells = rows.groupBy(bucket, cell).agg(
         F.count("*").alias("n_docs"),
         F.sum("size").alias("n_bytes"),
@@ -74,17 +89,17 @@ def shard_directory(docs: DataFrame, max_bytes: int) -> DataFrame:
     """Per shard that has documents: its name, hash prefix, size and whether it is ``oversized``.
 
     The columns are ``shard``, ``depth``, ``prefix``, ``n_docs``, ``n_bytes`` and ``oversized``.
-    Sizes are UTF-8 bytes of text, 0 for null. Rows with one id, null included, always stay
-    together; only where they alone exceed ``max_bytes`` is their shard oversized.
+    Sizes are those of ``row_bytes``. Rows with one id, null included, always stay together;
+    only where they alone exceed ``max_bytes`` is their shard oversized.
     """
     with Scratch() as scratch:
-        rows, passes = scratch.table(_sized(docs)), []
+        rows, passes = scratch.table(docs.select(F.expr(_HASH), row_bytes(docs).alias("size"))), []
         for depth in range(0, HASH_BITS, BITS_PER_PASS):
             passes.append(scratch.table(_split_buckets(rows, depth, max_bytes)))
             still_open = passes[-1].where("open").select("prefix")
             if not (n_open := still_open.count()):
                 break
-            rows = rows.withColumn("prefix", _prefix(str(depth + BITS_PER_PASS)))
+            rows = rows.withColumn("prefix", F.expr(_prefix(depth + BITS_PER_PASS)))
             rows = scratch.table(lookup(rows, still_open, ["prefix"], ["hash"], "inner", n_open))
         closed = reduce(DataFrame.union, passes).where("NOT open")
         return stored(
@@ -96,25 +111,34 @@ def shard_directory(docs: DataFrame, max_bytes: int) -> DataFrame:
         )
 
 
+def placed_rows(docs: DataFrame, directory: DataFrame) -> DataFrame:
+    """The rows with their ``shard``, each shard in one partition, after a single shuffle.
+
+    Rows and directory are both dealt out by the shortest prefix in use. Hashes spread evenly, so
+    only a few shards begin with the same one, and a row picks its own from these.
+    """
+    (depth,) = directory.selectExpr("nvl(min(depth), 0)").first()
+    stem = F.expr(f"int(IF({depth} = 0, 0, shiftrightunsigned(prefix, depth - {depth})))")
+    entries = F.collect_list(F.struct("depth", "prefix", "shard")).alias("entries")
+    choices = directory.groupBy(stem.alias("stem")).agg(entries)
+    rows = docs.selectExpr(_HASH, "struct(*) AS row")
+    rows = rows.withColumn("stem", F.expr(f"int({_prefix(depth)})"))
+    rows, choices = (side.repartitionById(2**depth, "stem") for side in (rows, choices))
+    own = f"filter(entries, entry -> entry.prefix = {_prefix('entry.depth')})[0].shard AS shard"
+    return rows.join(choices.hint("shuffle_hash"), "stem").selectExpr("row.*", own)
+
+
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = 64 << 20) -> DataFrame:
     """Write all rows to a new ``folder``, one Parquet file per shard, and return the directory.
 
     The shards lie in ``shards/shard=NAME``, sorted by ``doc_id``, with all columns of ``docs`` but
     an earlier ``shard``. The directory is that of ``shard_directory``. It is saved last, as
     ``directory.parquet``, and so marks the folder as complete. Repeated rows are all written, and
-    an empty table gives an empty directory. The texts are shuffled once.
+    an empty table gives an empty directory. The rows are shuffled once.
     """
     spark, docs = docs.sparkSession, docs.drop("shard")
     directory = shard_directory(docs, max_bytes)
-    n_shards, depths = directory.agg(F.count("*"), F.collect_set("depth")).first()
-    rows = _sized(docs, F.struct("*").alias("row"))
-    probes = rows.withColumn("depth", F.explode(F.lit(depths or [0])))
-    probes = probes.withColumn("prefix", _prefix("depth"))
-    entries = directory.select("depth", "prefix", "shard")
-    placed = lookup(probes, entries, ["depth", "prefix"], ["hash"], "inner", n_shards)
-    # Shards are about equally wide ranges of hashes, so their starts deal them out evenly.
-    task = F.expr(f"int(prefix / pow(2, depth) * {n_shards})")
-    dealt = placed.repartitionById(max(n_shards, 1), task).select("row.*", "shard")
+    dealt = placed_rows(docs, directory)
     with releasing_shuffles(spark):
         writer = dealt.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard")
         writer.parquet(files.join(folder, "shards"), compression="zstd")

@@ -1,14 +1,19 @@
 from pathlib import Path
 
-from gridrisk.llm.sharding import read_shards, shard_directory, write_shards
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from gridrisk.llm import queries
+from gridrisk.llm.documents import read_documents
+from gridrisk.llm.sharding import placed_rows, read_shards, shard_directory, write_shards
 from tests.llm.corpus import documents
-from tests.support import rows_of
+from tests.support import rows_of, scans_of
 
 
 def _inserted_one_by_one(docs, limit: int) -> dict[str, int]:
     """The shards' sizes by textbook extendible hashing."""
     buckets = {"h": []}
-    for number, size in docs.selectExpr("xxhash64(doc_id)", "octet_length(text)").collect():
+    for number, size in docs.selectExpr("xxhash64(doc_id)", "8 + octet_length(text)").collect():
         bits = f"h{number % 2**64:064b}"
         (name,) = (name for name in buckets if bits.startswith(name))
         buckets[name].append((bits, size))
@@ -24,14 +29,14 @@ def _inserted_one_by_one(docs, limit: int) -> dict[str, int]:
 
 def test_only_oversized_buckets_are_split(shuffling_spark):
     docs = documents(shuffling_spark, [(n, "é" * (n % 53)) for n in range(1500)])
-    found = shard_directory(docs, 100).collect()
-    assert {row.shard: row.n_bytes for row in found} == _inserted_one_by_one(docs, 100)
+    found = shard_directory(docs["doc_id", "text"], 108).collect()
+    assert {row.shard: row.n_bytes for row in found} == _inserted_one_by_one(docs, 108)
     assert max(row.depth for row in found) > 16
-    assert {(row.n_docs, row.n_bytes) for row in found if row.oversized} == {(1, 102), (1, 104)}
+    assert {(row.n_docs, row.n_bytes) for row in found if row.oversized} == {(1, 110), (1, 112)}
 
 
 def test_the_shards_hold_every_row_in_one_file_each(spark, odd_docs, out_dir):
-    directory = write_shards(odd_docs, out_dir, max_bytes=400)
+    directory = write_shards(odd_docs.withColumn("shard", F.lit("earlier")), out_dir, max_bytes=400)
     written = read_shards(spark, out_dir)
     assert rows_of(written.drop("shard")) == rows_of(odd_docs)
     assert rows_of(written.groupBy("shard").count()) == rows_of(directory["shard", "n_docs"])
@@ -40,3 +45,24 @@ def test_the_shards_hold_every_row_in_one_file_each(spark, odd_docs, out_dir):
 
 def test_an_empty_table_gives_no_shards(spark, no_docs, out_dir):
     assert write_shards(no_docs, out_dir).isEmpty() and read_shards(spark, out_dir).isEmpty()
+
+
+def test_every_column_counts_towards_the_limit(spark):
+    wide = spark.range(20).selectExpr(
+        "id doc_id", "'é' text", "binary(space(900)) html", "array(10, 20) tags", "int(NULL) year"
+    )
+    found = shard_directory(wide, 2000).collect()
+    assert {(row.n_docs, row.n_bytes) for row in found} == {(1, 917), (2, 1834)}
+
+
+def test_the_rows_are_shuffled_once_without_any_broadcast(shuffling_spark, small_dir, out_dir):
+    read_documents(shuffling_spark, small_dir).write.parquet(f"{out_dir}/input")
+    docs = shuffling_spark.read.parquet(f"{out_dir}/input")
+    ((_, above),) = scans_of(placed_rows(docs, shard_directory(docs, 60_000)), "input")
+    assert above.count("Exchange") == 1 and "Generate" not in above
+
+
+def test_the_query_places_every_document_with_its_whole_size(spark, small_dir):
+    docs = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
+    sizes = ((d["doc_id"], "h", 16 + len((d["text"] + d["lang"] + d["source"]).encode())) for d in docs)
+    assert rows_of(queries.hashed_shards(spark, small_dir)) == sorted(sizes, key=repr)
