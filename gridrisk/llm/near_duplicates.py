@@ -24,6 +24,7 @@ from gridrisk.llm.bagminhash import Bags, band_hashes
 from gridrisk.llm.components import roots
 from gridrisk.llm.documents import document_key, with_keeper
 from gridrisk.llm.scratch import Scratch, stored
+from gridrisk.llm.sieve import sifted
 from gridrisk.llm.words import text_function
 from gridrisk.operators.joins import lookup
 
@@ -182,8 +183,9 @@ def _links(docs: DataFrame, nodes: DataFrame, width: int, threshold: float, room
     """Enough verified links between the nodes to connect all that any verified links would."""
     with Scratch() as scratch:
         seats = scratch.table(_shared_seats(nodes))
-        wanted = nodes.join(seats, "node", "semi").select("node", "document")
-        texts = docs.select(document_key().alias("document"), "text").dropDuplicates(["document"])
+        wanted = scratch.table(nodes.join(seats, "node", "semi").select("node", "document"))
+        texts, _ = sifted(docs.select(document_key().alias("document"), "text"), wanted, "document")
+        texts = texts.dropDuplicates(["document"])
         shingled = _units(docs.sparkSession, width).alias("units")
         units = scratch.table(texts.join(wanted, "document").select("node", shingled))
         verified = partial(_verified, units=units, threshold=threshold)
