@@ -113,7 +113,7 @@ def character_costs(docs: DataFrame) -> np.ndarray:
     return -np.log(chances).astype(np.float32).ravel()
 
 
-def favouring(costs: np.ndarray, beginnings: Iterable[str], share: float = 0.2) -> np.ndarray:
+def favouring(costs: np.ndarray, beginnings: Iterable[str], share: float = 0.4) -> np.ndarray:
     """The model mixed with one of just some words, those that writers have reason to disguise.
 
     A word is given by its beginning, or whole with a closing space.

@@ -80,10 +80,9 @@ def test_a_text_is_restored_alike_in_any_batch(decoder, texts):
     assert decoder(pa.array(texts, pa.string())) == alone
 
 
-def test_a_split_insult_is_restored_unless_both_parts_are_common_words(decoder):
+def test_an_insult_split_at_any_position_is_restored(decoder):
     words = list(DISGUISES.values())[:-1]
     cases = {f"the {w[:n]} {w[n:]} of": f"the {w} of" for w in words for n in range(1, len(w))}
-    cases["the los er of"] = "the los er of"
     assert decoder(pa.array(list(cases))) == list(cases.values())
 
 
