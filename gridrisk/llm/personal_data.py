@@ -14,7 +14,7 @@ from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -59,16 +59,13 @@ RULES = (
 _AT, _DOT = r"(?: @ | ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _KEY_PREFIX = "AKIA|ghp_|sk-|xoxa-|xoxb-|xoxp-"
 
-# After these words, "at example.com" names a site and not a mailbox.
-_BEFORE_SITE = "us|me|it|is|are|more|look|looked|looking|available|found|online|hosted|published"
-
 GENERATORS = (
     Finder("phone", r"[+(0-9](?<![\w+(].)(?:[ ()./-]{0,2}[0-9]){6,19}+", "numeric"),
     Finder("phone", r"(?=[+(0-9])(?:\+\d{1,3} ?)?\(?\b\d{3}\)?[ .-]?\d{3}[ .-]\d{4}\b", "numeric"),
     Finder(
         "card", r"\d(?<!\d\d)\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15})\b", "numeric"
     ),
-    Finder("ssn", r"\d(?<!\d\d)\d{2}[ -]\d{2}[ -]\d{4}\b", "numeric"),
+    Finder("ssn", r"\d(?<!\d\d)\d{2}(?:[ -]\d{2}[ -]|\d{2})\d{4}\b", "numeric"),
     Finder(
         "iban", r"[A-Z](?<!\w.)[A-Z]\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", "numeric"
     ),
@@ -88,6 +85,7 @@ GENERATORS = (
         rf"(?<![\w-])(?={_KEY_PREFIX}|[A-Za-z_-]*+\d)[\w-]{{16,}}+",
         " OR ".join(["numeric", *(f"contains(whole, '{x}')" for x in _KEY_PREFIX.split("|"))]),
     ),
+    Finder("secret", r"(?<![\w-])(?=[A-Za-z]*+\d)(?!\d++\b)\w{6,15}+(?![\w-])", "numeric"),
 )
 
 KINDS = tuple(dict.fromkeys(finder.kind for finder in RULES + GENERATORS))
@@ -121,7 +119,9 @@ FEATURES = {
     "hexadecimal": _has("value", r"^[\p{XDigit}-]++$"),
     "key_prefix": _has("value", f"^(?:{_KEY_PREFIX})"),
     "top_level_domain": _has("value", r"\W(?:com|org|net|edu|gov|[a-z]{2})$"),
-    "names_site": _has("value", rf"(?i)^(?:{_BEFORE_SITE}) at | at www\."),
+    "names_site": _has("value", r"(?i)^(?:us|me) at | at www\."),
+    "reads_as_prose": _has("value", r"^\p{L}++ at [\w.-]++$"),
+    "after_contact_word": _follows("write|e?mail|contact|reach|ask"),
     "after_phone_word": _follows("call|phone|tel|telefon|téléphone|teléfono|mobile|fax|whatsapp"),
     "after_account_word": _follows("card|visa|amex|iban|account|ssn|security|mail|host|address"),
     "after_secret_word": _follows("password|passwd|passwort|pwd|token|secret|key"),
@@ -165,6 +165,15 @@ def _tree_sql(lines: Iterator[str]) -> str:
     return f"IF(x[{feature}] <= {double_literal(float(bound))}, {below}, {above})"
 
 
+def compiled_margin(fitted: GBTClassificationModel) -> str:
+    """SQL for the weighted sum of some boosted trees, given their features in the array ``x``."""
+    described = (map(str.strip, tree.toDebugString.splitlines()[1:]) for tree in fitted.trees)
+    return " + ".join(
+        f"{double_literal(weight)} * {_tree_sql(lines)}"
+        for weight, lines in zip(fitted.treeWeights, described, strict=True)
+    )
+
+
 @dataclass(frozen=True)
 class Detector:
     """SQL for the trees' margin given features ``x``, and the probability from each margin on."""
@@ -197,12 +206,7 @@ def train_detector(examples: DataFrame, trees: int = 20, depth: int = 5) -> Dete
         rows = scratch.table(rows)
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1)
         vectors = rows.withColumn("features", array_to_vector(F.col("x")))
-        fitted = booster.fit(vectors.where("NOT held_out"))
-        described = (map(str.strip, tree.toDebugString.splitlines()[1:]) for tree in fitted.trees)
-        margin = " + ".join(
-            f"{double_literal(weight)} * {_tree_sql(lines)}"
-            for weight, lines in zip(fitted.treeWeights, described, strict=True)
-        )
+        margin = compiled_margin(booster.fit(vectors.where("NOT held_out")))
         margins = rows.where("held_out").selectExpr("label", f"{margin} AS features")
         curve = IsotonicRegression().fit(margins)
     points = list(zip(curve.boundaries, curve.predictions, strict=True))

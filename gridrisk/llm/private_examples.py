@@ -5,6 +5,7 @@ say what it is. No value belongs to a real person.
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,10 +29,13 @@ PRIVATE = [
     ("|card |visa: |###-#### |#.### ", "4##############!|5### #### #### ###!|4###-####-####-###!"),
     ("|amex ", "37## ###### ####!"),
     ("|ssn |social security number: ", "###-##-####"),
+    ("ssn: |social security no. |ssn is ", "#########|### ## ####"),
     ("|iban |account: ", f"DE## #### #### #### #### ##|GB##&&&&{'#' * 14}|ES{'#' * 22}"),
     ("|host |from address ", "2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%|fe80::%%%%:%%%%:%%%%"),
     ("|write to |mail: ", "~~~~~ [at] ~~~~~~ [dot] com|~~~.~~~~(at)~~~~.org|~~~~ at ~~~~~ dot net"),
-    ("|write to |mail: ", "~~~~ at ~~~~~~~~.com|~~ at ~~~~~.org|~~~.~~~~ at ~~~~~~.de"),
+    ("contact |write to |mail: ", "~~~~ at ~~~~~~~~.com|~~ at ~~~~~.org|~~~~~~ at ~~~~.de"),
+    ("|mail: ", "~~~.~~~~ at ~~~~~~.de|~~~~## at ~~~~~.com"),
+    ("passwd |the pwd was |secret is ", "~~~~~###|~~#~~#~~~~|*******#"),
     ('password=|passwd: |token = "|secret: |api_key=', f"********|~~~~~~##|{'%' * 18}|{'%' * 40}"),
     ("|key |using ", f"AKIA{'&' * 16}|ghp_{'*' * 36}|sk-{'*' * 32}"),
     ("|key |using ", f"ghp_{'~' * 36}|sk-{'~' * 20}|xoxb-{'*' * 24}"),
@@ -40,13 +44,16 @@ HARMLESS = [
     ("|on |since |date: ", "20##-0#-1#|1#.0#.20##|0#/1#/19##|19##-20##|20##-0#-2# 1#:3#"),
     ("|at |time: ", "1#:3#:0#|0#:1#:4#"),
     ("|total |about |price: ", "# ### ###|###.###.###|######.##|#.######|## ## ## ## ##|########"),
+    ("|it is |order |total: ", "#########|~~~~~###|~~#~~#~~~~|&&&####"),
+    ("secret: |token: |a key = ", "~~~~~~|~~~~~~~~~|~~~~~~~~~~~~"),
     ("order |invoice no. |isbn |serial: ", "##########|###-###-####|978-#-###-#####-#|###-##-####"),
     ("order |tracking |ref. ", "################|####-####-####-####|AB##&&&&########"),
     ("|commit |sha256: |checksum=", f"{'%' * 32}|{'%' * 40}|%%%%%%%%-%%%%-%%%%-%%%%-{'%' * 12}"),
     ('note: |name=|title = "|size=|see: ', "~~~~~~|~~~~~~~~~~~~|~~~~_~~~~|######|~~~~~~##"),
     ("|version |file ", "#.##.#-####.#|~~~~~~_~~~~~_20##_v#|~~~~~-~~~~~~-~~~~-##"),
     ("|we met |look ", "~~~~ at ~~~~~.~~~~~~|~~~ at ~~~.~~~~"),
-    ("|now |see ", "look at ~~~~~~~~.com|us at ~~~~~.org|~~~~ at www.~~~~~~.de"),
+    ("|now |see ", "~~~~ at ~~~~~~~~.com|~~ at ~~~~~.org|~~~~~~~~ at ~~~~.de"),
+    ("|contact ", "us at ~~~~~.org|~~~~ at www.~~~~~~.de"),
 ]
 
 
@@ -59,11 +66,16 @@ def _filled(pattern: str, seed: int) -> str:
     return f"array_join(transform(split({pattern}, ''), (sign, n) -> {drawn}), '')"
 
 
-def made_up_examples(spark: SparkSession, per_template: int = 40) -> DataFrame:
+def made_up_examples(
+    spark: SparkSession,
+    per_template: int = 40,
+    private_families: Sequence[tuple[str, str]] = PRIVATE,
+    harmless_families: Sequence[tuple[str, str]] = HARMLESS,
+) -> DataFrame:
     """Rows of ``text`` and its ``private`` spans, so many for each phrase with each format."""
     templates = [
         f"struct({private} AS private, {text_literal(phrase)} AS phrase, '{form}' AS form)"
-        for private, families in ((True, PRIVATE), (False, HARMLESS))
+        for private, families in ((True, private_families), (False, harmless_families))
         for phrases, forms in families
         for phrase in phrases.split("|")
         for form in forms.split("|")
