@@ -6,6 +6,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridrisk.llm.scratch import stored
+from gridrisk.llm.sieve import sifted
 from gridrisk.operators.joins import lookup
 from gridrisk.sources import files
 
@@ -42,10 +44,17 @@ def document_key() -> Column:
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` per ``document`` that ``verdicts`` has ``kept``."""
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    once = rows.groupBy("document").agg(F.any_value("row").alias("row"))
-    return once.join(verdicts.where("kept"), "document", "semi").select("row.*")
+    """One whole row of ``docs`` per ``document`` that ``verdicts`` has ``kept``.
+
+    Few rows are shuffled beyond those that are dropped or repeated.
+    """
+    key = document_key().alias("document")
+    judged = docs.groupBy(key).count().join(verdicts.select("document", "kept"), "document", "left")
+    disputed = stored(judged.where("count > 1 OR kept IS NOT TRUE"))
+    suspects, clear = sifted(docs.select(key, F.struct("*").alias("row")), disputed, "document")
+    once = suspects.groupBy("document").agg(F.any_value("row").alias("row"))
+    cleared = once.join(disputed.where("kept IS NOT TRUE"), "document", "anti")
+    return clear.union(cleared).select("row.*")
 
 
 def with_keeper(members: DataFrame, group: list[str], *preference: Column) -> DataFrame:
