@@ -173,9 +173,9 @@ def cluster_vectors(
     """Lloyd's algorithm on rows with ``vec_id`` and an integer ``embedding``; see ``quantized``.
 
     The centroids start as the vectors with the smallest SHA-256 of ``seed:vec_id``; null ids come
-    last, and equal ids go by their vectors. Each round assigns every vector to the nearest centroid,
-    the first of equally near ones, and moves each centroid to the floor of its vectors' mean. An
-    empty one stays. A last assignment follows, unless no centroid has moved.
+    last, and equal ids go by their vectors. Each round assigns every vector to the nearest
+    centroid, the first of equally near ones, and moves each centroid to the floor of its vectors'
+    mean. An empty one stays. A last assignment follows, unless no centroid has moved.
 
     Vectors that are null, hold a null or are not ``width`` long are left out. Repeated rows all
     count and all come back. There are no more centroids than vectors, so an empty table gives none.

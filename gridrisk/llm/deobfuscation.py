@@ -234,7 +234,8 @@ class Decoder:
             parent = np.repeat(going, ways)
             fork = fork[parent]
             arc = first_arc[fork] + counting_up(ways)
-            history, added = self._extended(history[parent], [symbols[arc], *(t[fork] for t in tails)])
+            spelled = [symbols[arc], *(tail[fork] for tail in tails)]
+            history, added = self._extended(history[parent], spelled)
             cost = cost[parent] + prices[arc] + added
             best = _cheapest_of_each(fork * HISTORIES + history, cost)
             fork, history, cost = fork[best], history[best], cost[best]

@@ -46,7 +46,7 @@ class _Join:
     room: int
 
     def sketched(self, texts: DataFrame) -> DataFrame:
-        """One numbered ``entry`` per numbered ``row`` and band; each row has one that is ``home``."""
+        """One numbered ``entry`` per numbered ``row`` and band; a row's first is its ``home``."""
         holes, width = self.holes, self.shingle_words
 
         def sketch(batch: pa.StringArray) -> pa.StructArray:
@@ -81,7 +81,7 @@ class _Join:
         return wanted.select("node", found.alias("found")).select("node", "found.*")
 
     def with_reach(self, sets: DataFrame) -> DataFrame:
-        """Per node, its ``own`` shingles, which nobody else has, and its largest possible partner."""
+        """Per node, its ``own`` shingles, which no other has, and its largest possible partner."""
         own = _unshared(sets.selectExpr("node", "explode(shingles) AS item"), "node")
         over, under = self.holes.threshold.as_integer_ratio()
         reach = f"(size - own) * {over + under} DIV {over} - size AS reach"

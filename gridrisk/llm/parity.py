@@ -5,8 +5,8 @@ the Hamming distance of two sketches is at most the size of the sets' symmetric
 may be at most ``k``, and the sketches are cut into blocks, then any ``k + 1`` blocks of one sketch
 include a block on which the other agrees.
 
-Sketches come in two widths. For joining, blocks are so wide that unrelated sets hardly ever agree on
-one, even among billions; these sketches are sparse, and only a key per block is formed. For
+Sketches come in two widths. For joining, blocks are so wide that unrelated sets hardly ever agree
+on one, even among billions; these sketches are sparse, and only a key per block is formed. For
 comparing two given sets, a dense sketch of a few bits per shingle is enough.
 """
 
@@ -98,9 +98,10 @@ class Sets(NamedTuple):
 class Pigeonholes:
     """How sketches are cut so that all sets with a Jaccard similarity of ``threshold`` meet.
 
-    Size band ``b`` holds the sizes above ``2 ** (b - 1)`` up to ``2 ** b``. A pair meets in the band
-    of its smaller set, so a set is also sketched for the lower bands in which it may have partners.
-    A block has ``2 ** block_bits`` bits; narrow blocks cost more comparisons but lose no pair.
+    Size band ``b`` holds the sizes above ``2 ** (b - 1)`` up to ``2 ** b``. A pair meets in the
+    band of its smaller set, so a set is also sketched for the lower bands in which it may have
+    partners. A block has ``2 ** block_bits`` bits; narrow blocks cost more comparisons but lose no
+    pair.
     """
 
     threshold: Fraction
@@ -117,7 +118,7 @@ class Pigeonholes:
         return sizes * (under - over) // (under + over)
 
     def sketches(self, sets: Sets) -> pa.ListArray:
-        """Per set and band, its own first: the ``slack``, and the keys of more ``blocks`` than that.
+        """Per set and band, its own first: the ``slack``, and more keys of ``blocks`` than that.
 
         Two similar sets have a key in common, and neither has more keys than its slack that the
         other lacks. An empty set has no band.
@@ -137,7 +138,7 @@ class Pigeonholes:
         n_blocks = 3 * self.slack(top) // 2 + 8
         starts, hashes = _starts(n_blocks), sets.elements.view(np.uint64)
         block = (mixed(hashes) >> 32).view(np.int64) * np.repeat(n_blocks, sets.sizes) >> 32
-        # A block's content is the XOR of a code for each set bit, so a second flip undoes the first.
+        # A block's content is the XOR of its set bits' codes, so a second flip undoes the first.
         codes = mixed((hashes & np.uint64(2**self.block_bits - 1)) + STEP)
         content = np.zeros(starts[-1], np.uint64)
         np.bitwise_xor.at(content, np.repeat(starts[:-1], sets.sizes) + block, codes)

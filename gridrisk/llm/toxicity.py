@@ -1,10 +1,10 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
-The classifier is a sparse logistic regression on telling stems: whole words, or beginnings that many
-different toxic words share. Its inputs are the logarithms of how many different words of a text have
-each stem, and of the sum of these hits. A hit counts less the likelier a clean text of that length is
-to hold it too. A word that clean texts never use thus counts in full however much surrounds it. A
-text without any hit gets the base rate, and repeating a line changes no score.
+The classifier is a sparse logistic regression on telling stems: whole words, or beginnings that
+many different toxic words share. Its inputs are the logarithms of how many different words of a
+text have each stem, and of the sum of these hits. A hit counts less the likelier a clean text of
+that length is to hold it too. A word that clean texts never use thus counts in full however much
+surrounds it. A text without any hit gets the base rate, and repeating a line changes no score.
 """
 
 import math
@@ -29,7 +29,7 @@ from gridrisk.llm.words import text_function
 TOXIC_FROM = 0.3
 
 # A whole word of any length, marked by a closing space, and its beginnings of up to 12 characters.
-STEMS = "transform(sequence(0, least(length(word), 12)), n -> IF(n = 0, word || ' ', left(word, n)))"
+STEMS = "array(word || ' ') || transform(sequence(1, least(length(word), 12)), n -> left(word, n))"
 
 # A telling stem is this many times commoner in toxic texts, with at least this G statistic.
 MIN_RATIO, MIN_EVIDENCE = 8, 15
@@ -130,7 +130,8 @@ def _telling_stems(uses: DataFrame, scratch: Scratch) -> dict[str, float]:
 
     def telling(bad: str, good: str) -> str:
         shares = {bad: f"{n_bad / (n_bad + n_good)}D", good: f"{n_good / (n_bad + n_good)}D"}
-        terms = (f"IF({n} > 0, {n} * ln({n} / ({bad} + {good}) / {p}), 0)" for n, p in shares.items())
+        both = f"({bad} + {good})"
+        terms = (f"IF({n} > 0, {n} * ln({n} / {both} / {p}), 0)" for n, p in shares.items())
         commoner = f"{bad} / {shares[bad]} >= {MIN_RATIO} * ({good} + 0.5) / {shares[good]}"
         return f"{commoner} AND 2 * ({' + '.join(terms)}) >= {MIN_EVIDENCE}"
 
@@ -166,7 +167,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000)
         telling = _telling_stems(scratch.table(_word_uses(examples)), scratch)
         if not telling:
             return ToxicityModel(costs, {}, [], math.log((n_toxic + 1) / (n - n_toxic + 9)))
-        rows = StemInputs(telling).vectors(examples.selectExpr("toxic", "concat_ws(' ', words) text"))
+        restored = examples.selectExpr("toxic", "concat_ws(' ', words) AS text")
+        rows = StemInputs(telling).vectors(restored)
         rows = scratch.table(rows.repartition(math.ceil(n / TRAINING_ROWS_PER_TASK)))
         fitted = LogisticRegression(
             labelCol="toxic",

@@ -14,7 +14,7 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows whose vector and entries are all there and finite."""
+    """``vec_id`` and ``embedding`` of the rows with a vector whose entries are all finite."""
     finite = "forall(embedding, entry -> abs(double(entry)) < double('Infinity'))"
     return embeddings.select("vec_id", "embedding").where(finite)
 

@@ -3,8 +3,8 @@
 A covariance matrix squares the condition of the data and so loses the weak directions. Here the
 centred rows X are factored as QR instead, without ever storing Q. In each pass, tasks divide their
 rows by the triangular factors found so far and add up the Gram matrix of the result, whose Cholesky
-factor is the next one. While that matrix is ill-conditioned, a small shift of its diagonal keeps the
-factorisation from breaking down. The product R of the factors has the singular values and right
+factor is the next one. While that matrix is ill-conditioned, a small shift of its diagonal keeps
+the factorisation from breaking down. The product R of the factors has the singular values and right
 singular vectors of X. Only square matrices of the vectors' length leave a task.
 """
 

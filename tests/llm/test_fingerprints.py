@@ -48,8 +48,8 @@ def test_a_short_text_is_found_within_a_very_long_one(sketched):
 
 def test_one_rule_holds_for_short_and_unspaced_texts(sketched):
     han = "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x9FFF), k=5000)))
-    pairs = [(han, han[:2500] + "字" + han[2501:]), (None, " "), ("a b", "A \t b"), ("", prose(1, 9))]
-    pairs += [(prose(n, n), prose(n, n + 2)) for n in range(1, 30)]
+    pairs = [(han, han[:2500] + "字" + han[2501:]), (None, " "), ("a b", "A \t b")]
+    pairs += [("", prose(1, 9)), *((prose(n, n), prose(n, n + 2)) for n in range(1, 30))]
     found = [row[0] for row in sketched(*pairs).select(SKETCHER.resemblance("a", "b")).collect()]
     assert found == [jaccard(*map(plain_sketch, pair)) for pair in pairs]
     assert found[0] > 0.98 and found[1:4] == [1, 1, 0]

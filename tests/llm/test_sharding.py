@@ -64,5 +64,6 @@ def test_the_rows_are_shuffled_once_without_any_broadcast(shuffling_spark, small
 
 def test_the_query_places_every_document_with_its_whole_size(spark, small_dir):
     docs = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
-    sizes = ((d["doc_id"], "h", 16 + len((d["text"] + d["lang"] + d["source"]).encode())) for d in docs)
+    texts = {doc["doc_id"]: doc["text"] + doc["lang"] + doc["source"] for doc in docs}
+    sizes = ((doc_id, "h", 16 + len(text.encode())) for doc_id, text in texts.items())
     assert rows_of(queries.hashed_shards(spark, small_dir)) == sorted(sizes, key=repr)
