@@ -10,7 +10,17 @@ import math
 
 import pytest
 
-from gridrisk.plans import classifier, climate, exploration, hindcast, municipalities, quality
+from gridrisk.plans import (
+    classifier,
+    climate,
+    evaluation,
+    exploration,
+    fires,
+    hindcast,
+    land,
+    municipalities,
+    quality,
+)
 from tests import awkward
 from tests.support import rows_of
 
@@ -19,19 +29,17 @@ SPRING, SUMMER = dt.date(2021, 3, 21), dt.date(2021, 6, 20)
 ARRIVAL = dt.datetime(2022, 1, 1)
 
 
-@pytest.fixture(scope="module")
-def data_dir(tmp_path_factory):
+def _territory(folder, **replaced: list[tuple]) -> str:
     temperatures = [(0, SPRING, 0.0), (0, SUMMER, 7.0), (0, SUMMER, 1.0), (1, SUMMER, 0.0)]
     readings = [(n, *row, 50.0, 1.0, 0.0, None, ARRIVAL) for n, row in enumerate(temperatures)]
     outline = [[5, 39], [7.5, 39], [7.5, 41], [5, 41], [5, 39]]
-    fires = [(6.1, 3.0, 1), (5.9, 12.0, 2), (8.0, 300.0, 10)]
-    return awkward.write(
-        tmp_path_factory.mktemp("by_hand"),
+    burned = [(6.1, 3.0, 1), (5.9, 12.0, 2), (8.0, 300.0, 10)]
+    tables = dict(
         grid_nodes=[(0, 40.0, 6.0), (1, 40.0, 7.0), (2, 40.0, 8.0)],
         climate_readings=[*readings, readings[1]],
         municipalities=[(0, "A", json.dumps({"type": "Polygon", "coordinates": [outline]}))],
         socioeconomic=[(0, "A", 100, 200, 3.0)],
-        fire_events=[(n, SUMMER, 40.0, *fire, "human", ARRIVAL) for n, fire in enumerate(fires)],
+        fire_events=[(n, SUMMER, 40.0, *fire, "human", ARRIVAL) for n, fire in enumerate(burned)],
         risk_model=[
             ("intercept", 0.0, 1.0, 0.0),
             ("temperature", 0.0, 2.0, 2 * math.log(3)),
@@ -40,6 +48,16 @@ def data_dir(tmp_path_factory):
             ("land_use_water", 0.0, 1.0, 0.0),
         ],
     )
+    return awkward.write(folder, **tables | replaced)
+
+
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    return _territory(tmp_path_factory.mktemp("by_hand"))
+
+
+def _close(*rows: tuple) -> list:
+    return [pytest.approx(row) for row in rows]
 
 
 def test_the_backtest(spark, data_dir):
@@ -92,3 +110,92 @@ def test_the_saved_coefficients(spark, data_dir):
         ("population", 5.0, "raises", 2),
         ("temperature", 2 * math.log(3), "raises", 3),
     ]
+
+
+def test_the_fire_weather_index_of_a_day_and_of_its_week(spark, tmp_path):
+    weather = {0: (60.0, 0.0, 20.0, 0.0), 6: (0.0, 100.0, 20.0, 20.0), 13: (-3.0, 50.0, 0.0, 0.0)}
+    rows = [(n, 0, SUMMER + dt.timedelta(n), *day, None, ARRIVAL) for n, day in weather.items()]
+    found = sorted(climate.fwi_grid(spark, _territory(tmp_path, climate_readings=rows)).collect())
+    assert [row[2:] for row in found] == _close((4, 4), (0, 1 / math.e), (0, 0))
+
+
+def test_anomalies_take_the_same_month_of_all_years(spark, tmp_path):
+    days = {SUMMER: 1.0, SUMMER.replace(year=2015, day=1): 7.0, SPRING: 30.0}
+    rows = [(n, 0, *day, *[None] * 4, ARRIVAL) for n, day in enumerate(days.items())]
+    data_dir = _territory(tmp_path, climate_readings=rows)
+    found = sorted(climate.anomaly_grid(spark, data_dir).collect())
+    assert [row[2:4] for row in found] == [(3, None), (0, None), (-3, None)]
+
+
+def test_the_series_of_every_node(spark, data_dir):
+    found = sorted(climate.node_year_series(spark, data_dir).collect())
+    assert [row[2:] for row in found] == _close(*((t, 0, 0, 0, None) for t in (0, 1, 0)))
+
+
+def test_the_series_of_chosen_places(spark, data_dir):
+    places = {"far west": (10, -50), "midway": (40, 6.5)}
+    found = climate.point_year_series(spark, data_dir, places=places, year=2021)
+    found = sorted(found.where("variable = 'temperature'").collect())
+    assert [row[3:] for row in found] == _close((0, 0, 0), (0, 1, 1), (1, None, None), (1, 0, 0))
+
+
+def test_the_severity_of_each_fire(spark, tmp_path):
+    weather = [(10.0, 90.0, 0.0), (20.0, 50.0, 1.0), (30.0, 10.0, 4.0)]
+    readings = [(n, n, SUMMER, *day, None, None, ARRIVAL) for n, day in enumerate(weather)]
+    burned = [(n, SUMMER, 40.0, 6.0 + n, 1.0, 1, "human", ARRIVAL) for n in range(3)]
+    data_dir = _territory(tmp_path, climate_readings=readings, fire_events=burned)
+    assert rows_of(fires.fire_severity_index(spark, data_dir)) == _close(
+        (0, 0, 1, 0, 0), (1, 0.5, 0.5, 0.25, 1.25 / 16), (2, 1, 0, 1, 2)
+    )
+
+
+def test_the_shades_and_the_audit_of_mismatched_ids(spark, tmp_path):
+    known = ["MUN_001", "MUN_002", "MUN_003", "MUN_004"]
+    ids = ["MUN_001", "MUN_002", "MUN_003", "MUN_001", "mun_4 "]
+    people = [100, 500, 200, 9000, 9000]
+    data_dir = _territory(
+        tmp_path,
+        municipalities=[(n, name, None) for n, name in enumerate(known)],
+        socioeconomic=[(n, *row, 7, None) for n, row in enumerate(zip(ids, people))],
+    )
+    shades = rows_of(land.choropleth_table(spark, data_dir))
+    assert [row[-3:] for row in shades] == [(x, None, None) for x in (0, 1, 0.25, None)]
+    assert rows_of(land.municipality_id_audit(spark, data_dir)) == [
+        *((name, 1, rows, name, False) for name, rows in zip(known, (2, 1, 1, 0))),
+        ("mun_4 ", 0, 1, "MUN_004", True),
+    ]
+
+
+def test_the_curves_of_three_fires_and_two_quiet_days(spark, tmp_path):
+    days = [dt.date(2022, 7, n) for n in (1, 2, 3)]
+    data_dir = _territory(
+        tmp_path,
+        climate_readings=[(n, 0, days[n], n, 50.0, 1.0, 0.0, 0.5, ARRIVAL) for n in range(3)],
+        fire_events=[(n, days[min(n, 2)], 40.0, 6.0, 1.0, 1, "human", ARRIVAL) for n in (1, 2, 3)],
+        no_fire_points=[(n, days[n], 40.0, 6.1) for n in (0, 1)],
+    )
+    assert rows_of(evaluation.classifier_curves(spark, data_dir)) == _close(
+        (2, 0.9, 2, 0, 2 / 3, 0, 1, 0.6),
+        (4, 0.75, 3, 1, 1, 0.5, 0.75, 0.6),
+        (5, 0.5, 3, 2, 1, 1, 0.6, 0.6),
+    )
+
+
+def test_the_fire_history_keeps_empty_years(spark, tmp_path):
+    places = [(2019, 6.0), (2019, 6.0), *[(2021, 9.0)] * 3]
+    burned = [
+        (n, SUMMER.replace(year), 40.0, lon, 1.0, 1, "human", ARRIVAL)
+        for n, (year, lon) in enumerate(places)
+    ]
+    data_dir = _territory(tmp_path, fire_events=burned)
+    found = municipalities.municipality_fire_history(spark, data_dir)
+    assert rows_of(found) == [("A", 2019, 2, 2), ("A", 2020, 0, 2), ("A", 2021, 0, 2)]
+
+
+def test_the_daily_risk_takes_the_nearest_stored_day(spark, data_dir):
+    rows = municipalities.municipality_daily_risk(spark, data_dir).collect()
+    found = {row.date: row[2:] for row in rows}
+    # January has no normal, and so no anomaly to score.
+    assert len(found) == 3652 and [found[dt.date(2021, month, 1)] for month in (1, 3, 6)] == _close(
+        (2, 0, None, None), (2, 1, 0.5, 0.5), (2, 2, 0.625, 0.75)
+    )
