@@ -6,8 +6,8 @@ row's values one by one; each feature is credited with the change of score that
 
 All rows share the same walks, so no row is joined with another. The explained rows are also the
 background, so every true value averages zero over them. Subtracting each feature's observed average
-therefore removes all error that the choice of background rows causes in an additive model, and makes
-a row's values add up exactly. Only interactions are left to average out.
+therefore removes all error that the choice of background rows causes in an additive model, and
+makes a row's values add up exactly. Only interactions are left to average out.
 """
 
 import logging
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridrisk.domain import DEFAULT_SEED
 from gridrisk.functions.sql import text_literal
 from gridrisk.operators.joins import with_summary
-from gridrisk.schemas import INT, struct
+from gridrisk.schemas import INT, LONG, struct
 from gridrisk.session import shuffle_partitions, small_frame
 from gridrisk.workspace import materialized
 
@@ -71,8 +71,8 @@ class Walks:
             for walk, (start, order) in enumerate(zip(self.starts, self.orders.tolist()))
             for n in range(1, len(order))
         ]
-        numbers = dict.fromkeys(("walk", "number", "taken", "next", "known"), INT)
-        schema = struct(**numbers, start=rows.select(*self.features).schema)
+        numbers = dict.fromkeys(("walk", "number", "taken", "next"), INT)
+        schema = struct(**numbers, known=LONG, start=rows.select(*self.features).schema)
         table = small_frame(rows.sparkSession, steps, schema)
         mixed = (
             f"IF(getbit(step.known, {i}) = 1, {name}, step.start.{name}) AS {name}"
@@ -113,8 +113,8 @@ def sampled_contributions(
     the difference. A pilot run chooses as many walks as keep their root mean squared error near
     ``tolerance`` or below. The result does not depend on how the rows are partitioned.
     """
-    if len(features) < 2 or tolerance <= 0:
-        raise ValueError("at least two features and a positive tolerance are needed")
+    if not 2 <= len(features) < 64 or tolerance <= 0:
+        raise ValueError("2 to 63 features and a positive tolerance are needed")
     rows = materialized(score(rows.select(*key, *features)))
     pool = rows.orderBy(F.xxhash64(F.lit(seed), *key), *key).take(BACKGROUND_ROWS)
     if not pool:

@@ -9,8 +9,8 @@ Containment takes two equi-joins and never compares a point with a whole polygon
    of its strip, however many vertices the polygon has, and is inside if a ray to the east crosses
    an odd number of them and it lies on none.
 
-Boundaries that many points will meet can be ``covered``: each tile then knows which of its cells lie
-wholly inside the polygon, and only points in cells on the border take the second step.
+Boundaries that many points will meet can be ``covered``: each tile then knows which of its cells
+lie wholly inside the polygon, and only points in cells on the border take the second step.
 """
 
 from collections.abc import Sequence

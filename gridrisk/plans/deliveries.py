@@ -81,7 +81,7 @@ def netcdf_file_ingest(
 
 
 def examine_sheet(content: bytes, lattice: RasterHeader) -> None:
-    """Raise an error unless a GeoTIFF file is whole and each of its pixels is one of the lattice."""
+    """Raise an error unless a GeoTIFF file is whole and all its pixels are the lattice's."""
     sheet = geotiff.decode_header(content)
     if sheet.epsg != WGS84:
         raise ValueError(f"the sheet is in EPSG:{sheet.epsg}, not in EPSG:{WGS84}")

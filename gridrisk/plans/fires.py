@@ -52,7 +52,8 @@ def fire_anomalies(
     spark: SparkSession, data_dir: str, *, prepared_dir: str | None = None
 ) -> DataFrame:
     """How far the weather at each fire departed from the normal for that place and month."""
-    return _fire_weather(Territory(spark, data_dir, prepared_dir), anomalies=True).select("event_id", *ANOMALIES)
+    weather = _fire_weather(Territory(spark, data_dir, prepared_dir), anomalies=True)
+    return weather.select("event_id", *ANOMALIES)
 
 
 def fire_land_use(
@@ -105,7 +106,8 @@ def fire_severity_index(
 ) -> DataFrame:
     """How hot, dry and windy each fire's ignition weather was, relative to all fires."""
     names = ["temperature", "humidity", "wind_speed"]
-    weather = materialized(_fire_weather(Territory(spark, data_dir, prepared_dir)).select(*KEY, *names).dropna())
+    weather = _fire_weather(Territory(spark, data_dir, prepared_dir))
+    weather = materialized(weather.select(*KEY, *names).dropna())
     levels = (scaled(v, f"{v}_low", f"{v}_high").alias(f"{v}_scaled") for v in names)
     return (
         with_ranges(weather, names)

@@ -25,7 +25,7 @@ class MalformedJson(ValueError):
 
 
 def _pieces(spark: SparkSession, path: str, member: str) -> DataFrame:
-    """The text between opening braces; its ``marks`` keep only quotes, colons and closing braces."""
+    """The text between opening braces; ``marks`` keeps its quotes, colons and closing braces."""
     marks = F.regexp_replace("value", r"\\.", "x")
     marks = F.regexp_replace(marks, rf'"{re.escape(member)}"\s*:\s*\[', f":{_LIST}")
     marks = F.regexp_replace(marks, rf'[^":}}{_LIST}\s][^":}}{_LIST}]*', "x")

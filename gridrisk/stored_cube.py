@@ -113,7 +113,8 @@ class StoredCube:
             ],
         )
         coverage = self._coverage(days, self.days, self.written_in)
-        self.table.replace_partitions(merged, deliveries=merged_before | {name: version}, **coverage)
+        deliveries = merged_before | {name: version}
+        self.table.replace_partitions(merged, deliveries=deliveries, **coverage)
         log.info("delivery %s is merged", name)
 
     def changed_by(self, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The land-use raster and the boundaries of an output folder, stored in the form that lookups use."""
+"""The land-use raster and the boundaries of an output folder, stored ready for lookups."""
 
 from dataclasses import asdict
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridrisk.domain import MODEL_INPUTS, SAMPLE_KEY, VALIDATION_YEAR
+from gridrisk.domain import SAMPLE_KEY, VALIDATION_YEAR
 from gridrisk.models.boosting import Settings, fit_boosted
 from gridrisk.models.encoding import encoded
 from gridrisk.models.pipelines import SavedClassifiers, with_probability
@@ -58,7 +58,8 @@ def test_each_candidate_scores_the_map_and_the_winner_is_published(
     assert rows_of(measured) == rows_of(compared["model", "auc", "best"])
     usual = stated("risk_map_day", awkward_dir).to_pandas().sort_values("node_id")
     for _, found in maps.toArrow().to_pandas().sort_values("node_id").groupby("model"):
-        assert list(found.prob.between(0, 1)) == list(usual.prob.notna()) == list(found.prob.notna())
+        assert list(found.prob.isna()) == list(usual.prob.isna())
+        assert found.prob.dropna().between(0, 1).all()
     published = Table(spark, prepared_dir, f"selected_risk_map/{risk.MAP_DATE}").read()
     assert_same_table(published, maps.where("best").drop("best"))
 
@@ -122,8 +123,11 @@ def test_sampling_keeps_its_tolerance_and_is_exact_for_sums(spark, sql, model, e
     worths = np.array([(model(*blend) + np.zeros((40, 40))).mean(axis=1) for blend in blends]).T
     rows = spark.createDataFrame(pa.table({"id": range(40), **dict(zip("abcd", x))}))
 
+    def score(frame):
+        return frame.withColumn("prob", F.expr(sql))
+
     def explained(frame):
-        found = sampled_contributions(frame, ["id"], "abcd", lambda r: r.withColumn("prob", F.expr(sql)))
+        found = sampled_contributions(frame, ["id"], "abcd", score)
         return found.toArrow().to_pandas().sort_values(["id", "feature"], ignore_index=True)
 
     found = explained(rows)
@@ -165,7 +169,8 @@ def test_contributions_of_both_models_approach_the_enumeration(
     for model, shares in found.groupby("model"):
         worth = worths.pivot(index=list(SAMPLE_KEY), columns="known", values=f"avg({model})")
         sampled = shares.pivot(index=list(SAMPLE_KEY), columns="feature", values="contribution")
-        errors = np.abs(sampled.loc[worth.index, names].to_numpy() - exact_shapley(worth.to_numpy()))
+        exact = exact_shapley(worth.to_numpy())
+        errors = np.abs(sampled.loc[worth.index, names].to_numpy() - exact)
         assert errors.mean() < 0.007 and errors.max() < 0.05
         np.testing.assert_allclose(shares.base, worth[0].iloc[0])
 

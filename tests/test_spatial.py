@@ -75,7 +75,8 @@ def test_only_points_near_a_border_meet_its_edges(spark, monkeypatch):
         return [[radius * math.cos(turn), radius * math.sin(turn)] for turn in turns]
 
     ring = json.dumps({"type": "Polygon", "coordinates": [circle(30), circle(8)]})
-    cover = Boundaries.covered(small_frame(spark, [(0, "A", ring)], SOURCE_TABLES["municipalities"]))
+    features = small_frame(spark, [(0, "A", ring)], SOURCE_TABLES["municipalities"])
+    cover = Boundaries.covered(features)
     places = [(y + 0.3, x + 0.4) for y, x in product(range(-32, 32), repeat=2)]
     radii = {i: math.hypot(*place) for i, place in enumerate(places)}
     radii = {i: r for i, r in radii.items() if min(abs(r - 30), abs(r - 8)) > 0.01}
