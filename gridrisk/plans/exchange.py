@@ -15,7 +15,7 @@ from gridrisk.operators.raster import Raster
 from gridrisk.plans.risk import MAP_DATE, day_map, map_header, map_pixels
 from gridrisk.schemas import FIRE_RECORD, SOURCE_TABLES, STATISTICS_RECORD
 from gridrisk.session import concurrently, small_frame
-from gridrisk.sources import binary, geojson, geotiff, netcdf
+from gridrisk.sources import geojson, geotiff, netcdf
 from gridrisk.sources.catalog import Catalog
 from gridrisk.sources.csv import read_delivered_csv
 from gridrisk.sources.outputs import Output
@@ -70,7 +70,7 @@ def import_source_files(
     tables = {}
     now = F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     if climate is not None:
-        readings, tables["grid_nodes"] = _numbered_cube(binary.load(spark, climate))
+        readings, tables["grid_nodes"] = _numbered_cube(spark, climate)
         tables["climate_readings"] = readings.withColumn("received_at", now)
     if fires is not None:
         reports = _numbered_csv(spark, fires, FIRE_RECORD, "event_id")
@@ -94,9 +94,9 @@ def _numbered_csv(spark: SparkSession, path: str, schema: StructType, number: st
     return rows.withColumnRenamed("position", number)
 
 
-def _numbered_cube(weather_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _numbered_cube(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The files' readings with ids for themselves and their nodes, and all nodes."""
-    readings, nodes = netcdf.readings(weather_files), mesh(netcdf.coordinates(weather_files))
+    readings, nodes = netcdf.read_cube(spark, path), mesh(netcdf.read_coordinates(spark, path))
     reading_id = F.expr(f"bigint(unix_date(date)) * {nodes.count()} + node_id")
     return readings.join(nodes, ["lat", "lon"]).withColumn("reading_id", reading_id), nodes
 

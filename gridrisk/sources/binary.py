@@ -1,12 +1,17 @@
-"""Sets of binary files, each encoded or decoded inside a task."""
+"""Sets of binary files, encoded or decoded inside tasks. Many tasks share a large plain file."""
 
 import gzip
+import io
 import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import zip_longest
+from typing import BinaryIO, NamedTuple
 from xml.etree.ElementTree import ParseError
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +31,10 @@ UNREADABLE = (
 )
 
 
+def _located(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes], None]:
     """A function with which a task saves some content under a name in ``folder``.
 
@@ -33,10 +42,10 @@ def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes], None
     no harm.
     """
     files.make_folder(spark, folder)
-    uri = files.to_uri(spark, folder).replace("s3a://", "s3://", 1)
+    uri = files.to_uri(spark, folder)
 
     def save(name: str, content: bytes) -> None:
-        system, place = pyarrow.fs.FileSystem.from_uri(uri)
+        system, place = _located(uri)
         draft = files.join(place, f".{uuid.uuid4().hex}.draft")
         with system.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
@@ -72,6 +81,73 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.format("binaryFile").load(path), "path", DECODING_GROWTH)
 
 
+class Share(NamedTuple):
+    """One task's part, by its ``number``, ``of`` so many of an open file with ``length`` bytes."""
+
+    stream: BinaryIO
+    length: int
+    number: int
+    of: int
+
+
+@dataclass(frozen=True)
+class ArrayInFile:
+    """An array that stays in its file. A slice of it reads only the bytes that it spans."""
+
+    shape: Sequence[int]
+    dtype: np.dtype
+    stream: BinaryIO
+    start: int
+    strides: Sequence[int]
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __getitem__(self, cut: slice | tuple[slice, ...]) -> np.ndarray:
+        cuts = zip_longest(self.shape, np.index_exp[cut], fillvalue=slice(None))
+        spans = [range(size)[part] for size, part in cuts]
+        shape = tuple(map(len, spans))
+        if 0 in shape:
+            return np.empty(shape, self.dtype)
+        first, last = (int(np.dot([span[end] for span in spans], self.strides)) for end in (0, -1))
+        self.stream.seek(self.start + first)
+        spanned = self.stream.read(last - first + self.dtype.itemsize)
+        return np.ndarray(shape, self.dtype, spanned, strides=self.strides)
+
+
+def read_split(
+    spark: SparkSession,
+    path: str,
+    of_contents: Callable[[DataFrame], DataFrame],
+    of_share: Callable[[Share], Iterator[pa.RecordBatch]],
+) -> DataFrame:
+    """The rows of the files at ``path``, however large they are.
+
+    Small and ``.gz`` files are loaded whole, for ``of_contents``. Any other gets a task for every
+    ``spark.sql.files.maxPartitionBytes``, which opens it through PyArrow and calls ``of_share``.
+    """
+
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in (row for batch in batches for row in batch.to_pylist()):
+            system, place = _located(share.pop("uri"))
+            with io.BufferedReader(system.open_input_file(place)) as stream:
+                yield from of_share(Share(stream, **share))
+
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    # Filters on the metadata act on the listing, so Spark never loads a file that is split.
+    split = F.expr(f"_metadata.file_size > {limit} AND NOT endswith(_metadata.file_name, '.gz')")
+    listed = spark.read.format("binaryFile").load(path)
+    rows = of_contents(spread(listed.where(~split), "path", DECODING_GROWTH))
+    shares = (
+        listed.where(split)
+        .selectExpr("_metadata.file_path AS uri", "length", f"ceil(length / {limit}) AS of")
+        .selectExpr("*", "explode(sequence(0L, of - 1)) AS number")
+    )
+    if not (tasks := shares.count()):
+        return rows
+    return rows.union(shares.repartition(tasks).mapInArrow(decode_all, rows.schema))
+
+
 def decoded(
     found: DataFrame,
     decode: Callable[[bytes], Iterator[pa.RecordBatch]],

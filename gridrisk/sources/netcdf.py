@@ -2,8 +2,9 @@
 
 Spark groups the readings by year and square tile, and each group becomes one self-describing
 ``(time, lat, lon)`` file in the classic NetCDF format, compressed with gzip. Reading cuts the files
-into slabs and spreads these over tasks. NetCDF-4 files are HDF5 inside; convert them first with
-``nccopy -k nc6``.
+into slabs and spreads these over tasks. A large plain file is never loaded: each of its tasks reads
+the header and then the byte ranges of its own slabs. NetCDF-4 files are HDF5 inside; convert them
+first with ``nccopy -k nc6``.
 """
 
 import gzip
@@ -11,8 +12,8 @@ import io
 import math
 import struct
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import product
-from typing import NamedTuple
+from functools import partial
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,12 +33,14 @@ DELIVERED = "delivered"
 DIMENSION_LIST, VARIABLE_LIST, ATTRIBUTE_LIST = 10, 11, 12
 VALUE_TYPES = {"|i1": 1, "|S1": 2, ">i2": 3, ">i4": 4, ">f4": 5, ">f8": 6}
 
+GZIP_MAGIC = b"\x1f\x8b"
+
 CELLS_PER_BATCH = 100_000
 
 
 class Variable(NamedTuple):
     dimensions: tuple[str, ...]
-    values: np.ndarray
+    values: np.ndarray | binary.ArrayInFile
     attributes: Mapping[str, str | np.ndarray]
 
 
@@ -50,7 +53,23 @@ def write_cube(readings: DataFrame, folder: str, tile: int = 64) -> None:
 
 def read_cube(spark: SparkSession, path: str, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """The ``readings`` of a file or a folder of files, gzipped or not."""
-    return readings(binary.load(spark, path), variables)
+
+    def of_share(share: binary.Share) -> Iterator[pa.RecordBatch]:
+        for found, number, of in _opened(share):
+            for slab in _slabs(found, variables, number, of):
+                yield from _to_rows(slab, variables)
+
+    return binary.read_split(spark, path, partial(readings, variables=variables), of_share)
+
+
+def read_coordinates(spark: SparkSession, path: str) -> DataFrame:
+    """The ``coordinates`` of a file or a folder of files; of a large one nothing else is read."""
+
+    def of_share(share: binary.Share) -> Iterator[pa.RecordBatch]:
+        for found, _, _ in _opened(share) if share.number == 0 else ():
+            yield from _axes(found)
+
+    return binary.read_split(spark, path, coordinates, of_share)
 
 
 def readings(
@@ -61,8 +80,12 @@ def readings(
     A variable that a file lacks is null, and one in other units than the declared is an error. Each
     carries its ``units`` and ``long_name`` as its column's metadata.
     """
+
+    def small_files(content: bytes) -> Iterator[bytes]:
+        return (encode(slab, {}) for slab in _slabs(decode_weather(content), variables))
+
     schema = ", ".join(["date DATE", *(f"{name} FLOAT" for name in ("lat", "lon", *variables))])
-    slabs = binary.in_parts(found, lambda c: _slabs(decode_weather(c), variables), carried)
+    slabs = binary.in_parts(found, small_files, carried)
     rows = binary.decoded(slabs, lambda c: _to_rows(decode(c), variables), schema, carried)
     return rows.select(
         *(F.col(c).alias(c, metadata=VARIABLE_METADATA.get(c, {})) for c in rows.columns)
@@ -71,19 +94,31 @@ def readings(
 
 def coordinates(found: DataFrame) -> DataFrame:
     """Rows ``(axis, value)`` of the files' lats and lons, whether or not they have readings."""
-
-    def axes(content: bytes) -> Iterator[pa.RecordBatch]:
-        variables = decode_weather(content)
-        for axis in ("lat", "lon"):
-            values = variables[axis].values.astype("f4")
-            yield pa.record_batch({"axis": pa.repeat(axis, len(values)), "value": values})
-
-    return binary.decoded(found, axes, "axis STRING, value FLOAT")
+    return binary.decoded(found, lambda c: _axes(decode_weather(c)), "axis STRING, value FLOAT")
 
 
 def decode_weather(content: bytes) -> dict[str, Variable]:
     """The variables of a file, which must be a weather cube in the declared units."""
-    found = decode(content)
+    return _as_weather(decode(content))
+
+
+def _opened(share: binary.Share) -> Iterator[tuple[dict[str, Variable], int, int]]:
+    """A share's variables and which part of them to read. Gzip falls to the first share, whole."""
+    gzipped = share.stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC
+    share.stream.seek(0)
+    if not gzipped:
+        yield _as_weather(_variables(share.stream, share.length)), share.number, share.of
+    elif share.number == 0:
+        yield decode_weather(share.stream.read()), 0, 1
+
+
+def _axes(found: Mapping[str, Variable]) -> Iterator[pa.RecordBatch]:
+    for axis in ("lat", "lon"):
+        values = found[axis].values[:].astype("f4")
+        yield pa.record_batch({"axis": pa.repeat(axis, len(values)), "value": values})
+
+
+def _as_weather(found: dict[str, Variable]) -> dict[str, Variable]:
     if absent := [axis for axis in DIMENSIONS if axis not in found]:
         raise ValueError(f"the file has no coordinates for {', '.join(absent)}")
     for name in (name for name in VARIABLES if name in found):
@@ -117,16 +152,20 @@ def _encode_tile(key: tuple, readings: pa.Table) -> tuple[str, bytes]:
     return "weather_{}_{:04d}_{:04d}.nc.gz".format(*key), gzip.compress(content, 4, mtime=0)
 
 
-def _slabs(found: Mapping[str, Variable], variables: Sequence[str]) -> Iterator[bytes]:
-    """A cube as small files, each of some time steps or of some latitudes of one time step."""
+def _slabs(
+    found: Mapping[str, Variable], variables: Sequence[str], number: int = 0, of: int = 1
+) -> Iterator[dict[str, Variable]]:
+    """One ``of`` some parts of a cube, in slabs of some time steps or of some latitudes of one."""
     times, lats, lons = (len(found[axis].values) for axis in DIMENSIONS)
     steps, height = (max(CELLS_PER_BATCH // max(cells, 1), 1) for cells in (lats * lons, lons))
-    for first, top in product(range(0, times, steps), range(0, lats, height)):
+    firsts, tops = range(0, times, steps), range(0, lats, height)
+    slabs = len(firsts) * len(tops)
+    for nth in range(slabs * number // of, slabs * (number + 1) // of):
+        first, top = firsts[nth // len(tops)], tops[nth % len(tops)]
         span, band = slice(first, first + steps), slice(top, top + height)
         cuts = {"time": span, "lat": band, "lon": slice(None)}
         cuts |= {name: (span, band) for name in (DELIVERED, *variables) if name in found}
-        slab = {name: found[name]._replace(values=found[name].values[cuts[name]]) for name in cuts}
-        yield encode(slab, {})
+        yield {name: found[name]._replace(values=found[name].values[cuts[name]]) for name in cuts}
 
 
 def _to_rows(found: Mapping[str, Variable], variables: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -190,14 +229,21 @@ def encode(variables: Mapping[str, Variable], attributes: Mapping[str, str]) ->
 
 def decode(content: bytes) -> dict[str, Variable]:
     """The variables of a classic NetCDF file, which may be gzipped."""
-    if content.startswith(b"\x1f\x8b"):
+    if content.startswith(GZIP_MAGIC):
         content = gzip.decompress(content)
-    if content[:4] not in (b"CDF\x01", b"CDF\x02"):
+    return _variables(content, len(content))
+
+
+def _variables(source: bytes | BinaryIO, length: int) -> dict[str, Variable]:
+    """The variables of a plain file. If it is open and not loaded, only its header is read."""
+    loaded = isinstance(source, bytes)
+    header, array = (io.BytesIO(source), np.ndarray) if loaded else (source, binary.ArrayInFile)
+    if (magic := header.read(4)) not in (b"CDF\x01", b"CDF\x02"):
         raise ValueError("not a classic NetCDF file; convert NetCDF-4 with: nccopy -k nc6")
-    header, dtypes = io.BytesIO(content), {n: np.dtype(code) for code, n in VALUE_TYPES.items()}
+    dtypes = {n: np.dtype(code) for code, n in VALUE_TYPES.items()}
 
     def require(end: int) -> None:
-        if end > len(content):
+        if end > length:
             raise ValueError("the NetCDF file is cut off")
 
     def number(size: int = 4) -> int:
@@ -206,21 +252,22 @@ def decode(content: bytes) -> dict[str, Variable]:
 
     def value(dtype: np.dtype = np.dtype("S1")):
         size = number() * dtype.itemsize
+        require(header.tell() + size)
         data = header.read(size + -size % 4)[:size]
         return data.rstrip(b"\0").decode() if dtype.kind == "S" else np.frombuffer(data, dtype)
 
     def listing(entry) -> dict:
-        _tag, length = number(), number()
-        return {value(): entry() for _ in range(length)}
+        _tag, entries = number(), number()
+        return {value(): entry() for _ in range(entries)}
 
     def attribute_list() -> dict:
         return listing(lambda: value(dtypes[number()]))
 
     def declaration() -> tuple:
         axes = tuple(list(sizes)[number()] for _ in range(number()))
-        return axes, attribute_list(), dtypes[number()], number(), number(4 * content[3])
+        return axes, attribute_list(), dtypes[number()], number(), number(4 * magic[3])
 
-    _magic, records, sizes, _attributes = number(), number(), listing(number), attribute_list()
+    records, sizes, _attributes = number(), listing(number), attribute_list()
     declared = listing(declaration)
     # Variables along the unlimited dimension, whose stated size is 0, are interleaved by record.
     growing = [size for axes, _, _, size, _ in declared.values() if axes and not sizes[axes[0]]]
@@ -233,7 +280,5 @@ def decode(content: bytes) -> dict[str, Variable]:
         if axes and not sizes[axes[0]]:
             size = (records - 1) * strides[0] + min(size, strides[0])
         require(start + size)
-        variables[name] = Variable(
-            axes, np.ndarray(shape, dtype, content, start, strides), attributes
-        )
+        variables[name] = Variable(axes, array(shape, dtype, source, start, strides), attributes)
     return variables
