@@ -19,8 +19,13 @@ class BucketedTable(Table):
     Spark learns of buckets only from its catalog. Reading therefore enters the current folders
     there as an external table, under a name of their own. The entry holds no data and may be
     dropped between jobs. ``buckets`` must be set before the table is written as a whole.
+
+    Every partition has one file per bucket. Rows get there by a shuffle on both, so all tasks take
+    part however few the buckets are. Rows that come from as many buckets can stay ``in_place``.
     """
 
+    in_place = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,8 +46,9 @@ class BucketedTable(Table):
 
     def _save(self, rows: DataFrame, path: str) -> None:
         key, entry = self.sort_by[0], f"gridrisk_{uuid.uuid4().hex}"
-        # A task per bucket gives one file per bucket and partition. Bucketed rows stay in place.
-        writer = rows.repartition(self.buckets, key).write.partitionBy(*self.layout)
+        bucket = F.pmod(F.hash(key), F.lit(self.buckets))
+        dealt_by = (self.buckets, key) if self.in_place else (*self.layout, bucket)
+        writer = rows.repartition(*dealt_by).write.partitionBy(*self.layout)
         writer.bucketBy(self.buckets, key).sortBy(*self.sort_by).saveAsTable(
             entry, "parquet", path=files.qualified(self.spark, path), compression="zstd"
         )
