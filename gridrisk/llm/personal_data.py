@@ -2,15 +2,15 @@
 
 Strict rules find well-formed e-mail addresses, IP addresses, card and phone numbers, which always
 count. Beyond them, loose generators propose overlapping candidates. Boosted trees judge each by its
-format and the words around it, and their margin, calibrated on held-out examples, must reach the
-threshold of its kind. The trees are compiled to SQL, so a text is read once and nothing is
-shuffled.
+format and the words around it, and their margin, calibrated on held-out values and formats, must
+reach the threshold of its kind. The trees are compiled to SQL, so judging reads a text once and
+shuffles nothing.
 """
 
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from gridrisk.functions.sql import double_literal, once, text_literal
 from gridrisk.llm.expressions import let, running
-from gridrisk.llm.private_examples import made_up_examples
+from gridrisk.llm.private_examples import contexts_in, drawn_texts, made_up_examples
 from gridrisk.llm.scratch import Scratch
 from gridrisk.llm.spans import digits_of, luhn_sum, matches, redacted
+from gridrisk.session import concurrently
 
 
 class Finder(NamedTuple):
@@ -59,8 +60,11 @@ RULES = (
 _AT, _DOT = r"(?: @ | ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _KEY_PREFIX = "AKIA|ghp_|sk-|xoxa-|xoxb-|xoxp-"
 
+# A phone number has at most 15 digits after a leading "00". More are two numbers run together.
+_DIALLABLE = f"length({_DIGITS}) <= 17"
+
 GENERATORS = (
-    Finder("phone", r"[+(0-9](?<![\w+(].)(?:[ ()./-]{0,2}[0-9]){6,19}+", "numeric"),
+    Finder("phone", r"[+(0-9](?<![\w+(].)(?:[ ()./-]{0,2}[0-9]){6,19}+", "numeric", _DIALLABLE),
     Finder("phone", r"(?=[+(0-9])(?:\+\d{1,3} ?)?\(?\b\d{3}\)?[ .-]?\d{3}[ .-]\d{4}\b", "numeric"),
     Finder(
         "card", r"\d(?<!\d\d)\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15})\b", "numeric"
@@ -134,6 +138,9 @@ FEATURES = {
 # The least calibrated probability for a redaction. A leaked key or account costs most.
 THRESHOLDS = dict.fromkeys(KINDS, 0.5) | {"card": 0.3, "iban": 0.3, "ssn": 0.3, "secret": 0.3}
 
+# A value that stands in so many texts, each time after other words, is vocabulary and no one's own.
+MIN_RECURRENCES = 3
+
 
 def _found(finders: tuple[Finder, ...], fields: str) -> str:
     """The valid spans of all finders, with ``fields`` computed from ``span`` and ``hit.finder``."""
@@ -190,36 +197,94 @@ class Detector:
         return let("x", _features(), let("margin", self.margin, calibrated))
 
 
+def _labelled_candidates(examples: DataFrame) -> DataFrame:
+    whole = F.expr("struct(0 AS start, length(text) AS end)")
+    defaults = {"annotated": whole, "format": F.col("text")}
+    absent = {name: value for name, value in defaults.items() if name not in examples.columns}
+    candidates = _of_text(_found(GENERATORS, f"{_features()} AS x"))
+    closed = f"substr(text, p.end + 1, end - p.end) RLIKE {text_literal(r'^\p{Punct}*$')}"
+    return (
+        examples.withColumns(absent)
+        .selectExpr("text", "private", *defaults, f"inline({candidates})")
+        .where("start < annotated.end AND end > annotated.start")
+        .selectExpr(
+            "x",
+            f"double(exists(private, p -> p.start = start AND p.end <= end AND {closed})) AS label",
+            "pmod(xxhash64(text), 4) = 0 AS new_value",
+            "pmod(xxhash64(format, 1), 4) = 0 AS new_format",
+        )
+    )
+
+
 def train_detector(examples: DataFrame, trees: int = 20, depth: int = 5) -> Detector:
     """Learn from rows of ``text`` and its ``private`` spans (``start``, ``end``).
 
-    A candidate is right if it equals a private span. A quarter of the texts are held out from the
-    trees, to calibrate their margin by isotonic regression.
+    A candidate is right if it equals a private span, but for closing punctuation. Rows may have the
+    span that is ``annotated``, outside which candidates are ignored, and name their ``format``.
+
+    Margins are calibrated by isotonic regression on both kinds of novelty that the detector meets:
+    a quarter of the texts, held out from the trees, and a quarter of the formats, held out whole
+    from a second set of trees that serves only this purpose.
     """
-    candidates = _of_text(_found(GENERATORS, f"{_features()} AS x"))
-    rows = examples.selectExpr("text", "private", f"inline({candidates})").selectExpr(
-        "x",
-        "double(exists(private, p -> p.start = start AND p.end = end)) AS label",
-        "pmod(xxhash64(text), 4) = 0 AS held_out",
-    )
-    with Scratch() as scratch:
-        rows = scratch.table(rows)
+
+    def margin_without(held_out: str) -> str:
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1)
-        vectors = rows.withColumn("features", array_to_vector(F.col("x")))
-        margin = compiled_margin(booster.fit(vectors.where("NOT held_out")))
-        margins = rows.where("held_out").selectExpr("label", f"{margin} AS features")
-        curve = IsotonicRegression().fit(margins)
+        vectors = rows.where(f"NOT {held_out}").withColumn("features", array_to_vector(F.col("x")))
+        return compiled_margin(booster.fit(vectors))
+
+    with Scratch() as scratch:
+        rows, parts = scratch.table(_labelled_candidates(examples)), ("new_value", "new_format")
+        margins = concurrently(rows.sparkSession, *(partial(margin_without, p) for p in parts))
+        # A lambda is interpreted, and the trees are too large for one compiled method.
+        of_values, of_formats = (
+            rows.where(part).selectExpr("label", f"{let('x', 'x', margin)} AS features")
+            for part, margin in zip(parts, margins)
+        )
+        curve = IsotonicRegression().fit(of_values.union(of_formats))
     points = list(zip(curve.boundaries, curve.predictions, strict=True))
     steps = [((low + high) / 2, new) for (low, old), (high, new) in pairwise(points) if new > old]
-    return Detector(margin, (points[0], *steps))
+    return Detector(margins[0], (points[0], *steps))
 
 
 @lru_cache(maxsize=1)
 def standard_detector(spark: SparkSession) -> Detector:
-    """The detector for corpora without annotations; it depends on no data and is trained once."""
+    """A detector that depends on no data, such as a stream needs; it is trained once."""
     return train_detector(made_up_examples(spark))
 
 
+def recurring_values(texts: DataFrame) -> DataFrame:
+    """A harmless example of each candidate that recurs in some drawn texts, as "utf8mb4" may."""
+    candidates = _of_text(_found(GENERATORS, "span.value, span.before, span.after"))
+    found = texts.selectExpr("xxhash64(text) AS holder", f"inline({candidates})")
+    values = found.groupBy("value").agg(
+        F.expr("least(size(collect_set(holder)), size(collect_set(before))) AS recurrences"),
+        F.expr("min(struct(before, after)) AS around"),
+    )
+    return values.where(f"recurrences >= {MIN_RECURRENCES}").selectExpr(
+        "around.before || value || around.after AS text",
+        "CAST(array() AS ARRAY<STRUCT<start: INT, end: INT>>) AS private",
+        "struct(length(around.before) start, length(around.before || value) end) AS annotated",
+        "value AS format",
+    )
+
+
+def corpus_detector(docs: DataFrame, max_texts: int = 2000) -> Detector:
+    """A detector for a corpus without annotations, learned within at most ``max_texts`` texts.
+
+    Made-up values are planted in these, and their ``recurring_values`` are further harmless ones.
+    Repeated texts count once, and null and empty ones not at all. If no text is drawn, the result
+    is the ``standard_detector``.
+    """
+    with Scratch() as scratch:
+        texts = scratch.table(drawn_texts(docs, max_texts))
+        if texts.isEmpty():
+            return standard_detector(docs.sparkSession)
+        planted = made_up_examples(docs.sparkSession, contexts=scratch.table(contexts_in(texts)))
+        # The trees sample their split points by position, so the examples get a fixed order.
+        examples = planted.unionByName(recurring_values(texts)).repartition(2, "text")
+        return train_detector(scratch.table(examples.sortWithinPartitions("text")))
+
+
 def _spans(detector: Detector, thresholds: Mapping[str, float]) -> str:
     """Rule spans, and the accepted candidates that reach beyond all spans before them."""
     needed = f"array({', '.join(double_literal(thresholds[kind]) for kind in KINDS)})"

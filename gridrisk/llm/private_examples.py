@@ -1,7 +1,8 @@
-"""Made-up annotated sentences, for training the personal-data detector without real ones.
+"""Annotated passages, for training the personal-data detector where nobody has marked any.
 
-Each holds one random value, private or a harmless look-alike, after a phrase that may or may not
-say what it is. No value belongs to a real person.
+Each holds one made-up value, private or a harmless look-alike, after a phrase that may or may not
+say what it is. The two take the place of a word of a real text, or stand among random letters if
+there is none. No value belongs to a real person.
 """
 
 import string
@@ -12,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridrisk.functions.sql import text_literal
 from gridrisk.llm.spans import digits_of, luhn_sum
 
-# What each sign of a format is drawn from. A closing "!" is the Luhn digit.
+# So many characters of a real text stand on either side of a planted value, at most.
+CONTEXT_CHARS = 60
+
+# What each sign of a format is drawn from. A closing "!" is the Luhn digit, and "$" a plain word.
 ALPHABETS = {
     "#": string.digits,
     "~": string.ascii_lowercase,
+    "^": string.ascii_uppercase,
     "%": string.digits + "abcdef",
     "&": string.digits + string.ascii_uppercase,
     "*": string.digits + string.ascii_letters,
@@ -45,13 +50,13 @@ HARMLESS = [
     ("|at |time: ", "1#:3#:0#|0#:1#:4#"),
     ("|total |about |price: ", "# ### ###|###.###.###|######.##|#.######|## ## ## ## ##|########"),
     ("|it is |order |total: ", "#########|~~~~~###|~~#~~#~~~~|&&&####"),
-    ("secret: |token: |a key = ", "~~~~~~|~~~~~~~~~|~~~~~~~~~~~~"),
+    ("secret: |token: |a key = ", "~~~~~~|~~~~~~~~~|~~~~~~~~~~~~|$"),
     ("order |invoice no. |isbn |serial: ", "##########|###-###-####|978-#-###-#####-#|###-##-####"),
     ("order |tracking |ref. ", "################|####-####-####-####|AB##&&&&########"),
     ("|commit |sha256: |checksum=", f"{'%' * 32}|{'%' * 40}|%%%%%%%%-%%%%-%%%%-%%%%-{'%' * 12}"),
     ('note: |name=|title = "|size=|see: ', "~~~~~~|~~~~~~~~~~~~|~~~~_~~~~|######|~~~~~~##"),
     ("|version |file ", "#.##.#-####.#|~~~~~~_~~~~~_20##_v#|~~~~~-~~~~~~-~~~~-##"),
-    ("|we met |look ", "~~~~ at ~~~~~.~~~~~~|~~~ at ~~~.~~~~"),
+    ("|we met |look ", "~~~~ at ~~~~~.~~~~~~|~~~ at ~~~.~~~~|~~~~~ at ~~~.^~~|~~ at ~~~~~.^~~~~"),
     ("|now |see ", "~~~~ at ~~~~~~~~.com|~~ at ~~~~~.org|~~~~~~~~ at ~~~~.de"),
     ("|contact ", "us at ~~~~~.org|~~~~ at www.~~~~~~.de"),
 ]
@@ -66,13 +71,58 @@ def _filled(pattern: str, seed: int) -> str:
     return f"array_join(transform(split({pattern}, ''), (sign, n) -> {drawn}), '')"
 
 
+def drawn_texts(docs: DataFrame, max_texts: int) -> DataFrame:
+    """At most so many distinct non-empty texts, chosen by their hashes and so by no row order."""
+    texts = docs.selectExpr("text", "xxhash64(text) AS ticket").where("text != ''")
+    one_in = docs.count() // max_texts + 1
+    drawn = texts.where(f"pmod(ticket, {one_in}) = 0").distinct()
+    return drawn.orderBy("ticket", "text").limit(max_texts).select("text")
+
+
+def contexts_in(texts: DataFrame, per_text: int = 4) -> DataFrame:
+    """Some places in a bounded number of texts: each a ``word`` with its ``lead`` and ``trail``.
+
+    The trail starts with the punctuation that closes the word. ``context`` numbers them from 0.
+    """
+    parts = text_literal(
+        rf"(?s)^((?:.{{0,{CONTEXT_CHARS}}}\s)?)(\p{{L}}*)\S*?([.,;:!?)]*(?:\s.*)?)\z"
+    )
+    start = "pmod(xxhash64(text, nth), length(text)) + 1"
+    return (
+        texts.selectExpr("text", f"explode(sequence(1, {per_text})) AS nth")
+        .selectExpr(f"substr(text, {start}, {2 * CONTEXT_CHARS}) AS passage")
+        .selectExpr(
+            "row_number() OVER (ORDER BY passage) - 1L AS context",
+            *(
+                f"regexp_extract(passage, {parts}, {group}) AS {name}"
+                for group, name in enumerate(("lead", "word", "trail"), 1)
+            ),
+        )
+    )
+
+
+def _with_context(rows: DataFrame, contexts: DataFrame | None) -> DataFrame:
+    if contexts is not None and (n := contexts.count()):
+        return rows.selectExpr("*", f"pmod(xxhash64(id), {n}) AS context").join(contexts, "context")
+    return rows.selectExpr(
+        "*",
+        f"{_filled("'~~~~~ ~~~ '", 3)} AS lead",
+        f"initcap({_filled("'~~~~~~~'", 4)}) AS word",
+        f"{_filled("' ~~~~ ~~~~~~'", 5)} AS trail",
+    )
+
+
 def made_up_examples(
     spark: SparkSession,
     per_template: int = 40,
     private_families: Sequence[tuple[str, str]] = PRIVATE,
     harmless_families: Sequence[tuple[str, str]] = HARMLESS,
+    contexts: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows of ``text`` and its ``private`` spans, so many for each phrase with each format."""
+    """Rows of ``text`` and its ``private`` spans, so many for each phrase with each ``format``.
+
+    Only the phrase and the value are ``annotated``: the ``contexts`` may hold personal data too.
+    """
     templates = [
         f"struct({private} AS private, {text_literal(phrase)} AS phrase, '{form}' AS form)"
         for private, families in ((True, private_families), (False, harmless_families))
@@ -82,18 +132,19 @@ def made_up_examples(
     ]
     check_digit = f"string(pmod(-{luhn_sum(digits_of('drawn') + " || '0'")}, 10))"
     return (
-        spark.range(0, per_template * len(templates), numPartitions=2)
-        .selectExpr("id", f"array({', '.join(templates)})[int(id % {len(templates)})] AS template")
+        _with_context(spark.range(0, per_template * len(templates), numPartitions=2), contexts)
+        .selectExpr("*", f"array({', '.join(templates)})[int(id % {len(templates)})] AS template")
         .selectExpr(
-            "template.private",
-            f"{_filled("'~~~~~ ~~~ ' || template.phrase", 1)} AS head",
+            *("template.private", "template.form", "lead", "word", "trail"),
+            f"lead || {_filled('template.phrase', 1)} AS head",
             f"{_filled('template.form', 2)} AS drawn",
-            f"{_filled("' ~~~~ ~~~~~~'", 3)} AS tail",
         )
-        .selectExpr("*", f"replace(drawn, '!', {check_digit}) AS value")
+        .selectExpr("*", f"replace(replace(drawn, '!', {check_digit}), '$', word) AS value")
         .selectExpr(
-            "head || value || tail AS text",
+            "head || value || trail AS text",
             """IF(private, array(struct(length(head) start, length(head || value) end)), array())
                AS private""",
+            "struct(length(lead) AS start, length(head || value) AS end) AS annotated",
+            "form AS format",
         )
     )

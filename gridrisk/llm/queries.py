@@ -78,8 +78,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    docs, detector = read_documents(spark, data_dir), personal_data.standard_detector(spark)
-    return personal_data.find_personal_data(docs, detector).selectExpr(
+    docs = read_documents(spark, data_dir)
+    return personal_data.find_personal_data(docs, personal_data.corpus_detector(docs)).selectExpr(
         "doc_id",
         *(
             f"bigint(size(filter(spans, s -> s.by_rule AND s.kind = '{rule.kind}'))) n_{rule.kind}"
