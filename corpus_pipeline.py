@@ -18,7 +18,7 @@ from gridrisk.llm.documents import only_kept, read_documents, tokenizer_file
 from gridrisk.llm.exact_duplicates import exact_duplicates
 from gridrisk.llm.mixture import assemble_windows, pack_mixture
 from gridrisk.llm.near_duplicates import near_duplicates
-from gridrisk.llm.personal_data import redact_personal_data, standard_detector
+from gridrisk.llm.personal_data import corpus_detector, redact_personal_data
 from gridrisk.llm.queries import BYTE_PAIR_FILE, WINDOW_SEPARATOR, toxicity_model
 from gridrisk.llm.scratch import Scratch, releasing_shuffles, stored
 from gridrisk.llm.toxicity import without_toxic
@@ -48,8 +48,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all rows, but replace personal data by marks and count ``n_chars`` anew."""
-    redacted = redact_personal_data(docs, standard_detector(spark))
+    """Keep all rows, but replace personal data by marks and count ``n_chars`` anew.
+
+    The detector learns within a bounded sample of these rows.
+    """
+    redacted = redact_personal_data(docs, corpus_detector(docs))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
