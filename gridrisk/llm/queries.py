@@ -169,8 +169,10 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vectors = quantized(read_embeddings(spark, data_dir), scale=64, offset=1_000_000)
     model = fit_whitening(vectors, components=32)
-    n, sums = model.centre.n, array_literal(model.centre.total.tolist() or [0], "DECIMAL(38)")
-    gaps = f"zip_with(embedding, {sums}, (x, total) -> try_cast({n}BD * x - total AS BIGINT))"
+    n = model.centre.n
+    means = [divmod(int(total), n) for total in model.centre.total] or [(0, 0)]
+    whole, rest = (array_literal(part, "BIGINT") for part in zip(*means))
+    gaps = f"transform(embedding, (x, at) -> try_multiply({n}L, x - {whole}[at]) - {rest}[at])"
     deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
     return (
         model.apply(vectors)

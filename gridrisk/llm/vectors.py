@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, LongType
 
 from gridrisk.sources import files
 
@@ -15,14 +16,19 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows with a vector whose entries are all finite."""
-    finite = "forall(embedding, entry -> abs(double(entry)) < double('Infinity'))"
-    return embeddings.select("vec_id", "embedding").where(finite)
+    vectors, declared = embeddings.select("vec_id", "embedding"), embeddings.schema["embedding"]
+    if not declared.nullable and declared.dataType == ArrayType(LongType(), containsNull=False):
+        return vectors
+    # Unlike a lambda, this test is compiled. It is null, and so fails too, if an entry is null.
+    not_finite = "array(double('NaN'), double('Infinity'), double('-Infinity'))"
+    return vectors.where(f"NOT arrays_overlap(CAST(embedding AS ARRAY<DOUBLE>), {not_finite})")
 
 
 def quantized(embeddings: DataFrame, scale: int, offset: int = 0) -> DataFrame:
     """The ``finite_vectors`` with each entry ``c`` as the integer ``floor(scale * c) + offset``."""
-    whole = f"transform(embedding, entry -> floor({scale} * double(entry)) + {offset})"
-    return finite_vectors(embeddings).selectExpr("vec_id", f"{whole} AS embedding")
+    # Nothing is null here. With nvl the type says so, which spares later passes the test.
+    whole = f"transform(embedding, entry -> nvl(floor({scale} * double(entry)), 0) + {offset})"
+    return finite_vectors(embeddings).selectExpr("vec_id", f"nvl({whole}, array()) AS embedding")
 
 
 def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
