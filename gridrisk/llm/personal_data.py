@@ -7,6 +7,7 @@ reach the threshold of its kind. The trees are compiled to SQL, so judging reads
 shuffles nothing.
 """
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -141,6 +142,9 @@ THRESHOLDS = dict.fromkeys(KINDS, 0.5) | {"card": 0.3, "iban": 0.3, "ssn": 0.3,
 # A value that stands in so many texts, each time after other words, is vocabulary and no one's own.
 MIN_RECURRENCES = 3
 
+# Boosting makes a pass per level of each tree, so tasks with fewer rows mostly cost start-up time.
+TRAINING_ROWS_PER_TASK = 10_000
+
 
 def _found(finders: tuple[Finder, ...], fields: str) -> str:
     """The valid spans of all finders, with ``fields`` computed from ``span`` and ``hit.finder``."""
@@ -234,6 +238,7 @@ def train_detector(examples: DataFrame, trees: int = 20, depth: int = 5) -> Dete
 
     with Scratch() as scratch:
         rows, parts = scratch.table(_labelled_candidates(examples)), ("new_value", "new_format")
+        rows = rows.coalesce(max(math.ceil(rows.count() / TRAINING_ROWS_PER_TASK), 1))
         margins = concurrently(rows.sparkSession, *(partial(margin_without, p) for p in parts))
         # A lambda is interpreted, and the trees are too large for one compiled method.
         of_values, of_formats = (
