@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 BACKGROUND_ROWS, PILOT_ROWS = 4096, 64
 PILOT_WALKS = 32
 
-SCORES_PER_TASK = 50_000
+SCORES_PER_TASK = 500_000
 
 # Adds the model's ``prob`` to rows of features.
 Scorer = Callable[[DataFrame], DataFrame]
@@ -85,6 +85,16 @@ class Walks:
         )
         return score(blends).select("explained", "step", "prob")
 
+    def with_gains(self, rows: DataFrame, score: Scorer) -> DataFrame:
+        """Add ``gains``: per feature, the summed scores just after taking it less just before."""
+        sums = (
+            f"sum(prob * (int(step.taken = {i}) - int(step.next = {i})))"
+            for i in range(len(self.features))
+        )
+        gains = F.expr(f"array({', '.join(sums)}) AS gains")
+        summed = self.scored_steps(rows, score).groupBy("explained").agg(gains)
+        return summed.select("explained.*", "gains")
+
 
 def _variance_per_walk(like: DataFrame, pool: list[Row], walks: Walks, score: Scorer) -> float:
     """The variance of one walk's credit to a feature, without what all rows have in common."""
@@ -106,12 +116,16 @@ def sampled_contributions(
     score: Scorer,
     tolerance: float = 0.007,
     seed: int = DEFAULT_SEED,
+    with_gains: Callable[[Walks, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Each row once per ``feature``, with that feature's ``contribution``, ``base`` and ``prob``.
 
     ``key`` is unique. ``base`` is the exact mean of ``prob``, and a row's contributions add up to
     the difference. A pilot run chooses as many walks as keep their root mean squared error near
     ``tolerance`` or below. The result does not depend on how the rows are partitioned.
+
+    ``score`` is all that a model needs. One that can score whole walks faster may also give its own
+    ``with_gains``, which must equal ``Walks.with_gains``.
     """
     if not 2 <= len(features) < 64 or tolerance <= 0:
         raise ValueError("2 to 63 features and a positive tolerance are needed")
@@ -126,13 +140,11 @@ def sampled_contributions(
     tasks = math.ceil(rows.count() * walks.orders.size / SCORES_PER_TASK)
     dealt = rows.repartition(min(tasks, shuffle_partitions(rows.sparkSession)), *key)
     credits = {
-        f"credit_{i}": f"""sum(prob * (int(step.taken = {i}) - int(step.next = {i})))
-                           / {len(walks.orders)} + explained.prob / {len(features)}"""
+        f"credit_{i}": F.expr(f"gains[{i}] / {len(walks.orders)} + prob / {len(features)}")
         for i in range(len(features))
     }
-    sums = (F.expr(sql).alias(name) for name, sql in credits.items())
-    credited = walks.scored_steps(dealt, score).groupBy("explained").agg(*sums)
-    credited = materialized(credited.select("explained.*", *credits))
+    gained = with_gains(walks, dealt) if with_gains else walks.with_gains(dealt, score)
+    credited = materialized(gained.withColumns(credits).drop("gains"))
     # Sums of decimals do not depend on their order.
     means = (f"double(avg(CAST({c} AS DECIMAL(22, 15)))) AS mean_{c}" for c in ("prob", *credits))
     centred = (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.domain import MODEL_INPUTS, SAMPLE_KEY, VALIDATION_YEAR
+from gridrisk.models.leaf_masks import with_forest_gains
 from gridrisk.models.pipelines import SavedClassifiers, with_probability
 from gridrisk.models.shapley import Scorer, sampled_contributions
 from gridrisk.models.splits import Splits
@@ -98,14 +99,18 @@ def forest_contributions(
     territory, out_dir = Territory(spark, data_dir, prepared_dir), output_folder(spark, out_dir)
     splits = labelled_splits(territory, validation_year, tasks)
     saved = SavedClassifiers(spark, out_dir, FOREST).save(fit_candidates(splits, trees, ["forest"]))
+    forest = saved.load("forest")
+    gains = {"forest": partial(with_forest_gains, forest)}
     scorers = {
-        "forest": partial(with_probability, saved.load("forest")),
+        "forest": partial(with_probability, forest),
         "saved": lambda rows: rows.withColumn("prob", territory.risk_model.probability()),
     }
     values = " ".join(f"WHEN '{name}' THEN double({name})" for name in MODEL_INPUTS)
 
     def explained(name: str, score: Scorer) -> DataFrame:
-        return sampled_contributions(splits.test, SAMPLE_KEY, EXPLAINED_FEATURES, score).selectExpr(
+        return sampled_contributions(
+            splits.test, SAMPLE_KEY, EXPLAINED_FEATURES, score, with_gains=gains.get(name)
+        ).selectExpr(
             *(f"'{name}' AS model", *SAMPLE_KEY, "feature", f"CASE feature {values} END AS value"),
             *("contribution", "base", "prob"),
         )
