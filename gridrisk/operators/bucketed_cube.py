@@ -30,7 +30,7 @@ class BucketedCube(Cube):
         useful = self._stored.dropna(how="all", subset=list(variables))
         return BucketedCube(useful, self.buckets, self._normals, self.calendar)
 
-    def on(self, days: Iterable[dt.date]) -> DataFrame:
+    def _readings_on(self, days: Iterable[dt.date]) -> DataFrame:
         """The current readings of at least these days, from only their months."""
         days = set(days)
         in_months = one_of(MONTH, {(day.year, day.month) for day in days})

@@ -1,7 +1,7 @@
 """The daily weather cube: current readings, stored days, normals and per-node series.
 
-Deliveries may repeat one node and day any number of times. ``current_readings`` collapses them
-before they are shuffled, so every later step meets at most one row per node and calendar day.
+Deliveries may repeat one node and day any number of times. The first step keeps only the current
+reading, so every later one meets at most one row per node and calendar day.
 """
 
 import datetime as dt
@@ -18,8 +18,42 @@ from gridrisk.domain import TRAILING_DAYS, VARIABLES
 from gridrisk.functions.dates import EPOCH, ONE_DAY, consecutive_runs, covering
 from gridrisk.functions.numeric import interval_of, scaled
 from gridrisk.functions.sql import array_literal
-from gridrisk.operators.joins import spread
-from gridrisk.session import small_frame
+from gridrisk.llm.sieve import sifted
+from gridrisk.operators.joins import source_bytes, spread
+from gridrisk.session import shuffle_partitions, small_frame
+
+# A month of one year, as a running number. A node's readings of one period lie together.
+PERIOD = "_period"
+NODE_PERIOD = ["node_id", PERIOD]
+
+# This many compressed bytes hold a few million readings, which a task can sort in memory.
+BYTES_PER_SORT_TASK = 2**25
+
+
+def period_of(date: str) -> str:
+    """SQL for a date's period. It is never null, so joins add no filter to a shared scan."""
+    return f"coalesce(year({date}) * 12 + month({date}), 0)"
+
+
+def by_period(readings: DataFrame) -> DataFrame:
+    """The rows with their ``PERIOD``, dealt out by it and their node to enough tasks to sort."""
+    period, tasks = F.expr(period_of("date")), source_bytes(readings) // BYTES_PER_SORT_TASK
+    widened = [tasks] if tasks > shuffle_partitions(readings.sparkSession) else []
+    return readings.repartition(*widened, "node_id", period).withColumn(PERIOD, period)
+
+
+def current_by_period(readings: DataFrame, values: Sequence[str] = VARIABLES) -> DataFrame:
+    """The ``current_readings`` of a whole cube, laid out ``by_period``.
+
+    Most of its readings are current, so aggregating them before the shuffle would only fill the
+    memory and widen the rows. They are shuffled as they are, and sorted once for this step and for
+    all later joins on ``NODE_PERIOD``. A filter on dates reaches the scan only if it comes first.
+    """
+    keyed = readings.where("node_id IS NOT NULL AND date IS NOT NULL")
+    dealt = by_period(keyed.select("node_id", "date", "reading_id", *values))
+    newest_first = Window.partitionBy(*NODE_PERIOD).orderBy("date", F.desc("reading_id"))
+    outdated = F.lag("date").over(newest_first).eqNullSafe(F.col("date"))
+    return dealt.withColumn("outdated", outdated).where("NOT outdated").drop("outdated")
 
 
 def current_readings(
@@ -27,7 +61,8 @@ def current_readings(
 ) -> DataFrame:
     """Per node and date, the row with the highest ``reading_id``, missing values included.
 
-    ``extras`` are further SQL aggregates over all rows of the node and date.
+    Repeats collapse before the shuffle, which suits a part of the cube. ``extras`` are further SQL
+    aggregates over all rows of the node and date.
     """
     # One max_by per column keeps this a hash aggregate; equal ids are copies, so columns agree.
     latest = (f"max_by({name}, reading_id) AS {name}" for name in values)
@@ -127,7 +162,8 @@ class Cube:
     """Weather readings as delivered, with the views of them that lookups need.
 
     Views that are already stored can be passed in instead of being derived again, and readings
-    that are known to be ``deduplicated`` are used without any shuffle.
+    that are known to be ``deduplicated`` are used without any shuffle. For ``useful``, see
+    ``having_any``.
     """
 
     def __init__(
@@ -136,12 +172,29 @@ class Cube:
         normals: DataFrame | None = None,
         calendar: Calendar | None = None,
         deduplicated: bool = False,
+        useful: Sequence[str] = (),
     ):
         self.readings = readings
-        self.current = readings if deduplicated else current_readings(readings)
+        self._deduplicated = deduplicated
+        self._useful = list(useful)
         self._normals = normals
         self._calendar = calendar
 
+    @cached_property
+    def periods(self) -> DataFrame:
+        """The current readings, laid out ``by_period``."""
+        return by_period(self._latest) if self._deduplicated else self._latest
+
+    @cached_property
+    def current(self) -> DataFrame:
+        """The current readings, wherever they lie."""
+        return self._latest.drop(PERIOD)
+
+    @cached_property
+    def _latest(self) -> DataFrame:
+        latest = self.readings if self._deduplicated else current_by_period(self.readings)
+        return latest.dropna(how="all", subset=self._useful) if self._useful else latest
+
     @cached_property
     def calendar(self) -> Calendar:
         if self._calendar is not None:
@@ -167,21 +220,29 @@ class Cube:
 
         Every view of it needs just these columns, so the views can share one shuffle.
         """
-        useful = self.current.dropna(how="all", subset=list(variables))
-        return Cube(useful, self._normals, self.calendar, deduplicated=True)
+        return Cube(self.readings, self._normals, self.calendar, self._deduplicated, variables)
 
     def matching(self, few_keys: DataFrame) -> "Cube":
         """The cube at some ``node_id`` and ``date`` or ``month``, which must fit a broadcast."""
-        dated = self.current.selectExpr("*", "month(date) AS month")
-        kept = dated.join(F.broadcast(few_keys), few_keys.columns, "semi")
-        return Cube(kept.drop("month"), self._normals, self.calendar, deduplicated=True)
+        dated = self.readings.selectExpr("*", "month(date) AS month")
+        return self._part(dated.join(F.broadcast(few_keys), few_keys.columns, "semi").drop("month"))
+
+    def around(self, keys: DataFrame) -> "Cube":
+        """The cube at any number of ``node_id`` and ``date``, and at a few others by chance."""
+        hashed = F.xxhash64("node_id", "date").alias("node_day")
+        possible, _ = sifted(self.readings.select("*", hashed), keys.select(hashed), "node_day")
+        return self._part(possible.drop("node_day"))
+
+    def _part(self, readings: DataFrame) -> "Cube":
+        current = readings if self._deduplicated else current_readings(readings)
+        return Cube(current, self._normals, self.calendar, deduplicated=True)
 
     def leading_up_to(self, dates: Iterable[dt.date], window: int) -> "Cube":
         """The same cube, but reading only the days that trailing means for these dates need."""
         matched = {self.calendar.nearest(day) for day in dates} - {None}
         needed = {day - lag * ONE_DAY for day in matched for lag in range(window)}
         normals = monthly_normals(self.current) if self._normals is None else self._normals
-        return Cube(self.on(needed), normals, self.calendar, deduplicated=True)
+        return self._during(needed, normals)
 
     def matched_days(self, dates: Iterable[dt.date]) -> DataFrame:
         """One row ``(date, matched_date)`` per requested date."""
@@ -202,11 +263,16 @@ class Cube:
         return wanted.join(readings, ["node_id", "matched_date"], "left")
 
     def on(self, days: Iterable[dt.date]) -> DataFrame:
-        """The current readings of at least these stored days.
+        """The current readings of at least these stored days."""
+        return self._during(days).current
 
-        If they are most of the cube it is left whole, so that several uses share one shuffle.
-        """
+    def _during(self, days: Iterable[dt.date], normals: DataFrame | None = None) -> "Cube":
+        readings = self._readings_on(days)
+        return Cube(readings, normals, self.calendar, self._deduplicated, self._useful)
+
+    def _readings_on(self, days: Iterable[dt.date]) -> DataFrame:
+        """If the days are most of the cube it is left whole, so several uses share one shuffle."""
         days = set(days)
         if 2 * len(days) > len(self.calendar.days):
-            return self.current
-        return self.current.where(covering("date", days))
+            return self.readings
+        return self.readings.where(covering("date", days))

@@ -1,6 +1,5 @@
 """Attach weather and municipal statistics to points, which a unique ``key`` identifies."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gridrisk.domain import ANOMALIES, ATTRIBUTES, TIME_AND_PLACE, TRAILING_DAYS, VARIABLES
 from gridrisk.functions.weather import fire_weather_index
+from gridrisk.llm.sieve import BITMAP_WORDS
 from gridrisk.operators.bucketed_cube import BucketedCube
-from gridrisk.operators.cube import Cube, require_window
+from gridrisk.operators.cube import NODE_PERIOD, PERIOD, Cube, period_of, require_window
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.joins import estimated_bytes, fits_broadcast, lookup
 from gridrisk.operators.polygons import Boundaries
@@ -20,6 +20,9 @@ _REQUEST = [*_CROSSING, "date"]
 # About this many readings make up one monthly normal.
 READINGS_PER_NORMAL = 300
 
+# Sifting pays if at most this share of the node days is asked for, and of the bitmap's bits is set.
+SIFTED_SHARE = 0.2
+
 
 def located(points: DataFrame) -> DataFrame:
     """The points that have a date and both coordinates."""
@@ -52,11 +55,13 @@ def with_municipality(
 
 def with_anomalies(weather: DataFrame, normals: DataFrame) -> DataFrame:
     """Add the node's ``normals`` for the month of ``date``, and the departures ``NAME_anom``."""
-    return (
-        weather.selectExpr("*", "month(date) AS month")
-        .join(normals, ["node_id", "month"], "left")
-        .selectExpr("*", *(f"{name} - {name}_normal AS {name}_anom" for name in VARIABLES))
-    )
+    dated = weather if "month" in weather.columns else weather.withColumn("month", F.month("date"))
+    return with_departures(dated.join(normals, ["node_id", "month"], "left"))
+
+
+def with_departures(weather: DataFrame) -> DataFrame:
+    """Add ``NAME_anom`` to rows that hold each variable and its ``NAME_normal``."""
+    return weather.selectExpr("*", *(f"{v} - {v}_normal AS {v}_anom" for v in VARIABLES))
 
 
 def with_weather(
@@ -80,15 +85,18 @@ def with_weather(
     """
     asking = grid.with_indices(points)
     span = 1 if window is None else require_window(window)
-    days = _days_asked(asking, grid, cube, span)
+    requests = _requests(asking, grid, cube, span)
+    lags = requests.selectExpr("*", f"explode(sequence(0, {span - 1})) AS lag")
+    days = lags.selectExpr("node_id", "date", "date_sub(last, lag) AS day")
     if isinstance(cube, BucketedCube):
         cube = cube.at(days.select("node_id", "day"))
-    elif fits_broadcast(days.select("node_id", "day"), points.count(), copies=span):
+    elif fits_broadcast(days.select("node_id", "day"), size := points.count(), copies=span):
         cube = _narrowed(cube, points, days, anomalies)
-    if fits_broadcast(points, copies=math.ceil(span / TRAILING_DAYS)):
-        # Each task can hold its share of the days in memory, so the cube need not be sorted.
-        days = days.hint("shuffle_hash")
-    answers = _answers(days, cube, window)
+    elif not anomalies or cube.has_stored_normals:
+        room = min(grid.size * len(cube.calendar.days), 64 * BITMAP_WORDS)
+        if size * span <= SIFTED_SHARE * room:
+            cube = cube.around(days.selectExpr("node_id", "day AS date"))
+    answers = _answers(requests, cube, window)
     if anomalies:
         answers = with_anomalies(answers, cube.normals()).select(*answers.columns, *ANOMALIES)
     answered = asking if onto is None else grid.with_indices(onto)
@@ -98,11 +106,12 @@ def with_weather(
     }
     if window is not None:
         added[f"fwi_{window}d"] = fire_weather_index(f"_{window}d")
-    return lookup(answered, answers, _REQUEST, key, like=asking).withColumns(added).drop(*_CROSSING)
+    found = lookup(answered, answers.drop("month"), _REQUEST, key, like=asking)
+    return found.withColumns(added).drop(*_CROSSING)
 
 
-def _days_asked(asking: DataFrame, grid: Grid, cube: Cube, span: int) -> DataFrame:
-    """Each distinct request with its node and each ``day`` of its window, ``lag`` days back."""
+def _requests(asking: DataFrame, grid: Grid, cube: Cube, span: int) -> DataFrame:
+    """Each distinct request with its node and the ``first`` and ``last`` day of its window."""
     nodes = grid.indexed_nodes.select("node_id", *_CROSSING)
     return (
         asking.select(*_REQUEST)
@@ -110,8 +119,7 @@ def _days_asked(asking: DataFrame, grid: Grid, cube: Cube, span: int) -> DataFra
         .distinct()
         .join(nodes.hint("broadcast" if fits_broadcast(nodes, grid.size) else "merge"), _CROSSING)
         .withColumn("last", cube.calendar.nearest_column("date"))
-        .selectExpr("*", f"explode(sequence(0, {span - 1})) AS lag")
-        .selectExpr("node_id", *_REQUEST, "lag", "date_sub(last, lag) AS day")
+        .selectExpr("node_id", *_REQUEST, f"date_sub(last, {span - 1}) AS first", "last")
     )
 
 
@@ -127,16 +135,28 @@ def _narrowed(cube: Cube, points: DataFrame, days: DataFrame, anomalies: bool) -
     return cube
 
 
-def _answers(days: DataFrame, cube: Cube, window: int | None) -> DataFrame:
-    """Each request with its node, the day's values and the window's means.
+def _answers(requests: DataFrame, cube: Cube, window: int | None) -> DataFrame:
+    """Each request with its node, its calendar ``month``, the day's values and the window's means.
 
-    The join is on the key of the cube's de-duplication, so the cube is not shuffled again.
+    A request goes once to each period that its window touches and is summed up there, so the cube
+    is not shuffled again and the single days not at all. The sums meet where their normals will be.
     """
-    readings = cube.current.selectExpr("node_id", "date AS day", *VARIABLES)
-    found, request = days.join(readings, ["node_id", "day"], "left"), ["node_id", *_REQUEST]
+    periods = f"explode(sequence({period_of('first')}, {period_of('last')})) AS {PERIOD}"
+    asked = requests.selectExpr("*", periods)
+    readings = cube.periods.selectExpr("node_id AS node", f"{PERIOD} part", "date day", *VARIABLES)
+    within = F.expr(f"node_id = node AND {PERIOD} = part AND day BETWEEN first AND last")
+    found, request = asked.join(readings, within, "left"), ["node_id", *_REQUEST]
+    month = "month(date) AS month"
     if window is None:
-        return found.selectExpr(*request, *(f"double({name}) AS {name}" for name in VARIABLES))
-    same_day = (f"double(max(IF(lag = 0, {name}, NULL))) AS {name}" for name in VARIABLES)
-    means = (f"avg({name}) AS {name}_{window}d" for name in VARIABLES)
-    # A request's days lie in different partitions, so partial sums would only widen the shuffle.
-    return found.repartition(*_REQUEST).groupBy(*request).agg(*map(F.expr, (*same_day, *means)))
+        return found.selectExpr(*request, month, *(f"double({v}) AS {v}" for v in VARIABLES))
+    partial = (
+        *(f"max(IF(day = last, {v}, NULL)) AS {v}" for v in VARIABLES),
+        *(f"sum({v}) AS {v}_sum" for v in VARIABLES),
+        *(f"count({v}) AS {v}_days" for v in VARIABLES),
+    )
+    whole = (
+        *(f"double(max({v})) AS {v}" for v in VARIABLES),
+        *(f"try_divide(sum({v}_sum), sum({v}_days)) AS {v}_{window}d" for v in VARIABLES),
+    )
+    parts = found.groupBy(*request, PERIOD).agg(*map(F.expr, partial)).selectExpr("*", month)
+    return parts.repartition("node_id", "month").groupBy(*request, "month").agg(*map(F.expr, whole))

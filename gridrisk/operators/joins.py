@@ -28,6 +28,14 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def source_bytes(table: DataFrame) -> int:
+    """The size of the sources that a table is computed from, as far as Spark knows it."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    unknown = table.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sizes = (sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def fits_broadcast(table: DataFrame, size: int | None = None, copies: int = 1) -> bool:
     """Whether some ``copies`` of a table are small enough to send to every executor.
 
