@@ -249,18 +249,63 @@ class Cube:
         matches = [(day, self.calendar.nearest(day)) for day in sorted(set(dates))]
         return small_frame(self.current.sparkSession, matches, "date DATE, matched_date DATE")
 
-    def snapshots(self, dates: Sequence[dt.date], nodes: DataFrame | None = None) -> DataFrame:
+    def snapshots(
+        self,
+        dates: Sequence[dt.date],
+        nodes: DataFrame | None = None,
+        monthly: DataFrame | None = None,
+    ) -> DataFrame:
         """For each requested ``date``, the readings of the nearest stored day, ``matched_date``.
 
         With ``nodes``, each of these rows appears on every date, with nulls if it has no reading.
+        ``monthly`` has further columns per ``node_id`` and calendar ``month`` of the date.
         """
         needed = {self.calendar.nearest(day) for day in dates} - {None}
+        if nodes is not None:
+            return self._during(needed)._at_nodes(dates, nodes, monthly)
         readings = self.on(needed).withColumnRenamed("date", "matched_date")
-        requests = F.broadcast(self.matched_days(dates))
-        if nodes is None:
-            return readings.join(requests, "matched_date")
-        wanted = on_every_day(nodes, dates).join(requests, "date")
-        return wanted.join(readings, ["node_id", "matched_date"], "left")
+        found = readings.join(F.broadcast(self.matched_days(dates)), "matched_date")
+        if monthly is None:
+            return found
+        dated = found.selectExpr("*", "month(date) AS month")
+        return dated.join(monthly, ["node_id", "month"], "left")
+
+    def _at_nodes(
+        self, dates: Sequence[dt.date], nodes: DataFrame, monthly: DataFrame | None
+    ) -> DataFrame:
+        """The ``snapshots`` of some nodes, for which only a row per node and period is shuffled.
+
+        Each reading answers for the days up to the next one, and a period's first also for those
+        before it, so the gaps are filled where the readings lie.
+        """
+        matches = ((self.calendar.nearest(day), day.month) for day in dates)
+        pairs = {(day.year * 12 + day.month if day else 0, month) for day, month in matches}
+        listed = ", ".join(f"struct({period}, {month})" for period, month in sorted(pairs))
+        months = f"inline(CAST(array({listed}) AS ARRAY<STRUCT<{PERIOD}: INT, month: INT>>))"
+        wanted = spread(nodes, "node_id", len(pairs)).selectExpr("*", months)
+        if monthly is not None:
+            added = monthly.drop(*set(nodes.columns) - {"node_id"})
+            wanted = wanted.join(added, ["node_id", "month"], "left")
+        requests = self.matched_days(dates).selectExpr(
+            "*", f"{period_of('matched_date')} AS {PERIOD}", "month(date) AS month"
+        )
+        values = self.periods.drop(*NODE_PERIOD, "date").columns
+        series = f"OVER (PARTITION BY node_id, {PERIOD} ORDER BY date)"
+        readings = self.periods.selectExpr(
+            *(*NODE_PERIOD, *values, "date AS day"),
+            *(f"lag(date) {series} AS day_before", f"lead(date) {series} AS day_after"),
+        )
+        described = (nodes if monthly is None else wanted).drop(*NODE_PERIOD).columns
+        return (
+            wanted.join(readings, NODE_PERIOD, "left")
+            .join(F.broadcast(requests), [PERIOD, "month"])
+            .where("day_before IS NULL OR matched_date >= day")
+            .where("day_after IS NULL OR matched_date < day_after")
+            .selectExpr(
+                *("node_id", "matched_date", *described, "date"),
+                *(f"IF(day = matched_date, {name}, NULL) AS {name}" for name in values),
+            )
+        )
 
     def on(self, days: Iterable[dt.date]) -> DataFrame:
         """The current readings of at least these stored days."""

@@ -12,7 +12,7 @@ from gridrisk.functions.numeric import sigmoid
 from gridrisk.functions.sql import double_literal
 from gridrisk.models.linear import LinearModel
 from gridrisk.operators.cube import Cube
-from gridrisk.operators.enrich import with_anomalies, with_municipality
+from gridrisk.operators.enrich import with_anomalies, with_departures, with_municipality
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.joins import with_summary
 from gridrisk.operators.polygons import Boundaries
@@ -82,7 +82,7 @@ def map_inputs(
     """
     cube = cube.having_any(FIRE_WEATHER)
     conditions = node_conditions(static, cube.normals(day.month for day in dates))
-    return with_inputs(cube.snapshots(dates, nodes), conditions)
+    return with_departures(cube.snapshots(dates, nodes, conditions))
 
 
 def scenario_grid(

@@ -43,3 +43,19 @@ def test_days_too_many_to_broadcast_still_sift_the_scan(shuffling_spark, awkward
     (above,) = _above_readings(found)
     assert above.index("BroadcastHashJoin") < above.index("Exchange")
     assert_same_table(found, stated("fire_day_climate", awkward_dir))
+
+
+def test_maps_fill_their_gaps_where_the_readings_lie(shuffling_spark, awkward_dir):
+    territory = Territory(shuffling_spark, awkward_dir)
+    cube, nodes = territory.cube, territory.grid.nodes.select("node_id")
+    dates = [dt.date(2019, 12, 1) + dt.timedelta(n) for n in range(300)]
+    monthly = nodes.selectExpr("*", "explode(sequence(1, 12)) AS month", "-node_id AS mark")
+    found = cube.snapshots(dates, nodes, monthly)
+    assert [above.count("Exchange") for above in _above_readings(found)] == [1]
+    current = stated("current_readings", awkward_dir).to_pylist()
+    ids = {(row["node_id"], row["date"]): row["reading_id"] for row in current}
+    assert sorted(found["node_id", "date", "month", "mark", "reading_id"].collect()) == [
+        (node, day, day.month, -node, ids.get((node, cube.calendar.nearest(day))))
+        for (node,) in sorted(nodes.collect())
+        for day in dates
+    ]
