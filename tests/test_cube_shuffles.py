@@ -45,6 +45,20 @@ def test_days_too_many_to_broadcast_still_sift_the_scan(shuffling_spark, awkward
     assert_same_table(found, stated("fire_day_climate", awkward_dir))
 
 
+@pytest.fixture
+def unwritten(monkeypatch) -> list:
+    """The rows that would replace some partitions of a table."""
+    offered = []
+    monkeypatch.setattr(Table, "replace_partitions", lambda _, rows, **__: offered.append(rows))
+    return offered
+
+
+def test_a_first_delivery_is_shuffled_as_it_is(shuffling_spark, awkward_dir, out_dir, unwritten):
+    readings = Territory(shuffling_spark, awkward_dir).cube.readings
+    StoredCube(shuffling_spark, out_dir).merge(readings, "first")
+    assert not _aggregates_before_its_shuffle(unwritten[0])
+
+
 def test_maps_fill_their_gaps_where_the_readings_lie(shuffling_spark, awkward_dir):
     territory = Territory(shuffling_spark, awkward_dir)
     cube, nodes = territory.cube, territory.grid.nodes.select("node_id")
