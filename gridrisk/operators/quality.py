@@ -18,7 +18,7 @@ from gridrisk.domain import (
     WGS84,
 )
 from gridrisk.functions.sql import double_literal
-from gridrisk.operators.cube import current_readings
+from gridrisk.operators.cube import current_by_period
 from gridrisk.operators.raster import RasterHeader
 
 # What is physically implausible for each weather variable.
@@ -101,7 +101,7 @@ def check_climate(readings: DataFrame, nodes: DataFrame) -> DataFrame:
     ]
     rows = _coerced(readings, {"date": "DATE", **dict.fromkeys(VARIABLES, "DOUBLE")})
     if _has(rows, (*dimensions, "reading_id")):
-        rows = current_readings(rows, [name for name in VARIABLES if name in rows.columns])
+        rows = current_by_period(rows, [name for name in VARIABLES if name in rows.columns])
     return run_checks(rows, checks)
 
 

@@ -73,3 +73,10 @@ def test_maps_fill_their_gaps_where_the_readings_lie(shuffling_spark, awkward_di
         for (node,) in sorted(nodes.collect())
         for day in dates
     ]
+
+
+def test_validation_shuffles_the_readings_as_they_are(shuffling_spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(quality, "run_checks", lambda rows, checks: rows)
+    territory = Territory(shuffling_spark, awkward_dir)
+    checked = quality.check_climate(territory.cube.readings, territory.grid.nodes)
+    assert not _aggregates_before_its_shuffle(checked)
