@@ -42,6 +42,12 @@ def by_period(readings: DataFrame) -> DataFrame:
     return readings.repartition(*widened, "node_id", period).withColumn(PERIOD, period)
 
 
+def per_period(monthly: DataFrame, readings: DataFrame) -> DataFrame:
+    """Rows per calendar ``month``, repeated for each ``PERIOD`` in which there are readings."""
+    periods = readings.selectExpr("month(date) AS month", f"{period_of('date')} AS {PERIOD}")
+    return monthly.join(F.broadcast(periods.distinct()), "month")
+
+
 def current_by_period(readings: DataFrame, values: Sequence[str] = VARIABLES) -> DataFrame:
     """The ``current_readings`` of a whole cube, laid out ``by_period``.
 

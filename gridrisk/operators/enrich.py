@@ -54,7 +54,12 @@ def with_municipality(
 
 
 def with_anomalies(weather: DataFrame, normals: DataFrame) -> DataFrame:
-    """Add the node's ``normals`` for the month of ``date``, and the departures ``NAME_anom``."""
+    """Add the node's ``normals`` for the month of ``date``, and the departures ``NAME_anom``.
+
+    Normals that are given per ``PERIOD`` meet weather that lies by it without moving that.
+    """
+    if PERIOD in normals.columns:
+        return with_departures(weather.join(normals, NODE_PERIOD, "left"))
     dated = weather if "month" in weather.columns else weather.withColumn("month", F.month("date"))
     return with_departures(dated.join(normals, ["node_id", "month"], "left"))
 

@@ -11,7 +11,7 @@ from gridrisk.domain import ATTRIBUTES, FIRE_WEATHER, HUMIDITY_OFFSETS, TEMP_OFF
 from gridrisk.functions.numeric import sigmoid
 from gridrisk.functions.sql import double_literal
 from gridrisk.models.linear import LinearModel
-from gridrisk.operators.cube import Cube
+from gridrisk.operators.cube import NODE_PERIOD, Cube
 from gridrisk.operators.enrich import with_anomalies, with_departures, with_municipality
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.joins import with_summary
@@ -59,7 +59,7 @@ def node_conditions(static: DataFrame, normals: DataFrame) -> DataFrame:
 
 def with_inputs(readings: DataFrame, conditions: DataFrame) -> DataFrame:
     """Add the node's conditions, and the anomalies against the month of ``date``."""
-    return with_anomalies(readings, conditions.drop(*set(readings.columns) - {"node_id"}))
+    return with_anomalies(readings, conditions.drop(*set(readings.columns) - set(NODE_PERIOD)))
 
 
 def with_score(inputs: DataFrame, model: LinearModel) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.domain import TRAILING_DAYS, TRAILING_MEANS, VARIABLES
 from gridrisk.functions.weather import fire_weather_index
-from gridrisk.operators.cube import current_readings
+from gridrisk.operators.cube import current_by_period, current_readings, per_period
 from gridrisk.operators.quality import OUT_OF_RANGE, any_missing
 from gridrisk.operators.risk import node_conditions, scored
 from gridrisk.schemas import DATE, DOUBLE, INT, LONG, struct
@@ -57,7 +57,7 @@ def stream_risk_scores(
     def apply_batch(readings: DataFrame, batch_id: int) -> None:
         if not awaits(scores, batch_id):
             return
-        latest = scored(current_readings(readings), conditions.read(), model)
+        latest = scored(current_by_period(readings), per_period(conditions.read(), readings), model)
         latest = latest.select(*LIVE_SCORES.names)
         if scores.exists:
             stored = scores.read(partitions_of(scores, readings))

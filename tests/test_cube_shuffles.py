@@ -80,3 +80,12 @@ def test_validation_shuffles_the_readings_as_they_are(shuffling_spark, awkward_d
     territory = Territory(shuffling_spark, awkward_dir)
     checked = quality.check_climate(territory.cube.readings, territory.grid.nodes)
     assert not _aggregates_before_its_shuffle(checked)
+
+
+def test_streamed_readings_are_scored_after_one_shuffle(
+    shuffling_spark, awkward_dir, monkeypatch, unwritten
+):
+    readings = Territory(shuffling_spark, awkward_dir).cube.readings
+    monkeypatch.setattr(weather, "follow", lambda _, apply_batch, *__: apply_batch(readings, 0))
+    weather.stream_risk_scores(shuffling_spark, awkward_dir)
+    assert [above.count("Exchange") for above in _above_readings(unwritten[0])] == [1]
