@@ -71,7 +71,9 @@ def fire_features(territory: Territory) -> DataFrame:
 
 def feature_table(spark: SparkSession, out_dir: str) -> Table:
     """The stored feature table, of which a year can be read alone."""
-    return Table(spark, out_dir, STORED_FEATURES, FEATURE_TABLE, BY_YEAR)
+    table = Table(spark, out_dir, STORED_FEATURES, FEATURE_TABLE, BY_YEAR)
+    table.in_place = True
+    return table
 
 
 def feature_rows(territory: Territory, fires_only: bool = False, dates: str = "true") -> DataFrame:

@@ -108,8 +108,11 @@ class Table(Output):
     """A Parquet output, optionally laid out in folders that can be read or replaced alone.
 
     ``schema`` declares the columns; without it the table takes those of the rows written to it.
+    Rows are shuffled to their folders, unless these are so few that the rows can stay ``in_place``.
     """
 
+    in_place = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -190,7 +193,7 @@ class Table(Output):
         return reader.parquet(*(files.join(self.path, folder) for folder in folders))
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        if self.layout:
+        if self.layout and not self.in_place:
             # Rebalancing splits large partitions over many tasks and packs small ones together.
             rows = rows.hint("rebalance", *self.layout)
         if self.layout or self.sort_by:

@@ -89,3 +89,10 @@ def test_streamed_readings_are_scored_after_one_shuffle(
     monkeypatch.setattr(weather, "follow", lambda _, apply_batch, *__: apply_batch(readings, 0))
     weather.stream_risk_scores(shuffling_spark, awkward_dir)
     assert [above.count("Exchange") for above in _above_readings(unwritten[0])] == [1]
+
+
+def test_feature_rows_are_written_by_the_tasks_that_hold_them(spark, awkward_dir, out_dir):
+    rows = spark.createDataFrame(stated("labelled_features", awkward_dir)).repartition(3)
+    table = features.feature_table(spark, out_dir).write(rows)
+    assert sum("year=2020" in path for path in table.scan().inputFiles()) == 3
+    assert_same_table(table.read([(2020,)]), rows.where("year(date) = 2020"))
