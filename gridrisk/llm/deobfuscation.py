@@ -51,6 +51,9 @@ FALSE_BREAK_COST = 4.0
 # What each digit and each other look-alike costs if a word without letters is just what it seems.
 DIGIT_COST, SIGN_COST = 3.0, 6.0
 
+# A lattice takes many times the memory of its texts, so it is built for about this much at once.
+LATTICE_BYTES = 256 << 10
+
 # Stands between two texts, twice so that it is not taken for part of a spaced-out word.
 END_OF_TEXT = "\0"
 INVISIBLE = re.compile(r"[\0\xad\u200b-\u200d\u2060\ufeff]")
@@ -248,8 +251,9 @@ class Decoder:
         return path
 
     def __call__(self, texts: pa.StringArray) -> list[str]:
-        if not len(texts):
-            return []
+        return [text for run in parts(texts, LATTICE_BYTES) for text in self._decoded(texts[run])]
+
+    def _decoded(self, texts: pa.StringArray) -> list[str]:
         lattice = Lattice.of(texts.to_pylist())
         spelled = [ord(text) if text else -1 for arcs in lattice.options for text, _ in arcs]
         points = np.array(spelled, "<i4").take(self.cheapest_arcs(lattice))
