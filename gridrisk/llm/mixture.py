@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.llm.byte_pairs import BytePairs
 from gridrisk.llm.scratch import stored
-from gridrisk.llm.words import counting_up, packed, parts, unpacked
+from gridrisk.llm.words import counting_up, packed, parts, tidy, unpacked
 from gridrisk.operators.joins import lookup
 from gridrisk.operators.ordering import running_totals, up_to_here, value_bucket, with_positions
 from gridrisk.session import small_frame
@@ -55,6 +55,7 @@ def turns(quanta: np.ndarray, before: np.ndarray, sizes: np.ndarray, packet: int
 def _queued(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
     """Each document's ids, and the tokens ``before`` it in its queue within its partition."""
 
+    @tidy
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, filled = None, Counter()
         for batch in batches:
@@ -153,6 +154,7 @@ def pack_mixture(
     scheduled = _scheduled(stored(_queued(docs, vocabulary)), shares, window, packet)
     dtype, carried = vocabulary.dtype, ("doc_id", "source", "doc_tokens", "queue", "before")
 
+    @tidy
     def cut_at_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in map(batch.__getitem__, parts(batch["ids"])):
@@ -171,6 +173,7 @@ def pack_mixture(
                     }
                 )
 
+    @tidy
     def cut_at_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in map(batch.__getitem__, parts(batch["ids"])):
@@ -214,14 +217,12 @@ def assemble_windows(pieces: DataFrame) -> DataFrame:
     windows = pieces.repartition("sequence_id").groupBy("sequence_id")
     in_order = F.sort_array(F.collect_list(piece))
     windows = windows.agg(F.sum("length").alias("n"), in_order.alias("p"))
-
-    def append(so_far: Column, ids: Column) -> Column:
-        return F.concat(so_far, ids)
-
+    # Only strings can be joined in one step. The casts leave their bytes as they are.
+    ids = F.concat_ws("", F.col("p.ids").cast("array<string>")).cast("binary")
     return windows.select(
         "sequence_id",
         F.col("n").alias("n_tokens"),
-        F.aggregate("p.ids", F.lit(b""), append).alias("input_ids"),
+        ids.alias("input_ids"),
         F.array_append("p.offset", F.col("n")).cast("array<int>").alias("cu_seqlens"),
         F.col("p.doc_id").alias("doc_ids"),
         F.col("p.start").alias("doc_starts"),
