@@ -1,30 +1,15 @@
-"""Picking or dropping a minority of heavy rows, such as texts, without shuffling the majority.
-
-The keys in question are hashed into a bitmap, which is broadcast. A row whose bit is clear is
-decided where it lies, and only the others take part in the exact join. The bitmap has a fixed size:
-with very many keys it lets more rows through to that join, but the result stays the same.
-"""
+"""Picking or dropping a minority of documents without shuffling the majority."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# The bitmap is a table of at most this many rows of 64 bits.
-BITMAP_WORDS = 1 << 21
+from gridrisk.operators import sieve
+
+BITMAP_WORDS = sieve.BITMAP_WORDS
 
 
 def sifted(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be among those of ``keys``, and the rest, whose key is not."""
-
-    def place(table: DataFrame) -> tuple:
-        hashed = F.xxhash64(table[key])
-        return F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
-
-    word, bit = place(keys)
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(bits.alias("_bits")))
-    word, bit = place(rows)
-    marked = (word == bitmap["_word"]) & (F.getbit(bitmap["_bits"], bit) == 1)
-    return rows.join(bitmap, marked, "semi"), rows.join(bitmap, marked, "anti")
+    return sieve.sifted(rows, keys, key, BITMAP_WORDS)
 
 
 def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

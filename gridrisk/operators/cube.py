@@ -18,8 +18,8 @@ from gridrisk.domain import TRAILING_DAYS, VARIABLES
 from gridrisk.functions.dates import EPOCH, ONE_DAY, consecutive_runs, covering
 from gridrisk.functions.numeric import interval_of, scaled
 from gridrisk.functions.sql import array_literal
-from gridrisk.llm.sieve import sifted
 from gridrisk.operators.joins import source_bytes, spread
+from gridrisk.operators.sieve import sifted
 from gridrisk.session import shuffle_partitions, small_frame
 
 # A month of one year, as a running number. A node's readings of one period lie together.

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from gridrisk.domain import ANOMALIES, ATTRIBUTES, TIME_AND_PLACE, TRAILING_DAYS, VARIABLES
 from gridrisk.functions.weather import fire_weather_index
-from gridrisk.llm.sieve import BITMAP_WORDS
 from gridrisk.operators.bucketed_cube import BucketedCube
 from gridrisk.operators.cube import NODE_PERIOD, PERIOD, Cube, period_of, require_window
 from gridrisk.operators.grid import Grid
 from gridrisk.operators.joins import estimated_bytes, fits_broadcast, lookup, spread
 from gridrisk.operators.polygons import Boundaries
+from gridrisk.operators.sieve import BITMAP_WORDS
 
 _CROSSING = ["lat_idx", "lon_idx"]
 _REQUEST = [*_CROSSING, "date"]
