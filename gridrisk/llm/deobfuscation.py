@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridrisk.llm.words import bound_batches, counting_up, parts, plain, text_function
+from gridrisk.llm.words import bound_batches, counting_up, parts, plain, text_function, tidy
 
 # The model's symbols are the word boundary, a to z with any accent, and all other letters as one.
 BOUNDARY, OTHER_LETTER, SYMBOLS = 0, 27, 28
@@ -81,6 +81,7 @@ def _coded(text: str) -> tuple[list[str], np.ndarray]:
     return [" ", *map(chr, visible)], places.take(points)
 
 
+@tidy
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each symbol follows each history in a partition; a history ends at a boundary."""
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
@@ -178,8 +179,8 @@ class Lattice(NamedTuple):
     @classmethod
     def of(cls, texts: list[str]) -> "Lattice":
         """White space counts as one gap, and a run of more than three equal characters as three."""
-        tidy = (INVISIBLE.sub("", unicodedata.normalize("NFKC", text)).lower() for text in texts)
-        alphabet, codes = _coded(f" {2 * END_OF_TEXT} ".join(["", *tidy, ""]).rstrip())
+        bare = (INVISIBLE.sub("", unicodedata.normalize("NFKC", text)).lower() for text in texts)
+        alphabet, codes = _coded(f" {2 * END_OF_TEXT} ".join(["", *bare, ""]).rstrip())
         repeats = codes == np.roll(codes, 1)
         surplus = repeats & ((codes == 0) | np.roll(repeats, 1) & np.roll(repeats, 2))
         kept = np.flatnonzero(~surplus)

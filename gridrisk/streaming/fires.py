@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.domain import TIME_AND_PLACE, TRAILING_DAYS
-from gridrisk.operators.cube import Cube, monthly_normals
+from gridrisk.operators.cube import Cube
 from gridrisk.operators.enrich import located
+from gridrisk.operators.node_series import NodeSeries
 from gridrisk.operators.quality import any_missing
 from gridrisk.schemas import DATE, FIRE_EVENTS, FIRE_FEATURES, INT, LONG, STRING, struct
 from gridrisk.session import concurrently
@@ -32,12 +33,12 @@ def stream_fire_features(
     territory, out_dir = Territory(spark, data_dir), output_folder(spark, out_dir)
     enriched = Table(spark, out_dir, "live_fire_features", FIRE_FEATURES)
     quarantine = Table(spark, out_dir, "unlocated_fires", FIRE_EVENTS)
-    delivered = territory.cube
+    delivered = territory.prepare("calendar", "axes").cube
     normals, territory.boundaries, _ = concurrently(
         spark,
-        lambda: materialized(monthly_normals(delivered.current)),
+        lambda: materialized(NodeSeries(delivered, territory.grid).monthly_normals()),
         lambda: territory.boundaries.stored(),
-        lambda: territory.prepare("calendar", "axes", "raster"),
+        lambda: territory.prepare("raster"),
     )
     cube = Cube(delivered.readings, normals=normals, calendar=delivered.calendar)
 

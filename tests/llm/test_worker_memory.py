@@ -36,3 +36,14 @@ def test_a_window_is_joined_in_one_step_and_keeps_every_byte(spark):
     windows = assemble_windows(spark.createDataFrame(rows, PIECES))
     assert "lambdafunction" not in windows._jdf.queryExecution().optimizedPlan().toString()
     assert windows.first().input_ids == ids.tobytes()
+
+
+def test_texts_reach_a_worker_under_a_megabyte_at_a_time(spark):
+    def prepare():
+        return lambda texts: pa.array([texts.buffers()[2].size] * len(texts))
+
+    session = spark.newSession()
+    texts = session.range(2000, numPartitions=1).selectExpr("lpad(id, 5000, 'x') AS text")
+    sizes = texts.select(text_function(session, prepare, "BIGINT")("text")).collect()
+    assert len(sizes) == 2000
+    assert max(size for (size,) in sizes) < 2**20
