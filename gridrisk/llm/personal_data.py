@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ from gridrisk.llm.expressions import let, running
 from gridrisk.llm.private_examples import contexts_in, drawn_texts, made_up_examples
 from gridrisk.llm.scratch import Scratch
 from gridrisk.llm.spans import digits_of, luhn_sum, matches, redacted
-from gridrisk.session import concurrently
+from gridrisk.session import release_driver_memory
 
 
 class Finder(NamedTuple):
@@ -234,12 +234,16 @@ def train_detector(examples: DataFrame, trees: int = 20, depth: int = 5) -> Dete
     def margin_without(held_out: str) -> str:
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1)
         vectors = rows.where(f"NOT {held_out}").withColumn("features", array_to_vector(F.col("x")))
-        return compiled_margin(booster.fit(vectors))
+        fitted = booster.fit(vectors)
+        release_driver_memory(rows.sparkSession)
+        return compiled_margin(fitted)
 
     with Scratch() as scratch:
         rows, parts = scratch.table(_labelled_candidates(examples)), ("new_value", "new_format")
         rows = rows.coalesce(max(math.ceil(rows.count() / TRAINING_ROWS_PER_TASK), 1))
-        margins = concurrently(rows.sparkSession, *(partial(margin_without, p) for p in parts))
+        # Each of a fit's many short jobs takes broadcast buffers of megabytes on the driver, whose
+        # heap grows with the pace of such garbage. So the fits take turns.
+        margins = [margin_without(part) for part in parts]
         # A lambda is interpreted, and the trees are too large for one compiled method.
         of_values, of_formats = (
             rows.where(part).selectExpr("label", f"{let('x', 'x', margin)} AS features")
