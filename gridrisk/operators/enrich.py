@@ -100,10 +100,8 @@ def with_weather(
         cube = cube.at(days.select("node_id", "day"))
     elif fits_broadcast(days.select("node_id", "day"), size := points.count(), copies=span):
         cube = _narrowed(cube, points, days, anomalies)
-    elif not anomalies or cube.has_stored_normals:
-        room = min(grid.size * len(cube.calendar.days), 64 * BITMAP_WORDS)
-        if size * span <= SIFTED_SHARE * room:
-            cube = cube.around(days.selectExpr("node_id", "day AS date"))
+    elif (not anomalies or cube.has_stored_normals) and worth_sifting(cube, grid, size * span):
+        cube = cube.around(days.selectExpr("node_id", "day AS date"))
     if anomalies and window is not None and cube is whole:
         series, asked = NodeSeries(cube, grid), requests.drop("first")
         answers = series.weather(asked, window, not cube.has_stored_normals).drop("last")
@@ -122,6 +120,11 @@ def with_weather(
     return found.withColumns(added).drop(*_CROSSING)
 
 
+def worth_sifting(cube: Cube, grid: Grid, node_days: int) -> bool:
+    """Whether so many node days are few enough to pick their readings out before the shuffle."""
+    return node_days <= SIFTED_SHARE * min(grid.size * len(cube.calendar.days), 64 * BITMAP_WORDS)
+
+
 def _requests(asking: DataFrame, grid: Grid, cube: Cube, span: int) -> DataFrame:
     """Each distinct request with its node and the ``first`` and ``last`` day of its window."""
     nodes = grid.indexed_nodes.select("node_id", *_CROSSING)

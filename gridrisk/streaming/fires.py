@@ -1,11 +1,13 @@
 """Following the fire reports as they arrive."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.domain import TIME_AND_PLACE, TRAILING_DAYS
 from gridrisk.operators.cube import Cube
-from gridrisk.operators.enrich import located
+from gridrisk.operators.enrich import located, worth_sifting
 from gridrisk.operators.node_series import NodeSeries
 from gridrisk.operators.quality import any_missing
 from gridrisk.schemas import DATE, FIRE_EVENTS, FIRE_FEATURES, INT, LONG, STRING, struct
@@ -17,6 +19,9 @@ from gridrisk.workspace import materialized, output_folder
 
 FIRE_HISTORY = struct(municipality_id=STRING, year=INT, reports=LONG, fires=LONG, last_fire=DATE)
 
+# The days of fewer reports fit a usual broadcast, so stored normals let them skip most readings.
+BACKLOG_REPORTS = 100_000
+
 
 def stream_fire_features(
     spark: SparkSession,
@@ -28,27 +33,39 @@ def stream_fire_features(
 ) -> DataFrame:
     """Enrich fire reports as they arrive; those without a date or place are quarantined.
 
-    Normals and boundaries are prepared once. A batch reads only the days that its fires need.
+    Normals and boundaries are prepared once. A batch reads only the days that its fires need. If
+    that is most of the cube, as for a backlog, the same pass finds their normals too.
     """
     territory, out_dir = Territory(spark, data_dir), output_folder(spark, out_dir)
     enriched = Table(spark, out_dir, "live_fire_features", FIRE_FEATURES)
     quarantine = Table(spark, out_dir, "unlocated_fires", FIRE_EVENTS)
     delivered = territory.prepare("calendar", "axes").cube
-    normals, territory.boundaries, _ = concurrently(
-        spark,
-        lambda: materialized(NodeSeries(delivered, territory.grid).monthly_normals()),
-        lambda: territory.boundaries.stored(),
-        lambda: territory.prepare("raster"),
+    territory.boundaries, _ = concurrently(
+        spark, lambda: territory.boundaries.stored(), lambda: territory.prepare("raster")
     )
-    cube = Cube(delivered.readings, normals=normals, calendar=delivered.calendar)
+
+    @cache
+    def with_normals() -> Cube:
+        normals = materialized(NodeSeries(delivered, territory.grid).monthly_normals())
+        return Cube(delivered.readings, normals=normals, calendar=delivered.calendar)
+
+    def cube_for(fires: DataFrame) -> Cube:
+        per_date = dict(fires.groupBy("date").count().collect())
+        size = sum(per_date.values())
+        if (
+            size >= BACKLOG_REPORTS
+            and not worth_sifting(delivered, territory.grid, size * TRAILING_DAYS)
+            and delivered.leading_up_to(per_date, TRAILING_DAYS).readings is delivered.readings
+        ):
+            return delivered
+        return with_normals().leading_up_to(per_date, TRAILING_DAYS)
 
     def apply_batch(reports: DataFrame, batch_id: int) -> None:
         if awaits(quarantine, batch_id):
             quarantine.append(reports.where(any_missing(TIME_AND_PLACE)), batch=batch_id)
         if awaits(enriched, batch_id):
             fires = located(reports).drop("reported_at")
-            dates = [row.date for row in fires.select("date").distinct().collect()]
-            territory.cube = cube.leading_up_to(dates, TRAILING_DAYS)
+            territory.cube = cube_for(fires)
             enriched.append(territory.with_features(fires, ["event_id"]), batch=batch_id)
 
     stream = territory.tables.stream("fire_events", files_per_batch)
