@@ -23,6 +23,9 @@ from gridrisk.operators.grid import Grid
 # A task holds about this many readings at once, on either side of the shuffle.
 READINGS_AT_ONCE = 1_000_000
 
+# These change little from one reading to the next, so a block holds only their steps.
+_KEYS = ("node", "day", "version")
+
 
 class NodeSeries:
     """The readings of a cube in ``blocks``, by ``bucket`` of the grid's nodes."""
@@ -40,7 +43,7 @@ class NodeSeries:
             *VARIABLES,
         )
         pack = partial(_blocks, layout=self._layout)
-        self.blocks = narrow.mapInArrow(pack, "bucket INT, size INT, block BINARY")
+        self.blocks = narrow.mapInArrow(pack, "bucket INT, size INT, order STRING, block BINARY")
 
     def monthly_normals(self) -> DataFrame:
         """The same table as ``cube.monthly_normals`` gives."""
@@ -114,7 +117,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], layout: np.dtype) -> Iterator[pa.
 
 
 def _packed(rows: pa.Table, layout: np.dtype) -> pa.RecordBatch:
-    """A block per bucket. Like bytes of all its readings lie together, so they compress well."""
+    """A block per bucket, of its current readings by node and day."""
     readings = np.empty(len(rows), layout)
     for name in layout.names:
         readings[name] = rows[name].to_numpy()
@@ -122,19 +125,43 @@ def _packed(rows: pa.Table, layout: np.dtype) -> pa.RecordBatch:
     order = _current(readings)
     order = order[np.argsort(bucket[order], kind="stable")]
     buckets, starts, sizes = np.unique(bucket[order], return_index=True, return_counts=True)
-    parts = (readings.take(part).view(np.uint8) for part in np.split(order, starts[1:]))
-    planes = (part.reshape(-1, layout.itemsize).T.ravel() for part in parts)
-    blocks = [pa.compress(plane, "zstd", asbytes=True) for plane in planes]
-    return pa.record_batch({"bucket": buckets, "size": sizes.astype(np.int32), "block": blocks})
+    orders, blocks = zip(*(_compressed(readings.take(p)) for p in np.split(order, starts[1:])))
+    columns = {"bucket": buckets, "size": sizes.astype(np.int32), "order": orders, "block": blocks}
+    return pa.record_batch(columns)
+
+
+def _compressed(readings: np.ndarray) -> tuple[str, bytes]:
+    """Readings column by column, in the ``order`` of bytes that makes them smallest.
+
+    Rounded values recur, so they do best whole ("C"), above all in the short blocks of a large
+    grid. Others do best with the like bytes of all values together ("F").
+    """
+    columns = []
+    for name in readings.dtype.names:
+        values = readings[name].copy()
+        if name in _KEYS:
+            values[1:] = np.diff(values)
+        columns.append(values.view(np.uint8).reshape(len(values), -1))
+    plain = {order: b"".join(column.tobytes(order) for column in columns) for order in "CF"}
+    blocks = ((order, pa.compress(data, "zstd", asbytes=True)) for order, data in plain.items())
+    return min(blocks, key=lambda found: len(found[1]))
+
+
+def _restored(size: int, order: str, block: bytes, layout: np.dtype) -> np.ndarray:
+    """The readings that were ``_compressed``, bit for bit."""
+    data = np.frombuffer(pa.decompress(block, size * layout.itemsize, "zstd"), np.uint8)
+    readings = np.empty(size, layout)
+    for name, (kind, start) in layout.fields.items():
+        column = data[size * start : size * (start + kind.itemsize)].reshape(size, -1, order=order)
+        values = column.ravel().view(kind)
+        readings[name] = values.cumsum(dtype=kind) if name in _KEYS else values
+    return readings
 
 
 def _series(blocks: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A bucket's nodes, each reading's place among them, and its current readings in order."""
-    parts = [np.empty((0, layout.itemsize), np.uint8)]
-    for size, block in zip(blocks["size"].to_pylist(), blocks["block"].to_pylist()):
-        planes = pa.decompress(block, size * layout.itemsize, "zstd")
-        parts.append(np.frombuffer(planes, np.uint8).reshape(-1, size).T)
-    readings = np.concatenate(parts).ravel().view(layout)
+    sent = zip(*(blocks[name].to_pylist() for name in ("size", "order", "block")))
+    readings = np.concatenate([np.empty(0, layout), *(_restored(*b, layout) for b in sent)])
     readings = readings.take(_current(readings))
     nodes = np.unique(readings["node"])
     return nodes, nodes.searchsorted(readings["node"]), readings
