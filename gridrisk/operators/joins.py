@@ -36,13 +36,18 @@ def source_bytes(table: DataFrame) -> int:
     return sum(size for size in sizes if size < unknown)
 
 
+def broadcast_limit(table: DataFrame) -> int:
+    """How many bytes a table's session sends to every executor; negative if none."""
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame, size: int | None = None, copies: int = 1) -> bool:
     """Whether some ``copies`` of a table are small enough to send to every executor.
 
     Its counted ``size`` in rows decides where it is known, because Spark estimates from compressed
     bytes and knows nothing of exploded rows. The limit is the session's own.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(table)
     if size is not None:
         return copies * size * table._jdf.schema().defaultSize() <= limit
     return copies * estimated_bytes(table) <= limit

@@ -28,12 +28,16 @@ from gridrisk.functions.geometry import (
 )
 from gridrisk.functions.sql import once
 from gridrisk.operators import quadtree
-from gridrisk.operators.joins import fits_broadcast, lookup
+from gridrisk.operators.joins import broadcast_limit, fits_broadcast, lookup
+from gridrisk.operators.sieve import BITMAP_WORDS, sifted
 from gridrisk.workspace import materialized
 
 # Tile sides are powers of this number, so few sizes cover boundaries of very uneven extent.
 TILE_SIZE_RATIO = 4
 
+# A row of a bitmap holds a word and its number.
+BYTES_PER_WORD = 16
+
 _FIRST_FEATURE = (
     "min(feature_id) AS feature_id",
     "min_by(municipality_id, feature_id) AS municipality_id",
@@ -149,8 +153,22 @@ class Boundaries:
             .selectExpr("*", "floor(lon / tile_size) AS tile_x", "floor(lat / tile_size) AS tile_y")
         )
         tile = ["tile_size", "tile_x", "tile_y"]
+        if len(self.tile_sizes) > 1 and not fits_broadcast(self.tiles, self.max_tile_rows):
+            probes = self._worth_sending(probes, tile)
         return lookup(probes, self.tiles, tile, key, "inner", self.max_tile_rows).where(_IN_BOX)
 
+    def _worth_sending(self, probes: DataFrame, tile: Sequence[str]) -> DataFrame:
+        """The probes less those of most empty tiles, as nearly all tiles of a rare size are.
+
+        A bitmap of the tiles in use tells them apart, as large as the session can broadcast.
+        """
+        words = min(broadcast_limit(probes) // BYTES_PER_WORD, BITMAP_WORDS)
+        if words < 1:
+            return probes
+        hashed = F.xxhash64(*tile).alias("_tile")
+        filed, _ = sifted(probes.select("*", hashed), self.tiles.select(hashed), "_tile", words)
+        return filed.drop("_tile")
+
     def _edges_met(self, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
         """A row per edge that a candidate ``touches`` or that its ray to the east crosses."""
         polygon, strip = ["feature_id", "municipality_id", "part"], ["feature_id", "part", "strip"]
